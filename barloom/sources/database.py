@@ -1,4 +1,8 @@
-"""Bars in a relational database, over JDBC."""
+"""Bars in a relational database, over JDBC.
+
+JDBC timestamps pass through the JVM's time zone, which moves those that daylight saving skips.
+Bar times therefore cross the connection as ISO text, which sorts like the time itself.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.schema import BAR
+from barloom.sources.raw_csv import as_bars
+
+
+def _day_range(column: str, day: date) -> str:
+    from_midnight = f"{column} >= '{day} 00:00:00'"
+    if day == date.max:
+        return from_midnight
+    return f"{from_midnight} AND {column} < '{day + timedelta(days=1)} 00:00:00'"
 
 
 @dataclass(frozen=True)
@@ -30,7 +42,7 @@ class Database:
 
     def read_table(self, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """Any table or view, typed by the database, with one task per predicate if given."""
-        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        options = {"fetchsize": "10000", **self.properties}
         if predicates is not None:
             predicates = list(predicates) or ["1 = 0"]
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
@@ -38,18 +50,19 @@ class Database:
     def read_bars(self, table: str, days: Sequence[date] | None = None) -> DataFrame:
         """The bars of a table: all over one connection, or the given days in parallel.
 
-        A day's range excludes the next midnight, so no bar is delivered twice.
+        Its columns may be named like a bar's or like a CSV header's. A day's range excludes the
+        next midnight, so no bar is delivered twice.
         """
-        ranges = None if days is None else [self._day_range(day) for day in sorted(set(days))]
-        rows = self.read_table(table, ranges)
-        return rows.withColumn("bar_time", F.col("bar_time").cast("timestamp_ntz")).select(*BAR)
+        columns = self.read_table(table).columns
+        time = self._quoted("bar_time" if "bar_time" in columns else "timestamp")
+        clock = f"CAST({time} AS CHAR(29)) AS {self._quoted('clock')}"
+        ranges = None if days is None else [_day_range(time, day) for day in sorted(set(days))]
+        rows = self.read_table(f"(SELECT t.*, {clock} FROM {table} t) bars", ranges)
+        rows = rows.withColumn("bar_time", F.col("clock").cast("timestamp_ntz"))
+        return as_bars(rows.drop("timestamp"))
 
     def create_bars(self, bars: DataFrame, table: str) -> None:
-        """Load bars into a new table and index it by time, so that a day's range is no full scan.
-
-        Times are stored as ISO text, which sorts like the time itself. JDBC timestamps pass
-        through the JVM's zone, which would move those that daylight saving skips.
-        """
+        """Load bars into a new table and index it by time, so that a day is no full scan."""
         options = {
             "createTableColumnTypes": f"symbol {self.symbol_type}, bar_time VARCHAR(26)",
             "numPartitions": str(self.max_writers),
@@ -60,7 +73,7 @@ class Database:
         rows = rows.withColumn("bar_time", F.col("bar_time").cast("string"))
         rows.write.jdbc(self.url, table, mode="errorifexists", properties=options)
         index = f"{table.rpartition('.')[2]}_by_time"
-        self.execute(f"CREATE INDEX {index} ON {table} ({self._time_column()})")
+        self.execute(f"CREATE INDEX {index} ON {table} ({self._quoted('bar_time')})")
 
     def execute(self, statement: str) -> None:
         """Run one statement that returns no rows."""
@@ -74,13 +87,6 @@ class Database:
         finally:
             connection.close()
 
-    def _time_column(self) -> str:
+    def _quoted(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier("bar_time")
-
-    def _day_range(self, day: date) -> str:
-        column = self._time_column()
-        from_midnight = f"{column} >= '{day} 00:00:00'"
-        if day == date.max:
-            return from_midnight
-        return f"{from_midnight} AND {column} < '{day + timedelta(days=1)} 00:00:00'"
+        return dialect.quoteIdentifier(column)

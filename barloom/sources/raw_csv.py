@@ -30,12 +30,6 @@ def read_bars(spark: SparkSession, folders: Folders) -> DataFrame:
     return as_bars(reader.csv(_paths(folders)))
 
 
-def stream_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow a raw folder as a stream of the seven bar columns, all still text."""
-    schema = ", ".join(f"`{name}` string" for name in CSV_COLUMNS)
-    return as_bars(spark.readStream.schema(schema).options(**READ_OPTIONS).csv(folder))
-
-
 def read_fields(spark: SparkSession, folders: Folders) -> DataFrame:
     """The seven bar columns of headed files, all still text."""
     schema = ", ".join(f"`{name}` string" for name in CSV_COLUMNS)
