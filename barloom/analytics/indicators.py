@@ -20,7 +20,7 @@ _NEGLIGIBLE_WEIGHT = 1e-30
 
 
 def crossovers(bars: DataFrame, fast_days: int = 5, slow_days: int = 20) -> DataFrame:
-    """The days on which the fast mean of daily closes rises above, or ceases to exceed, the slow."""
+    """The days on which the fast mean of daily closes starts or ceases to exceed the slow one."""
     days = symbol_days()
     ticks = to_ticks("daily_close")
     sums = daily_closes(bars).select(
@@ -44,7 +44,7 @@ def crossovers(bars: DataFrame, fast_days: int = 5, slow_days: int = 20) -> Data
 def price_bands(
     bars: DataFrame, segments: Segments | None = None, length: int = 20, deviations: float = 2.0
 ) -> DataFrame:
-    """The mean of the last ``length`` closes, and a band of so many standard deviations around it."""
+    """The mean of the last ``length`` closes, and a band of standard ``deviations`` around it."""
     segments = segments or Segments.plan(bars)
     rows = segments.cut(bars.select(*KEY, "close_price"), lead_in=length - 1)
     rows = rows.withColumn("ticks", to_ticks("close_price").cast("double"))
@@ -90,7 +90,11 @@ def exponential_averages(
         slow = exponential_average(closes, 2 / (slow_span + 1))
         signal = exponential_average(fast / slow, 2 / (signal_span + 1))
         rows = rows_of_symbol(
-            group, bar_time=group["bar_time"], fast_average=fast, slow_average=slow, trend_signal=signal
+            group,
+            bar_time=group["bar_time"],
+            fast_average=fast,
+            slow_average=slow,
+            trend_signal=signal,
         )
         return rows.filter(~group["is_lead_in"].to_numpy())
 
@@ -121,7 +125,8 @@ def relative_strength(bars: DataFrame, period: int = 14) -> DataFrame:
             average_loss=smooth(np.maximum(-changes, 0))[: len(days)],
         )
 
-    closes = daily_closes(bars).select("symbol", "trade_date", to_ticks("daily_close").alias("ticks"))
+    ticks = to_ticks("daily_close").alias("ticks")
+    closes = daily_closes(bars).select("symbol", "trade_date", ticks)
     smoothed = closes.groupBy("symbol").applyInArrow(
         averages, "symbol string, trade_date date, average_gain double, average_loss double"
     )

@@ -50,7 +50,7 @@ def realized_volatility(bars: DataFrame) -> DataFrame:
 
 
 def return_tails(bars: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Per day, the ``TAILS`` of all bar-to-bar changes, each within ``1 / accuracy`` of its rank."""
+    """Per day, the ``TAILS`` of all bar-to-bar changes, within ``1 / accuracy`` in rank."""
     tails = F.percentile_approx(F.col("ratio") - 1, list(TAILS.values()), accuracy).alias("tails")
     days = intraday_ratios(bars).groupBy("trade_date").agg(F.count("*").alias("move_count"), tails)
     named = [F.col("tails")[place].alias(name) for place, name in enumerate(TAILS)]
@@ -75,8 +75,9 @@ def trailing_day_range(bars: DataFrame) -> DataFrame:
     day later, and two running aggregates, one from either end of the day, cover the span.
     """
     is_echo = F.col("is_echo")
-    rows = bars.select(*KEY, "close_price", "volume", F.explode(F.lit([False, True])).alias("is_echo"))
-    rows = rows.withColumn("bar_time", F.col("bar_time") + minutes(is_echo.cast("int") * MINUTES_PER_DAY))
+    copies = F.explode(F.lit([False, True])).alias("is_echo")
+    moved = F.col("bar_time") + minutes(is_echo.cast("int") * MINUTES_PER_DAY)
+    rows = bars.select(*KEY, "close_price", "volume", copies).withColumn("bar_time", moved)
 
     day = Window.partitionBy("symbol", "trade_date")
     so_far = (Window.unboundedPreceding, Window.currentRow)

@@ -42,7 +42,9 @@ def leaderboards(bars: DataFrame, places: int = 10) -> DataFrame:
 
 def peak_times(bars: DataFrame) -> DataFrame:
     """On which weekdays and in which hours the daily peaks of all symbols fall."""
-    peaks = [F.struct(F.lit(peak).alias("peak_kind"), peak_time(peak).alias("time")) for peak in PEAKS]
+    peaks = [
+        F.struct(F.lit(peak).alias("peak_kind"), peak_time(peak).alias("time")) for peak in PEAKS
+    ]
     counts = (
         daily_summaries(bars)
         .select(F.inline(F.array(*peaks)))

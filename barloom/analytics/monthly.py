@@ -50,7 +50,8 @@ def momentum(monthly: DataFrame) -> DataFrame:
 
 def change_grid(monthly: DataFrame) -> DataFrame:
     """One row per symbol and year, with the change within each month as ``m01`` to ``m12``."""
-    changes = monthly.withColumn("change", percent_change(F.col("open_price"), F.col("close_price")))
+    change = percent_change(F.col("open_price"), F.col("close_price"))
+    changes = monthly.withColumn("change", change)
     cells = [
         F.max(F.when(F.month("month_start") == month, F.col("change"))).alias(f"m{month:02d}")
         for month in range(1, 13)

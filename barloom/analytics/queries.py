@@ -192,3 +192,8 @@ def detected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate every bar's prices and volume in the units in force after all detected splits."""
     return splits.adjust_for_splits(_priced(spark, data_dir))
+
+
+def split_adjusted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each symbol's whole-history change as quoted beside the one that allows for splits."""
+    return splits.whole_history_changes(splits.adjust_for_splits(_priced(spark, data_dir)))

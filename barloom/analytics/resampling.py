@@ -36,7 +36,7 @@ def resample(bars: DataFrame, widths: Sequence[int] = (30, 60, MINUTES_PER_DAY))
 
 
 def fill_gaps(bars: DataFrame, width_minutes: int = 15) -> DataFrame:
-    """Every slot from a symbol's first bar of a day to its last, the close carried through holes."""
+    """Every slot from a symbol's first bar of a day to its last; holes carry the last close."""
     slots = bars.groupBy(
         "symbol", trade_date(), slot_minute("bar_time", width_minutes).alias("minute")
     ).agg(F.max_by("close_price", "bar_time").alias("close_price"), F.sum("volume").alias("volume"))

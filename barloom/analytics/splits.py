@@ -63,8 +63,8 @@ def _days_with_splits(bars: DataFrame) -> DataFrame:
 
     jump = F.log(F.col("price_before") / F.col("price_after"))
     options = [
-        F.struct(F.abs(F.abs(jump) - math.log(ratio)).alias("miss"), F.lit(float(ratio)).alias("size"))
-        for ratio in CUSTOMARY_RATIOS
+        F.struct(F.abs(F.abs(jump) - math.log(size)).alias("miss"), F.lit(size).alias("size"))
+        for size in map(float, CUSTOMARY_RATIOS)
     ]
     is_large = F.abs(jump) >= math.log(min(CUSTOMARY_RATIOS)) - JUMP_TOLERANCE
     days = days.withColumn("nearest", F.when(is_large, F.least(*options)))
@@ -105,3 +105,18 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
         ],
         (F.col("volume") * factor).alias("adjusted_volume"),
     )
+
+
+def whole_history_changes(adjusted: DataFrame) -> DataFrame:
+    """Per symbol, the percent change from its first close to its last, quoted and adjusted."""
+
+    def change(close: str) -> Column:
+        first, last = (end(F.col(close).cast("double"), "bar_time") for end in (F.min_by, F.max_by))
+        return (last / first - 1) * 100
+
+    return adjusted.groupBy("symbol").agg(
+        F.min_by("split_factor", "bar_time").alias("split_factor"),
+        change("close_price").alias("quoted_change"),
+        change("adjusted_close").alias("adjusted_change"),
+        F.sum("adjusted_volume").alias("adjusted_volume"),
+    )

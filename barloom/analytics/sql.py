@@ -30,16 +30,19 @@ GAP_FILLED_BARS = f"""
     grid AS (
         SELECT symbol, unnest(generate_series(min(slot), max(slot), INTERVAL 15 MINUTE)) AS slot
         FROM bars GROUP BY symbol, trade_date),
-    traded AS (SELECT symbol, slot, coalesce(sum(volume), 0)::BIGINT AS units FROM bars GROUP BY ALL)
+    traded AS (
+        SELECT symbol, slot, coalesce(sum(volume), 0)::BIGINT AS units FROM bars GROUP BY ALL)
     SELECT grid.symbol, grid.slot AS slot_start, close_price, coalesce(units, 0) AS volume,
         units IS NULL AS is_filled
     FROM grid LEFT JOIN traded USING (symbol, slot)
-    ASOF JOIN bars ON grid.symbol = bars.symbol AND grid.slot + INTERVAL 15 MINUTE > bars.bar_time"""
+    ASOF JOIN bars
+        ON grid.symbol = bars.symbol AND grid.slot + INTERVAL 15 MINUTE > bars.bar_time"""
 
 DAILY_RETURNS = f"""
     SELECT symbol, trade_date, daily_close, lag(trade_date) OVER days AS previous_date,
         daily_close::DOUBLE / lag(daily_close) OVER days - 1 AS daily_return,
-        if(daily_open > 0, daily_open::DOUBLE / lag(daily_close) OVER days - 1, NULL) AS overnight_gap
+        if(daily_open > 0, daily_open::DOUBLE / lag(daily_close) OVER days - 1, NULL)
+            AS overnight_gap
     FROM (
         SELECT symbol, trade_date, first(open_price ORDER BY bar_time) AS daily_open,
             last(close_price ORDER BY bar_time) AS daily_close
@@ -78,7 +81,8 @@ MOVING_AVERAGE_CROSSOVERS = f"""
         FROM {DAILY_CLOSES}
         WINDOW days AS (PARTITION BY symbol ORDER BY trade_date)
         QUALIFY row_number() OVER days >= 20)
-    QUALIFY (4 * fast > slow) <> lag(4 * fast > slow) OVER (PARTITION BY symbol ORDER BY trade_date)"""
+    QUALIFY (4 * fast > slow)
+        <> lag(4 * fast > slow) OVER (PARTITION BY symbol ORDER BY trade_date)"""
 
 ROLLING_PRICE_BANDS = f"""
     SELECT symbol, bar_time, close_price, avg(ticks) OVER recent / 1e4 AS middle_band,
@@ -139,7 +143,8 @@ MAX_DRAWDOWN = f"""
 SWING_POINTS = f"""
     WITH RECURSIVE bars AS MATERIALIZED {_NUMBERED_BARS},
     walk AS (
-        SELECT symbol, n, true AS seeks_peak, n AS candidate, ticks AS level, NULL::BIGINT AS confirms
+        SELECT symbol, n, true AS seeks_peak, n AS candidate, ticks AS level,
+            NULL::BIGINT AS confirms
         FROM bars WHERE n = 1
         UNION ALL
         SELECT symbol, n, seeks_peak <> reverses,
@@ -159,7 +164,9 @@ SWING_POINTS = f"""
 VOLUME_SPIKES = f"""
     SELECT symbol, trade_date, day_volume, median(day_volume) OVER earlier AS usual_volume,
         day_volume / usual_volume AS spike_ratio
-    FROM (SELECT symbol, trade_date, sum(volume)::BIGINT AS day_volume FROM {TRADED_BARS} GROUP BY ALL)
+    FROM (
+        SELECT symbol, trade_date, sum(volume)::BIGINT AS day_volume
+        FROM {TRADED_BARS} GROUP BY ALL)
     WINDOW earlier AS (
         PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER earlier = 20 AND day_volume > 3 * usual_volume"""
@@ -188,7 +195,8 @@ TOP_MOVERS = f"""
 PEAK_TIME_DISTRIBUTION = f"""
     SELECT *, peak_count / sum(peak_count) OVER (PARTITION BY peak_kind, weekday_no) AS peak_share
     FROM (
-        SELECT peak_kind, isodow(moment)::INTEGER AS weekday_no, hour(moment)::INTEGER AS clock_hour,
+        SELECT peak_kind, isodow(moment)::INTEGER AS weekday_no,
+            hour(moment)::INTEGER AS clock_hour,
             count(*) AS peak_count
         FROM (
             SELECT unnest(['max_volume', 'max_close', 'min_close']) AS peak_kind,
@@ -226,7 +234,8 @@ CONVERTED_RATES = f"""
         ON bar_time >= quoted_at)"""
 
 WATCHLIST_DAILY_SUMMARY = f"""
-    SELECT list_id, trade_date, count(*) AS traded_symbols, sum(total_volume)::BIGINT AS total_volume,
+    SELECT list_id, trade_date, count(*) AS traded_symbols,
+        sum(total_volume)::BIGINT AS total_volume,
         count(*) FILTER (percent_diff > 0) AS risers, count(*) FILTER (percent_diff < 0) AS fallers,
         first(symbol ORDER BY percent_diff DESC, symbol) FILTER (percent_diff IS NOT NULL)
             AS best_symbol

@@ -10,7 +10,7 @@ chained per symbol, and every segment then walks from its true starting state, i
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +24,8 @@ from barloom.workspace import materialize
 
 UP, DOWN = 1, -1
 
-_CANDIDATE_SCHEMA = "symbol string, segment long, bar_time timestamp_ntz, ticks long, direction long"
+_POINT_SCHEMA = "symbol string, bar_time timestamp_ntz, ticks long, direction long"
+_CANDIDATE_SCHEMA = f"{_POINT_SCHEMA}, segment long"
 
 Candidate = tuple[int, int]
 
@@ -63,7 +64,7 @@ def _entries(prices: list[int], percent: int) -> Iterator[Candidate]:
 def _passages(group: pa.Table, percent: int) -> pa.Table:
     """For one segment, the ways to enter it, in time order, and the candidate each one leaves."""
     group = group.sort_by("bar_time")
-    prices = group["ticks"].to_pylist()
+    prices = group["ticks"].to_numpy().tolist()
     ends: dict[Candidate, Candidate] = {}
     entries = list(_entries(prices, percent))
     for entry in entries:
@@ -104,10 +105,10 @@ def _chain(passages: pa.Table, percent: int) -> pa.Table:
 
 
 def _confirmed(group: pa.Table, percent: int) -> pa.Table:
-    """Walk one segment from its first row, which is the symbol's first bar or the inherited state."""
+    """Walk one segment from its first row: the symbol's first bar or the inherited candidate."""
     group = group.sort_by("bar_time")
-    steps = list(_walk(group["ticks"].to_pylist(), (0, group["direction"][0].as_py()), percent))
-    turns = [(old, new) for old, new in zip(steps, steps[1:]) if old[1] != new[1]]
+    steps = _walk(group["ticks"].to_numpy().tolist(), (0, group["direction"][0].as_py()), percent)
+    turns = [(old, new) for old, new in pairwise(steps) if old[1] != new[1]]
     points = group.take(pa.array([old[0] for old, _ in turns], pa.int64()))
     return rows_of_symbol(
         group,
@@ -135,8 +136,7 @@ def swing_points(bars: DataFrame, segments: Segments | None = None, percent: int
         rows = rows.unionByName(long).unionByName(inherited)
 
     points = rows.groupBy(*SEGMENT).applyInArrow(
-        lambda group: _confirmed(group, percent),
-        "symbol string, bar_time timestamp_ntz, ticks long, direction long, confirmed_at timestamp_ntz",
+        lambda group: _confirmed(group, percent), f"{_POINT_SCHEMA}, confirmed_at timestamp_ntz"
     )
     return points.select(
         *KEY,

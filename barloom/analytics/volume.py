@@ -53,7 +53,7 @@ def intraday_profile(bars: DataFrame, width_minutes: int = 15) -> DataFrame:
 
 
 def volume_quantiles(bars: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Per symbol, the ``QUANTILES`` of its bar volumes, each within ``1 / accuracy`` of its rank."""
+    """Per symbol, the ``QUANTILES`` of its bar volumes, within ``1 / accuracy`` in rank."""
     sketch = F.percentile_approx("volume", list(QUANTILES.values()), accuracy).alias("quantiles")
     with_volume = bars.where(F.col("volume").isNotNull())
     symbols = with_volume.groupBy("symbol").agg(F.count("*").alias("bar_count"), sketch)

@@ -126,4 +126,5 @@ def co_movement_groups(
     members = connected_components(links, "symbol_a", "symbol_b").toDF("symbol", "group_symbol")
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     sized = HotKeys.find(members, ["group_symbol"]).join(members, sizes, spread_by="symbol")
-    return sized.join(degrees, "symbol").select("symbol", "group_symbol", "group_size", "link_count")
+    linked = sized.join(degrees, "symbol")
+    return linked.select("symbol", "group_symbol", "group_size", "link_count")

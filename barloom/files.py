@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from barloom.workspace import unique_suffix
 
+# Writer options that make ``is_complete`` work on clusters that switch success markers off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

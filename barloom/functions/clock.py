@@ -96,7 +96,7 @@ def periods(day: Column, grains: Iterable[str]) -> Column:
 
 
 def within_days(time: Column | str, first: date, last: date) -> Column:
-    """Whether a time lies on one of the days ``first`` to ``last``, in a form scans can prune by."""
+    """Whether a time lies on a day from ``first`` to ``last``, in a form scans can prune by."""
     time = _column(time)
     return (time >= time_literal(first)) & (time < time_literal(last) + F.lit(timedelta(days=1)))
 

@@ -31,7 +31,7 @@ def _dot(direction: np.ndarray) -> Column:
 
 
 def factor_loadings(vectors: DataFrame, max_gram_days: int = MAX_GRAM_DAYS) -> DataFrame:
-    """How much each stored return vector follows the factor, signed so the total is not negative."""
+    """How much each stored return vector follows the factor, signed for a positive total."""
     if vectors.isEmpty():
         return vectors.select("symbol", "day_count", F.lit(0.0).alias("loading"))
     loading = _dot(leading_direction(vectors, max_gram_days))

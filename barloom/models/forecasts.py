@@ -36,7 +36,8 @@ def volume_examples(bars: DataFrame) -> DataFrame:
     examples = (
         daily_volumes(bars)
         .select("symbol", "trade_date", F.log("day_volume").alias("actual"))
-        .withColumns({"naive": naive, "inputs": F.array(*gaps), "day_no": F.row_number().over(days)})
+        .withColumns({"naive": naive, "inputs": F.array(*gaps)})
+        .withColumn("day_no", F.row_number().over(days))
     )
     return examples.where(F.col("day_no") > MIN_HISTORY_DAYS).drop("day_no")
 

@@ -65,6 +65,7 @@ def variance_forecasts(bars: DataFrame, min_days: int = 40) -> DataFrame:
 
     symbol = Window.partitionBy("symbol")
     moves = F.bool_or(F.col("daily_return") != 0).over(symbol)
-    returns = daily_returns(bars).withColumn("fits", moves & (F.count("*").over(symbol) >= min_days))
+    fits = moves & (F.count("*").over(symbol) >= min_days)
+    returns = daily_returns(bars).withColumn("fits", fits)
     schema = "symbol string, day_count long, alpha double, beta double, next_volatility double"
     return returns.where("fits").groupBy("symbol").applyInArrow(fit, schema)

@@ -33,7 +33,9 @@ def direction_forecast(
     return forecasts.forecast_direction(bars, cutoff, root or run_folder(spark, "direction-model"))
 
 
-def volume_profile_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def volume_profile_clusters(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Sort symbols into five kinds by their trading hours and keep each kind's profile."""
     profiles = clusters.hourly_profiles(traded_bars(_rows(spark, data_dir)))
     return clusters.cluster_profiles(profiles, root or run_folder(spark, "centres"))

@@ -42,7 +42,7 @@ def market_features(bars: DataFrame) -> DataFrame:
     limits = {"move": MAX_MOVE, "surprise": MAX_VOLUME_SURPRISE}
     days = days.withColumns({"move": F.log(price_ratio("daily_close", base)), "surprise": surprise})
     days = days.withColumns(
-        {name: F.least(F.greatest(name, F.lit(-most)), F.lit(most)) for name, most in limits.items()}
+        {name: F.least(F.greatest(name, F.lit(-top)), F.lit(top)) for name, top in limits.items()}
     )
     market = days.groupBy("trade_date").agg(
         F.count("*").alias("symbol_count"),
@@ -51,7 +51,8 @@ def market_features(bars: DataFrame) -> DataFrame:
         F.exp(F.avg("surprise")).alias("relative_volume"),
     )
     recent = Window.orderBy("trade_date").rowsBetween(1 - TREND_DAYS, 0)
-    return trading_days(market).withColumn("trend", F.sum("market_return").over(recent)).drop("day_no")
+    trend = F.sum("market_return").over(recent)
+    return trading_days(market).withColumn("trend", trend).drop("day_no")
 
 
 def _smooth(likelihood: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,7 @@ def _smooth(likelihood: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def state_chances(observed: np.ndarray) -> np.ndarray:
-    """Fit the model to rows of volatility, trend strength and volume; columns follow ``REGIMES``."""
+    """Fit rows of volatility, trend strength and volume. The columns follow ``REGIMES``."""
     observed = (observed - observed.mean(axis=0)) / np.maximum(observed.std(axis=0), 1e-9)
     is_rough = observed[:, 0] > np.quantile(observed[:, 0], 0.75)
     first_guess = np.where(is_rough, 2, observed[:, 1] > np.quantile(observed[:, 1], 0.6))
@@ -99,7 +100,8 @@ def _label(days: pa.Table) -> pa.Table:
     volatility, trend, volume = (
         days[name].to_numpy().round(12) for name in ("volatility", "trend", "relative_volume")
     )
-    chances = state_chances(np.column_stack([np.log(volatility + 1e-6), abs(trend), np.log(volume)]))
+    observed = np.column_stack([np.log(volatility + 1e-6), np.abs(trend), np.log(volume)])
+    chances = state_chances(observed)
     labelled = days.append_column("regime", pa.array(REGIMES).take(chances.argmax(axis=1)))
     return labelled.append_column("confidence", pa.array(chances.max(axis=1)))
 

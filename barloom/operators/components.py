@@ -64,7 +64,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     ``links`` should be stored rows, so that a retried task sees the same edges in the same order.
     """
-    edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    edges = links.select(F.greatest(left, right), F.least(left, right)).toDF("node", "parent")
     while True:
         # Contracting before the shuffle leaves a hub one edge per task, not one per neighbour.
         thinned = edges.mapInArrow(_contract, edges.schema)

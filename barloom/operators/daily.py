@@ -57,7 +57,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
 
 def return_series(returns: DataFrame, min_days: int) -> DataFrame:
-    """One row per symbol with enough returns: ``days`` since 1970 and ``returns``, in date order."""
+    """One row per symbol with enough returns: its ``days`` since 1970 and their ``returns``."""
     point = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
     series = returns.groupBy("symbol").agg(F.sort_array(F.collect_list(point)).alias("points"))
     return series.where(F.size("points") >= min_days).select(

@@ -18,7 +18,7 @@ MAX_LANES = 2_048
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that are too frequent for one task, and into how many lanes to split them.
+    """The keys of a table that are too frequent for one task, and how many lanes they need.
 
     Only the ``MAX_HOT_KEYS`` most frequent are listed. Any other key holds under a thousandth of
     the rows and is joined in the ordinary way.
@@ -89,4 +89,5 @@ def join_as_of(
         .select(time, "_lane", F.last("_quote", ignorenulls=True).over(so_far).alias("_quote"))
         .where(F.col("_lane").isNotNull() & (F.col("_quote")[quote_time] + max_age >= F.col(time)))
     )
-    return rows.join(answers, [time, "_lane"], "left").select("*", "_quote.*").drop("_lane", "_quote")
+    answered = rows.join(answers, [time, "_lane"], "left")
+    return answered.select("*", "_quote.*").drop("_lane", "_quote")

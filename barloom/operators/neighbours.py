@@ -30,6 +30,8 @@ TILE_ROWS = 1_024
 
 _MATCH_SCHEMA = "symbol string, neighbour string, similarity double, cell long"
 
+Centres = dict[int, np.ndarray]
+
 
 def _best_matches(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """For each seeker, the ``count`` most similar members other than itself."""
@@ -56,10 +58,11 @@ def _best_matches(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
 
 def _keep_best(matches: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour")
-    return matches.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
+    placed = matches.withColumn("place", F.row_number().over(best_first))
+    return placed.where(F.col("place") <= count)
 
 
-def _with_nearest_cells(vectors: DataFrame, centres: dict[int, np.ndarray], count: int) -> DataFrame:
+def _with_nearest_cells(vectors: DataFrame, centres: Centres, count: int) -> DataFrame:
     """One row per vector and each of its ``count`` nearest cells."""
     numbers, matrix = np.array(list(centres)), np.array(list(centres.values()))
 
@@ -84,7 +87,7 @@ def _train_centres(members: DataFrame, cells: int, total: int) -> dict[int, np.n
 
 
 def _cells_to_search(
-    vectors: DataFrame, members: DataFrame, centres: dict[int, np.ndarray], count: int, recall: float
+    vectors: DataFrame, members: DataFrame, centres: Centres, count: int, recall: float
 ) -> int:
     trial = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(TRIAL_SYMBOLS).collect()
     seekers = pa.Table.from_pylist([row.asDict() for row in trial])
@@ -124,8 +127,10 @@ def _search_cells(seekers: DataFrame, members: DataFrame, count: int) -> DataFra
         )
 
     def search(tile: pa.Table) -> pa.Table:
-        is_seeker = tile["is_seeker"]
-        return _best_matches(tile.filter(is_seeker), tile.filter(pc.invert(is_seeker)), count)
+        seeking, sought = tile.filter(tile["is_seeker"]), tile.filter(pc.invert(tile["is_seeker"]))
+        if not (seeking.num_rows and sought.num_rows):
+            return pa.table({})
+        return _best_matches(seeking, sought, count)
 
     tiles = tiled("seeker", "member").unionByName(tiled("member", "seeker"))
     return tiles.groupBy("cell", "seeker_tile", "member_tile").applyInArrow(search, _MATCH_SCHEMA)

@@ -67,7 +67,7 @@ class Segments:
         return copies.withColumn("is_lead_in", F.col("segment") != own).drop("_position")
 
     def cut(self, bars: DataFrame, lead_in: int = 0) -> DataFrame:
-        """All bars, which must be unique by symbol and time, with ``segment`` and ``is_lead_in``."""
+        """All bars, one per symbol and time, with ``segment`` and ``is_lead_in``."""
         short = self.short(bars)
         return short.unionByName(self.long(bars, lead_in)) if self.any_long else short
 

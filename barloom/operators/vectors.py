@@ -32,4 +32,5 @@ def return_vectors(bars: DataFrame, min_days: int = 20) -> DataFrame:
             yield batch.select(["symbol", "day_count"]).append_column("vector", vectors)
 
     counted = series.withColumn("day_count", F.size("days").cast("bigint"))
-    return materialize(counted.mapInArrow(spread, "symbol string, day_count long, vector array<double>"))
+    schema = "symbol string, day_count long, vector array<double>"
+    return materialize(counted.mapInArrow(spread, schema))

@@ -66,7 +66,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, path: str) -> StoredTable:
-    """Check the lines once and store intraday bars, monthly bars and rejects in separate folders."""
+    """Check the lines once and store intraday bars, monthly bars and rejects apart."""
     return StoredTable(lines.sparkSession, path, by_value="kind").replace(check_lines(lines))
 
 

@@ -25,11 +25,13 @@ def session_database(spark: SparkSession) -> Database:
     folder = urlparse(files.qualified(spark, run_folder(spark, "database")))
     if not is_single_process(spark) or folder.scheme != "file":
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    return Database(spark, f"jdbc:derby:{folder.path};create=true", symbol_type="VARCHAR(32672)")
+    url = f"jdbc:derby:{folder.path};create=true"
+    return Database(spark, url, symbol_type="VARCHAR(32672)")
 
 
 def load_and_extract(bars: DataFrame, database: Database, table: str) -> DataFrame:
     """Load bars into a new table and read them back, each with the ``range_date`` that held it."""
     database.create_bars(bars, table)
     extracted = database.read_bars(table, days_of(bars, "bar_time"))
-    return extracted.withColumn("range_date", day_of("bar_time"))
+    # A writer whose executor is lost just after it commits runs again and inserts its bars twice.
+    return extracted.distinct().withColumn("range_date", day_of("bar_time"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of, epoch_seconds
-from barloom.functions.csv_text import computed_once
 from barloom.operators.pruning import within_span_of
 from barloom.schema import KEY, VALUES
 from barloom.sinks.lake import Lake
@@ -31,34 +30,31 @@ ROUTES = (INTRADAY_ROUTE, MONTHLY_ROUTE)
 
 # What can become of a line, besides landing on one of the routes.
 HEADER = "header"
-OTHER_DAY = "other_day"
 QUARANTINE = "quarantine"
 
 
 def sort_lines(routed: DataFrame) -> DataFrame:
-    """Give every line of the replies its ``fate``.
+    """Give the lines of the replies their ``fate``.
 
     A monthly reply lands whole. An intraday reply overlaps with earlier ones, so only the day
-    before its request lands.
+    before its request lands, and its good lines of other days are left out.
     """
     is_yesterday = F.datediff(day_of("fetched_at"), day_of("bar_time")) == 1
     fate = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(F.col("bar_time").isNull(), QUARANTINE)
         .when((F.col("route") == MONTHLY_ROUTE) | is_yesterday, F.col("route"))
-        .otherwise(OTHER_DAY)
     )
-    lines = reply_lines(routed).select("*", computed_once(fate=fate))
-    return lines.withColumn("line", F.when(F.col("fate").isin(*ROUTES, QUARANTINE), F.col("line")))
+    return reply_lines(routed).withColumn("fate", fate).where(F.col("fate").isNotNull())
 
 
 def receipts(lines: DataFrame) -> DataFrame:
     """One row per reply that tells what became of its lines."""
-    fate = F.col("fate")
+    landed, bad = F.count_if(F.col("fate").isin(*ROUTES)), F.count_if(F.col("fate") == QUARANTINE)
     return lines.groupBy("reply_id", "symbol", "route").agg(
-        F.count_if(fate.isin(*ROUTES)).alias("landed_lines"),
-        F.count_if(fate == OTHER_DAY).alias("other_day_lines"),
-        F.count_if(fate == QUARANTINE).alias("bad_lines"),
+        landed.alias("landed_lines"),
+        (F.max("data_lines") - landed - bad).alias("other_day_lines"),
+        bad.alias("bad_lines"),
     )
 
 
@@ -76,7 +72,7 @@ class Landing:
 
     @property
     def journal(self) -> StoredTable:
-        """All lines seen so far, by fate."""
+        """The lines kept so far, by fate. Every reply seen has a header line here."""
         return StoredTable(self.spark, f"{self.store}/journal", by_value="fate")
 
     def raw_folder(self, route: str) -> RawFolder:
@@ -155,7 +151,8 @@ def backfill(
     """
     offered = materialize(offered_bars(replies, watchlists))
     landed = sound_bars(landing.read_fields(INTRADAY_ROUTE))
-    known = within_span_of(stored.select(*KEY).unionByName(landed.select(*KEY)), offered, "bar_time")
+    present = stored.select(*KEY).unionByName(landed.select(*KEY))
+    known = within_span_of(present, offered, "bar_time")
     missing = materialize(offered.join(known.distinct(), list(KEY), "left_anti"))
     if not missing.isEmpty():
         landing.raw_folder(INTRADAY_ROUTE).append(missing, f"backfill-{unique_suffix()}")

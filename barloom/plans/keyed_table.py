@@ -1,4 +1,4 @@
-"""The keyed table: one stored bar per symbol and time, for when the unique-rows view is too slow."""
+"""The keyed table: one stored bar per symbol and time, faster than the unique-rows view."""
 
 from __future__ import annotations
 
@@ -46,7 +46,8 @@ def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .when(old_values.eqNullSafe(new_values), "unchanged")
         .otherwise("updated")
     )
-    winner = F.when(F.col("outcome").isin("untouched", "stale"), F.col("old")).otherwise(F.col("new"))
+    keeps_old = F.col("outcome").isin("untouched", "stale")
+    winner = F.when(keeps_old, F.col("old")).otherwise(F.col("new"))
     decided = pairs.withColumn("outcome", outcome).withColumn("winner", winner)
     return decided.select(*KEY, "winner.*", "outcome")
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.plans import bronze, ingest, nightly, publish, volume_report, warehouse
 from barloom.sinks.lake import Lake
 from barloom.sources.database import Database
-from barloom.sources.raw_csv import read_lines
+from barloom.sources.raw_csv import read_lines, stream_fields
+from barloom.sources.replies import read_reply_files
 from barloom.sources.settings import S3, read_settings
 from barloom.sources.tables import read_table
+from barloom.streaming.unique_bars import RawFolderMart
 
 
 def run_night(
@@ -34,11 +36,22 @@ def run_night(
 
 
 def land_replies(
-    spark: SparkSession, data_dir: str, first_store: str, second_store: str
+    spark: SparkSession,
+    data_dir: str,
+    first_store: str,
+    second_store: str,
+    reply_folder: str | None = None,
 ) -> DataFrame:
-    """Land new replies in the load mode and the store that the settings name; show the receipts."""
+    """Land new replies in the mode and the store that the settings name, and show the receipts.
+
+    The replies come from the files under ``reply_folder``, or else from the input table.
+    """
+    if reply_folder:
+        replies = read_reply_files(spark, reply_folder)
+    else:
+        replies = read_table(spark, data_dir, "provider_replies")
     landing = ingest.ingest(
-        read_table(spark, data_dir, "provider_replies"),
+        replies,
         read_table(spark, data_dir, "watchlists"),
         read_settings(read_table(spark, data_dir, "app_settings")),
         Lake(spark, first_store, second_store, search_store=f"{first_store}/search"),
@@ -46,6 +59,16 @@ def land_replies(
     return ingest.receipts(landing.journal.read_last_write())
 
 
+def follow_raw_folder(
+    spark: SparkSession, raw_folder: str, root: str, every: str | None = None
+) -> DataFrame:
+    """Bring the daily mart up to date with newly landed CSV files, once or at an interval."""
+    job, source = RawFolderMart(spark, root), stream_fields(spark, raw_folder)
+    if every:
+        job.start(source, every).awaitTermination()
+    return job.catch_up(source)
+
+
 def publish_from_database(
     spark: SparkSession,
     data_dir: str,

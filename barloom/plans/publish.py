@@ -43,5 +43,5 @@ def publish_daily_mart(rows: DataFrame, settings: Settings, lake: Lake) -> DataF
     mart = daily_mart(unique_bars(rows), settings.interval_minutes)
     published = daily_mart_table(lake, storage).replace(mart).read()
     lake.quarantine(storage, DAILY_MART).replace(keyless(rows))
-    lake.index(DAILY_MART).export(published)
+    lake.index(DAILY_MART).export(published, keep_others=False)
     return published

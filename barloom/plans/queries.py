@@ -36,7 +36,7 @@ from barloom.sources import settings
 from barloom.sources.database import Database
 from barloom.sources.replies import INTRADAY_ROUTE, MONTHLY_ROUTE
 from barloom.sources.tables import read_table, table_path
-from barloom.sources.watchlists import watched_symbols
+from barloom.sources.watchlists import keep_watched, watched_symbols
 from barloom.workspace import materialize, run_folder, unique_suffix
 
 
@@ -101,6 +101,12 @@ def daily_mart_publish(spark: SparkSession, data_dir: str, root: str | None = No
     return publish.publish_daily_mart(rows, _settings(spark, data_dir), _lake(spark, root))
 
 
+def symbol_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the symbol mart as it would be published now, without writing anything."""
+    interval_minutes = _settings(spark, data_dir).validated().interval_minutes
+    return summary.symbol_mart(unique_bars(_rows(spark, data_dir)), interval_minutes)
+
+
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the daily mart as it would be published now, without writing anything."""
     interval_minutes = _settings(spark, data_dir).validated().interval_minutes
@@ -169,7 +175,7 @@ def storage_switch(
 
     house.declare_parquet_store(second, table_path(data_dir, "time_series_s3"))
     house.switch_store(second, settings.S3)
-    storage = F.lit(settings.look_up(house.settings(), "object_storage"))
+    storage = F.lit(settings.read_settings(house.settings()).object_storage)
     return warehouse.compare_views(before, house.bars()).withColumn("object_storage", storage)
 
 
@@ -193,6 +199,12 @@ def previous_day_mart(
     return mart_views.past_day_mart(_rows(spark, data_dir), as_of, days_back)
 
 
+def watched_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the unique bars of the symbols that some watchlist names."""
+    watchlists = read_table(spark, data_dir, "watchlists")
+    return unique_bars(keep_watched(_rows(spark, data_dir), watchlists, spread_by="arrival_id"))
+
+
 def recent_days_view(
     spark: SparkSession,
     data_dir: str,

@@ -104,7 +104,9 @@ INGEST_BACKFILL = f"""
     QUALIFY row_number() OVER (
         PARTITION BY symbol, bar_time ORDER BY fetched_at DESC, reply_id DESC, line_no DESC) = 1"""
 
-SYMBOL_MART_PUBLISH = mart(unique_bars(), "symbol", _WIDTH)
+SYMBOL_MART = mart(unique_bars(), "symbol", _WIDTH)
+
+SYMBOL_MART_PUBLISH = SYMBOL_MART
 
 DAILY_MART = mart(unique_bars(), "symbol, trade_date", _WIDTH)
 
@@ -127,7 +129,8 @@ RAW_VOLUME_REPORT = f"""
         FROM {_RECORDS})
     GROUP BY symbol"""
 
-WAREHOUSE_INIT = f"SELECT DISTINCT nullif(symbol, '') AS symbol, bar_time, {VALUES} FROM time_series"
+WAREHOUSE_INIT = f"""
+    SELECT DISTINCT nullif(symbol, '') AS symbol, bar_time, {VALUES} FROM time_series"""
 
 KEYED_TABLE_BUILD = f"SELECT {BAR}, arrival_id FROM {latest_bars()}"
 
@@ -171,6 +174,8 @@ PREVIOUS_DAY_MART = mart(
     unique_bars("(FROM time_series WHERE bar_time BETWEEN '2024-03-14' AND '2024-03-15')"), "symbol"
 )
 
+WATCHED_BARS = f"FROM {unique_bars()} WHERE symbol IN (SELECT symbol FROM {LIST_MEMBERS})"
+
 RECENT_DAYS_VIEW = f"""
     SELECT *, row_number() OVER (ORDER BY date DESC, total_volume DESC NULLS LAST, symbol)
         AS sort_position
@@ -219,7 +224,8 @@ BRONZE_TYPED_SCAN = f"""
     SELECT file_name, byte_offset, {BAR}, is_monthly FROM {CHECKED_LINES} WHERE reason IS NULL"""
 
 BRONZE_REJECTS = f"""
-    SELECT file_name, byte_offset, line_text, reason FROM {CHECKED_LINES} WHERE reason IS NOT NULL"""
+    SELECT file_name, byte_offset, line_text, reason
+    FROM {CHECKED_LINES} WHERE reason IS NOT NULL"""
 
 BRONZE_UNTYPED_SCAN = f"""
     SELECT file_name, byte_offset, nullif(f[1], '') AS time_text, nullif(f[2], '') AS open_text,

@@ -53,7 +53,10 @@ class Warehouse:
         self.point_view(table)
 
     def declare_csv_store(self, name: str, folder: str) -> None:
-        """Declare a typed table over all headed CSV files under a folder."""
+        """Declare a typed table over all headed CSV files under a folder.
+
+        Lines that do not fit the schema are left out; ``bronze.rejected_lines`` lists them.
+        """
         options = {**READ_OPTIONS, "mode": "DROPMALFORMED"}
         listed = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
         self._declare(name, f"({CSV_SCHEMA}) USING csv OPTIONS ({listed})", folder)
@@ -63,7 +66,10 @@ class Warehouse:
         self._declare(name, f"({ARRIVAL_SCHEMA}) USING parquet", path)
 
     def declare_stored(self, name: str, table: StoredTable) -> None:
-        """Declare the version in force of a table that is stored by day, one partition per day."""
+        """Declare the version in force of a table that is stored by day, one partition per day.
+
+        Declare it again after a merge to let readers see the new version.
+        """
         version = table.version()
         columns = table.read([]).schema.toDDL()
         self._declare(name, f"({columns}, day date) USING parquet PARTITIONED BY (day)", table.path)
@@ -116,7 +122,8 @@ class Warehouse:
 
     def _declare(self, table: str, definition: str, path: str) -> None:
         name, catalog = self._name(table), self.spark.catalog
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {self._location(self.root)}")
+        home = self._location(self.root)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {home}")
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is not an external table; dropping it could lose data.")
@@ -130,12 +137,12 @@ def compare_views(before: DataFrame, after: DataFrame) -> DataFrame:
     rows = before.withColumn("side", F.lit("before")).unionByName(
         after.withColumn("side", F.lit("after"))
     )
-    side = F.col("side")
+    side, volume = F.col("side"), F.col("volume")
     return (
         rows.where(F.col("symbol").isNotNull())
         .groupBy("symbol")
         .agg(
             *[F.count_if(side == name).alias(f"bars_{name}") for name in sides],
-            *[F.sum(F.when(side == name, F.col("volume"))).alias(f"volume_{name}") for name in sides],
+            *[F.sum(F.when(side == name, volume)).alias(f"volume_{name}") for name in sides],
         )
     )

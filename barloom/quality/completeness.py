@@ -26,7 +26,7 @@ def _symbol_totals(rows: DataFrame) -> DataFrame:
 
 
 def watchlist_coverage(rows: DataFrame, watchlists: DataFrame, as_of: date) -> DataFrame:
-    """Per watched symbol, whether its bars are missing, stale, or reach the day before ``as_of``."""
+    """Per watched symbol, whether its bars are missing, stale, or reach the eve of ``as_of``."""
     watched = list_members(watchlists).groupBy("symbol").agg(F.count("*").alias("list_count"))
     last = F.col("last_bar_time")
     yesterday = time_literal(as_of - timedelta(days=1))

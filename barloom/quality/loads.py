@@ -15,7 +15,7 @@ from barloom.workspace import materialize
 
 
 def lateness(rows: DataFrame) -> DataFrame:
-    """Per day of loading: arrivals, first arrivals of a bar, late ones, and exact delay quantiles."""
+    """Per day of loading: arrivals, new bars, late ones, and exact quantiles of their delay."""
     rows = rows.where(has_key())
     load_date = day_of("loaded_at").alias("load_date")
     arrivals = rows.groupBy(load_date).agg(F.count_distinct("arrival_id").alias("arrivals"))

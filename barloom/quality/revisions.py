@@ -13,9 +13,10 @@ from barloom.operators.dedup import has_key, latest_bars, newest
 from barloom.schema import KEY, VALUES
 from barloom.workspace import materialize
 
-ARRIVAL_BLOCKS = 128
+ARRIVAL_BLOCKS = 64
 
 _BLOCK = [*KEY, "block"]
+_LANES = 64
 
 
 def _rank_among(value: Column, cuts: Sequence[int], below: int = 0) -> Column:
@@ -28,9 +29,12 @@ def _rank_among(value: Column, cuts: Sequence[int], below: int = 0) -> Column:
     return F.when(value < cuts[middle], lower).otherwise(upper)
 
 
-def _deliveries_of_revised_bars(rows: DataFrame, lanes: int) -> DataFrame:
-    """Each arrival, once, of the bars that came with more than one set of values."""
-    rows = rows.where(has_key()).withColumn("lane", F.pmod(F.hash("arrival_id"), F.lit(lanes)))
+def _deliveries_of_revised_bars(rows: DataFrame) -> DataFrame:
+    """Each arrival, once, of the bars that came with more than one set of values.
+
+    The join back is salted. A bit mask records the lanes a bar uses, and only those get its key.
+    """
+    rows = rows.where(has_key()).withColumn("lane", F.pmod(F.hash("arrival_id"), F.lit(_LANES)))
     varies = F.greatest(
         *[F.min(name) != F.max(name) for name in VALUES],
         *[F.count(name).between(1, F.count("*") - 1) for name in VALUES],
@@ -40,7 +44,7 @@ def _deliveries_of_revised_bars(rows: DataFrame, lanes: int) -> DataFrame:
         rows.groupBy(*KEY)
         .agg(varies.alias("varies"), used_lanes.alias("used_lanes"))
         .where("varies")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
         .where(F.getbit("used_lanes", "lane") == 1)
     )
     deliveries = rows.join(revised, [*KEY, "lane"], "left_semi").drop("lane").distinct()
@@ -54,7 +58,8 @@ def _with_version_no(deliveries: DataFrame, blocks: int) -> DataFrame:
     Only the two ends of each range are then compared with their neighbours.
     """
     shares = [step / blocks for step in range(1, blocks)]
-    cuts = sorted({int(cut) for cut in deliveries.approxQuantile("arrival_id", shares, 0.25 / blocks)})
+    quantiles = deliveries.approxQuantile("arrival_id", shares, 0.25 / blocks)
+    cuts = sorted({int(cut) for cut in quantiles})
     deliveries = deliveries.withColumn("block", _rank_among(F.col("arrival_id"), cuts))
 
     in_block = Window.partitionBy(*_BLOCK).orderBy("arrival_id")
@@ -78,7 +83,7 @@ def _with_version_no(deliveries: DataFrame, blocks: int) -> DataFrame:
 
 def revision_history(rows: DataFrame, blocks: int = ARRIVAL_BLOCKS) -> DataFrame:
     """Every version of each corrected bar, with the period in which it was the known one."""
-    deliveries = _with_version_no(materialize(_deliveries_of_revised_bars(rows, 64)), blocks)
+    deliveries = _with_version_no(materialize(_deliveries_of_revised_bars(rows)), blocks)
     # A delivery counts towards its own version and also marks the end of the one before.
     both = deliveries.withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False))))
     own = F.col("is_own")
@@ -114,7 +119,7 @@ def restatements(rows: DataFrame) -> DataFrame:
         F.max_by("close_price", "bar_time").alias("current_close"),
     )
     first, current = (
-        F.struct(*[F.col(f"{form}_{figure}").alias(figure) for figure in ("bars", "volume", "close")])
+        F.struct(*[F.col(f"{form}_{name}").alias(name) for name in ("bars", "volume", "close")])
         for form in ("first", "current")
     )
     return days.where(~first.eqNullSafe(current))

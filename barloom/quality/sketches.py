@@ -48,7 +48,7 @@ def distinct_estimates(
 
 
 def heavy_symbols(rows: DataFrame, share: float = 0.01) -> DataFrame:
-    """The symbols with at least ``share`` of a day's loaded rows, and none with under half of it."""
+    """The symbols with at least ``share`` of a day's loaded rows, and none with under half that."""
     if share * TRACKED_SYMBOLS < 8:
         raise ValueError(f"A share of {share} is too small to tell from the sketch's error.")
     candidates = F.lit(round(2 / share))
@@ -58,6 +58,6 @@ def heavy_symbols(rows: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy(day_of("loaded_at").alias("load_date"))
         .agg(F.count("*").alias("day_rows"), frequent.alias("frequent"))
     )
-    found = days.select("load_date", "day_rows", F.inline("frequent").alias("symbol", "row_estimate"))
+    found = days.select("*", F.inline("frequent").alias("symbol", "row_estimate"))
     heavy = found.where(F.col("row_estimate") >= F.col("day_rows") * (0.75 * share))
     return heavy.select("load_date", "symbol", "day_rows", "row_estimate")

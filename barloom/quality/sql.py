@@ -11,6 +11,7 @@ from barloom.operators.sql import (
 )
 
 _ARRIVALS = f"(SELECT DISTINCT * FROM time_series WHERE {HAS_KEY})"
+_ON_TIME = "(FROM time_series WHERE loaded_at::DATE <= bar_time::DATE + 1)"
 
 BAR_VALIDATION = """
     SELECT * FROM (
@@ -30,7 +31,8 @@ BAR_VALIDATION = """
     WHERE rule_name IS NOT NULL"""
 
 WATCHLIST_COVERAGE = f"""
-    SELECT symbol, list_count, count(DISTINCT bar_time) AS bar_count, max(bar_time) AS last_bar_time,
+    SELECT symbol, list_count, count(DISTINCT bar_time) AS bar_count,
+        max(bar_time) AS last_bar_time,
         CASE WHEN bar_count = 0 THEN 'missing'
             WHEN last_bar_time >= '2024-03-15' THEN 'fresh' ELSE 'stale' END AS status
     FROM (SELECT symbol, count(*) AS list_count FROM {LIST_MEMBERS} GROUP BY symbol)
@@ -47,7 +49,8 @@ INTRADAY_GAPS = f"""
     WHERE gap_end > gap_start + INTERVAL 15 MINUTE"""
 
 MISSING_DAY_RANGES = f"""
-    WITH present AS (SELECT DISTINCT symbol, bar_time::DATE AS day FROM time_series WHERE {HAS_KEY}),
+    WITH present AS (
+        SELECT DISTINCT symbol, bar_time::DATE AS day FROM time_series WHERE {HAS_KEY}),
     calendar AS (
         SELECT day, row_number() OVER (ORDER BY day) AS day_no
         FROM (SELECT day FROM present GROUP BY day QUALIFY 2 * count(*) >= max(count(*)) OVER ())),
@@ -98,7 +101,8 @@ STORE_RECONCILIATION = f"""
         a.arrival_id AS first_arrival_id, b.arrival_id AS second_arrival_id
     FROM a FULL JOIN b USING (symbol, bar_time)
     WHERE (finding <> 'different' OR NOT {same_values("a", "b")})
-        AND bar_time::DATE IN (SELECT bar_time::DATE FROM a INTERSECT SELECT bar_time::DATE FROM b)"""
+        AND bar_time::DATE IN (
+            SELECT bar_time::DATE FROM a INTERSECT SELECT bar_time::DATE FROM b)"""
 
 MONTHLY_RECONCILIATION = f"""
     SELECT m.symbol, month_start, count(*) AS intraday_bars,
@@ -132,22 +136,25 @@ BAR_REVISION_HISTORY = f"""
 def _day_figures(rows: str, form: str) -> str:
     return f"""(
         SELECT symbol, bar_time::DATE AS trade_date, count(*) AS {form}_count,
-            sum(volume)::BIGINT AS {form}_volume, last(close_price ORDER BY bar_time) AS {form}_close
+            sum(volume)::BIGINT AS {form}_volume,
+            last(close_price ORDER BY bar_time) AS {form}_close
         FROM {latest_bars(rows)} GROUP BY ALL)"""
 
 
 MART_RESTATEMENTS = f"""
-    SELECT symbol, trade_date, coalesce(first_count, 0) AS first_bars, current_count AS current_bars,
+    SELECT symbol, trade_date,
+        coalesce(first_count, 0) AS first_bars, current_count AS current_bars,
         first_volume, current_volume, first_close, current_close
     FROM {_day_figures("time_series", "current")}
-    LEFT JOIN {_day_figures("(FROM time_series WHERE loaded_at::DATE <= bar_time::DATE + 1)", "first")}
+    LEFT JOIN {_day_figures(_ON_TIME, "first")}
     USING (symbol, trade_date)
     WHERE first_bars <> current_bars OR first_volume IS DISTINCT FROM current_volume
         OR first_close IS DISTINCT FROM current_close"""
 
 LOAD_LATENESS = f"""
     SELECT load_date, arrivals, new_bars, late_bars,
-        delays[(new_bars + 1) // 2] AS median_delay, delays[(99 * new_bars + 99) // 100] AS p99_delay
+        delays[(new_bars + 1) // 2] AS median_delay,
+        delays[(99 * new_bars + 99) // 100] AS p99_delay
     FROM (
         SELECT loaded_at::DATE AS load_date, count(*) AS arrivals,
             count(*) FILTER (is_new) AS new_bars,

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Bars compress well, so even a small shuffle block is worth a core of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A year of day folders is listed faster directly than by a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording the Python call site of every expression slows down building wide plans.

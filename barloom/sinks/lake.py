@@ -43,16 +43,17 @@ class Lake:
         return f"{self.gold_folder(storage)}/{run_time.strftime(RUN_STAMP_FORMAT)}.parquet"
 
     def write_gold_snapshot(self, mart: DataFrame, storage: str, run_time: datetime) -> None:
-        """Write one run's mart. An existing one is an error on ``hdfs``; elsewhere it is replaced."""
+        """Write one run's mart. An existing one is an error on ``hdfs`` and replaced elsewhere."""
         target = self.gold_snapshot(storage, run_time)
+        writer = mart.write.options(**files.MARK_SUCCESS)
         if storage != HDFS:
-            mart.write.mode("overwrite").parquet(target)
+            writer.mode("overwrite").parquet(target)
             return
         if files.exists(self.spark, target):
             raise FileExistsError(target)
         # A run that breaks off must not leave a half-written folder that blocks its restart.
         draft = files.draft_beside(target)
-        mart.write.parquet(draft)
+        writer.parquet(draft)
         files.publish_draft(self.spark, draft, target)
 
     def quarantine(self, storage: str, name: str) -> StoredTable:

@@ -36,7 +36,7 @@ class RawFolder:
         if self.loads(name):
             return
         fields = [F.col(column).cast("string").alias(head) for head, column in CSV_COLUMNS.items()]
-        writer = bars.select(*fields).write.options(**CSV_OPTIONS)
+        writer = bars.select(*fields).write.options(**CSV_OPTIONS, **files.MARK_SUCCESS)
         writer.option("maxRecordsPerFile", MAX_LINES_PER_FILE).csv(
             f"{self.path}/{name}-{unique_suffix()}"
         )

@@ -46,10 +46,13 @@ class SearchIndex:
         """The stored documents. The date is part of the id, so a document never changes day."""
         return StoredTable(self.spark, self.path, by_day="date", file_format="json")
 
-    def export(self, mart: DataFrame) -> None:
-        """Upsert the documents of a stored mart by id and keep all others."""
+    def export(self, mart: DataFrame, keep_others: bool = True) -> None:
+        """Upsert the documents of a stored mart by id, or let them replace the whole folder."""
         documents = to_documents(mart)
-        self.table.upsert(documents, ["doc_id"])
+        if keep_others:
+            self.table.upsert(documents, ["doc_id"])
+        else:
+            self.table.replace(documents)
         if self.connector:
             writer = documents.write.format(self.connector.source)
             writer.options(**self.connector.options).mode("append").save()

@@ -9,12 +9,13 @@ folders now in force::
 
 A job that stops before the pointer leaves the previous version readable. An upsert rewrites only
 the days it touches. A table expects one writer at a time; superseded folders stay in place for
-readers that still use them.
+readers that still use them, until a retention job takes them.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -34,11 +35,15 @@ class Version:
     """The content of a pointer file. Folders are relative to the table and listed by part."""
 
     number: int = 0
-    last_batch: int = -1
+    last_batch: int | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     written: dict[str, list[str]] = field(default_factory=dict)
 
+    def covers(self, batch: int | None) -> bool:
+        """Whether this version was made by that micro-batch or a later one."""
+        return batch is not None and self.last_batch is not None and batch <= self.last_batch
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -71,7 +76,7 @@ class StoredTable:
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether the table already holds the effect of a stream's micro-batch."""
-        return batch is not None and batch <= self.version().last_batch
+        return self.version().covers(batch)
 
     def parts(self) -> list[str]:
         """The parts that hold rows."""
@@ -100,9 +105,9 @@ class StoredTable:
         self, rows: DataFrame, parts: Iterable[str] | None = None, batch: int | None = None
     ) -> StoredTable:
         """Put ``rows`` in the place of the given parts, or of the whole table."""
-        if self.has_batch(batch):
-            return self
         old = self.version()
+        if old.covers(batch):
+            return self
         retired = set(old.folders if parts is None else parts)
         folders = {part: names for part, names in old.folders.items() if part not in retired}
         written = self._write(rows, f"{old.number + 1:06d}-{unique_suffix()}")
@@ -136,6 +141,18 @@ class StoredTable:
 
         return self.merge(rows, keep_others, batch)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier or broken-off writes of which nothing is in force any more."""
+        version = self.version()
+        in_use = {name.partition("/")[0] for names in version.folders.values() for name in names}
+        return [
+            f"{self.path}/{name}"
+            for name in files.list_names(self.spark, self.path)
+            if (write := re.fullmatch("([0-9]{6,})-[0-9a-f]+", name))
+            and int(write[1]) <= version.number
+            and name not in in_use
+        ]
+
     def _pointer(self, number: int) -> str:
         return f"{self.path}/_versions/{number:06d}.json"
 

@@ -12,6 +12,8 @@ from barloom.schema import BAR, CSV_COLUMNS, CSV_OPTIONS, CSV_SCHEMA
 
 READ_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
 
+_TEXT_SCHEMA = ", ".join(f"`{name}` string" for name in CSV_COLUMNS)
+
 Folders = str | Sequence[str]
 
 
@@ -32,8 +34,12 @@ def read_bars(spark: SparkSession, folders: Folders) -> DataFrame:
 
 def read_fields(spark: SparkSession, folders: Folders) -> DataFrame:
     """The seven bar columns of headed files, all still text."""
-    schema = ", ".join(f"`{name}` string" for name in CSV_COLUMNS)
-    return as_bars(spark.read.schema(schema).options(**READ_OPTIONS).csv(_paths(folders)))
+    return as_bars(spark.read.schema(_TEXT_SCHEMA).options(**READ_OPTIONS).csv(_paths(folders)))
+
+
+def stream_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_fields`` as a stream of the files that land under a folder."""
+    return as_bars(spark.readStream.schema(_TEXT_SCHEMA).options(**READ_OPTIONS).csv(folder))
 
 
 def _scan_lines(spark: SparkSession, folders: Folders) -> DataFrame:

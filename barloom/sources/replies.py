@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import parse_bare_date, parse_clock_time
+from barloom.functions.clock import from_epoch_seconds, parse_bare_date, parse_clock_time
 from barloom.functions.csv_text import computed_once
 from barloom.operators.joins import HotKeys
 from barloom.schema import VALUES
-from barloom.sources.settings import means_monthly
+from barloom.sources.settings import MONTHLY
 from barloom.sources.watchlists import watched_symbols
 
 INTRADAY_ROUTE = "intraday"
@@ -19,60 +19,85 @@ MONTHLY_ROUTE = "monthly"
 SKIPPED_ROUTE = "skipped"
 
 REPLY_FIELDS = ("bar_time", *VALUES)
+LINES_PER_PIECE = 2_000
 
 # A reply can run to hundreds of kilobytes, so a symbol counts as hot after few of them.
 _REPLIES_PER_TASK = 200
 
+_REPLY = ("reply_id", "symbol", "fetched_at", "route")
+
+
+def read_reply_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies that a downloader saved as ``mode=<mode>/symbol=<symbol>/<epoch seconds>.csv``.
+
+    A reply's id is a hash of those three parts, so it survives a move of the folder.
+    """
+    reader = spark.read.schema("value string, mode string, symbol string")
+    texts = reader.text(folder, wholetext=True, pathGlobFilter="[0-9]*.csv")
+    name = F.col("_metadata.file_name")
+    return texts.select(
+        F.xxhash64("mode", "symbol", name).alias("reply_id"),
+        "symbol",
+        F.col("mode").alias("load_mode"),
+        from_epoch_seconds(F.regexp_extract(name, "[0-9]+", 0).cast("bigint")).alias("fetched_at"),
+        F.col("value").alias("reply_text"),
+    )
+
 
 def route_replies(
     replies: DataFrame, watchlists: DataFrame, only: Sequence[str] | None = None
 ) -> DataFrame:
-    """Each reply once, with its ``route``: by load mode, or skipped if nobody watches it.
+    """Give each reply its ``route``: by load mode, or skipped if nobody watches its symbol.
 
-    ``only`` drops the replies of all other routes before their texts are shuffled.
+    Skipped replies lose their text, and ``only`` drops the replies of all other routes.
     """
     watched = watched_symbols(watchlists).withColumn("is_watched", F.lit(True))
     hot = HotKeys.find(replies, ["symbol"], _REPLIES_PER_TASK)
     route = (
         F.when(F.col("is_watched").isNull(), SKIPPED_ROUTE)
-        .when(means_monthly(F.col("load_mode")), MONTHLY_ROUTE)
+        .when(F.col("load_mode").rlike(rf"(?i)\A{MONTHLY}\z"), MONTHLY_ROUTE)
         .otherwise(INTRADAY_ROUTE)
     )
-    routed = hot.join(replies, watched, spread_by="reply_id", how="left").select(
-        "reply_id",
-        "symbol",
-        "fetched_at",
-        route.alias("route"),
-        F.when(F.col("is_watched"), F.col("reply_text")).alias("reply_text"),
+    routed = hot.join(replies, watched, spread_by="reply_id", how="left").withColumn("route", route)
+    text = F.when(F.col("is_watched"), F.col("reply_text")).alias("reply_text")
+    routed = routed.select(*_REPLY, text)
+    return routed if only is None else routed.where(F.col("route").isin(*only))
+
+
+def _unique_pieces(routed: DataFrame) -> DataFrame:
+    """Cut replies into runs of lines. The shuffle that drops repeats also spreads a long reply."""
+    text = F.replace(F.coalesce("reply_text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    texts = routed.select(*_REPLY, F.split(text, "\n").alias("lines"))
+    data_lines = F.size(F.array_remove("lines", "")) - (F.col("lines")[0] != "").cast("int")
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_PIECE))
+    return (
+        texts.withColumn("data_lines", data_lines)
+        .withColumn("first_line_no", F.explode(starts))
+        .withColumn("lines", F.slice("lines", "first_line_no", LINES_PER_PIECE))
+        .dropDuplicates(["reply_id", "first_line_no"])
     )
-    if only is not None:
-        routed = routed.where(F.col("route").isin(*only))
-    return routed.dropDuplicates(["reply_id"])
 
 
 def reply_lines(routed: DataFrame) -> DataFrame:
-    """One row per non-empty data line of routed replies, and one for line 1 of every reply.
+    """The non-empty data lines of each routed reply, once, and its line 1 even if it has none.
 
     ``bar_time`` is set on good lines only: those after the first that have six fields and start
-    with a real time, spelt the way their route expects.
+    with a real time, spelt the way their route expects. ``data_lines`` is the reply's count.
     """
-    pieces = F.posexplode(F.split(F.coalesce("reply_text", F.lit("")), r"\r?\n"))
-    reply = ["reply_id", "symbol", "fetched_at", "route"]
-    lines = routed.select(*reply, pieces.alias("position", "line"))
-    lines = lines.where((F.col("position") == 0) | (F.col("line") != ""))
-
+    lines = (
+        _unique_pieces(routed)
+        .select("*", F.posexplode("lines").alias("position", "line"))
+        .withColumn("line_no", F.col("first_line_no") + F.col("position"))
+        .where((F.col("line_no") == 1) | (F.col("line") != ""))
+    )
     first_field = F.substring_index("line", ",", 1)
     time = F.when(F.col("route") == MONTHLY_ROUTE, parse_bare_date(first_field)).otherwise(
         parse_clock_time(first_field)
     )
     commas = F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit(",")))
-    has_shape = (F.col("position") > 0) & (commas == len(REPLY_FIELDS) - 1)
-    return lines.select(
-        *reply,
-        (F.col("position") + 1).alias("line_no"),
-        "line",
-        computed_once(bar_time=F.when(has_shape, time)),
-    )
+    has_shape = (F.col("line_no") > 1) & (commas == len(REPLY_FIELDS) - 1)
+    bar_time = computed_once(bar_time=F.when(has_shape, time))
+    return lines.select(*_REPLY, "data_lines", "line_no", "line", bar_time)
 
 
 def line_fields(line: Column) -> list[Column]:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.csv_text import matches
-
 # The values that the object_storage setting may take.
 HDFS = "hdfs"
 S3 = "s3"
@@ -29,12 +28,16 @@ class InvalidSettings(ValueError):
 
 @dataclass(frozen=True)
 class Settings:
-    """The typed settings in force."""
+    """The typed settings in force. ``interval_minutes`` is None if its text is no number."""
 
     interval_minutes: int | None
     object_storage: str
     load_mode: str
-    is_valid: bool
+
+    @property
+    def is_valid(self) -> bool:
+        """Whether a mart can be built and published with these settings."""
+        return (self.interval_minutes or 0) > 0 and self.object_storage in STORAGES
 
     def validated(self) -> Settings:
         """These settings, or an error that tells what is expected of them."""
@@ -46,43 +49,25 @@ class Settings:
         return self
 
 
-def means_monthly(mode: Column) -> Column:
-    """Whether a load mode, as typed in, asks for the initial load. Null does not."""
-    return F.coalesce(matches(mode, f"(?i){MONTHLY}"), F.lit(False))
-
-
 def _value_in_force(key: str) -> Column:
     return F.max_by("setting_value", F.when(F.col("setting_key") == key, F.col("change_id")))
 
 
-def resolve(changes: DataFrame) -> DataFrame:
-    """Fold the history over the defaults into one row with the fields of ``Settings``."""
-    texts = changes.where(F.col("setting_key").isin(*DEFAULTS)).agg(
-        *[F.coalesce(_value_in_force(key), F.lit(text)).alias(key) for key, text in DEFAULTS.items()]
-    )
-    width_text = F.col("interval_minutes")
-    width = F.when(matches(width_text, "[0-9]{1,9}"), width_text.try_cast("int"))
-    storage = F.lower("object_storage")
-    mode = F.when(means_monthly(F.col("time_series_interval")), MONTHLY).otherwise(INTRADAY)
-    return texts.select(
-        width.alias("interval_minutes"),
-        storage.alias("object_storage"),
-        mode.alias("load_mode"),
-        F.coalesce((width > 0) & storage.isin(*STORAGES), F.lit(False)).alias("is_valid"),
-    )
+def look_up(changes: DataFrame, *keys: str) -> dict[str, str]:
+    """The text in force for each of the keys that has ever been set."""
+    values = changes.where(F.col("setting_key").isin(*keys)).agg(*map(_value_in_force, keys))
+    return {key: value for key, value in zip(keys, values.first()) if value is not None}
 
 
 def read_settings(changes: DataFrame) -> Settings:
-    """The settings in force."""
-    return Settings(**resolve(changes).first().asDict())
-
-
-def look_up(changes: DataFrame, key: str) -> str:
-    """The text in force for any key; ``KeyError`` if it was never set."""
-    value = changes.where(F.col("setting_key") == key).agg(_value_in_force(key)).first()[0]
-    if value is None:
-        raise KeyError(key)
-    return value
+    """Fold the history over the defaults. Case is ignored in values, but nothing is trimmed."""
+    texts = DEFAULTS | look_up(changes, *DEFAULTS)
+    width = texts["interval_minutes"]
+    return Settings(
+        interval_minutes=int(width) if re.fullmatch("[0-9]{1,9}", width) else None,
+        object_storage=texts["object_storage"].lower(),
+        load_mode=MONTHLY if texts["time_series_interval"].upper() == MONTHLY else INTRADAY,
+    )
 
 
 def _change(change_id: Column, key: str, value: str) -> list[Column]:

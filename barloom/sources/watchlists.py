@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.joins import HotKeys
+
 
 def list_members(watchlists: DataFrame) -> DataFrame:
     """One ``(list_id, list_size, symbol)`` row per list and distinct non-empty entry."""
@@ -17,3 +19,9 @@ def list_members(watchlists: DataFrame) -> DataFrame:
 def watched_symbols(watchlists: DataFrame) -> DataFrame:
     """Every symbol that some list names, once."""
     return list_members(watchlists).select("symbol").distinct()
+
+
+def keep_watched(rows: DataFrame, watchlists: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose symbol some list names. The lists grow with the market, so this is a join."""
+    hot = HotKeys.find(rows, ["symbol"])
+    return hot.join(rows, watched_symbols(watchlists), spread_by, how="left_semi")

@@ -48,7 +48,8 @@ def quotes_among(rows: DataFrame) -> DataFrame:
 def large_changes(quotes: DataFrame, percent: int) -> DataFrame:
     """The quotes that differ by at least ``percent`` from the one before."""
     quotes = quotes.select(*_SYMBOL_DAY, "bar_time", F.struct(*_QUOTE[1:]).alias("quote"))
-    within_days = quotes.select("symbol", "quote", F.lag("quote").over(bars_of_day()).alias("before"))
+    before = F.lag("quote").over(bars_of_day()).alias("before")
+    within_days = quotes.select("symbol", "quote", before)
     across_days = (
         quotes.groupBy(*_SYMBOL_DAY)
         .agg(F.min("quote").alias("quote"), F.max("quote").alias("last"))

@@ -46,6 +46,6 @@ class StreamJob(ABC):
         try:
             return self.result()
         except FileNotFoundError:
-            # No file has arrived yet. An unnumbered empty batch creates the tables.
-            self.process(self.spark.createDataFrame([], source.schema), None)
+            # No file has arrived yet. An empty batch before Spark's first creates the tables.
+            self.process(self.spark.createDataFrame([], source.schema), batch=-1)
             return self.result()

@@ -25,7 +25,8 @@ def _first_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _both_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return both_stores(_first_store(spark, data_dir), stream_table(spark, data_dir, "time_series_s3"))
+    second_store = stream_table(spark, data_dir, "time_series_s3")
+    return both_stores(_first_store(spark, data_dir), second_store)
 
 
 def stream_daily_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -50,7 +50,8 @@ STREAM_PRICE_ALERTS = f"""
     QUALIFY 20 * abs(close_price - previous_close) >= previous_close"""
 
 STREAM_STORE_MATCH = f"""
-    SELECT b.arrival_id AS second_arrival_id, a.arrival_id AS first_arrival_id, b.symbol, b.bar_time,
+    SELECT b.arrival_id AS second_arrival_id, a.arrival_id AS first_arrival_id,
+        b.symbol, b.bar_time,
         if(a.arrival_id IS NULL, NULL, {same_values("a", "b")}) AS same_values
     FROM (SELECT DISTINCT * FROM time_series_s3 WHERE {HAS_KEY}) AS b
     LEFT JOIN (SELECT DISTINCT * FROM time_series) AS a

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import epoch_seconds, minutes
@@ -31,7 +31,7 @@ def match_rows(first: DataFrame, second: DataFrame, max_minutes: int = 60) -> Da
     """
     reach = minutes(max_minutes)
 
-    def period(shift: int):
+    def period(shift: int) -> Column:
         return F.floor(epoch_seconds(F.col("loaded_at") + reach * shift) / (120 * max_minutes))
 
     columns = [*KEY, "arrival_id", "loaded_at", F.struct(*VALUES).alias("bar")]
@@ -63,7 +63,8 @@ class StoreMatch(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         first, second = (self._log(rows, store, batch) for store in STORES)
         days = {*first.version().written, *second.version().written} & set(second.parts())
-        matched = match_rows(first.read(days).distinct(), second.read(days).distinct(), self.max_minutes)
+        arrivals = [log.read(days).distinct() for log in (first, second)]
+        matched = match_rows(*arrivals, self.max_minutes)
         self.matches.replace(matched, days, batch)
 
     def result(self) -> DataFrame:

@@ -23,6 +23,7 @@ from barloom.operators.summary import (
     merge_summaries,
 )
 from barloom.sinks.table import StoredTable
+from barloom.sources.bar_text import faulty_rows, sound_bars
 from barloom.streaming.job import StreamJob
 
 
@@ -73,6 +74,14 @@ class DailyMart(UniqueBars):
         return self.mart.read().select(*MART_COLUMNS)
 
 
+class RawFolderMart(DailyMart):
+    """Keep the daily mart of CSV rows that are still text. Unreadable ones go to ``rejects``."""
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self.table("rejects").append(faulty_rows(rows), batch)
+        super().process(sound_bars(rows), batch)
+
+
 def _total_activity(parts: DataFrame) -> DataFrame:
     return parts.groupBy("symbol", "window_start").agg(
         F.sum("bar_count").alias("bar_count"),

@@ -32,16 +32,17 @@ DAMAGED_LINES = (
             *("2024-02-29", "2023-02-29", "2024-02-30 10:00:00", "2024-03-01 24:00:00"),
             *("2024-03-01 23:59:60", "2024-3-1 10:00:00", " 2024-03-01", "2024-03-01 10:00", ""),
             *("2024-03-09T23:30:00.250+00:00", "2024-03-22T06:30:00.000-04:30"),
-            *("2024-03-22T06:30:00+03:00", "2024-03-22T06:30:00.000Z", "2024-03-22T06:30:00.000+03:75"),
+            *("2024-03-22T06:30:00+03:00", "2024-03-22T06:30:00.000Z"),
+            "2024-03-22T06:30:00.000+03:75",
         )
     ),
     *(
         f"2024-03-22 09:30:00,1,{text},1,1,1,AAA"
-        for text in ("", "-0.5", "99999.9999", "100000", "1.23456", "1.", ".5", "1e2", " 1", "+1", "٣")
+        for text in "|-0.5|99999.9999|100000|1.23456|1.|.5|1e2| 1|+1|٣".split("|")
     ),
     *(
         f"2024-03-22 09:30:00,1,1,1,1,{text},BIG"
-        for text in ("", "-5", "+5", "007", "1.0", " 1", "9" * 18, "1" + "0" * 18, "9" * 19, '"1,000"')
+        for text in (*'|-5|+5|007|1.0| 1|"1,000"'.split("|"), 10**18 - 1, 10**18, 10**19 - 1)
     ),
 )
 
@@ -142,18 +143,19 @@ def _replies(chance: random.Random) -> list[tuple]:
         for values in ("1,2,0.5,1.5,10", ",,,,", '"1",2,1,1,5', "1,2,1,1,many", "1,2,1,1, 5")
     ]
     lines += [f"2023-{month:02d}-28,1,2,0.5,1.5,10" for month in range(1, 13)] * 3
-    failures = (None, "", '{"Note": "later"}', "<html>", REPLY_HEADER, f"{REPLY_HEADER}\r\n\n", "\n")
+    failures = (None, "", "\n", '{"Note": 1}', "<html>", REPLY_HEADER, f"{REPLY_HEADER}\r\n\n")
     rows = []
     for reply_id in range(-150, 0):
         ending = chance.choice(("\n", "\r\n"))
-        text = ending.join([chance.choice((REPLY_HEADER,) * 4 + (GOOD,)), *chance.choices(lines, k=25)])
+        first_line = chance.choice((REPLY_HEADER,) * 4 + (GOOD,))
+        text = ending.join([first_line, *chance.choices(lines, k=25)]) + chance.choice(("", ending))
         rows.append(
             (
                 reply_id,
                 chance.choice((*SYMBOLS, "UNWATCHED", "NEW")),
                 chance.choice((None, "INTRADAY", "daily", "monthly", "MONTHLY", " MONTHLY")),
-                datetime(2024, 3, chance.choice((10, 11)), chance.choice((0, 2, 23)), 30, 0, 500_000),
-                chance.choice(failures) if reply_id % 3 == 0 else text + chance.choice(("", ending)),
+                datetime(2024, 3, chance.choice((10, 11)), chance.choice((0, 2, 23)), 30, 0, 500),
+                chance.choice(failures) if reply_id % 3 == 0 else text,
             )
         )
     return rows + rows[:20]
@@ -161,10 +163,12 @@ def _replies(chance: random.Random) -> list[tuple]:
 
 def tables(days: int = 67, seed: int = 0) -> dict[str, list]:
     chance = random.Random(seed)
-    lists = (",".join(SYMBOLS[:6]), ",".join(SYMBOLS[4:]), "AAA,,AAA, AAA,FLAT,NEW,", "", None, "VOID")
+    lists = [",".join(SYMBOLS[:6]), ",".join(SYMBOLS[4:])]
+    lists += ["AAA,,AAA, AAA,FLAT,NEW,", "", None, "VOID"]
     changes = (
         *(("interval_minutes", "30"), ("object_storage", "S3"), ("interval_minutes", "45")),
-        *(("Interval_Minutes", "1"), ("object_storage ", "tape"), ("time_series_interval", "Monthly")),
+        *(("Interval_Minutes", "1"), ("object_storage ", "tape")),
+        ("time_series_interval", "Monthly"),
     )
     first_store = _arrivals(chance, datetime(2024, 3, 17) - timedelta(days=days), days)
     return {

@@ -3,12 +3,11 @@
 import os
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from barloom.session import build_session
 from tests import awkward_market
-from tests.support import write_tables
+from tests.support import read_rows, write_tables
 
 
 def pytest_addoption(parser):
@@ -59,5 +58,5 @@ def mixed(spark, request, data_root, tmp_path_factory) -> str:
         return chosen
     tables = awkward_market.tables()
     for name in tables.keys() - {"app_settings"}:
-        tables[name] += pq.read_table(data_root / "sf0.001" / f"{name}.parquet").to_pylist()
+        tables[name] += read_rows(data_root / "sf0.001" / f"{name}.parquet")
     return write_tables(tmp_path_factory.mktemp("mixed"), **tables)

@@ -46,7 +46,8 @@ def price(value) -> Decimal | None:
 def bar(symbol, time, close=10, volume=100, **fields) -> dict:
     """A landed row. Prices default to the close, and loading to the night after its day."""
     time = moment(time)
-    night = datetime.combine(time or datetime(2024, 1, 1), datetime.min.time()) + timedelta(hours=26)
+    midnight = datetime.combine(time or datetime(2024, 1, 1), datetime.min.time())
+    night = midnight + timedelta(hours=26)
     return {
         "arrival_id": fields.get("arrival"),
         "bar_time": time,
@@ -86,8 +87,14 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def read_rows(path: Path) -> list[dict]:
+    return pq.ParquetFile(path).read().to_pylist()
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    with duckdb.connect() as connection:
+    # The statements are plain rather than frugal. On tables too large for one, fail early.
+    limits = {"memory_limit": "4GB", "max_temp_directory_size": "0GB"}
+    with duckdb.connect(config=limits) as connection:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def test_every_job_is_a_command():
     assert all(name in listing for name in [*JOBS, "run_night", "report_raw_folder"])
 
 
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in page] == []
+
+
 def test_options_are_typed_like_the_parameters():
     line = "recent_days_view --data-dir x --as-of 2024-02-29 --days 3 --sort-by=-percent_diff,date"
     options = cli.build_parser().parse_args(line.split())
@@ -28,7 +34,7 @@ def test_options_are_typed_like_the_parameters():
 
 def test_a_result_is_saved(spark, tmp_path):
     data_dir, saved = write_tables(tmp_path / "tables", time_series=ROWS), str(tmp_path / "saved")
-    cli.main(["previous_day_mart", "--data-dir", data_dir, "--as-of", "2024-01-03", "--save", saved])
+    cli.main(["previous_day_mart", "--data-dir", data_dir, "--as-of=2024-01-03", "--save", saved])
     assert tuples(spark.read.parquet(saved), "symbol", "total_volume") == [("A", 3)]
 
 

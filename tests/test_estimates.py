@@ -21,7 +21,7 @@ def data_dir(request):
 
 def assert_quantiles(found, exact, fractions, slack):
     groups = dict(zip(*exact.to_pydict().values()))
-    assert [row[:2] for row in found] == sorted((key, len(values)) for key, values in groups.items())
+    assert [row[:2] for row in found] == sorted((key, len(group)) for key, group in groups.items())
     for key, count, *estimates in found:
         values = np.array(groups[key])
         assert estimates == sorted(estimates)
@@ -84,7 +84,7 @@ def assert_good_neighbours(found, symbols, vectors):
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -np.inf)
     fifth_best = np.sort(cosines, axis=1)[:, -5]
-    assert [row[:2] for row in found] == [(s, place) for s in sorted(symbols) for place in range(1, 6)]
+    assert [row[:2] for row in found] == [(s, n) for s in sorted(symbols) for n in range(1, 6)]
     assert len({(symbol, neighbour) for symbol, _, neighbour, _ in found}) == len(found)
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     hits = 0

@@ -88,7 +88,8 @@ def test_long_watchlists_are_correlated_tile_by_tile(spark, awkward):
 
 def test_revisions_of_one_endlessly_delivered_bar(spark, tmp_path):
     chance = random.Random(5)
-    closes = [close for _ in range(60) for close in [chance.choice((1, 2, None))] * chance.randint(1, 40)]
+    runs = [[chance.choice((1, 2, None))] * chance.randint(1, 40) for _ in range(60)]
+    closes = [close for run in runs for close in run]
     rows = [
         bar("A", "1970-01-01", close, loaded=datetime(2024, 1, 1) + timedelta(hours=place % 500))
         for place, close in enumerate(closes)

@@ -110,7 +110,8 @@ def test_a_time_that_daylight_saving_skips_is_printed_as_given(spark):
 
 def test_zoned_times_are_printed_in_the_session_zone(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "GMT+3"}):
-        bars = frame(spark, [bar("A", DAY, 0, 0)]).withColumn("bar_time", F.timestamp_seconds(F.lit(0)))
+        epoch = F.timestamp_seconds(F.lit(0))
+        bars = frame(spark, [bar("A", DAY, 0, 0)]).withColumn("bar_time", epoch)
         row = symbol_mart(bars).first()
     assert (row.date, labels(row)) == ("1970-01-01", ["1970-01-01 02:45:00 - 03:15:00"] * 3)
 
@@ -125,7 +126,8 @@ def test_every_grain_adds_up_to_the_symbol_totals(spark, awkward):
     bars = unique_bars(read_table(spark, awkward, "time_series"))
     totals = dict(tuples(symbol_mart(bars), "symbol", "total_volume"))
     by_grain = period_mart(bars, ("week", "year")).groupBy("grain", "symbol").sum("total_volume")
-    assert tuples(by_grain) == [(grain, *total) for grain in ("week", "year") for total in totals.items()]
+    expected = [(grain, *total) for grain in ("week", "year") for total in totals.items()]
+    assert tuples(by_grain) == expected
 
 
 def test_a_past_day_includes_both_midnights(spark):

@@ -55,7 +55,7 @@ def test_volume_features_ignore_their_own_day_and_later_ones(spark, awkward):
     is_later = F.col("bar_time").cast("date") >= CUTOFF
     changed = bars.withColumn("volume", F.when(is_later, 1).otherwise(F.col("volume")))
     before, after = (
-        tuples(forecasts.volume_examples(rows).where(F.col("trade_date") == CUTOFF), "symbol", "inputs")
+        tuples(forecasts.volume_examples(rows).where(f"trade_date = '{CUTOFF}'").drop("actual"))
         for rows in (bars, changed)
     )
     assert before and before == after
@@ -114,7 +114,8 @@ def test_volatility_forecast_takes_the_best_pair_of_the_grid(spark, mixed):
     for symbol, _, alpha, beta, volatility in found:
         assert min(alpha, beta) >= 0 and alpha + beta <= 0.95
         best_loss = run_variance_model(series[symbol], *grid)[0].min()
-        assert run_variance_model(series[symbol], alpha, beta) == pytest.approx((best_loss, volatility))
+        outcome = run_variance_model(series[symbol], alpha, beta)
+        assert outcome == pytest.approx((best_loss, volatility))
 
 
 def test_clusters_are_stable_and_numbered_by_their_smallest_symbol(spark, mixed, tmp_path):
@@ -137,7 +138,8 @@ def test_clusters_are_stable_and_numbered_by_their_smallest_symbol(spark, mixed,
 @pytest.mark.parametrize(("kinds", "expected"), [(3, 3), (6, 5)])
 def test_few_distinct_profiles_among_many_equal_ones(spark, tmp_path, kinds, expected):
     hours = [0] * 200 + list(range(kinds))
-    bars = frame(spark, [bar(f"S{n:03d}", START.replace(hour=hour)) for n, hour in enumerate(hours)])
+    rows = [bar(f"S{n:03d}", START.replace(hour=hour)) for n, hour in enumerate(hours)]
+    bars = frame(spark, rows)
     found = clusters.cluster_profiles(clusters.hourly_profiles(bars, min_bars=1), str(tmp_path))
     assert len(set(tuples(found, "cluster_no"))) == expected
 
@@ -161,7 +163,8 @@ def test_planted_regimes_are_recovered(spark):
         for day, name in enumerate(planted):
             drift, noise, volume = habits[name]
             level *= 1 + chance.gauss(drift, noise)
-            rows.append(bar(f"S{symbol}", START + timedelta(day), level, volume + chance.randint(0, 30)))
+            traded = volume + chance.randint(0, 30)
+            rows.append(bar(f"S{symbol}", START + timedelta(day), level, traded))
     found = tuples(regimes.label_regimes(priced_bars(frame(spark, rows))), "trade_date", "regime")
     assert len(found) == len(planted)
     assert sum(regime == name for (_, regime), name in zip(found, planted)) >= 92
@@ -204,3 +207,7 @@ def test_planted_splits_are_undone_and_other_jumps_are_left(spark):
             assert (row.adjusted_close, row.adjusted_volume) == pytest.approx(expected, abs=1e-4)
         else:
             assert (row.adjusted_close, row.adjusted_volume) == (float(row.close_price), row.volume)
+
+    changes = splits.whole_history_changes(splits.adjust_for_splits(bars))
+    ((_, *twice),) = tuples(changes.where("symbol = 'TWICE'"))
+    assert twice == pytest.approx((6, 619 / 36 - 100, 619 / 6 - 100, 60 * 360), abs=1e-3)

@@ -19,7 +19,7 @@ from tests.support import MANY_PARTITIONS, assert_same, bar, frame, session_sett
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_one(spark, how):
-    key = F.when(F.col("id") < 300, 0).when(F.col("id") < 500, 99).when(F.col("id") < 800, F.col("id") % 50)
+    key = F.expr("CASE WHEN id < 300 THEN 0 WHEN id < 500 THEN 99 WHEN id < 800 THEN id % 50 END")
     rows = spark.range(900).withColumn("key", key)
     lookup = spark.range(60).select((F.col("id") % 30).alias("key"), F.col("id").alias("value"))
     hot = HotKeys.find(rows, ["key"], rows_per_task=40)

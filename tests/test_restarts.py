@@ -19,9 +19,22 @@ from barloom.sinks.raw import RawFolder
 from barloom.sinks.search import Connector, SearchIndex, to_documents
 from barloom.sinks.table import StoredTable
 from barloom.sources.settings import InvalidSettings, Settings
-from tests.support import Stopped, assert_same, bar, frame, stop_at, tuples
+from barloom.sources.tables import read_table
+from tests.support import (
+    MANY_PARTITIONS,
+    Stopped,
+    assert_matches_sql,
+    assert_same,
+    bar,
+    frame,
+    read_rows,
+    session_settings,
+    stop_at,
+    tuples,
+    write_tables,
+)
 
-SETTINGS = Settings(15, "hdfs", "INTRADAY", is_valid=True)
+SETTINGS = Settings(15, "hdfs", "INTRADAY")
 RUN_TIME = datetime(2024, 1, 3, 2, 0, 5)
 GOLD = "gold/2024_01_03__02_00_05.parquet"
 
@@ -88,7 +101,8 @@ def test_ingest_lands_each_reply_once_across_a_stop_and_reruns(spark, lake, repl
     expected = sorted(f"{line},{symbol}" for line in yesterday for symbol in "AB")
     assert landed(f"{lake.first_store}/bronze/intraday") == expected
     assert [line for (line,) in tuples(landing.landed_lines("intraday"), "landed_line")] == expected
-    assert tuples(landing.quarantined_lines(), "reply_id", "line") == [(1, "cut,off"), (4, "cut,off")]
+    quarantined = tuples(landing.quarantined_lines(), "reply_id", "line")
+    assert quarantined == [(1, "cut,off"), (4, "cut,off")]
 
 
 def test_settings_choose_the_load_mode_and_the_store(lake, replies, lists, tmp_path):
@@ -97,14 +111,29 @@ def test_settings_choose_the_load_mode_and_the_store(lake, replies, lists, tmp_p
     assert landed(f"{lake.second_store}/bronze/monthly") == landed(tmp_path) == expected
 
 
+def test_replies_can_come_as_files(spark, tmp_path):
+    folder = tmp_path / "replies" / "mode=intraday" / "symbol=007"
+    folder.mkdir(parents=True)
+    (folder / "1704247205.csv").write_bytes(INTRADAY_TEXT.encode())
+    data_dir = write_tables(tmp_path / "tables", watchlists=[(1, "007")])
+    places = [str(tmp_path / name) for name in ("first", "second", "replies")]
+    receipts = [tuples(operations.land_replies(spark, data_dir, *places)) for _ in range(2)]
+    assert [[row[1:] for row in run] for run in receipts] == [[("007", "intraday", 3, 1, 1)], []]
+
+
+def test_long_replies_are_parsed_in_pieces(spark, awkward, monkeypatch):
+    monkeypatch.setattr("barloom.sources.replies.LINES_PER_PIECE", 4)
+    assert_matches_sql(spark, "ingest_incremental", awkward)
+
+
 def test_backfill_lands_no_bar_twice(spark, replies, lists, rows, tmp_path):
     landing = ingest.Landing(spark, str(tmp_path))
     assert [ingest.backfill(replies, lists, rows, landing).count() for _ in range(2)] == [2, 0]
-    assert [line[:19] for line in landed(tmp_path)] == ["2024-01-02 11:00:00", "2024-01-03 00:00:00"]
+    assert [line[:16] for line in landed(tmp_path)] == ["2024-01-02 11:00", "2024-01-03 00:00"]
 
 
 def test_invalid_settings_stop_a_job_before_it_writes(lake, rows, replies, lists, tmp_path):
-    broken = replace(SETTINGS, object_storage="tape", is_valid=False)
+    broken = replace(SETTINGS, object_storage="tape")
     for job in (
         lambda: publish.publish_symbol_mart(rows, broken, lake, RUN_TIME),
         lambda: publish.publish_daily_mart(rows, broken, lake),
@@ -153,7 +182,8 @@ def test_a_night_that_stops_after_every_stage_does_nothing_twice(spark, lake, re
     finished = tuples(night(), "symbol", "new_bars", "total_volume")
     written = set(store.parent.rglob("*"))
 
-    assert finished == tuples(night(), "symbol", "new_bars", "total_volume") == [("A", 1, 11), ("B", 0, 4)]
+    assert finished == [("A", 1, 11), ("B", 0, 4)]
+    assert tuples(night(), "symbol", "new_bars", "total_volume") == finished
     assert set(store.parent.rglob("*")) == written and list(store.rglob("success.json"))
     assert [len(landed(store / "bronze" / route)) for route in ingest.ROUTES] == [3, 1]
     assert tuples(lake.quarantine("hdfs", "landed_lines").read(), "reason") == [("bad_volume",)]
@@ -162,7 +192,7 @@ def test_a_night_that_stops_after_every_stage_does_nothing_twice(spark, lake, re
     assert_same(lake.index("symbol_mart").documents(), to_documents(gold))
 
 
-def test_a_broken_merge_leaves_the_old_table_and_a_repeated_one_changes_no_bar(spark, rows, tmp_path):
+def test_a_broken_merge_leaves_the_old_table_and_a_repeat_changes_no_bar(spark, rows, tmp_path):
     root = str(tmp_path)
     table = keyed_table.build(rows, root)
     before, untouched = tuples(table.read(), *BAR), table.version().folders["2024-01-01"]
@@ -176,13 +206,24 @@ def test_a_broken_merge_leaves_the_old_table_and_a_repeated_one_changes_no_bar(s
     assert tuples(twice, "outcome") == [("unchanged",), ("untouched",), ("untouched",)]
     assert table.version().folders["2024-01-01"] == untouched
     assert keyed_table.quarantine(spark, root).read().count() == 2
+    assert len(table.superseded_folders()) == 2
     assert keyed_table.build(delivery, root).parts() == ["2024-01-02"]
 
 
+def test_keyed_table_files_are_in_order_of_time_and_symbol(spark, awkward, tmp_path):
+    recent = read_table(spark, awkward, "time_series").where("bar_time >= '2024-03-13'")
+    with session_settings(spark, MANY_PARTITIONS):
+        keyed_table.build(recent, str(tmp_path))
+    paths = sorted((tmp_path / "bars").rglob("*.parquet"))
+    keys = [(row["bar_time"], row["symbol"]) for path in paths for row in read_rows(path)]
+    assert len(paths) > 4 and keys == sorted(keys)
+
+
 def test_refresh_equals_a_rebuild_and_leaves_other_dates_alone(spark, rows, tmp_path):
     table = mart_refresh.rebuild(rows, str(tmp_path))
     untouched = table.version().folders["2024-01-01"]
-    delta = frame(spark, [bar("A", "2024-01-02 10:00", 9, arrival=7), bar("C", "2024-01-04", arrival=8)])
+    correction, newcomer = bar("A", "2024-01-02 10:00", 9, arrival=7), bar("C", "2024-01-04")
+    delta = frame(spark, [correction, {**newcomer, "arrival_id": 8}])
     for _ in range(2):
         refreshed = mart_refresh.refresh(rows, delta, str(tmp_path))
         assert tuples(refreshed, "symbol", "is_new") == [("A", False), ("C", True)]

@@ -18,7 +18,7 @@ from barloom.sources import raw_csv, settings
 from barloom.sources.settings import Settings
 from tests.support import assert_same, bar, frame, session_settings, tuples
 
-ODD_SYMBOLS = (" A", "A ", " ", 'A"B', '"', "A,B", "#A", "A\\", "Ж ", "A\nB", "A\r\nB", "A\r", "null")
+ODD_SYMBOLS = ' A|A | |A"B|"|A,B|#A|A\\|Ж\u00a0|A\nB|A\r\nB|A\r|null'.split("|")
 
 
 def changes(spark, *pairs):
@@ -26,25 +26,25 @@ def changes(spark, *pairs):
 
 
 @pytest.mark.parametrize(
-    ("pairs", "expected"),
+    ("pairs", "expected", "is_valid"),
     [
-        ([], Settings(15, "hdfs", "INTRADAY", True)),
-        ([("interval_minutes", " 5")], Settings(None, "hdfs", "INTRADAY", False)),
-        ([("interval_minutes", "0")], Settings(0, "hdfs", "INTRADAY", False)),
-        ([("object_storage", "s3"), ("object_storage", "")], Settings(15, "", "INTRADAY", False)),
-        ([("time_series_interval", "monthly")], Settings(15, "hdfs", "MONTHLY", True)),
+        ([], Settings(15, "hdfs", "INTRADAY"), True),
+        ([("interval_minutes", " 5")], Settings(None, "hdfs", "INTRADAY"), False),
+        ([("interval_minutes", "0")], Settings(0, "hdfs", "INTRADAY"), False),
+        ([("object_storage", "s3"), ("object_storage", "")], Settings(15, "", "INTRADAY"), False),
+        ([("time_series_interval", "monthly")], Settings(15, "hdfs", "MONTHLY"), True),
     ],
 )
-def test_settings_fold_over_their_defaults(spark, pairs, expected):
-    assert settings.read_settings(changes(spark, *pairs)) == expected
+def test_settings_fold_over_their_defaults(spark, pairs, expected, is_valid):
+    found = settings.read_settings(changes(spark, *pairs))
+    assert (found, found.is_valid) == (expected, is_valid)
 
 
 def test_looking_up_any_setting(spark):
     history = changes(spark, ("note", "old"), ("note", ""))
-    assert settings.look_up(history, "note") == ""
-    with pytest.raises(KeyError):
-        settings.look_up(history, "Note")
-    assert settings.look_up(settings.with_setting(history, "Note", "new"), "Note") == "new"
+    assert settings.look_up(history, "note", "Note") == {"note": ""}
+    changed = settings.with_setting(history, "Note", "new")
+    assert settings.look_up(changed, "note", "Note") == {"note": "", "Note": "new"}
 
 
 def test_records_split_like_the_csv_module(spark):
@@ -64,7 +64,8 @@ def test_any_bar_survives_the_raw_folder(spark, tmp_path):
     folder.append(bars, "first")
     folder.append(bars, "first")
     assert_same(raw_csv.read_bars(spark, folder.loads()), bars)
-    assert {path.read_text().partition("\n")[0] for path in tmp_path.glob("*/*.csv")} == {CSV_HEADER}
+    first_lines = {path.read_text().partition("\n")[0] for path in tmp_path.glob("*/*.csv")}
+    assert first_lines == {CSV_HEADER}
 
 
 @pytest.fixture
@@ -130,14 +131,15 @@ def test_database_gives_the_same_bars_whole_and_by_day(spark):
 def test_database_table_with_real_timestamps_and_header_names(spark):
     database = extract.session_database(spark)
     prices = ", ".join(f'"{name}" DECIMAL(9, 4)' for name in ("open", "high", "low", "close"))
-    database.execute(f'CREATE TABLE t ("timestamp" TIMESTAMP, {prices}, "volume" INT, "symbol" CHAR(1))')
+    columns = f'"timestamp" TIMESTAMP, {prices}, "volume" INT, "symbol" CHAR(1)'
+    database.execute(f"CREATE TABLE t ({columns})")
     database.execute("INSERT INTO t VALUES ('2024-01-02 00:00:00', 1, 1, 1, 1, 5, 'A')")
     found = database.read_bars("t", [date(2024, 1, 1), date(2024, 1, 2)])
     assert tuples(found) == tuples(frame(spark, [bar("A", "2024-01-02", 1, 5)]), *BAR)
 
 
 def test_spellings_fold_by_unicode_rules(spark):
-    spellings = {"\t straße ": "STRASSE", "iı.öl": "II.ÖL", "a b\n": "A B\n"}
+    spellings = {"\t straße\u00a0": "STRASSE", "iı.öl": "II.ÖL", "a b\n": "A B\n"}
     table = spark.createDataFrame([(text,) for text in spellings], "symbol string")
     assert dict(table.select("symbol", fold_spelling(F.col("symbol"))).collect()) == spellings
 

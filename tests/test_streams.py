@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barloom import files
+from barloom.plans.operations import follow_raw_folder
+from barloom.sinks.raw import RawFolder
 from barloom.sinks.table import StoredTable
 from barloom.streaming.unique_bars import TradingSessions
 from tests import awkward_market
@@ -96,3 +98,14 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     assert JOBS["stream_latest_quote"](spark, str(tmp_path), str(tmp_path / "job")).count() == 0
     pq.write_table(to_arrow("time_series", [bar("A", "2024-01-02")]), table / "0.parquet")
     assert JOBS["stream_latest_quote"](spark, str(tmp_path), str(tmp_path / "job")).count() == 1
+
+
+def test_the_mart_follows_a_folder_of_raw_csv_loads(spark, tmp_path):
+    raw, root = RawFolder(spark, str(tmp_path / "raw")), str(tmp_path / "job")
+    first = [bar("A", "2024-01-02 10:00", volume=1), bar("A", "2024-01-03 10:00", volume=2)]
+    second = [first[0], bar("A", "2024-01-02 09:00", volume=4), bar("A", None)]
+    for name, load in (("first", first), ("second", second)):
+        raw.append(frame(spark, load), name)
+        mart = follow_raw_folder(spark, raw.path, root)
+    assert tuples(mart, "date", "total_volume") == [("2024-01-02", 5), ("2024-01-03", 2)]
+    assert tuples(StoredTable(spark, f"{root}/rejects").read(), "reason") == [("bad_time",)]
