@@ -1,8 +1,8 @@
 """Each symbol's deepest fall from an earlier peak.
 
-A fall starts either earlier on its own day or at the high of an earlier day, and in the second
-case it ends at its day's low. So days are examined separately, and only one summary per day is
-compared along the history.
+A fall starts either earlier in its own block of time or at the high of an earlier block, and in the
+second case it ends at its block's low. So blocks are examined separately, and only one summary per
+block is compared along the history.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.prices import from_ticks, ratio_sort_key, to_ticks
-from barloom.operators.daily import bars_of_day, symbol_days, trade_date
+from barloom.operators.segments import Segments
 from barloom.schema import KEY
 
-_SYMBOL_DAY = ["symbol", "trade_date"]
+_BLOCK = ["symbol", "block"]
 
 
 def _fall(peak: Column, trough: Column) -> Column:
@@ -28,43 +28,47 @@ def _fall(peak: Column, trough: Column) -> Column:
     )
 
 
-def _days_with_deepest_fall(bars: DataFrame) -> DataFrame:
+def _blocks_with_deepest_fall(bars: DataFrame) -> DataFrame:
     # The minimum of this struct is the highest close at its earliest time.
     as_peak = F.struct((-F.col("ticks")).alias("depth"), "bar_time")
     as_trough = F.struct("ticks", "bar_time")
-    so_far = bars_of_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = (
+    in_block = Window.partitionBy(*_BLOCK).orderBy("bar_time")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = (
         bars.withColumn("peak", F.min(as_peak).over(so_far))
-        .groupBy(*_SYMBOL_DAY)
+        .groupBy(*_BLOCK)
         .agg(
             F.min("peak").alias("high"),
             F.min(as_trough).alias("low"),
             F.min(_fall(F.col("peak"), as_trough)).alias("fall"),
         )
     )
-    earlier_days = symbol_days().rowsBetween(Window.unboundedPreceding, -1)
+    symbol = Window.partitionBy("symbol")
+    earlier = symbol.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     record = F.col("record")
     from_record = F.when(record.isNotNull(), _fall(record, F.col("low")))
-    deepest = F.min(F.least("fall", from_record)).over(Window.partitionBy("symbol"))
-    days = days.withColumn("record", F.min("high").over(earlier_days)).withColumn("fall", deepest)
-    return days.select(*_SYMBOL_DAY, (-F.col("high.depth")).alias("high_ticks"), "fall.*")
+    deepest = F.min(F.least("fall", from_record)).over(symbol)
+    blocks = blocks.withColumn("record", F.min("high").over(earlier)).withColumn("fall", deepest)
+    return blocks.select(*_BLOCK, (-F.col("high.depth")).alias("high_ticks"), "fall.*")
 
 
-def max_drawdown(bars: DataFrame) -> DataFrame:
+def max_drawdown(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """Per symbol, the deepest fall, its peak and trough, and when the peak was reached again."""
-    bars = bars.select(*KEY, trade_date(), to_ticks("close_price").alias("ticks"))
-    days = _days_with_deepest_fall(bars)
+    segments = segments or Segments.plan(bars)
+    bars = bars.select(*KEY, to_ticks("close_price").alias("ticks"))
+    bars = bars.withColumn("block", segments.block())
+    blocks = _blocks_with_deepest_fall(bars)
 
-    # Recovery lies on the trough's day, or else on the first later day that reaches the peak.
-    day, trough_day = F.col("trade_date"), F.col("trough_time").cast("date")
-    reaches_peak = (day > trough_day) & (F.col("high_ticks") >= F.col("peak_ticks"))
-    recovery_day = F.min(F.when(reaches_peak, day)).over(Window.partitionBy("symbol"))
-    to_search = days.withColumn("recovery_day", recovery_day).where(
-        (day == trough_day) | (day == F.col("recovery_day"))
+    # Recovery lies in the trough's block, or else in the first later one that reaches the peak.
+    block, trough_block = F.col("block"), segments.block("trough_time")
+    reaches_peak = (block > trough_block) & (F.col("high_ticks") >= F.col("peak_ticks"))
+    recovery_block = F.min(F.when(reaches_peak, block)).over(Window.partitionBy("symbol"))
+    to_search = blocks.withColumn("recovery_block", recovery_block).where(
+        (block == trough_block) | (block == F.col("recovery_block"))
     )
     recovers = (F.col("bar_time") > F.col("trough_time")) & (F.col("ticks") >= F.col("peak_ticks"))
     falls = (
-        to_search.join(bars, _SYMBOL_DAY)
+        to_search.join(bars, _BLOCK)
         .groupBy("symbol", "peak_time", "peak_ticks", "trough_time", "trough_ticks")
         .agg(F.min(F.when(recovers, F.col("bar_time"))).alias("recovery_time"))
     )

@@ -1,98 +1,105 @@
-"""Figures within a day, or the 24 hours before a bar. Work is split by symbol and day."""
+"""Figures within a day, or the 24 hours before a bar, of keyed bars with a positive close."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTES_PER_DAY, minutes
 from barloom.functions.prices import TICKS_PER_UNIT, to_ticks
-from barloom.operators.daily import bars_of_day, intraday_ratios, trade_date
+from barloom.operators.daily import trade_date
+from barloom.operators.ordering import Figure, with_running
+from barloom.operators.segments import Segments
 from barloom.schema import KEY
 
 TAILS = {"p01": 0.01, "p05": 0.05, "p95": 0.95, "p99": 0.99}
 
+_SYMBOL_DAY = ("symbol", "trade_date")
 
-def _day_so_far() -> WindowSpec:
-    return bars_of_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-
-def running_vwap(bars: DataFrame) -> DataFrame:
+def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """At each bar, the day's positive volume so far and the average close weighted by it."""
-    weighted = bars.select(
-        *KEY,
-        trade_date(),
-        to_ticks("close_price").cast("double").alias("ticks"),
-        F.greatest("volume", F.lit(0)).alias("weight"),
-    )
-    so_far = _day_so_far()
-    totals = weighted.select(
-        *KEY,
-        F.sum("weight").over(so_far).alias("running_volume"),
-        F.sum(F.col("ticks") * F.col("weight")).over(so_far).alias("turnover"),
-        F.min("ticks").over(so_far).alias("lowest"),
-        F.max("ticks").over(so_far).alias("highest"),
-    )
+    block = (segments or Segments.plan(bars)).block_of_day()
+    ticks, weight = to_ticks("close_price").cast("double"), F.greatest("volume", F.lit(0))
+    figures = {
+        "running_volume": (F.sum, weight),
+        "turnover": (F.sum, ticks * weight),
+        "lowest": (F.min, ticks),
+        "highest": (F.max, ticks),
+    }
+    totals = with_running(bars.select("*", trade_date()), figures, _SYMBOL_DAY, block, ["bar_time"])
     # Rounding must not carry the average past the closes that it is made of.
     mean = F.least("highest", F.greatest("lowest", F.try_divide("turnover", "running_volume")))
     vwap = F.when(F.col("running_volume") > 0, mean / TICKS_PER_UNIT)
     return totals.select(*KEY, "running_volume", vwap.alias("vwap"))
 
 
-def realized_volatility(bars: DataFrame) -> DataFrame:
+def intraday_ratios(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
+    """The ``ratio`` of each close to the one before it on the same symbol and ``trade_date``."""
+    block = (segments or Segments.plan(bars)).block_of_day()
+    closes = bars.select(*KEY, trade_date(), to_ticks("close_price").alias("ticks"))
+    latest = {"before": (F.max, F.struct("bar_time", "ticks"))}
+    pairs = with_running(closes, latest, _SYMBOL_DAY, block, ["bar_time"], inclusive=False)
+    ratio = (F.col("ticks") / F.col("before.ticks")).alias("ratio")
+    return pairs.where(F.col("before").isNotNull()).select(*_SYMBOL_DAY, ratio)
+
+
+def realized_volatility(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """Per symbol and day, the root of the summed squares of its bar-to-bar log changes."""
-    moves = intraday_ratios(bars).withColumn("move", F.log("ratio"))
-    return moves.groupBy("symbol", "trade_date").agg(
+    moves = intraday_ratios(bars, segments).withColumn("move", F.log("ratio"))
+    return moves.groupBy(*_SYMBOL_DAY).agg(
         F.count("*").alias("move_count"),
         F.sqrt(F.sum(F.col("move") * F.col("move"))).alias("volatility"),
         F.max(F.abs("move")).alias("largest_move"),
     )
 
 
-def return_tails(bars: DataFrame, accuracy: int = 2_000) -> DataFrame:
+def return_tails(
+    bars: DataFrame, segments: Segments | None = None, accuracy: int = 2_000
+) -> DataFrame:
     """Per day, the ``TAILS`` of all bar-to-bar changes, within ``1 / accuracy`` in rank."""
     tails = F.percentile_approx(F.col("ratio") - 1, list(TAILS.values()), accuracy).alias("tails")
-    days = intraday_ratios(bars).groupBy("trade_date").agg(F.count("*").alias("move_count"), tails)
+    ratios = intraday_ratios(bars, segments)
+    days = ratios.groupBy("trade_date").agg(F.count("*").alias("move_count"), tails)
     named = [F.col("tails")[place].alias(name) for place, name in enumerate(TAILS)]
     return days.select("trade_date", "move_count", *named)
 
 
-def _span_figures(among: Column, window: WindowSpec) -> Column:
+def _span_figures(day: str, among: Column) -> dict[str, Figure]:
     close = F.when(among, F.col("close_price"))
-    return F.struct(
-        F.count_if(among).over(window).alias("bars"),
-        F.max(close).over(window).alias("high"),
-        F.min(close).over(window).alias("low"),
-        F.coalesce(F.sum(F.when(among, F.col("volume"))).over(window), F.lit(0)).alias("volume"),
-    )
+    return {
+        f"bars_{day}": (F.sum, among.cast("int")),
+        f"high_{day}": (F.max, close),
+        f"low_{day}": (F.min, close),
+        f"volume_{day}": (F.sum, F.coalesce(F.when(among, F.col("volume")), F.lit(0))),
+    }
 
 
-def trailing_day_range(bars: DataFrame) -> DataFrame:
+def trailing_day_range(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """At each bar, the count, highest and lowest close and volume of the 24 hours up to it.
 
     Spark recomputes a sliding frame for every row, which is quadratic for one-second bars. But 24
     hours are today up to the bar plus yesterday after the same clock time. So each bar is echoed a
     day later, and two running aggregates, one from either end of the day, cover the span.
     """
+    block = (segments or Segments.plan(bars)).block_of_day()
     is_echo = F.col("is_echo")
     copies = F.explode(F.lit([False, True])).alias("is_echo")
     moved = F.col("bar_time") + minutes(is_echo.cast("int") * MINUTES_PER_DAY)
     rows = bars.select(*KEY, "close_price", "volume", copies).withColumn("bar_time", moved)
 
-    day = Window.partitionBy("symbol", "trade_date")
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    forwards = day.orderBy("bar_time", F.desc("is_echo")).rowsBetween(*so_far)
-    backwards = day.orderBy(F.desc("bar_time"), "is_echo").rowsBetween(*so_far)
-    spans = rows.select("*", trade_date()).select(
-        *KEY,
-        "is_echo",
-        _span_figures(~is_echo, forwards).alias("today"),
-        _span_figures(is_echo, backwards).alias("yesterday"),
+    spans = with_running(
+        rows.select("*", trade_date()),
+        _span_figures("yesterday", is_echo),
+        _SYMBOL_DAY,
+        None if block is None else -block,
+        [F.desc("bar_time"), "is_echo"],
     )
-    return spans.where(~is_echo).select(
+    today = _span_figures("today", F.lit(True))
+    return with_running(spans.where(~is_echo), today, _SYMBOL_DAY, block, ["bar_time"]).select(
         *KEY,
-        (F.col("today.bars") + F.col("yesterday.bars")).alias("bar_count"),
-        F.greatest("today.high", "yesterday.high").alias("high_close"),
-        F.least("today.low", "yesterday.low").alias("low_close"),
-        (F.col("today.volume") + F.col("yesterday.volume")).alias("span_volume"),
+        (F.col("bars_today") + F.col("bars_yesterday")).alias("bar_count"),
+        F.greatest("high_today", "high_yesterday").alias("high_close"),
+        F.least("low_today", "low_yesterday").alias("low_close"),
+        (F.col("volume_today") + F.col("volume_yesterday")).alias("span_volume"),
     )

@@ -36,6 +36,11 @@ def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced_bars(_rows(spark, data_dir))
 
 
+def _histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Segments]:
+    rows = _rows(spark, data_dir)
+    return priced_bars(rows), Segments.plan(rows)
+
+
 def resample_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Derive 30-minute, hourly and daily bars and store each width in a folder of its own."""
     table = StoredTable(spark, root or run_folder(spark, "resampled"), by_value="width_minutes")
@@ -54,22 +59,22 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each day's volume so far and the volume-weighted average close."""
-    return intraday.running_vwap(_priced(spark, data_dir))
+    return intraday.running_vwap(*_histories(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each symbol moved within each day."""
-    return intraday.realized_volatility(_priced(spark, data_dir))
+    return intraday.realized_volatility(*_histories(spark, data_dir))
 
 
 def trailing_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar the high, low and volume of the 24 hours up to it."""
-    return intraday.trailing_day_range(_priced(spark, data_dir))
+    return intraday.trailing_day_range(*_histories(spark, data_dir))
 
 
 def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's worst and best bar-to-bar changes across the market."""
-    return intraday.return_tails(_priced(spark, data_dir))
+    return intraday.return_tails(*_histories(spark, data_dir))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +84,12 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar the mean of twenty closes and a band of two deviations around it."""
-    rows = _rows(spark, data_dir)
-    return indicators.price_bands(priced_bars(rows), Segments.plan(rows))
+    return indicators.price_bands(*_histories(spark, data_dir))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth every symbol's closes fast and slowly, and derive a trend signal."""
-    rows = _rows(spark, data_dir)
-    return indicators.exponential_averages(priced_bars(rows), Segments.plan(rows))
+    return indicators.exponential_averages(*_histories(spark, data_dir))
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,19 +99,17 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each symbol's deepest fall from a peak and when it recovered."""
-    return drawdown.max_drawdown(_priced(spark, data_dir))
+    return drawdown.max_drawdown(*_histories(spark, data_dir))
 
 
 def swing_points(spark: SparkSession, data_dir: str, percent: int = 3) -> DataFrame:
     """Reduce each symbol's history to the peaks and troughs that a reversal confirmed."""
-    rows = _rows(spark, data_dir)
-    return swings.swing_points(priced_bars(rows), Segments.plan(rows), percent)
+    return swings.swing_points(*_histories(spark, data_dir), percent)
 
 
 def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each symbol's ordinary bar-to-bar volatility, free of bad ticks and jumps."""
-    rows = _rows(spark, data_dir)
-    return clipping.clipped_volatility(priced_bars(rows), Segments.plan(rows))
+    return clipping.clipped_volatility(*_histories(spark, data_dir))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,9 +192,9 @@ def detected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate every bar's prices and volume in the units in force after all detected splits."""
-    return splits.adjust_for_splits(_priced(spark, data_dir))
+    return splits.adjust_for_splits(*_histories(spark, data_dir))
 
 
 def split_adjusted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each symbol's whole-history change as quoted beside the one that allows for splits."""
-    return splits.whole_history_changes(splits.adjust_for_splits(_priced(spark, data_dir)))
+    return splits.whole_history_changes(splits.adjust_for_splits(*_histories(spark, data_dir)))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.operators.daily import symbol_days, trade_date
+from barloom.operators.joins import HotKeys
+from barloom.operators.segments import Segments
 from barloom.schema import KEY, PRICES
 
 # New units per old unit. The inverse of each is a reverse split.
@@ -85,14 +87,17 @@ def detect_splits(bars: DataFrame) -> DataFrame:
     return splits.select("symbol", "trade_date", "split_ratio", "price_before", "price_after")
 
 
-def adjust_for_splits(bars: DataFrame) -> DataFrame:
+def adjust_for_splits(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """Every bar in today's units. ``split_factor`` is the product of all later split ratios."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
     later = F.product("split_ratio").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     factors = _days_with_splits(bars).select("symbol", "trade_date", later.alias("split_factor"))
-    restated = bars.select("*", trade_date()).join(
-        factors.where(F.col("split_factor").isNotNull()), ["symbol", "trade_date"], "left"
-    )
+    factors = factors.where(F.col("split_factor").isNotNull())
+    dated, day = bars.select("*", trade_date()), ["symbol", "trade_date"]
+    if (segments or Segments.plan(bars)).has_dense_days:
+        restated = HotKeys.find(dated, day).join(dated, factors, spread_by="bar_time", how="left")
+    else:
+        restated = dated.join(factors, day, "left")
     factor = F.coalesce("split_factor", F.lit(1.0))
     return restated.select(
         *KEY,

@@ -19,11 +19,6 @@ def symbol_days() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("trade_date")
 
 
-def bars_of_day() -> WindowSpec:
-    """A symbol's bars of one ``trade_date`` in time order."""
-    return Window.partitionBy("symbol", "trade_date").orderBy("bar_time")
-
-
 def daily_closes(bars: DataFrame, *extra: Column) -> DataFrame:
     """The ``daily_close`` of each symbol and day. ``extra`` adds aggregates."""
     close = F.max_by("close_price", "bar_time").alias("daily_close")
@@ -65,13 +60,6 @@ def return_series(returns: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def intraday_ratios(bars: DataFrame) -> DataFrame:
-    """The ``ratio`` of each close to the one before it on the same symbol and ``trade_date``."""
-    ratio = price_ratio("close_price", F.lag("close_price").over(bars_of_day()))
-    ratios = bars.select("*", trade_date()).select("symbol", "trade_date", ratio.alias("ratio"))
-    return ratios.where(F.col("ratio").isNotNull())
-
-
 def trading_days(day_counts: DataFrame) -> DataFrame:
     """Keep the days whose ``symbol_count`` is at least half the largest, numbered as ``day_no``.
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import day_of, minutes
+from barloom.functions.clock import day_of, minutes, seconds_between, slot_start
 
 ROWS_PER_TASK = 50_000
 MAX_HOT_KEYS = 1_000
@@ -55,6 +55,20 @@ class HotKeys:
         return dealt.join(repeated, [*self.keys, "_lane"], how).drop("_lane")
 
 
+def _standing_offers(offers: DataFrame, time: str, max_age_minutes: int) -> DataFrame:
+    """Each minute's last quote again for the later minutes that begin with it in force."""
+    last = offers.groupBy(slot_start(time, 1).alias("_minute")).agg(
+        F.max(time).alias(time), F.max_by("_quote", time).alias("_quote")
+    )
+    next_quoted = F.lead("_minute").over(Window.partitionBy(day_of("_minute")).orderBy("_minute"))
+    pause = F.floor(seconds_between("_minute", next_quoted) / 60)
+    return (
+        last.withColumn("_reach", F.least(pause, F.lit(max(max_age_minutes, 1))))
+        .withColumn("_age", F.explode(F.sequence(F.lit(1), "_reach")))
+        .select(time, "_quote", (F.col("_minute") + minutes(F.col("_age"))).alias("_minute"))
+    )
+
+
 def join_as_of(
     rows: DataFrame,
     quotes: DataFrame,
@@ -67,27 +81,22 @@ def join_as_of(
     """Add to each row the latest quote at or before its time, or nulls if that is too old.
 
     ``quotes`` is one series with unique times. Many rows share a time, so only the distinct times
-    are sorted among the quotes, day by day. The answers are joined back in lanes, which keeps a
-    popular time, such as the opening bell, from landing on one task.
+    are sorted among the quotes, minute by minute. The answers are joined back in lanes, which keeps
+    a popular time, such as the opening bell, from landing on one task.
     """
-    max_age = minutes(max_age_minutes)
     rows = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(lanes)))
-    questions = rows.select(time, "_lane").distinct().withColumn("_day", day_of(time))
-    days_in_force = F.sequence(
-        F.unix_date(day_of(quote_time)), F.unix_date(day_of(F.col(quote_time) + max_age))
-    )
-    offers = quotes.select(
-        F.col(quote_time).alias(time),
-        F.struct(*quotes.columns).alias("_quote"),
-        F.explode(days_in_force).alias("_day"),
-    ).withColumn("_day", F.date_from_unix_date("_day"))
-
-    quotes_first = Window.partitionBy("_day").orderBy(time, F.asc_nulls_first("_lane"))
-    so_far = quotes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answers = (
+    questions = rows.select(time, "_lane").distinct()
+    offers = quotes.select(F.col(quote_time).alias(time), F.struct(*quotes.columns).alias("_quote"))
+    timeline = (
         questions.unionByName(offers, allowMissingColumns=True)
-        .select(time, "_lane", F.last("_quote", ignorenulls=True).over(so_far).alias("_quote"))
-        .where(F.col("_lane").isNotNull() & (F.col("_quote")[quote_time] + max_age >= F.col(time)))
+        .withColumn("_minute", slot_start(time, 1))
+        .unionByName(_standing_offers(offers, time, max_age_minutes), allowMissingColumns=True)
     )
+    quotes_first = Window.partitionBy("_minute").orderBy(time, F.asc_nulls_first("_lane"))
+    so_far = quotes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_fresh = F.col("_quote")[quote_time] + minutes(max_age_minutes) >= F.col(time)
+    answers = timeline.select(
+        time, "_lane", F.last("_quote", ignorenulls=True).over(so_far).alias("_quote")
+    ).where(F.col("_lane").isNotNull() & is_fresh)
     answered = rows.join(answers, [time, "_lane"], "left")
     return answered.select("*", "_quote.*").drop("_lane", "_quote")

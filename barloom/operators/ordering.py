@@ -1,11 +1,11 @@
-"""Positions and running totals without sending a whole group, or a whole table, to one task."""
+"""Positions and running figures without sending a whole group, or a whole table, to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.workspace import materialize
@@ -13,33 +13,61 @@ from barloom.workspace import materialize
 # monotonically_increasing_id holds a row's place in its partition in this many low bits.
 _ROW_BITS = 33
 
+Figure = tuple[Callable[[Column], Column], Column]
 
-def with_preceding_total(
-    rows: DataFrame, name: str, amount: Column, keys: Sequence[str], block: Column, order: Column
+
+def _combined(aggregate: Callable[[Column], Column], first: Column, second: Column) -> Column:
+    if aggregate is F.sum:
+        return F.coalesce(first + second, first, second)
+    return {F.min: F.least, F.max: F.greatest}[aggregate](first, second)
+
+
+def with_running(
+    rows: DataFrame,
+    figures: Mapping[str, Figure],
+    keys: Sequence[str],
+    block: Column | None,
+    order: Sequence[Column | str],
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add the total ``amount`` of the rows that precede each row in its group.
+    """Add running sums, minima or maxima, such as ``{"low": (F.min, price)}``, within each group.
 
-    A group is ordered by ``block``, then by ``order``, which must be unique within a block. Each
-    block is totalled by itself, and only one figure per block meets the rest of the group.
+    A group is ordered by ``block``, then by ``order``, which must leave no ties. Each block runs by
+    itself, and only its totals meet the rest of the group. Groups known to be small need no block.
+    Unless ``inclusive``, a figure covers only the rows before its own.
     """
-    rows = rows.withColumns({"_block": block, "_amount": amount})
-    blocks = [*keys, "_block"]
-    earlier = (Window.unboundedPreceding, -1)
 
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
+    def over(frame: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(name).over(frame) for name, (aggregate, _) in figures.items()}
+
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    rows = rows.withColumns({name: value for name, (_, value) in figures.items()})
+    if block is None:
+        return rows.withColumns(over(so_far.partitionBy(*keys)))
+
+    rows, blocks = rows.withColumn("_block", block), [*keys, "_block"]
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*blocks)
-        .agg(F.sum("_amount").alias("_amount"))
-        .select(*blocks, F.sum("_amount").over(earlier_blocks).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    earlier_rows = Window.partitionBy(*blocks).orderBy(order).rowsBetween(*earlier)
-    return (
-        rows.withColumn(name, F.sum("_amount").over(earlier_rows))
-        .join(carried, blocks, "left")
-        .withColumn(name, F.coalesce(name, F.lit(0)) + F.coalesce("_carried", F.lit(0)))
-        .drop("_block", "_amount", "_carried")
+        .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in figures.items()])
+        .withColumns({**over(earlier), "_earlier": F.count("*").over(earlier)})
+        .where(F.col("_earlier") > 0)
+        .select(*blocks, F.struct(*figures).alias("_carried"))
     )
+    own = rows.withColumns(over(so_far.partitionBy(*blocks)))
+    whole = {
+        name: _combined(aggregate, F.col("_carried")[name], F.col(name))
+        for name, (aggregate, _) in figures.items()
+    }
+    return own.join(carried, blocks, "left").withColumns(whole).drop("_block", "_carried")
+
+
+def with_preceding_total(
+    rows: DataFrame, name: str, amount: Column, keys: Sequence[str], block: Column, order: Column
+) -> DataFrame:
+    """Add the total ``amount`` of the rows before each row in its group; 0 for the first."""
+    totals = with_running(rows, {name: (F.sum, amount)}, keys, block, [order], inclusive=False)
+    return totals.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
 def with_sort_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

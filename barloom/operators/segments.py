@@ -1,21 +1,24 @@
-"""Cut histories into bounded segments, for calculations that walk bar by bar across days.
+"""Cut histories into bounded pieces, for calculations that go through the bars in time order.
 
-Most symbols fit into one segment and need nothing more. A long history is numbered day by day and
-cut every ``size`` bars. Each segment can be given copies of the bars before it as a lead-in, so a
-calculation that looks back a fixed distance comes out as if nothing had been cut.
+Running sums and extremes work on *blocks*: days, or minutes where a day is too dense for a task.
+
+A walk that is not such an aggregate works on *segments*. Most symbols fit into one. A long history
+is numbered block by block and cut every ``size`` bars. Each segment can be given copies of the bars
+before it as a lead-in, so looking back a fixed distance comes out as if nothing had been cut.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import day_of
+from barloom.functions.clock import MINUTES_PER_DAY, day_of, slot_minute
 from barloom.operators.ordering import with_preceding_total
 
 SEGMENT_SIZE = 32_768
+MAX_DAY_SIZE = 100_000
 MAX_LISTED_SYMBOLS = 10_000
 
 SEGMENT = ("symbol", "segment")
@@ -32,20 +35,38 @@ class Segments:
 
     size: int
     long_symbols: tuple[str, ...] | None
+    has_dense_days: bool = False
 
     @classmethod
-    def plan(cls, rows: DataFrame, size: int = SEGMENT_SIZE) -> Segments:
+    def plan(
+        cls, rows: DataFrame, size: int = SEGMENT_SIZE, day_size: int = MAX_DAY_SIZE
+    ) -> Segments:
         """Count rows per symbol. Landed rows serve as well as bars and are cheaper to count."""
         counts = rows.where(F.col("symbol").isNotNull()).groupBy("symbol").count()
-        long = counts.where(F.col("count") > size).orderBy("symbol").limit(MAX_LISTED_SYMBOLS + 1)
-        symbols = tuple(row.symbol for row in long.collect())
-        return cls(size, symbols if len(symbols) <= MAX_LISTED_SYMBOLS else None)
+        longest_first = counts.where(F.col("count") > min(size, day_size)).orderBy(F.desc("count"))
+        long = dict(longest_first.limit(MAX_LISTED_SYMBOLS + 1).collect())
+        plan = cls(size, tuple(long) if len(long) <= MAX_LISTED_SYMBOLS else None)
+        if max(long.values(), default=0) <= day_size:
+            return plan
+        days = rows.where(plan._is_long()).groupBy("symbol", day_of("bar_time"))
+        densest = days.agg(F.count("bar_time").alias("bars")).agg(F.max("bars")).first()[0]
+        return replace(plan, has_dense_days=densest > day_size)
 
     @property
     def any_long(self) -> bool:
         """Whether some symbol may span several segments."""
         return self.long_symbols != ()
 
+    def block_of_day(self) -> Column | None:
+        """A bar's block for figures that start afresh each day; None if no day needs cutting."""
+        return self.block() if self.has_dense_days else None
+
+    def block(self, time: str = "bar_time") -> Column:
+        """The number of the block in which a time of the row's symbol lies; it grows with time."""
+        first_of_day = F.unix_date(day_of(time)).cast("bigint") * MINUTES_PER_DAY
+        is_cut = self._is_long() & F.lit(self.has_dense_days)
+        return first_of_day + F.when(is_cut, slot_minute(time, 1)).otherwise(0)
+
     def short(self, bars: DataFrame) -> DataFrame:
         """The bars of the symbols that fit into segment 0."""
         whole = {"segment": F.lit(0).cast("bigint"), "is_lead_in": F.lit(False)}
@@ -58,7 +79,7 @@ class Segments:
             "_position",
             amount=F.lit(1),
             keys=["symbol"],
-            block=day_of("bar_time"),
+            block=self.block(),
             order=F.col("bar_time"),
         )
         own = F.floor(F.col("_position") / self.size)

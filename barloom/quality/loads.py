@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of, seconds_between
 from barloom.operators.dedup import has_key
+from barloom.operators.joins import HotKeys
 from barloom.operators.quantiles import daily_quantiles
 from barloom.schema import KEY, REPLY_HEADER
 from barloom.workspace import materialize
@@ -53,17 +54,18 @@ def reply_outcome(text: Column) -> Column:
 def reply_audit(replies: DataFrame) -> DataFrame:
     """Replies per day and outcome, and how many failures a later request that day made good."""
     outcome = reply_outcome(F.col("reply_text")).alias("outcome")
-    moments = (
+    moments = materialize(
         replies.groupBy("symbol", "fetched_at", outcome)
         .agg(F.count_distinct("reply_id").alias("replies"))
         .withColumn("fetch_date", day_of("fetched_at"))
     )
-    is_ok = F.col("outcome") == "ok"
-    symbol_day = Window.partitionBy("symbol", "fetch_date")
-    last_ok = F.max(F.when(is_ok, F.col("fetched_at"))).over(symbol_day)
-    recovered = F.when(~is_ok & (F.col("fetched_at") < last_ok), F.col("replies")).otherwise(0)
+    is_ok, day = F.col("outcome") == "ok", ["symbol", "fetch_date"]
+    successes = moments.where(is_ok).groupBy(*day).agg(F.max("fetched_at").alias("last_ok"))
+    was_retried = ~is_ok & (F.col("fetched_at") < F.col("last_ok"))
     return (
-        moments.withColumn("recovered", recovered)
+        HotKeys.find(moments, day)
+        .join(moments, successes, spread_by="fetched_at", how="left")
+        .withColumn("recovered", F.when(was_retried, F.col("replies")).otherwise(0))
         .groupBy("fetch_date", "outcome")
         .agg(
             F.sum("replies").alias("replies"),

@@ -1,7 +1,7 @@
 """Alerts on large changes from one quote of a symbol to the next.
 
 A row is a quote if its bar is later than that of every row that arrived before it. Put the other
-way round, it arrived before every row with a later bar, and that can be decided day by day.
+way round, it arrived before every row with a later bar, which is a running minimum over time.
 """
 
 from __future__ import annotations
@@ -12,52 +12,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.prices import to_ticks
-from barloom.operators.daily import bars_of_day, symbol_days, trade_date
 from barloom.operators.dedup import has_key
+from barloom.operators.ordering import with_running
+from barloom.operators.segments import Segments
 from barloom.schema import KEY
 from barloom.sinks.table import StoredTable
 from barloom.streaming.job import StreamJob
 from barloom.workspace import materialize
 
 _QUOTE = (*KEY, "arrival_id", "close_price")
-_SYMBOL_DAY = ["symbol", "trade_date"]
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
 
-def quotes_among(rows: DataFrame) -> DataFrame:
-    """The rows that moved their symbol's clock forward when they arrived."""
+def quotes_among(rows: DataFrame, segments: Segments | None = None) -> DataFrame:
+    """The rows that moved their symbol's clock forward when they arrived, with their ``block``."""
+    block = (segments or Segments.plan(rows)).block()
     firsts = rows.groupBy(*KEY).agg(
         F.min("arrival_id").alias("arrival_id"),
         F.min_by("close_price", "arrival_id").alias("close_price"),
     )
-    passed = (Window.unboundedPreceding, -1)
-    later_days = Window.partitionBy("symbol").orderBy(F.desc("trade_date")).rowsBetween(*passed)
-    days = rows.groupBy("symbol", trade_date()).agg(F.min("arrival_id").alias("arrival_id"))
-    rivals = days.select(*_SYMBOL_DAY, F.min("arrival_id").over(later_days).alias("rival"))
-
-    later_bars = Window.partitionBy(*_SYMBOL_DAY).orderBy(F.desc("bar_time")).rowsBetween(*passed)
-    return (
-        firsts.select("*", trade_date())
-        .withColumn("rival_that_day", F.min("arrival_id").over(later_bars))
-        .join(rivals, _SYMBOL_DAY)
-        .where(F.coalesce(F.col("arrival_id") < F.least("rival", "rival_that_day"), F.lit(True)))
-        .select(*_QUOTE, "trade_date")
-    )
+    earliest = {"earliest": (F.min, F.col("arrival_id"))}
+    compared = with_running(firsts, earliest, ["symbol"], -block, [F.desc("bar_time")])
+    quotes = compared.where(F.col("arrival_id") == F.col("earliest"))
+    return quotes.select(*_QUOTE, block.alias("block"))
 
 
 def large_changes(quotes: DataFrame, percent: int) -> DataFrame:
     """The quotes that differ by at least ``percent`` from the one before."""
-    quotes = quotes.select(*_SYMBOL_DAY, "bar_time", F.struct(*_QUOTE[1:]).alias("quote"))
-    before = F.lag("quote").over(bars_of_day()).alias("before")
-    within_days = quotes.select("symbol", "quote", before)
-    across_days = (
-        quotes.groupBy(*_SYMBOL_DAY)
+    quotes = quotes.select(*KEY, "block", F.struct(*_QUOTE[1:]).alias("quote"))
+    in_block = Window.partitionBy("symbol", "block").orderBy("bar_time")
+    within_blocks = quotes.select("symbol", "quote", F.lag("quote").over(in_block).alias("before"))
+    in_symbol = Window.partitionBy("symbol").orderBy("block")
+    across_blocks = (
+        quotes.groupBy("symbol", "block")
         .agg(F.min("quote").alias("quote"), F.max("quote").alias("last"))
-        .select("symbol", "quote", F.lag("last").over(symbol_days()).alias("before"))
+        .select("symbol", "quote", F.lag("last").over(in_symbol).alias("before"))
     )
     close, previous = to_ticks("quote.close_price"), to_ticks("before.close_price")
     return (
-        within_days.unionByName(across_days)
+        within_blocks.unionByName(across_blocks)
         .where(F.abs(close - previous) * 100 >= previous * percent)
         .select(
             "quote.arrival_id",

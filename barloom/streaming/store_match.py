@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import epoch_seconds, minutes
 from barloom.operators.dedup import has_key
+from barloom.operators.joins import HotKeys
 from barloom.schema import KEY, VALUES
 from barloom.sinks.table import StoredTable
 from barloom.streaming.job import StreamJob
+from barloom.workspace import materialize
 
 STORES = ("first", "second")
 
@@ -34,19 +36,25 @@ def match_rows(first: DataFrame, second: DataFrame, max_minutes: int = 60) -> Da
     def period(shift: int) -> Column:
         return F.floor(epoch_seconds(F.col("loaded_at") + reach * shift) / (120 * max_minutes))
 
-    columns = [*KEY, "arrival_id", "loaded_at", F.struct(*VALUES).alias("bar")]
-    offers = first.select(*columns, F.explode(F.sequence(period(-1), period(1))).alias("period"))
-    seekers = second.select(*columns, period(0).alias("period"))
-    same_key = [F.col(f"s.{name}") == F.col(f"f.{name}") for name in (*KEY, "period")]
-    is_near = F.abs(F.col("s.loaded_at") - F.col("f.loaded_at")) <= reach
-    pairs = seekers.alias("s").join(offers.alias("f"), [*same_key, is_near], "left")
-    return pairs.select(
-        F.col("s.arrival_id").alias("second_arrival_id"),
-        F.col("f.arrival_id").alias("first_arrival_id"),
-        "s.symbol",
-        "s.bar_time",
-        (F.col("s.bar") == F.col("f.bar")).alias("same_values"),
+    row = F.struct("arrival_id", "loaded_at", F.struct(*VALUES).alias("bar"))
+    periods_in_reach = F.explode(F.sequence(period(-1), period(1))).alias("period")
+    offers = first.select(*KEY, row.alias("first"), periods_in_reach)
+    seekers = second.select(*KEY, row.alias("second"), period(0).alias("period"))
+    pairs = materialize(
+        HotKeys.find(offers, [*KEY, "period"])
+        .join(offers, seekers, spread_by="first.arrival_id")
+        .where(F.abs(F.col("second.loaded_at") - F.col("first.loaded_at")) <= reach)
+        .select(
+            F.col("second.arrival_id").alias("second_arrival_id"),
+            F.col("first.arrival_id").alias("first_arrival_id"),
+            *KEY,
+            (F.col("second.bar") == F.col("first.bar")).alias("same_values"),
+        )
     )
+    matched = pairs.select("second_arrival_id").distinct()
+    all_rows = second.select(F.col("arrival_id").alias("second_arrival_id"), *KEY)
+    unmatched = all_rows.join(matched, "second_arrival_id", "left_anti")
+    return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ SYMBOLS = ("QUVLOM", "AAA", "aaa", " AAA", "AAA\u00a0", "B'B", 'C"C', "ЖБ.Ö",
 # Midnight, a time that daylight saving skips on 2024-03-10, exact hours apart, and fractions.
 CLOCKS = (
     *("00:00:00", "02:30:00", "09:30:00", "09:45:00", "10:00:00.500", "10:45:00", "10:52:07"),
-    *("23:00:00", "23:59:59"),
+    *("10:52:40", "23:00:00", "23:59:59"),
 )
 
 GOOD = "2024-03-10 02:30:00,1.5,2,1,1.25,100"

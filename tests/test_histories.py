@@ -9,14 +9,25 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.analytics import clipping, drawdown, indicators, sql, swings, watchlists
+from barloom.analytics import (
+    clipping,
+    drawdown,
+    indicators,
+    intraday,
+    splits,
+    sql,
+    swings,
+    watchlists,
+)
 from barloom.functions.series import exponential_average
-from barloom.operators.dedup import priced_bars
+from barloom.operators.dedup import has_key, priced_bars
 from barloom.operators.segments import Segments
 from barloom.operators.sql import PRICED_BARS
 from barloom.quality import revisions
 from barloom.quality.sql import BAR_REVISION_HISTORY
 from barloom.sources.tables import read_table
+from barloom.streaming import alerts
+from barloom.streaming.sql import STREAM_PRICE_ALERTS
 from tests.support import assert_same, bar, frame, run_sql, tuples, write_tables
 
 
@@ -56,6 +67,32 @@ def test_swing_points_across_segments(spark, dense):
     assert_same(swings.swing_points(*cut(spark, dense, 30)), run_sql(sql.SWING_POINTS, dense))
 
 
+@pytest.mark.parametrize(
+    ("figure", "statement"),
+    [
+        (intraday.running_vwap, sql.RUNNING_VWAP),
+        (intraday.realized_volatility, sql.REALIZED_VOLATILITY),
+        (intraday.trailing_day_range, sql.TRAILING_DAY_RANGE),
+        (drawdown.max_drawdown, sql.MAX_DRAWDOWN),
+    ],
+    ids=["vwap", "volatility", "trailing range", "drawdown"],
+)
+def test_dense_days_are_cut_into_minutes(spark, awkward, figure, statement):
+    rows = read_table(spark, awkward, "time_series")
+    segments = Segments.plan(rows, size=100, day_size=10)
+    assert segments.has_dense_days
+    assert_same(figure(priced_bars(rows), segments), run_sql(statement, awkward))
+
+
+def test_alerts_and_splits_on_dense_days(spark, awkward):
+    rows = read_table(spark, awkward, "time_series")
+    segments = Segments.plan(rows, day_size=10)
+    quotes = alerts.quotes_among(rows.where(has_key()).where("close_price > 0"), segments)
+    assert_same(alerts.large_changes(quotes, 5), run_sql(STREAM_PRICE_ALERTS, awkward))
+    bars = priced_bars(rows)
+    assert_same(splits.adjust_for_splits(bars, segments), splits.adjust_for_splits(bars))
+
+
 def clip_by_hand(closes: np.ndarray) -> tuple:
     moves = np.log(closes[1:] / closes[:-1])
     kept, rounds = moves, 0
