@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barloom.operators.daily import symbol_days, trade_date
 from barloom.operators.joins import HotKeys
 from barloom.operators.segments import Segments
-from barloom.schema import KEY, PRICES
+from barloom.schema import KEY, PRICE_TYPE, PRICES
 
 # New units per old unit. The inverse of each is a reverse split.
 CUSTOMARY_RATIOS = (
@@ -84,7 +84,8 @@ def _days_with_splits(bars: DataFrame) -> DataFrame:
 def detect_splits(bars: DataFrame) -> DataFrame:
     """One row per split of keyed bars with a positive close: its day, ratio and the two prices."""
     splits = _days_with_splits(bars).where(F.col("split_ratio").isNotNull())
-    return splits.select("symbol", "trade_date", "split_ratio", "price_before", "price_after")
+    prices = [F.col(name).cast(PRICE_TYPE) for name in ("price_before", "price_after")]
+    return splits.select("symbol", "trade_date", "split_ratio", *prices)
 
 
 def adjust_for_splits(bars: DataFrame, segments: Segments | None = None) -> DataFrame:

@@ -24,6 +24,8 @@ from barloom.workspace import materialize
 
 MIN_CELL_SIZE = 128
 MAX_CELLS = 16_384
+# The centres are sent to every executor; this keeps them within 32 MB.
+MAX_CENTRE_VALUES = 4_000_000
 TRAINING_ROWS_PER_CELL = 64
 TRIAL_SYMBOLS = 256
 TILE_ROWS = 1_024
@@ -146,8 +148,9 @@ def nearest_neighbours(
     members = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
     members = materialize(members.drop("copy_no"))
 
-    total = members.count()
-    cells = min(MAX_CELLS, total // max(min_cell_size, math.isqrt(total)))
+    total, width = members.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    balanced = total // max(min_cell_size, math.isqrt(total))
+    cells = min(balanced, MAX_CELLS, MAX_CENTRE_VALUES // width)
     if cells <= count + 1:
         # Every symbol would search all of so few cells anyway.
         only_cell = F.lit(0).cast("bigint")

@@ -1,22 +1,45 @@
-"""Narrow a large table to the days that a small one concerns, with filters that reach the scan."""
+"""Narrow a large table to the days that a small one concerns, with filters that reach the scan.
+
+One range from the first day to the last would not do: a failed download leaves a bar in 1970.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of, within_days
 
+MAX_RANGES = 16
+
 
 def days_of(rows: DataFrame, time: str) -> list[date]:
-    """The calendar days on which ``rows`` have a ``time``."""
+    """The calendar days on which ``rows`` have a ``time``, in order."""
     days = rows.where(F.col(time).isNotNull()).select(day_of(time)).distinct()
     return sorted(row[0] for row in days.collect())
 
 
-def within_span_of(rows: DataFrame, other: DataFrame, time: str) -> DataFrame:
-    """The rows whose ``time`` lies between the first and the last day of ``other``."""
-    first, last = other.agg(F.min(day_of(time)), F.max(day_of(time))).first()
-    return rows.where(F.lit(False) if first is None else within_days(time, first, last))
+def day_ranges(days: Sequence[date], max_ranges: int = MAX_RANGES) -> list[tuple[date, date]]:
+    """A few ``(first, last)`` ranges that cover all the sorted days, parted at the widest gaps."""
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1])
+    firsts = [*days[:1], *[after for _, after in widest]]
+    lasts = [*[before for before, _ in widest], *days[-1:]]
+    return list(zip(firsts, lasts))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of the conditions holds; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def around_days_of(rows: DataFrame, other: DataFrame, time: str) -> DataFrame:
+    """The rows whose ``time`` is on a day that ``other`` has, and perhaps some in between."""
+    ranges = day_ranges(days_of(other, time))
+    return rows.where(any_of(within_days(time, first, last) for first, last in ranges))

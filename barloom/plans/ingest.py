@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of, epoch_seconds
-from barloom.operators.pruning import within_span_of
+from barloom.operators.pruning import around_days_of
 from barloom.schema import KEY, VALUES
 from barloom.sinks.lake import Lake
 from barloom.sinks.raw import RawFolder
@@ -83,7 +83,7 @@ class Landing:
         """Land those of the routed replies that have not been seen before."""
         if self.journal.exists():
             self._finish_last_load()
-            seen = within_span_of(self.journal.read([HEADER]), routed, "fetched_at")
+            seen = around_days_of(self.journal.read([HEADER]), routed, "fetched_at")
             routed = routed.join(seen, "reply_id", "left_anti")
         self.journal.append(sort_lines(routed), batch)
         self._finish_last_load()
@@ -152,7 +152,7 @@ def backfill(
     offered = materialize(offered_bars(replies, watchlists))
     landed = sound_bars(landing.read_fields(INTRADAY_ROUTE))
     present = stored.select(*KEY).unionByName(landed.select(*KEY))
-    known = within_span_of(present, offered, "bar_time")
+    known = around_days_of(present, offered, "bar_time")
     missing = materialize(offered.join(known.distinct(), list(KEY), "left_anti"))
     if not missing.isEmpty():
         landing.raw_folder(INTRADAY_ROUTE).append(missing, f"backfill-{unique_suffix()}")

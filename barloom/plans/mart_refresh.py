@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.operators.daily import trade_date
 from barloom.operators.dedup import has_key, latest_bars
 from barloom.operators.joins import HotKeys
-from barloom.operators.pruning import within_span_of
+from barloom.operators.pruning import around_days_of
 from barloom.operators.summary import (
     DEFAULT_INTERVAL_MINUTES,
     daily_mart,
@@ -44,7 +44,7 @@ def refresh(
     """
     delta = delta.where(has_key()).select("*", trade_date())
     touched = materialize(delta.select(*_SYMBOL_DAY).distinct())
-    nearby = within_span_of(old, delta, "bar_time").select("*", trade_date())
+    nearby = around_days_of(old, delta, "bar_time").select("*", trade_date())
     history = HotKeys.find(nearby, _SYMBOL_DAY).join(nearby, touched, "arrival_id", how="left_semi")
 
     rows = history.withColumn("is_new", F.lit(False)).unionByName(

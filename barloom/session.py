@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A year of day folders is listed faster directly than by a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Jobs and micro-batches repeat the same steps; keep their code, which the JVM has optimised.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

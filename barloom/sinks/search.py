@@ -47,10 +47,14 @@ class SearchIndex:
         return StoredTable(self.spark, self.path, by_day="date", file_format="json")
 
     def export(self, mart: DataFrame, keep_others: bool = True) -> None:
-        """Upsert the documents of a stored mart by id, or let them replace the whole folder."""
+        """Upsert the documents of a stored mart by id, or let them replace the whole folder.
+
+        If the mart has a ``run_no``, repeating an earlier run does not undo a later one.
+        """
         documents = to_documents(mart)
         if keep_others:
-            self.table.upsert(documents, ["doc_id"])
+            newest_by = "run_no" if "run_no" in mart.columns else None
+            self.table.upsert(documents, ["doc_id"], newest_by)
         else:
             self.table.replace(documents)
         if self.connector:

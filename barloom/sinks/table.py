@@ -19,7 +19,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,13 +133,23 @@ class StoredTable:
         touched = self.parts_of(rows) if self.by_day or self.by_value else None
         return self.replace(combine(self.read(touched), rows), touched, batch)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> StoredTable:
-        """Insert ``rows``, which are unique by ``key``, in place of stored rows with their key."""
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], newest_by: str | None = None
+    ) -> StoredTable:
+        """Insert ``rows``, which are unique by ``key``, in place of stored rows with their key.
+
+        A stored row with a higher value in the ``newest_by`` column stays.
+        """
+        precedence = [F.desc(name) for name in (newest_by, "_is_incoming") if name]
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*precedence))
 
-        def keep_others(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return incoming.unionByName(stored.join(incoming, list(key), "left_anti"))
+        def keep_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            rivals = incoming.withColumn("_is_incoming", F.lit(True)).unionByName(
+                stored.withColumn("_is_incoming", F.lit(False)), allowMissingColumns=True
+            )
+            return rivals.withColumn("_place", place).where("_place = 1").select(*rows.columns)
 
-        return self.merge(rows, keep_others, batch)
+        return self.merge(rows, keep_winners)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or broken-off writes of which nothing is in force any more."""

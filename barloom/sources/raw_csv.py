@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.ordering import with_preceding_total
 from barloom.schema import BAR, CSV_COLUMNS, CSV_OPTIONS, CSV_SCHEMA
+from barloom.sources.tables import stream_reader
 
 READ_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
 
@@ -39,7 +40,7 @@ def read_fields(spark: SparkSession, folders: Folders) -> DataFrame:
 
 def stream_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of ``read_fields`` as a stream of the files that land under a folder."""
-    return as_bars(spark.readStream.schema(_TEXT_SCHEMA).options(**READ_OPTIONS).csv(folder))
+    return as_bars(stream_reader(spark, _TEXT_SCHEMA).options(**READ_OPTIONS).csv(folder))
 
 
 def _scan_lines(spark: SparkSession, folders: Folders) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from barloom.schema import TABLE_SCHEMAS
 
+FILES_PER_BATCH_SETTING = "spark.barloom.stream.filesPerBatch"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -17,12 +20,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of file streams that takes a backlog in batches of the configured size."""
+    # By default Spark skips a file that is a week older than the newest, as a restored one can be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, TABLE_SCHEMAS[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import day_of, minutes, slot_start
+from barloom.functions.clock import MINUTES_PER_DAY, minutes, slot_start, time_literal
 from barloom.operators.dedup import has_key, keyless, unique_bars
+from barloom.operators.pruning import any_of, day_ranges
 from barloom.operators.summary import (
     DEFAULT_INTERVAL_MINUTES,
     MART_COLUMNS,
@@ -181,7 +182,10 @@ class TradingSessions(UniqueBars):
         return self.sessions.read()
 
     def _sessions_near(self, days: list[str]) -> DataFrame:
-        gap = minutes(self.gap_minutes)
-        first, last = day_of(F.col("session_start") - gap), day_of(F.col("session_end") + gap)
-        dates = F.lit([date.fromisoformat(day) for day in days])
-        return self.sessions.read().where(F.exists(dates, lambda day: day.between(first, last)))
+        gap, one_day = minutes(self.gap_minutes), minutes(MINUTES_PER_DAY)
+        is_near = any_of(
+            (F.col("session_end") >= time_literal(first) - gap)
+            & (F.col("session_start") <= time_literal(last) + one_day + gap)
+            for first, last in day_ranges([date.fromisoformat(day) for day in days])
+        )
+        return self.sessions.read().where(is_near)

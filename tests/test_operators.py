@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import date
 from fractions import Fraction
 
 import pytest
@@ -11,6 +12,7 @@ from barloom.operators import segments
 from barloom.operators.components import connected_components
 from barloom.operators.joins import HotKeys
 from barloom.operators.ordering import with_sort_position
+from barloom.operators.pruning import day_ranges
 from barloom.operators.quantiles import daily_quantiles
 from barloom.operators.segments import Segments
 from barloom.workspace import materialize
@@ -27,6 +29,13 @@ def test_salted_join_equals_the_plain_one(spark, how):
     assert_same(hot.join(rows, lookup, "id", how), rows.join(lookup, "key", how))
 
 
+def test_day_ranges_part_at_the_widest_gaps():
+    days = [date(1970, 1, 1), *[date(2024, 1, day) for day in (1, 2, 4, 20)]]
+    assert day_ranges(days, 3) == [(days[0], days[0]), (days[1], days[3]), (days[4], days[4])]
+    assert day_ranges(days, 1) == [(days[0], days[4])]
+    assert len(day_ranges(days)) == 4 and day_ranges([]) == []
+
+
 def test_sort_positions_run_on_across_partitions(spark):
     values = random.Random(1).sample(range(10_000), 500)
     rows = spark.createDataFrame([(value,) for value in values], "value long")

@@ -170,6 +170,13 @@ def test_publishing_the_daily_mart_again_leaves_one_row_per_symbol_and_date(spar
     assert_same(spark.read.parquet(service), to_documents(mart))
 
 
+def test_repeating_an_earlier_export_does_not_undo_a_later_one(lake, rows):
+    index, mart = lake.index("runs"), daily_mart(latest_bars(rows))
+    for run_no, part in ((1, mart), (2, mart.where("symbol = 'B'")), (1, mart)):
+        index.export(part.withColumn("run_no", F.lit(run_no)))
+    assert tuples(index.documents(), "symbol", "run_no") == [("A", 1), ("A", 1), ("B", 2)]
+
+
 def test_a_night_that_stops_after_every_stage_does_nothing_twice(spark, lake, replies, lists, rows):
     def night():
         return nightly.run_nightly(replies, lists, rows, SETTINGS, lake, RUN_TIME)

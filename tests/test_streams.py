@@ -1,5 +1,6 @@
 """Streams fed in several deliveries, and stopped in the middle of one, end where a batch would."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from barloom import files
 from barloom.plans.operations import follow_raw_folder
 from barloom.sinks.raw import RawFolder
 from barloom.sinks.table import StoredTable
+from barloom.sources.tables import FILES_PER_BATCH_SETTING
 from barloom.streaming.unique_bars import TradingSessions
 from tests import awkward_market
 from tests.support import (
@@ -20,6 +22,7 @@ from tests.support import (
     frame,
     moment,
     run_sql,
+    session_settings,
     stop_at,
     to_arrow,
     tuples,
@@ -109,3 +112,20 @@ def test_the_mart_follows_a_folder_of_raw_csv_loads(spark, tmp_path):
         mart = follow_raw_folder(spark, raw.path, root)
     assert tuples(mart, "date", "total_volume") == [("2024-01-02", 5), ("2024-01-03", 2)]
     assert tuples(StoredTable(spark, f"{root}/rejects").read(), "reason") == [("bad_time",)]
+
+
+def test_a_backlog_is_taken_in_steps_and_an_old_file_is_not_skipped(spark, tmp_path):
+    table, root = tmp_path / "time_series.parquet", str(tmp_path / "job")
+    table.mkdir()
+
+    def deliver(symbol: str):
+        pq.write_table(to_arrow("time_series", [bar(symbol, "2024-01-02")]), table / symbol)
+
+    deliver("A")
+    deliver("B")
+    with session_settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        JOBS["stream_latest_quote"](spark, str(tmp_path), root)
+    assert StoredTable(spark, f"{root}/board").version().number == 2
+    deliver("RESTORED")
+    os.utime(table / "RESTORED", (1e9, 1e9))
+    assert JOBS["stream_latest_quote"](spark, str(tmp_path), root).count() == 3
