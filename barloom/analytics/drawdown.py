@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.prices import from_ticks, ratio_sort_key, to_ticks
+from barloom.operators.daily import dated
 from barloom.operators.segments import Segments
-from barloom.schema import KEY
+from barloom.schema import SYMBOL_DAY
 
-_BLOCK = ["symbol", "block"]
+_BLOCK = [*SYMBOL_DAY, "block"]
 
 
 def _fall(peak: Column, trough: Column) -> Column:
@@ -55,8 +56,7 @@ def _blocks_with_deepest_fall(bars: DataFrame) -> DataFrame:
 def max_drawdown(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """Per symbol, the deepest fall, its peak and trough, and when the peak was reached again."""
     segments = segments or Segments.plan(bars)
-    bars = bars.select(*KEY, to_ticks("close_price").alias("ticks"))
-    bars = bars.withColumn("block", segments.block())
+    bars = dated(bars).withColumns({"ticks": to_ticks("close_price"), "block": segments.block()})
     blocks = _blocks_with_deepest_fall(bars)
 
     # Recovery lies in the trough's block, or else in the first later one that reaches the peak.

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTES_PER_DAY, minutes
 from barloom.functions.prices import TICKS_PER_UNIT, to_ticks
-from barloom.operators.daily import trade_date
+from barloom.operators.daily import dated
 from barloom.operators.ordering import Figure, with_running
 from barloom.operators.segments import Segments
-from barloom.schema import KEY
+from barloom.schema import KEY, SYMBOL_DAY
 
 TAILS = {"p01": 0.01, "p05": 0.05, "p95": 0.95, "p99": 0.99}
 
-_SYMBOL_DAY = ("symbol", "trade_date")
-
 
 def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """At each bar, the day's positive volume so far and the average close weighted by it."""
@@ -27,7 +25,7 @@ def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame
         "lowest": (F.min, ticks),
         "highest": (F.max, ticks),
     }
-    totals = with_running(bars.select("*", trade_date()), figures, _SYMBOL_DAY, block, ["bar_time"])
+    totals = with_running(dated(bars), figures, SYMBOL_DAY, block, ["bar_time"])
     # Rounding must not carry the average past the closes that it is made of.
     mean = F.least("highest", F.greatest("lowest", F.try_divide("turnover", "running_volume")))
     vwap = F.when(F.col("running_volume") > 0, mean / TICKS_PER_UNIT)
@@ -37,17 +35,17 @@ def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame
 def intraday_ratios(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """The ``ratio`` of each close to the one before it on the same symbol and ``trade_date``."""
     block = (segments or Segments.plan(bars)).block_of_day()
-    closes = bars.select(*KEY, trade_date(), to_ticks("close_price").alias("ticks"))
+    closes = dated(bars).withColumn("ticks", to_ticks("close_price"))
     latest = {"before": (F.max, F.struct("bar_time", "ticks"))}
-    pairs = with_running(closes, latest, _SYMBOL_DAY, block, ["bar_time"], inclusive=False)
+    pairs = with_running(closes, latest, SYMBOL_DAY, block, ["bar_time"], inclusive=False)
     ratio = (F.col("ticks") / F.col("before.ticks")).alias("ratio")
-    return pairs.where(F.col("before").isNotNull()).select(*_SYMBOL_DAY, ratio)
+    return pairs.where(F.col("before").isNotNull()).select(*SYMBOL_DAY, ratio)
 
 
 def realized_volatility(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """Per symbol and day, the root of the summed squares of its bar-to-bar log changes."""
     moves = intraday_ratios(bars, segments).withColumn("move", F.log("ratio"))
-    return moves.groupBy(*_SYMBOL_DAY).agg(
+    return moves.groupBy(*SYMBOL_DAY).agg(
         F.count("*").alias("move_count"),
         F.sqrt(F.sum(F.col("move") * F.col("move"))).alias("volatility"),
         F.max(F.abs("move")).alias("largest_move"),
@@ -89,14 +87,14 @@ def trailing_day_range(bars: DataFrame, segments: Segments | None = None) -> Dat
     rows = bars.select(*KEY, "close_price", "volume", copies).withColumn("bar_time", moved)
 
     spans = with_running(
-        rows.select("*", trade_date()),
+        dated(rows),
         _span_figures("yesterday", is_echo),
-        _SYMBOL_DAY,
+        SYMBOL_DAY,
         None if block is None else -block,
         [F.desc("bar_time"), "is_echo"],
     )
     today = _span_figures("today", F.lit(True))
-    return with_running(spans.where(~is_echo), today, _SYMBOL_DAY, block, ["bar_time"]).select(
+    return with_running(spans.where(~is_echo), today, SYMBOL_DAY, block, ["bar_time"]).select(
         *KEY,
         (F.col("bars_today") + F.col("bars_yesterday")).alias("bar_count"),
         F.greatest("high_today", "high_yesterday").alias("high_close"),

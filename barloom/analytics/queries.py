@@ -21,23 +21,35 @@ from barloom.analytics import (
 from barloom.operators.daily import daily_changes
 from barloom.operators.dedup import latest_bars, monthly_bars, priced_bars, traded_bars, unique_bars
 from barloom.operators.neighbours import nearest_neighbours
-from barloom.operators.segments import Segments
+from barloom.operators.segments import Segments, gather_days
 from barloom.operators.vectors import return_vectors
 from barloom.sinks.table import StoredTable
 from barloom.sources.tables import read_table
 from barloom.workspace import run_folder
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "time_series")
 
 
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gather_days(_landed(spark, data_dir))
+
+
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced_bars(_rows(spark, data_dir))
 
 
+def _blocks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Segments]:
+    """Priced bars for work that stays within a day's partition."""
+    rows = _landed(spark, data_dir)
+    segments = Segments.plan(rows)
+    return priced_bars(segments.gather(rows)), segments
+
+
 def _histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Segments]:
-    rows = _rows(spark, data_dir)
+    """Priced bars for work that moves them across days, and so gains nothing from gathering."""
+    rows = _landed(spark, data_dir)
     return priced_bars(rows), Segments.plan(rows)
 
 
@@ -59,12 +71,12 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each day's volume so far and the volume-weighted average close."""
-    return intraday.running_vwap(*_histories(spark, data_dir))
+    return intraday.running_vwap(*_blocks(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each symbol moved within each day."""
-    return intraday.realized_volatility(*_histories(spark, data_dir))
+    return intraday.realized_volatility(*_blocks(spark, data_dir))
 
 
 def trailing_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +86,7 @@ def trailing_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's worst and best bar-to-bar changes across the market."""
-    return intraday.return_tails(*_histories(spark, data_dir))
+    return intraday.return_tails(*_blocks(spark, data_dir))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +111,7 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each symbol's deepest fall from a peak and when it recovered."""
-    return drawdown.max_drawdown(*_histories(spark, data_dir))
+    return drawdown.max_drawdown(*_blocks(spark, data_dir))
 
 
 def swing_points(spark: SparkSession, data_dir: str, percent: int = 3) -> DataFrame:
@@ -149,7 +161,7 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converted_rates(spark: SparkSession, data_dir: str, pair: str = "QUVLOM") -> DataFrame:
     """Express every close in another currency at the exchange rate of its time."""
-    return currency.convert(_priced(spark, data_dir), pair)
+    return currency.convert(priced_bars(_landed(spark, data_dir)), pair)
 
 
 def watchlist_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +204,9 @@ def detected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate every bar's prices and volume in the units in force after all detected splits."""
-    return splits.adjust_for_splits(*_histories(spark, data_dir))
+    return splits.adjust_for_splits(*_blocks(spark, data_dir))
 
 
 def split_adjusted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each symbol's whole-history change as quoted beside the one that allows for splits."""
-    return splits.whole_history_changes(splits.adjust_for_splits(*_histories(spark, data_dir)))
+    return splits.whole_history_changes(splits.adjust_for_splits(*_blocks(spark, data_dir)))

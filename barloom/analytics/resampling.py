@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTES_PER_DAY, minutes, slot_minute, slot_start
-from barloom.operators.daily import trade_date
+from barloom.operators.daily import dated
+from barloom.schema import SYMBOL_DAY
 
 
 def _combine(bars: DataFrame, width: Column | int, *keys: str) -> DataFrame:
@@ -29,19 +30,20 @@ def resample(bars: DataFrame, widths: Sequence[int] = (30, 60, MINUTES_PER_DAY))
 
     The bars are combined once, at the largest width that divides all the others.
     """
-    common = _combine(bars.withColumn("bar_count", F.lit(1)), math.gcd(*widths), "symbol")
+    counted = dated(bars).withColumn("bar_count", F.lit(1))
+    common = _combine(counted, math.gcd(*widths), *SYMBOL_DAY)
     copies = common.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
-    wider = _combine(copies, F.col("width_minutes"), "width_minutes", "symbol")
-    return wider.withColumnRenamed("bar_time", "bucket_start")
+    wider = _combine(copies, F.col("width_minutes"), "width_minutes", *SYMBOL_DAY)
+    return wider.drop("trade_date").withColumnRenamed("bar_time", "bucket_start")
 
 
 def fill_gaps(bars: DataFrame, width_minutes: int = 15) -> DataFrame:
     """Every slot from a symbol's first bar of a day to its last; holes carry the last close."""
-    slots = bars.groupBy(
-        "symbol", trade_date(), slot_minute("bar_time", width_minutes).alias("minute")
-    ).agg(F.max_by("close_price", "bar_time").alias("close_price"), F.sum("volume").alias("volume"))
+    minute = slot_minute("bar_time", width_minutes).alias("minute")
+    close = F.max_by("close_price", "bar_time").alias("close_price")
+    slots = dated(bars).groupBy(*SYMBOL_DAY, minute).agg(close, F.sum("volume").alias("volume"))
 
-    following = F.lead("minute").over(Window.partitionBy("symbol", "trade_date").orderBy("minute"))
+    following = F.lead("minute").over(Window.partitionBy(*SYMBOL_DAY).orderBy("minute"))
     spans = slots.withColumn("until", F.coalesce(following - width_minutes, "minute"))
     grid = spans.withColumn("step", F.explode(F.sequence("minute", "until", F.lit(width_minutes))))
     is_filled = F.col("step") != F.col("minute")

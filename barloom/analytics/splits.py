@@ -12,10 +12,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.daily import symbol_days, trade_date
+from barloom.operators.daily import dated, symbol_days
 from barloom.operators.joins import HotKeys
 from barloom.operators.segments import Segments
-from barloom.schema import KEY, PRICE_TYPE, PRICES
+from barloom.schema import KEY, PRICE_TYPE, PRICES, SYMBOL_DAY
 
 # New units per old unit. The inverse of each is a reverse split.
 CUSTOMARY_RATIOS = (
@@ -46,8 +46,8 @@ def _typical_price() -> Column:
 
 def _days_with_splits(bars: DataFrame) -> DataFrame:
     """Each symbol's days; ``split_ratio`` is set on the first day of trading in new units."""
-    priced = bars.withColumn("price", _typical_price())
-    days = priced.groupBy("symbol", trade_date()).agg(
+    priced = dated(bars).withColumn("price", _typical_price())
+    days = priced.groupBy(*SYMBOL_DAY).agg(
         F.min_by("price", "bar_time").alias("price_after"),
         F.max_by("price", "bar_time").alias("last_price"),
         F.count("*").alias("bars"),
@@ -94,11 +94,11 @@ def adjust_for_splits(bars: DataFrame, segments: Segments | None = None) -> Data
     later = F.product("split_ratio").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     factors = _days_with_splits(bars).select("symbol", "trade_date", later.alias("split_factor"))
     factors = factors.where(F.col("split_factor").isNotNull())
-    dated, day = bars.select("*", trade_date()), ["symbol", "trade_date"]
+    bars = dated(bars)
     if (segments or Segments.plan(bars)).has_dense_days:
-        restated = HotKeys.find(dated, day).join(dated, factors, spread_by="bar_time", how="left")
+        restated = HotKeys.find(bars, SYMBOL_DAY).join(bars, factors, "bar_time", how="left")
     else:
-        restated = dated.join(factors, day, "left")
+        restated = bars.join(factors, list(SYMBOL_DAY), "left")
     factor = F.coalesce("split_factor", F.lit(1.0))
     return restated.select(
         *KEY,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import slot_minute
-from barloom.operators.daily import daily_volumes, symbol_days, trade_date
+from barloom.operators.daily import daily_volumes, dated, symbol_days
+from barloom.schema import SYMBOL_DAY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -34,7 +35,8 @@ def spikes(bars: DataFrame, history_days: int = 20, factor: int = 3) -> DataFram
 def intraday_profile(bars: DataFrame, width_minutes: int = 15) -> DataFrame:
     """Each symbol's volume by slot of the clock, with the slot's share and the share so far."""
     slots = (
-        bars.groupBy("symbol", slot_minute("bar_time", width_minutes).alias("minute"), trade_date())
+        dated(bars)
+        .groupBy(*SYMBOL_DAY, slot_minute("bar_time", width_minutes).alias("minute"))
         .agg(F.sum("volume").alias("volume"))
         .groupBy("symbol", "minute")
         .agg(F.sum("volume").alias("slot_volume"), F.count("*").alias("active_days"))

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import clusters, factor, forecasts, outliers, per_symbol, regimes
 from barloom.operators.dedup import monthly_bars, priced_bars, traded_bars
+from barloom.operators.segments import gather_days
 from barloom.operators.vectors import return_vectors
 from barloom.sources.tables import read_table
 from barloom.workspace import run_folder
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "time_series")
+    return gather_days(read_table(spark, data_dir, "time_series"))
 
 
 def volume_forecast(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of
 from barloom.functions.prices import price_ratio
+from barloom.schema import SYMBOL_DAY
 
 
 def trade_date() -> Column:
@@ -14,6 +15,11 @@ def trade_date() -> Column:
     return day_of("bar_time").alias("trade_date")
 
 
+def dated(bars: DataFrame) -> DataFrame:
+    """Bars with a ``trade_date``. One they have is kept, and with it any partitioning by it."""
+    return bars if "trade_date" in bars.columns else bars.select("*", trade_date())
+
+
 def symbol_days() -> WindowSpec:
     """A symbol's daily rows in date order."""
     return Window.partitionBy("symbol").orderBy("trade_date")
@@ -22,12 +28,12 @@ def symbol_days() -> WindowSpec:
 def daily_closes(bars: DataFrame, *extra: Column) -> DataFrame:
     """The ``daily_close`` of each symbol and day. ``extra`` adds aggregates."""
     close = F.max_by("close_price", "bar_time").alias("daily_close")
-    return bars.groupBy("symbol", trade_date()).agg(close, *extra)
+    return dated(bars).groupBy(*SYMBOL_DAY).agg(close, *extra)
 
 
 def daily_volumes(bars: DataFrame) -> DataFrame:
     """The ``day_volume`` of each symbol and day."""
-    return bars.groupBy("symbol", trade_date()).agg(F.sum("volume").alias("day_volume"))
+    return dated(bars).groupBy(*SYMBOL_DAY).agg(F.sum("volume").alias("day_volume"))
 
 
 def daily_changes(bars: DataFrame) -> DataFrame:

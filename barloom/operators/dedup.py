@@ -1,6 +1,7 @@
 """The ways to turn landed rows, with their repeats and revisions, into bars.
 
-Each is an aggregate, so copies of a row collapse before the shuffle however many there are.
+Each is an aggregate, so copies of a row collapse before the shuffle however many there are. Rows
+that ``gather_days`` has partitioned need no shuffle at all, and keep their ``trade_date``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of
-from barloom.schema import BAR, KEY, VALUES
+from barloom.schema import KEY, VALUES
 
 
 def has_key() -> Column:
@@ -24,9 +25,14 @@ def keyless(rows: DataFrame) -> DataFrame:
     return rows.where(~has_key())
 
 
+def bar_key(rows: DataFrame) -> list[str]:
+    """The columns that identify a bar, with its day if the rows may be partitioned by it."""
+    return [name for name in (*KEY, "trade_date") if name in rows.columns]
+
+
 def unique_bars(rows: DataFrame) -> DataFrame:
     """Drop exact repeats. A revised bar stays beside the one it revises."""
-    return rows.where(has_key()).select(*BAR).distinct()
+    return rows.where(has_key()).select(*bar_key(rows), *VALUES).distinct()
 
 
 def newest(columns: Iterable[str], among: Column | None = None, prefix: str = "") -> list[Column]:
@@ -44,7 +50,7 @@ def latest_bars(rows: DataFrame, *extra: Column) -> DataFrame:
     """One bar per symbol and time: the last arrival, whole. ``extra`` adds aggregates."""
     return (
         rows.where(has_key())
-        .groupBy(*KEY)
+        .groupBy(*bar_key(rows))
         .agg(
             *newest(VALUES),
             F.max("arrival_id").alias("arrival_id"),

@@ -1,6 +1,9 @@
-"""Cut histories into bounded pieces, for calculations that go through the bars in time order.
+"""Divide bars into pieces of bounded size, after counting how the rows are spread.
 
-Running sums and extremes work on *blocks*: days, or minutes where a day is too dense for a task.
+Most work is done per symbol and day. If no such day is dense, rows are gathered by it once, and
+deduplication, daily aggregates and windows all follow without another shuffle of the bars.
+
+Running sums and extremes work on *blocks*: days, or minutes where days are dense.
 
 A walk that is not such an aggregate works on *segments*. Most symbols fit into one. A long history
 is numbered block by block and cut every ``size`` bars. Each segment can be given copies of the bars
@@ -9,18 +12,25 @@ before it as a lead-in, so looking back a fixed distance comes out as if nothing
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTES_PER_DAY, day_of, slot_minute
+from barloom.operators.daily import dated
+from barloom.operators.dedup import has_key
 from barloom.operators.ordering import with_preceding_total
+from barloom.schema import SYMBOL_DAY
 
 SEGMENT_SIZE = 32_768
-MAX_DAY_SIZE = 100_000
 MAX_LISTED_SYMBOLS = 10_000
 
+# A symbol's day is dense beyond this many rows, or beyond this share of all rows unless it is tiny.
+MAX_DAY_SIZE = 150_000
+MAX_DAY_SHARE = 0.02
+TINY_DAY_SIZE = 5_000
+
 SEGMENT = ("symbol", "segment")
 
 
@@ -35,28 +45,40 @@ class Segments:
 
     size: int
     long_symbols: tuple[str, ...] | None
-    has_dense_days: bool = False
+    has_dense_days: bool
 
     @classmethod
     def plan(
         cls, rows: DataFrame, size: int = SEGMENT_SIZE, day_size: int = MAX_DAY_SIZE
     ) -> Segments:
-        """Count rows per symbol. Landed rows serve as well as bars and are cheaper to count."""
-        counts = rows.where(F.col("symbol").isNotNull()).groupBy("symbol").count()
-        longest_first = counts.where(F.col("count") > min(size, day_size)).orderBy(F.desc("count"))
-        long = dict(longest_first.limit(MAX_LISTED_SYMBOLS + 1).collect())
-        plan = cls(size, tuple(long) if len(long) <= MAX_LISTED_SYMBOLS else None)
-        if max(long.values(), default=0) <= day_size:
-            return plan
-        days = rows.where(plan._is_long()).groupBy("symbol", day_of("bar_time"))
-        densest = days.agg(F.count("bar_time").alias("bars")).agg(F.max("bars")).first()[0]
-        return replace(plan, has_dense_days=densest > day_size)
+        """Count rows per symbol and day. Landed rows serve as well as bars and cost less."""
+        days = dated(rows.where(has_key())).groupBy(*SYMBOL_DAY).count()
+        totals = [F.sum("count").alias("count"), F.max("densest").alias("densest")]
+        symbols = days.withColumn("densest", F.col("count")).groupBy("symbol").agg(*totals)
+        # All short symbols share the row without a name.
+        name = F.when(F.col("count") > min(size, day_size), F.col("symbol")).alias("symbol")
+        listed = symbols.groupBy(name).agg(*totals).orderBy(F.desc("densest"))
+        found = listed.limit(MAX_LISTED_SYMBOLS + 2).collect()
+
+        long = tuple(row["symbol"] for row in found if row["symbol"] is not None)
+        fair_share = max(MAX_DAY_SHARE * sum(row["count"] for row in found), TINY_DAY_SIZE)
+        is_dense = any(row["densest"] > min(day_size, fair_share) for row in found)
+        return cls(size, long if len(long) <= MAX_LISTED_SYMBOLS else None, is_dense)
 
     @property
     def any_long(self) -> bool:
         """Whether some symbol may span several segments."""
         return self.long_symbols != ()
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a key, with their ``trade_date``, and partitioned by symbol and day.
+
+        If a day is dense, they stay where they are. Each later step then reduces them before it
+        shuffles, which costs more but never brings that day into one task.
+        """
+        rows = dated(rows.where(has_key()))
+        return rows if self.has_dense_days else rows.repartition(*SYMBOL_DAY)
+
     def block_of_day(self) -> Column | None:
         """A bar's block for figures that start afresh each day; None if no day needs cutting."""
         return self.block() if self.has_dense_days else None
@@ -96,3 +118,8 @@ class Segments:
         if self.long_symbols:
             return F.col("symbol").isin(*self.long_symbols)
         return F.lit(self.any_long)
+
+
+def gather_days(rows: DataFrame) -> DataFrame:
+    """Count landed rows and, where that is safe, partition them by symbol and day."""
+    return Segments.plan(rows).gather(rows)

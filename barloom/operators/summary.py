@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of, day_text, interval_label, periods
 from barloom.functions.prices import percent_change
+from barloom.operators.daily import dated
 from barloom.operators.joins import HotKeys
-from barloom.schema import BAR
+from barloom.schema import BAR, SYMBOL_DAY
 
 DEFAULT_INTERVAL_MINUTES = 15
 
@@ -81,7 +82,7 @@ def merge_summaries(summaries: DataFrame, keys: Keys) -> DataFrame:
 
 def daily_summaries(bars: DataFrame, *extra: Column) -> DataFrame:
     """One summary per symbol and ``trade_date``."""
-    return summarize(bars, ["symbol", day_of("bar_time").alias("trade_date")], *extra)
+    return summarize(dated(bars), SYMBOL_DAY, *extra)
 
 
 def peak_time(peak: str) -> Column:
@@ -156,4 +157,4 @@ def with_symbol_extremes(bars: DataFrame, hot: HotKeys | None = None) -> DataFra
         peak_time("min_close").alias("min_close_time"),
     )
     hot = hot or HotKeys.find(bars, ["symbol"])
-    return hot.join(bars, extremes, spread_by=F.struct(*BAR))
+    return hot.join(bars.select(*BAR), extremes, spread_by=F.struct(*BAR))

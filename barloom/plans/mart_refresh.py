@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.daily import trade_date
+from barloom.operators.daily import dated
 from barloom.operators.dedup import has_key, latest_bars
 from barloom.operators.joins import HotKeys
 from barloom.operators.pruning import around_days_of
+from barloom.operators.segments import gather_days
 from barloom.operators.summary import (
     DEFAULT_INTERVAL_MINUTES,
     daily_mart,
     daily_summaries,
     mart_columns,
 )
+from barloom.schema import SYMBOL_DAY
 from barloom.sinks.table import StoredTable
 from barloom.workspace import materialize
 
-_SYMBOL_DAY = ["symbol", "trade_date"]
-
 
 def mart_table(spark: SparkSession, path: str) -> StoredTable:
     """A daily mart with one folder per date."""
@@ -30,7 +30,7 @@ def rebuild(
     rows: DataFrame, path: str, interval_minutes: int = DEFAULT_INTERVAL_MINUTES
 ) -> StoredTable:
     """Store the daily mart of the last arrival of every bar."""
-    mart = daily_mart(latest_bars(rows), interval_minutes)
+    mart = daily_mart(latest_bars(gather_days(rows)), interval_minutes)
     return mart_table(rows.sparkSession, path).replace(mart)
 
 
@@ -42,10 +42,10 @@ def refresh(
     A correction can withdraw a day's peak, so those days are summarised again from all their rows.
     Returns the refreshed rows; ``is_new`` marks those that the mart did not have.
     """
-    delta = delta.where(has_key()).select("*", trade_date())
-    touched = materialize(delta.select(*_SYMBOL_DAY).distinct())
-    nearby = around_days_of(old, delta, "bar_time").select("*", trade_date())
-    history = HotKeys.find(nearby, _SYMBOL_DAY).join(nearby, touched, "arrival_id", how="left_semi")
+    delta = dated(delta.where(has_key()))
+    touched = materialize(delta.select(*SYMBOL_DAY).distinct())
+    nearby = dated(around_days_of(old, delta, "bar_time"))
+    history = HotKeys.find(nearby, SYMBOL_DAY).join(nearby, touched, "arrival_id", how="left_semi")
 
     rows = history.withColumn("is_new", F.lit(False)).unionByName(
         delta.withColumn("is_new", F.lit(True))

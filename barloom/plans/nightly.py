@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from barloom import files
 from barloom.functions.clock import RUN_STAMP_FORMAT
-from barloom.operators.dedup import has_key, keyless
+from barloom.operators.dedup import keyless
+from barloom.operators.segments import Segments
 from barloom.operators.summary import MART_COLUMNS, mart_columns, summarize
 from barloom.plans.ingest import ROUTES, ingest
 from barloom.plans.publish import SYMBOL_MART
-from barloom.schema import BAR
+from barloom.schema import BAR, KEY
 from barloom.sinks.lake import Lake
 from barloom.sinks.table import StoredTable
 from barloom.sources.bar_text import faulty_rows, sound_bars
@@ -27,12 +28,15 @@ from barloom.sources.replies import INTRADAY_ROUTE
 from barloom.sources.settings import Settings
 
 
-def mart_with_new_bars(stored: DataFrame, landed: DataFrame, interval_minutes: int) -> DataFrame:
+def mart_with_new_bars(
+    stored: DataFrame, landed: DataFrame, segments: Segments, interval_minutes: int
+) -> DataFrame:
     """The symbol mart over both inputs; ``new_bars`` counts the bars that only ``landed`` has."""
     rows = stored.select(*BAR, F.lit(False).alias("is_new")).unionByName(
         landed.select(*BAR, F.lit(True).alias("is_new"))
     )
-    bars = rows.where(has_key()).groupBy(*BAR).agg(F.bool_and("is_new").alias("is_new"))
+    only_landed = F.bool_and("is_new").alias("is_new")
+    bars = segments.gather(rows).groupBy(*BAR, "trade_date").agg(only_landed)
     summaries = summarize(bars, ["symbol"], F.count_if("is_new").alias("new_bars"))
     return summaries.select(*mart_columns(interval_minutes), "new_bars")
 
@@ -51,10 +55,14 @@ def run_nightly(
     report = StoredTable(spark, f"{run}/mart")
 
     if not report.exists():
-        landed = ingest(replies, watchlists, settings, lake, ROUTES).read_fields(INTRADAY_ROUTE)
+        landing = ingest(replies, watchlists, settings, lake, ROUTES)
+        landed = landing.read_fields(INTRADAY_ROUTE)
         lake.quarantine(storage, "landed_lines").replace(faulty_rows(landed))
         lake.quarantine(storage, SYMBOL_MART).replace(keyless(stored))
-        report.replace(mart_with_new_bars(stored, sound_bars(landed), settings.interval_minutes))
+        # The journal tells how the landed bars are spread without parsing them once more.
+        keys = landing.landed_lines(INTRADAY_ROUTE).select(*KEY).unionByName(stored.select(*KEY))
+        segments, width = Segments.plan(keys), settings.interval_minutes
+        report.replace(mart_with_new_bars(stored, sound_bars(landed), segments, width))
 
     if not files.exists(spark, f"{run}/success.json"):
         mart = report.read().select(*MART_COLUMNS)

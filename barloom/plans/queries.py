@@ -15,6 +15,7 @@ from barloom.functions.clock import time_literal
 from barloom.operators import summary
 from barloom.operators.dedup import unique_bars
 from barloom.operators.joins import HotKeys
+from barloom.operators.segments import Segments, gather_days
 from barloom.plans import (
     archive,
     bronze,
@@ -44,6 +45,10 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "time_series")
 
 
+def _unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unique_bars(gather_days(_rows(spark, data_dir)))
+
+
 def _settings(spark: SparkSession, data_dir: str) -> settings.Settings:
     return settings.read_settings(read_table(spark, data_dir, "app_settings"))
 
@@ -104,13 +109,13 @@ def daily_mart_publish(spark: SparkSession, data_dir: str, root: str | None = No
 def symbol_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the symbol mart as it would be published now, without writing anything."""
     interval_minutes = _settings(spark, data_dir).validated().interval_minutes
-    return summary.symbol_mart(unique_bars(_rows(spark, data_dir)), interval_minutes)
+    return summary.symbol_mart(_unique(spark, data_dir), interval_minutes)
 
 
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the daily mart as it would be published now, without writing anything."""
     interval_minutes = _settings(spark, data_dir).validated().interval_minutes
-    return summary.daily_mart(unique_bars(_rows(spark, data_dir)), interval_minutes)
+    return summary.daily_mart(_unique(spark, data_dir), interval_minutes)
 
 
 def nightly_run(
@@ -186,8 +191,9 @@ def search_index_export(
     rows = _rows(spark, data_dir)
     index = _lake(spark, root).index(publish.SYMBOL_MART)
     runs = (rows.where(F.col("loaded_at") < time_literal(first_run)), rows)
+    segments = Segments.plan(rows)
     for run_no, known in enumerate(runs, start=1):
-        mart = materialize(summary.symbol_mart(unique_bars(known)))
+        mart = materialize(summary.symbol_mart(unique_bars(segments.gather(known))))
         index.export(mart.select(F.lit(run_no).alias("run_no"), "*"))
     return index.documents()
 
@@ -219,19 +225,19 @@ def recent_days_view(
 def mart_rows_per_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the daily mart and count the symbols that it holds on each date."""
     table = publish.daily_mart_table(_lake(spark, root), settings.HDFS)
-    table.replace(summary.daily_mart(unique_bars(_rows(spark, data_dir))))
+    table.replace(summary.daily_mart(_unique(spark, data_dir)))
     return mart_views.rows_per_date(table.read())
 
 
 def period_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the mart up to weeks, months and quarters."""
-    return summary.period_mart(unique_bars(_rows(spark, data_dir)))
+    return summary.period_mart(_unique(spark, data_dir))
 
 
 def bar_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotate every unique bar with its symbol's first and last rates and its extremes."""
-    rows = _rows(spark, data_dir)
-    return summary.with_symbol_extremes(unique_bars(rows), HotKeys.find(rows, ["symbol"]))
+    hot = HotKeys.find(_rows(spark, data_dir), ["symbol"])
+    return summary.with_symbol_extremes(_unique(spark, data_dir), hot)
 
 
 def daily_mart_refresh(

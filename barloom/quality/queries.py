@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.dedup import latest_bars, monthly_bars
+from barloom.operators.segments import gather_days
 from barloom.quality import completeness, loads, reconciliation, revisions, sketches, validation
 from barloom.sinks.table import StoredTable
 from barloom.sources.tables import read_table
@@ -48,7 +49,7 @@ def symbol_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain per symbol why the volume report and the mart disagree."""
-    return reconciliation.duplicate_audit(_rows(spark, data_dir))
+    return reconciliation.duplicate_audit(gather_days(_rows(spark, data_dir)))
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the monthly snapshot against the intraday bars that it covers."""
     monthly = monthly_bars(read_table(spark, data_dir, "monthly_series"))
-    return reconciliation.monthly_gaps(monthly, latest_bars(_rows(spark, data_dir)))
+    return reconciliation.monthly_gaps(monthly, latest_bars(gather_days(_rows(spark, data_dir))))
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ def bar_revision_history(spark: SparkSession, data_dir: str, root: str | None =
 
 def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which daily figures changed after their first publication."""
-    return revisions.restatements(_rows(spark, data_dir))
+    return revisions.restatements(gather_days(_rows(spark, data_dir)))
 
 
 def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of
-from barloom.operators.daily import daily_closes, trade_date
-from barloom.operators.dedup import has_key, newest
-from barloom.schema import BAR, KEY, VALUES
+from barloom.operators.daily import daily_closes, dated
+from barloom.operators.dedup import bar_key, has_key, newest
+from barloom.schema import KEY, VALUES
 
 
 def duplicate_audit(rows: DataFrame) -> DataFrame:
@@ -16,12 +16,13 @@ def duplicate_audit(rows: DataFrame) -> DataFrame:
 
     Each level is folded out of the one before, so the rows are read once.
     """
+    key = bar_key(rows)
     versions = (
         rows.where(has_key())
-        .groupBy(*BAR)
+        .groupBy(*key, *VALUES)
         .agg(F.count("*").alias("copies"), F.max("arrival_id").alias("arrival_id"))
     )
-    keys = versions.groupBy(*KEY).agg(
+    keys = versions.groupBy(*key).agg(
         F.sum("copies").alias("raw_rows"),
         F.count("*").alias("distinct_rows"),
         F.lit(1).alias("keyed_rows"),
@@ -29,7 +30,7 @@ def duplicate_audit(rows: DataFrame) -> DataFrame:
         F.sum("volume").alias("distinct_volume"),
         *newest(["volume"], prefix="keyed_"),
     )
-    figures = [name for name in keys.columns if name not in KEY]
+    figures = [name for name in keys.columns if name not in key]
     return keys.groupBy("symbol").agg(*[F.sum(name).alias(name) for name in figures])
 
 
@@ -38,7 +39,7 @@ def store_differences(first: DataFrame, second: DataFrame) -> DataFrame:
     rows = first.withColumn("is_first", F.lit(True)).unionByName(
         second.withColumn("is_first", F.lit(False))
     )
-    rows = rows.where(has_key()).select("*", trade_date())
+    rows = dated(rows.where(has_key()))
     is_first = F.col("is_first")
     days = rows.groupBy("trade_date").agg((F.min(is_first) != F.max(is_first)).alias("is_shared"))
 

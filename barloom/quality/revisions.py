@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of
-from barloom.operators.daily import trade_date
+from barloom.operators.daily import dated
 from barloom.operators.dedup import has_key, latest_bars, newest
-from barloom.schema import KEY, VALUES
+from barloom.schema import KEY, SYMBOL_DAY, VALUES
 from barloom.workspace import materialize
 
 ARRIVAL_BLOCKS = 64
@@ -110,7 +110,7 @@ def restatements(rows: DataFrame) -> DataFrame:
         *newest(["volume", "close_price"], on_time, "known_"),
     )
     known_time = F.when(F.col("was_known"), F.col("bar_time"))
-    days = bars.groupBy("symbol", trade_date()).agg(
+    days = dated(bars).groupBy(*SYMBOL_DAY).agg(
         F.count_if("was_known").alias("first_bars"),
         F.count("*").alias("current_bars"),
         F.sum("known_volume").alias("first_volume"),

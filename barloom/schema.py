@@ -8,6 +8,9 @@ PRICES = ("open_price", "high_price", "low_price", "close_price")
 VALUES = (*PRICES, "volume")
 BAR = (*KEY, *VALUES)
 
+# Wherever bars have a trade_date, it is the calendar day of their bar_time.
+SYMBOL_DAY = ("symbol", "trade_date")
+
 BAR_TYPES = {
     "symbol": "string",
     "bar_time": "timestamp_ntz",

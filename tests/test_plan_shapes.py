@@ -4,17 +4,27 @@ import re
 
 import pytest
 
-from tests.support import JOBS, physical_plan
+from tests.support import JOBS, bar, physical_plan, write_tables
 
 
 def plan_of(spark, data_dir, name):
     return physical_plan(JOBS[name](spark, data_dir))
 
 
-def test_the_mart_is_two_pre_aggregated_shuffles_without_windows_or_python(spark, sample):
-    plan = plan_of(spark, sample, "daily_mart")
+@pytest.mark.parametrize("name", ["daily_mart", "gap_filled_bars", "realized_volatility"])
+def test_work_by_symbol_and_day_shuffles_once(spark, sample, name):
+    plan = plan_of(spark, sample, name)
+    assert plan.count("Exchange") == 1
+    assert not re.search("Python|Arrow", plan)
+
+
+def test_a_flood_of_copies_is_reduced_before_every_shuffle(spark, tmp_path):
+    data_dir = write_tables(tmp_path, time_series=[bar("A", "1970-01-01", 0, 1)] * 6_000)
+    mart = JOBS["daily_mart"](spark, data_dir)
+    plan = physical_plan(mart)
     assert len(re.findall(r"Exchange .*\n.*Aggregate\(", plan)) == plan.count("Exchange") == 2
-    assert not re.search("Window|Python|Arrow", plan)
+    assert "Window" not in plan
+    assert mart.first().total_volume == 1
 
 
 def test_a_day_filter_reaches_the_scan(spark, sample):
