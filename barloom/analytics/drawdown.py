@@ -14,6 +14,7 @@ from barloom.functions.prices import from_ticks, ratio_sort_key, to_ticks
 from barloom.operators.daily import dated
 from barloom.operators.segments import Segments
 from barloom.schema import SYMBOL_DAY
+from barloom.workspace import materialize
 
 _BLOCK = [*SYMBOL_DAY, "block"]
 
@@ -29,50 +30,62 @@ def _fall(peak: Column, trough: Column) -> Column:
     )
 
 
-def _blocks_with_deepest_fall(bars: DataFrame) -> DataFrame:
+def _block_summaries(bars: DataFrame) -> DataFrame:
+    """Per block: its high, low and own deepest fall, and the bars that reached its high so far.
+
+    Only such a bar can be the first to get back to a peak, wherever that peak lies.
+    """
     # The minimum of this struct is the highest close at its earliest time.
     as_peak = F.struct((-F.col("ticks")).alias("depth"), "bar_time")
-    as_trough = F.struct("ticks", "bar_time")
+    point = F.struct("ticks", "bar_time")
     in_block = Window.partitionBy(*_BLOCK).orderBy("bar_time")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = (
+    return (
         bars.withColumn("peak", F.min(as_peak).over(so_far))
         .groupBy(*_BLOCK)
         .agg(
             F.min("peak").alias("high"),
-            F.min(as_trough).alias("low"),
-            F.min(_fall(F.col("peak"), as_trough)).alias("fall"),
+            F.min(point).alias("low"),
+            F.min(_fall(F.col("peak"), point)).alias("fall"),
+            F.collect_list(F.when(F.col("ticks") == -F.col("peak.depth"), point)).alias("crests"),
         )
     )
+
+
+def _blocks_to_search(blocks: DataFrame, trough_block: Column) -> DataFrame:
+    """Each symbol's deepest fall, on the one or two blocks in which it can have been recovered.
+
+    Those are the trough's own block and the first later one that reaches the peak.
+    """
     symbol = Window.partitionBy("symbol")
     earlier = symbol.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    record = F.col("record")
+    block, record = F.col("block"), F.col("record")
     from_record = F.when(record.isNotNull(), _fall(record, F.col("low")))
-    deepest = F.min(F.least("fall", from_record)).over(symbol)
-    blocks = blocks.withColumn("record", F.min("high").over(earlier)).withColumn("fall", deepest)
-    return blocks.select(*_BLOCK, (-F.col("high.depth")).alias("high_ticks"), "fall.*")
+    reaches_peak = (block > trough_block) & (-F.col("high.depth") >= F.col("peak_ticks"))
+    return (
+        blocks.withColumn("record", F.min("high").over(earlier))
+        .withColumn("deepest", F.min(F.least("fall", from_record)).over(symbol))
+        .select(*_BLOCK, "high", "deepest.*")
+        .withColumn("recovery_block", F.min(F.when(reaches_peak, block)).over(symbol))
+        .where((block == trough_block) | (block == F.col("recovery_block")))
+    )
 
 
 def max_drawdown(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """Per symbol, the deepest fall, its peak and trough, and when the peak was reached again."""
     segments = segments or Segments.plan(bars)
     bars = dated(bars).withColumns({"ticks": to_ticks("close_price"), "block": segments.block()})
-    blocks = _blocks_with_deepest_fall(bars)
-
-    # Recovery lies in the trough's block, or else in the first later one that reaches the peak.
-    block, trough_block = F.col("block"), segments.block("trough_time")
-    reaches_peak = (block > trough_block) & (F.col("high_ticks") >= F.col("peak_ticks"))
-    recovery_block = F.min(F.when(reaches_peak, block)).over(Window.partitionBy("symbol"))
-    to_search = blocks.withColumn("recovery_block", recovery_block).where(
-        (block == trough_block) | (block == F.col("recovery_block"))
-    )
-    recovers = (F.col("bar_time") > F.col("trough_time")) & (F.col("ticks") >= F.col("peak_ticks"))
+    blocks = materialize(_block_summaries(bars))
+
+    def recovers(crest: Column) -> Column:
+        return (crest["bar_time"] > F.col("trough_time")) & (crest["ticks"] >= F.col("peak_ticks"))
+
     falls = (
-        to_search.join(bars, _BLOCK)
+        _blocks_to_search(blocks, segments.block("trough_time"))
+        .join(blocks.select(*_BLOCK, "crests"), _BLOCK)
         .groupBy("symbol", "peak_time", "peak_ticks", "trough_time", "trough_ticks")
-        .agg(F.min(F.when(recovers, F.col("bar_time"))).alias("recovery_time"))
+        .agg(F.min(F.array_min(F.filter("crests", recovers)["bar_time"])).alias("recovery_time"))
     )
-
     peak, trough = F.col("peak_ticks"), F.col("trough_ticks")
     details = {
         "peak_time": F.col("peak_time"),

@@ -64,12 +64,12 @@ def _days_with_splits(bars: DataFrame) -> DataFrame:
     )
 
     jump = F.log(F.col("price_before") / F.col("price_after"))
-    options = [
-        F.struct(F.abs(F.abs(jump) - math.log(size)).alias("miss"), F.lit(size).alias("size"))
-        for size in map(float, CUSTOMARY_RATIOS)
-    ]
+    options = F.transform(
+        F.lit([float(size) for size in CUSTOMARY_RATIOS]),
+        lambda size: F.struct(F.abs(F.abs(jump) - F.log(size)).alias("miss"), size.alias("size")),
+    )
     is_large = F.abs(jump) >= math.log(min(CUSTOMARY_RATIOS)) - JUMP_TOLERANCE
-    days = days.withColumn("nearest", F.when(is_large, F.least(*options)))
+    days = days.withColumn("nearest", F.when(is_large, F.array_min(options)))
 
     ratio = F.when(jump > 0, F.col("nearest.size")).otherwise(1 / F.col("nearest.size"))
     shift = _median(F.col("levels_before")) / _median(F.col("levels_after"))

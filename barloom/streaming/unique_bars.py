@@ -95,7 +95,8 @@ def _total_activity(parts: DataFrame) -> DataFrame:
 def sliding_activity(bars: DataFrame, slide_minutes: int = 15, slides: int = 4) -> DataFrame:
     """Count, volume and range of closes in windows that are ``slides`` slides long.
 
-    Bars are totalled per slide first, so it is the totals that are copied into each window.
+    Bars are totalled per slide first, which leaves a symbol a fixed number of rows per day. Those
+    are copied into their windows after the shuffle.
     """
     slots = _total_activity(
         bars.select(
@@ -108,7 +109,8 @@ def sliding_activity(bars: DataFrame, slide_minutes: int = 15, slides: int = 4)
         )
     )
     starts = [F.col("window_start") - minutes(back * slide_minutes) for back in range(slides)]
-    return _total_activity(slots.withColumn("window_start", F.explode(F.array(*starts))))
+    copies = slots.repartition("symbol").withColumn("window_start", F.explode(F.array(*starts)))
+    return _total_activity(copies)
 
 
 class SlidingActivity(UniqueBars):
