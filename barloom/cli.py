@@ -28,12 +28,13 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
         kind = (get_args(hint) or [hint])[0]
         is_list = get_origin(hint) is Sequence
         is_required = parameter.default is parameter.empty
+        shown = ",".join(parameter.default) if is_list else parameter.default
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=(lambda text: text.split(",")) if is_list else _PARSERS.get(kind, kind),
             required=is_required,
             default=parameter.default,
-            help=None if is_required else "default: %(default)s",
+            help=None if is_required else f"default: {shown}",
         )
     parser.add_argument("--save", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print if it is not saved")

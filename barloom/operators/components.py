@@ -68,7 +68,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     while True:
         # Contracting before the shuffle leaves a hub one edge per task, not one per neighbour.
         thinned = edges.mapInArrow(_contract, edges.schema)
-        edges = materialize(thinned.repartition("node").mapInArrow(_contract, edges.schema))
+        by_node = thinned.repartition("node").sortWithinPartitions("node")
+        edges = materialize(by_node.mapInArrow(_contract, edges.schema))
         if _are_stars(edges):
             break
         edges = materialize(_skip_to_grandparents(edges))

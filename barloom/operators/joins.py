@@ -45,7 +45,8 @@ class HotKeys:
         """An inner, left, semi or anti join on the keys, salted for the hot ones.
 
         Their rows are dealt into lanes by ``spread_by``, and their lookup rows are repeated for
-        each lane. Spark still broadcasts the lookup if it finds it small enough.
+        each lane. Spark still broadcasts the lookup if it finds it small enough. The keys must have
+        the same types on both sides.
         """
         if not self.hashes:
             return rows.join(lookup, list(self.keys), how)

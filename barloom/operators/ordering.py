@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -81,6 +81,6 @@ def with_sort_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFr
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
-    offsets = F.from_json(F.lit(str(list(accumulate(in_order, initial=0)))), "array<bigint>")
+    offsets = F.lit(np.cumsum([0, *in_order]))
     position = offsets[partition] + F.col("_id") % (1 << _ROW_BITS) + 1
     return numbered.select(*rows.columns, position.alias("sort_position"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import from_epoch_seconds, run_stamp
 from barloom.functions.csv_text import BYTE_ORDER_MARK, computed_once, is_blank, split_record
 from barloom.operators.joins import HotKeys
-from barloom.operators.ordering import with_preceding_total
+from barloom.operators.ordering import with_preceding_total, with_sort_position
 from barloom.schema import BAR, CSV_COLUMNS, CSV_HEADER
 from barloom.sinks.table import StoredTable
 from barloom.sources.bar_text import typed_bar, with_fault
@@ -41,6 +41,14 @@ def _is_header() -> Column:
     return ~_is_data_line() & F.col("line_text").isin(CSV_HEADER, BYTE_ORDER_MARK + CSV_HEADER)
 
 
+def _name_part(group: int) -> Column:
+    return F.nullif(F.regexp_extract("file_name", _REGULAR_NAME, group), F.lit(""))
+
+
+def _load_time() -> Column:
+    return from_epoch_seconds(_name_part(1).cast("bigint"))
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.select("*", computed_once(fields=split_record(F.col("line_text"))))
 
@@ -76,6 +84,21 @@ def accepted_bars(table: StoredTable) -> DataFrame:
     return bars.select(*PLACE, *BAR, (F.col("kind") == MONTHLY).alias("is_monthly"))
 
 
+def as_arrivals(bars: DataFrame, file_times: DataFrame | None = None) -> DataFrame:
+    """Give accepted bars the ``loaded_at`` and ``arrival_id`` by which revisions are told apart.
+
+    The load time is that in the file's name, or else the ``modified_at`` in ``file_times``. Ids
+    follow the load times, unknown ones first, and then the order of the lines.
+    """
+    loaded_at = _load_time()
+    if file_times is not None:
+        bars = HotKeys.find(bars, ["file_name"]).join(bars, file_times, "byte_offset", how="left")
+        loaded_at = F.coalesce(loaded_at, "modified_at")
+    numbered = with_sort_position(bars.withColumn("loaded_at", loaded_at), ["loaded_at", *PLACE])
+    arrival_id = F.col("sort_position").alias("arrival_id")
+    return numbered.select(arrival_id, *BAR, "loaded_at", "is_monthly")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are no bars, unchanged, with the first reason."""
     rejects = check_lines(lines).where(F.col("reason").isNotNull())
@@ -134,16 +157,11 @@ def file_manifest(lines: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     linked = HotKeys.find(digests, content).join(digests, originals, "file_name", how="left")
-
-    def name_part(group: int) -> Column:
-        return F.nullif(F.regexp_extract("file_name", _REGULAR_NAME, group), F.lit(""))
-
-    load_time = from_epoch_seconds(name_part(1).cast("bigint"))
     return linked.select(
         "file_name",
-        name_part(2).alias("symbol"),
-        load_time.alias("load_time"),
-        run_stamp(load_time).alias("run_stamp"),
+        _name_part(2).alias("symbol"),
+        _load_time().alias("load_time"),
+        run_stamp(_load_time()).alias("run_stamp"),
         "data_lines",
         "has_header",
         F.nullif(F.col("original"), F.col("file_name")).alias("copy_of"),

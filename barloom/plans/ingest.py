@@ -115,7 +115,7 @@ class Landing:
             if route in version.written:
                 lines = self.journal.read_last_write([route])
                 fields = lines.select(*line_fields(F.col("line")), "symbol")
-                self.raw_folder(route).append(fields, f"load-{version.number:06d}")
+                self.raw_folder(route).append(fields, f"load-{version.write_number:06d}")
 
 
 def ingest(

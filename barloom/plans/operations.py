@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.plans import bronze, ingest, nightly, publish, volume_report, warehouse
 from barloom.sinks.lake import Lake
 from barloom.sources.database import Database
-from barloom.sources.raw_csv import read_lines, stream_fields
+from barloom.sources.raw_csv import read_file_times, read_lines, stream_fields
 from barloom.sources.replies import read_reply_files
 from barloom.sources.settings import S3, read_settings
-from barloom.sources.tables import read_table
+from barloom.sources.tables import read_table, table_path
 from barloom.streaming.unique_bars import RawFolderMart
 
 
@@ -95,10 +95,14 @@ def report_raw_folder(spark: SparkSession, raw_folder: str, output: str) -> Data
     return volume_report.report_folder(spark, raw_folder, output)
 
 
-def type_raw_folder(spark: SparkSession, raw_folder: str, output: str) -> DataFrame:
-    """Load a folder of raw CSV files into a typed table and count its lines by kind and fault."""
-    table = bronze.load_lines(read_lines(spark, raw_folder), output)
-    return table.read().groupBy("kind", "reason").count()
+def import_raw_folder(spark: SparkSession, raw_folder: str, data_dir: str) -> DataFrame:
+    """Make new input tables from a folder of raw CSV files; count its lines by kind and fault."""
+    read_lines(spark, raw_folder).write.parquet(table_path(data_dir, "bronze_lines"))
+    typed = bronze.load_lines(read_table(spark, data_dir, "bronze_lines"), f"{data_dir}/typed")
+    arrivals = bronze.as_arrivals(bronze.accepted_bars(typed), read_file_times(spark, raw_folder))
+    for name, kind in (("time_series", "NOT is_monthly"), ("monthly_series", "is_monthly")):
+        arrivals.where(kind).drop("is_monthly").write.parquet(table_path(data_dir, name))
+    return typed.read().groupBy("kind", "reason").count()
 
 
 def create_warehouse(spark: SparkSession, database: str, root: str, raw_folder: str) -> DataFrame:
@@ -112,3 +116,21 @@ def switch_warehouse(spark: SparkSession, database: str, root: str, raw_folder:
     house.declare_csv_store(warehouse.SECOND_STORE_TABLE, raw_folder)
     house.switch_store(warehouse.SECOND_STORE_TABLE, S3)
     return house.settings()
+
+
+def change_setting(
+    spark: SparkSession, database: str, root: str, key: str, value: str
+) -> DataFrame:
+    """Set one of the warehouse's settings and show their history."""
+    house = warehouse.Warehouse(spark, database, root)
+    house.change_setting(key, value)
+    return house.settings()
+
+
+def publish_from_warehouse(
+    spark: SparkSession, database: str, root: str, run_time: datetime
+) -> DataFrame:
+    """Publish the symbol mart of whatever the warehouse's bar view shows, by its own settings."""
+    house = warehouse.Warehouse(spark, database, root)
+    settings = read_settings(house.settings())
+    return publish.publish_symbol_mart(house.bars(), settings, Lake.under(spark, root), run_time)

@@ -262,6 +262,11 @@ def bronze_typed_scan(spark: SparkSession, data_dir: str, root: str | None = Non
     return bronze.accepted_bars(bronze.load_lines(lines, root or run_folder(spark, "typed")))
 
 
+def bronze_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Turn landed CSV lines into typed rows with a load time and an arrival order."""
+    return bronze.as_arrivals(bronze_typed_scan(spark, data_dir, root))
+
+
 def bronze_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every landed line that is no bar, with its place and the first reason."""
     rejects = bronze.rejected_lines(read_table(spark, data_dir, "bronze_lines"))

@@ -250,6 +250,12 @@ BRONZE_FILE_MANIFEST = f"""
             count(*) FILTER (byte_offset <> 0) AS data_lines, bool_or({_IS_HEADER}) AS has_header
         FROM bronze_lines GROUP BY file_name)"""
 
+BRONZE_ARRIVALS = f"""
+    SELECT row_number() OVER (ORDER BY load_time NULLS FIRST, file_name, byte_offset) AS arrival_id,
+        {BAR}, load_time AS loaded_at, is_monthly
+    FROM ({BRONZE_TYPED_SCAN})
+    JOIN (SELECT file_name, load_time FROM ({BRONZE_FILE_MANIFEST})) USING (file_name)"""
+
 DATABASE_EXTRACT = f"SELECT *, bar_time::DATE AS range_date FROM {unique_bars()}"
 
 SETTINGS_RESOLVED = f"""

@@ -68,7 +68,7 @@ class Warehouse:
     def declare_stored(self, name: str, table: StoredTable) -> None:
         """Declare the version in force of a table that is stored by day, one partition per day.
 
-        Declare it again after a merge to let readers see the new version.
+        Each day must lie in one folder. Declare the table again after a merge to show its result.
         """
         version = table.version()
         columns = table.read([]).schema.toDDL()

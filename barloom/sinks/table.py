@@ -14,10 +14,12 @@ readers that still use them, until a retention job takes them.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,13 +34,17 @@ _UNSPLIT = "all"
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a pointer file. Folders are relative to the table and listed by part."""
+    """The content of a pointer file. Folders are relative to the table and listed by part.
+
+    ``written`` holds the rows that were added last, and ``write_number`` the version that did so.
+    """
 
     number: int = 0
     last_batch: int | None = None
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     written: dict[str, list[str]] = field(default_factory=dict)
+    write_number: int = 0
 
     def covers(self, batch: int | None) -> bool:
         """Whether this version was made by that micro-batch or a later one."""
@@ -110,13 +116,13 @@ class StoredTable:
             return self
         retired = set(old.folders if parts is None else parts)
         folders = {part: names for part, names in old.folders.items() if part not in retired}
-        written = self._write(rows, f"{old.number + 1:06d}-{unique_suffix()}")
+        number = old.number + 1
+        written = self._write(rows, number)
         for part, names in written.items():
             folders[part] = folders.get(part, []) + names
         last_batch = old.last_batch if batch is None else batch
-        new = Version(old.number + 1, last_batch, rows.schema.jsonValue(), folders, written)
-        files.create_text(self.spark, self._pointer(new.number), json.dumps(asdict(new)))
-        return self
+        schema = rows.schema.jsonValue()
+        return self._commit(Version(number, last_batch, schema, folders, written, number))
 
     def merge(
         self,
@@ -151,10 +157,17 @@ class StoredTable:
 
         return self.merge(rows, keep_winners)
 
+    def compact(self) -> StoredTable:
+        """Rewrite the rows into one folder per part. This does not count as adding them."""
+        old = self.version()
+        folders = self._write(self.read(), old.number + 1)
+        return self._commit(dataclasses.replace(old, number=old.number + 1, folders=folders))
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or broken-off writes of which nothing is in force any more."""
         version = self.version()
-        in_use = {name.partition("/")[0] for names in version.folders.values() for name in names}
+        needed = chain(*version.folders.values(), *version.written.values())
+        in_use = {name.partition("/")[0] for name in needed}
         return [
             f"{self.path}/{name}"
             for name in files.list_names(self.spark, self.path)
@@ -166,10 +179,16 @@ class StoredTable:
     def _pointer(self, number: int) -> str:
         return f"{self.path}/_versions/{number:06d}.json"
 
+    def _commit(self, version: Version) -> StoredTable:
+        text = json.dumps(dataclasses.asdict(version))
+        files.create_text(self.spark, self._pointer(version.number), text)
+        return self
+
     def _part(self) -> Column:
         return day_of(self.by_day) if self.by_day else F.col(self.by_value)
 
-    def _write(self, rows: DataFrame, name: str) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, number: int) -> dict[str, list[str]]:
+        name = f"{number:06d}-{unique_suffix()}"
         folder = f"{self.path}/{name}"
         split = ["day"] if self.by_day else ["part"] if self.by_value else []
         if split:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.clock import from_epoch_seconds
 from barloom.operators.ordering import with_preceding_total
 from barloom.schema import BAR, CSV_COLUMNS, CSV_OPTIONS, CSV_SCHEMA
 from barloom.sources.tables import stream_reader
@@ -43,13 +44,18 @@ def stream_fields(spark: SparkSession, folder: str) -> DataFrame:
     return as_bars(stream_reader(spark, _TEXT_SCHEMA).options(**READ_OPTIONS).csv(folder))
 
 
+def _file_name() -> Column:
+    # Spark reports the name as in a URL, where a plus sign stands for itself.
+    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
+
+
 def _scan_lines(spark: SparkSession, folders: Folders) -> DataFrame:
     text = spark.read.text(_paths(folders), lineSep="\n", recursiveFileLookup=True)
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        name.alias("file_name"),
+        _file_name(),
         # One task reads a split from front to back, so this id orders the split's lines.
         F.monotonically_increasing_id().alias("read_order"),
         (F.octet_length("value") + 1).alias("line_bytes"),
@@ -73,6 +79,13 @@ def read_lines(spark: SparkSession, folders: Folders) -> DataFrame:
     return lines.select("file_name", "byte_offset", "line_text")
 
 
+def read_file_times(spark: SparkSession, folders: Folders) -> DataFrame:
+    """``(file_name, modified_at)`` for every file, on the UTC clock. No file is opened."""
+    listing = spark.read.load(_paths(folders), "binaryFile", recursiveFileLookup=True)
+    modified_at = from_epoch_seconds(F.unix_seconds(F.max("modificationTime")))
+    return listing.groupBy(_file_name()).agg(modified_at.alias("modified_at"))
+
+
 def read_weighted_lines(spark: SparkSession, folders: Folders) -> DataFrame:
     """Every ``line_text`` with ``weight`` 1, and each file's first line again with weight -1.
 

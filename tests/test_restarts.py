@@ -94,7 +94,8 @@ def test_ingest_lands_each_reply_once_across_a_stop_and_reruns(spark, lake, repl
     with stop_at(RawFolder, "append"), pytest.raises(Stopped):
         ingest.ingest(replies, lists, SETTINGS, lake)
     more = frame(spark, [*REPLIES, (4, "B", "daily", RUN_TIME, INTRADAY_TEXT)], "provider_replies")
-    ingest.ingest(more, lists, SETTINGS, lake)
+    journal = ingest.ingest(more, lists, SETTINGS, lake).journal.compact()
+    assert {len(folders) for folders in journal.version().folders.values()} == {1}
     landing = ingest.ingest(more, lists, SETTINGS, lake)
 
     yesterday = [line for line in INTRADAY_TEXT.splitlines() if line.startswith("2024-01-02")]
@@ -271,6 +272,11 @@ def test_warehouse_can_be_set_up_and_switched_twice(spark, rows, tmp_path):
         assert house.bars().count() == 1
     assert len(landed(first.path)) == 8
 
+    operations.change_setting(spark, "twice", root, "interval_minutes", "5")
+    mart = operations.publish_from_warehouse(spark, "twice", root, RUN_TIME)
+    assert tuples(mart, "max_close_time_interval") == [("2024-01-01 09:55:00 - 10:05:00",)]
+    assert Path(root, "second_store", GOLD).is_dir()
+
 
 def test_warehouse_never_drops_a_table_that_owns_its_files(spark, tmp_path):
     spark.sql(f"CREATE DATABASE owned LOCATION '{tmp_path}'")

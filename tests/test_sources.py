@@ -1,8 +1,9 @@
 """Settings, raw files, CSV records and the relational database."""
 
 import csv
+import os
 import random
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from barloom import workspace
 from barloom.functions.csv_text import split_record
+from barloom.operators.dedup import latest_bars
 from barloom.plans import extract, operations
 from barloom.quality.completeness import fold_spelling
 from barloom.schema import BAR, CSV_HEADER
 from barloom.sinks.raw import RawFolder
 from barloom.sources import raw_csv, settings
 from barloom.sources.settings import Settings
+from barloom.sources.tables import read_table
 from tests.support import assert_same, bar, frame, session_settings, tuples
 
 ODD_SYMBOLS = ' A|A | |A"B|"|A,B|#A|A\\|Ж\u00a0|A\nB|A\r\nB|A\r|null'.split("|")
@@ -105,13 +108,20 @@ def test_volume_report_of_a_folder(spark, raw_folder, tmp_path):
         operations.report_raw_folder(spark, str(raw_folder), str(output))
 
 
-def test_typing_a_folder(spark, raw_folder, tmp_path):
-    assert tuples(operations.type_raw_folder(spark, str(raw_folder), str(tmp_path / "typed"))) == [
-        ("intraday", None, 200),
+def test_a_raw_folder_becomes_input_tables_in_which_the_last_load_wins(spark, raw_folder, tmp_path):
+    (raw_folder / "correction.csv").write_text(f"{CSV_HEADER}\n2024-01-02 10:00:00,1,1,1,1,-7,Ж")
+    os.utime(raw_folder / "correction.csv", (86_400, 86_400))
+    data_dir = str(tmp_path / "tables")
+    assert tuples(operations.import_raw_folder(spark, str(raw_folder), data_dir)) == [
+        ("intraday", None, 201),
         ("monthly", None, 2),
         ("quarantine", "blank", 1),
         ("quarantine", "field_count", 1),
     ]
+    keyed = latest_bars(read_table(spark, data_dir, "time_series"))
+    assert tuples(keyed, "arrival_id", "volume", "loaded_at") == [(203, -7, datetime(1970, 1, 2))]
+    monthly = read_table(spark, data_dir, "monthly_series")
+    assert tuples(monthly, "loaded_at") == [(datetime(1970, 1, 1, 0, 0, 2),)] * 2
 
 
 def test_database_gives_the_same_bars_whole_and_by_day(spark):
