@@ -1,10 +1,11 @@
 """Turning points: the peaks and troughs that a reversal of some percent confirmed.
 
 The search is a walk whose whole state is one candidate bar and the direction in which it is an
-extreme. A segment of a long history does not know the state it inherits. But the first bar that
-changes any state is a new high or low of the segment, and from that bar on the past no longer
-matters. So each segment lists where a walk from each such bar would end, the short lists are
-chained per symbol, and every segment then walks from its true starting state, in parallel.
+extreme. A long history is cut into one segment per block of time, and a segment does not know the
+state it inherits. But the first bar that changes any state is a new high or low of the segment, and
+from that bar on the past no longer matters. So each segment lists where a walk from each such bar
+would end, the short lists are chained per symbol, and every segment then walks from its true
+starting state, in parallel.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from barloom.functions.prices import from_ticks, to_ticks
 from barloom.functions.series import rows_of_symbol
 from barloom.operators.segments import SEGMENT, Segments
 from barloom.schema import KEY
-from barloom.workspace import materialize
 
 UP, DOWN = 1, -1
 
@@ -89,19 +89,19 @@ def _passages(group: pa.Table, percent: int) -> pa.Table:
 
 
 def _chain(passages: pa.Table, percent: int) -> pa.Table:
-    """For one symbol, the passage that the walk really takes through each segment it changes in."""
-    taken = []
+    """For one symbol, the candidate that each segment after the first inherits."""
+    inherited = []
     state = {"direction": UP, "ticks": 0}
     in_order = passages.sort_by([("segment", "ascending"), ("entry_no", "ascending")]).to_pylist()
     for segment, options in groupby(in_order, key=lambda passage: passage["segment"]):
+        inherited.append({**state, "segment": segment})
         for passage in options:
             turn = _turn(state["direction"], state["ticks"], passage["entry_ticks"], percent)
             if turn == passage["entry_direction"]:
                 state = passage
                 break
-        taken.append({**state, "segment": segment + 1})
-    inherited = pa.Table.from_pylist(taken, passages.schema)
-    return inherited.drop_columns(["entry_no", "entry_ticks", "entry_direction"])
+    candidates = pa.Table.from_pylist(inherited[1:], passages.schema)
+    return candidates.drop_columns(["entry_no", "entry_ticks", "entry_direction"])
 
 
 def _confirmed(group: pa.Table, percent: int) -> pa.Table:
@@ -123,9 +123,9 @@ def swing_points(bars: DataFrame, segments: Segments | None = None, percent: int
     """Each symbol's alternating peaks and troughs, with the time of the bar that confirmed them."""
     segments = segments or Segments.plan(bars)
     bars = bars.select(*KEY, to_ticks("close_price").alias("ticks"), F.lit(UP).alias("direction"))
-    rows = segments.short(bars).drop("is_lead_in")
+    rows = bars.withColumn("segment", F.when(segments.is_long(), segments.block()).otherwise(0))
     if segments.any_long:
-        long = materialize(segments.long(bars).drop("is_lead_in"))
+        long = rows.where(segments.is_long())
         passages = long.groupBy(*SEGMENT).applyInArrow(
             lambda group: _passages(group, percent),
             f"{_CANDIDATE_SCHEMA}, entry_no long, entry_ticks long, entry_direction long",
@@ -133,7 +133,7 @@ def swing_points(bars: DataFrame, segments: Segments | None = None, percent: int
         inherited = passages.groupBy("symbol").applyInArrow(
             lambda group: _chain(group, percent), _CANDIDATE_SCHEMA
         )
-        rows = rows.unionByName(long).unionByName(inherited)
+        rows = rows.unionByName(inherited)
 
     points = rows.groupBy(*SEGMENT).applyInArrow(
         lambda group: _confirmed(group, percent), f"{_POINT_SCHEMA}, confirmed_at timestamp_ntz"

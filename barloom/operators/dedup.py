@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of
-from barloom.schema import KEY, VALUES
+from barloom.schema import BAR, KEY, VALUES
 
 
 def has_key() -> Column:
@@ -35,6 +35,19 @@ def unique_bars(rows: DataFrame) -> DataFrame:
     return rows.where(has_key()).select(*bar_key(rows), *VALUES).distinct()
 
 
+def marked_union(known: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The bar columns of both inputs, with ``is_new`` set on the incoming rows."""
+    return known.select(*BAR, F.lit(False).alias("is_new")).unionByName(
+        incoming.select(*BAR, F.lit(True).alias("is_new"))
+    )
+
+
+def unique_marked_bars(rows: DataFrame) -> DataFrame:
+    """The unique bars of a ``marked_union``; a bar ``is_new`` if it was not known."""
+    groups = rows.where(has_key()).groupBy(*bar_key(rows), *VALUES)
+    return groups.agg(F.bool_and("is_new").alias("is_new"))
+
+
 def newest(columns: Iterable[str], among: Column | None = None, prefix: str = "") -> list[Column]:
     """Aggregates that take the columns, nulls included, from a group's last arrival.
 

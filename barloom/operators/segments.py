@@ -53,16 +53,16 @@ class Segments:
     ) -> Segments:
         """Count rows per symbol and day. Landed rows serve as well as bars and cost less."""
         days = dated(rows.where(has_key())).groupBy(*SYMBOL_DAY).count()
-        totals = [F.sum("count").alias("count"), F.max("densest").alias("densest")]
-        symbols = days.withColumn("densest", F.col("count")).groupBy("symbol").agg(*totals)
-        # All short symbols share the row without a name.
-        name = F.when(F.col("count") > min(size, day_size), F.col("symbol")).alias("symbol")
-        listed = symbols.groupBy(name).agg(*totals).orderBy(F.desc("densest"))
-        found = listed.limit(MAX_LISTED_SYMBOLS + 2).collect()
-
-        long = tuple(row["symbol"] for row in found if row["symbol"] is not None)
-        fair_share = max(MAX_DAY_SHARE * sum(row["count"] for row in found), TINY_DAY_SIZE)
-        is_dense = any(row["densest"] > min(day_size, fair_share) for row in found)
+        symbols = days.rollup("symbol").agg(
+            F.sum("count").alias("rows"), F.max("count").alias("densest")
+        )
+        # The roll-up adds a row without a symbol, which holds the figures of the whole table.
+        listed = symbols.where(F.col("symbol").isNull() | (F.col("rows") > min(size, day_size)))
+        found = listed.orderBy(F.desc("rows"), "symbol").limit(MAX_LISTED_SYMBOLS + 2).collect()
+        if not found:
+            return cls(size, (), has_dense_days=False)
+        whole, long = found[0], tuple(row.symbol for row in found[1:])
+        is_dense = whole.densest > min(day_size, max(MAX_DAY_SHARE * whole.rows, TINY_DAY_SIZE))
         return cls(size, long if len(long) <= MAX_LISTED_SYMBOLS else None, is_dense)
 
     @property
@@ -86,18 +86,18 @@ class Segments:
     def block(self, time: str = "bar_time") -> Column:
         """The number of the block in which a time of the row's symbol lies; it grows with time."""
         first_of_day = F.unix_date(day_of(time)).cast("bigint") * MINUTES_PER_DAY
-        is_cut = self._is_long() & F.lit(self.has_dense_days)
+        is_cut = self.is_long() & F.lit(self.has_dense_days)
         return first_of_day + F.when(is_cut, slot_minute(time, 1)).otherwise(0)
 
     def short(self, bars: DataFrame) -> DataFrame:
         """The bars of the symbols that fit into segment 0."""
         whole = {"segment": F.lit(0).cast("bigint"), "is_lead_in": F.lit(False)}
-        return bars.where(~self._is_long()).withColumns(whole)
+        return bars.where(~self.is_long()).withColumns(whole)
 
     def long(self, bars: DataFrame, lead_in: int = 0) -> DataFrame:
         """The bars of the other symbols by ``segment``, with copies marked ``is_lead_in``."""
         numbered = with_preceding_total(
-            bars.where(self._is_long()),
+            bars.where(self.is_long()),
             "_position",
             amount=F.lit(1),
             keys=["symbol"],
@@ -114,7 +114,8 @@ class Segments:
         short = self.short(bars)
         return short.unionByName(self.long(bars, lead_in)) if self.any_long else short
 
-    def _is_long(self) -> Column:
+    def is_long(self) -> Column:
+        """Whether a row's symbol is too long for one segment."""
         if self.long_symbols:
             return F.col("symbol").isin(*self.long_symbols)
         return F.lit(self.any_long)

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from barloom import files
 from barloom.functions.clock import RUN_STAMP_FORMAT
-from barloom.operators.dedup import keyless
+from barloom.operators.dedup import keyless, marked_union, unique_marked_bars
 from barloom.operators.segments import Segments
 from barloom.operators.summary import MART_COLUMNS, mart_columns, summarize
 from barloom.plans.ingest import ROUTES, ingest
 from barloom.plans.publish import SYMBOL_MART
-from barloom.schema import BAR, KEY
+from barloom.schema import KEY
 from barloom.sinks.lake import Lake
 from barloom.sinks.table import StoredTable
 from barloom.sources.bar_text import faulty_rows, sound_bars
@@ -32,11 +32,7 @@ def mart_with_new_bars(
     stored: DataFrame, landed: DataFrame, segments: Segments, interval_minutes: int
 ) -> DataFrame:
     """The symbol mart over both inputs; ``new_bars`` counts the bars that only ``landed`` has."""
-    rows = stored.select(*BAR, F.lit(False).alias("is_new")).unionByName(
-        landed.select(*BAR, F.lit(True).alias("is_new"))
-    )
-    only_landed = F.bool_and("is_new").alias("is_new")
-    bars = segments.gather(rows).groupBy(*BAR, "trade_date").agg(only_landed)
+    bars = unique_marked_bars(segments.gather(marked_union(stored, landed)))
     summaries = summarize(bars, ["symbol"], F.count_if("is_new").alias("new_bars"))
     return summaries.select(*mart_columns(interval_minutes), "new_bars")
 

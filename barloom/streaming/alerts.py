@@ -1,7 +1,7 @@
 """Alerts on large changes from one quote of a symbol to the next.
 
-A row is a quote if its bar is later than that of every row that arrived before it. Put the other
-way round, it arrived before every row with a later bar, which is a running minimum over time.
+A row is a quote if its bar is later than that of every row that arrived before it. In other
+words, it arrived before every row with a later bar, which is a running minimum over time.
 """
 
 from __future__ import annotations

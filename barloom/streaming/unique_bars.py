@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTES_PER_DAY, minutes, slot_start, time_literal
-from barloom.operators.dedup import has_key, keyless, unique_bars
+from barloom.operators.dedup import has_key, keyless, marked_union, unique_marked_bars
 from barloom.operators.pruning import any_of, day_ranges
+from barloom.operators.segments import gather_days
 from barloom.operators.summary import (
     DEFAULT_INTERVAL_MINUTES,
     MART_COLUMNS,
@@ -23,6 +24,7 @@ from barloom.operators.summary import (
     mart_columns,
     merge_summaries,
 )
+from barloom.schema import BAR
 from barloom.sinks.table import StoredTable
 from barloom.sources.bar_text import faulty_rows, sound_bars
 from barloom.streaming.job import StreamJob
@@ -39,10 +41,12 @@ class UniqueBars(StreamJob):
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Record the batch and return those of its bars that no earlier batch had."""
         self.table("quarantine").append(keyless(rows), batch)
-        fresh = unique_bars(rows)
-        if self.bars.exists() and not self.bars.has_batch(batch):
-            fresh = fresh.subtract(self.bars.read(self.bars.parts_of(rows.where(has_key()))))
-        return self.bars.append(fresh, batch).read_last_write()
+        seen, rows = self.bars, rows.where(has_key())
+        if not seen.has_batch(batch):
+            known = seen.read(seen.parts_of(rows)) if seen.exists() else rows.limit(0)
+            bars = unique_marked_bars(gather_days(marked_union(known, rows)))
+            seen.append(bars.where("is_new").select(*BAR), batch)
+        return seen.read_last_write()
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.admit(rows, batch)
