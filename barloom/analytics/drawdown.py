@@ -60,7 +60,7 @@ def _blocks_to_search(blocks: DataFrame, trough_block: Column) -> DataFrame:
     symbol = Window.partitionBy("symbol")
     earlier = symbol.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block, record = F.col("block"), F.col("record")
-    from_record = F.when(record.isNotNull(), _fall(record, F.col("low")))
+    from_record = F.when(F.col("low.ticks") < -record["depth"], _fall(record, F.col("low")))
     reaches_peak = (block > trough_block) & (-F.col("high.depth") >= F.col("peak_ticks"))
     return (
         blocks.withColumn("record", F.min("high").over(earlier))

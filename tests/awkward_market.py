@@ -61,6 +61,9 @@ def _arrivals(chance: random.Random, first_day: datetime, days: int) -> list[dic
                 for _ in range(chance.choice((1, 1, 1, 2, 5))):
                     rows.append(_delivery(chance, symbol, time, round(levels[symbol])))
         rows.append(bar("FLAT", day + timedelta(hours=10), 5))
+        for hour in range(chance.randint(1, 2)):
+            close = chance.choice((0.0001, 1, 99999.9999))
+            rows.append(bar("WILD", day + timedelta(hours=hour), close, chance.choice((1, 2**50))))
     rows += [bar("AAA", "1970-01-01", 0, 0, loaded="2024-03-12")] * 3
     rows += [bar("VOID", first_day, None, None), bar("TIMELESS", None), bar("", first_day)]
     rows += [bar("HUGE", first_day + timedelta(minutes=n), 99999.9999, 2**61) for n in range(2)]
@@ -164,7 +167,7 @@ def _replies(chance: random.Random) -> list[tuple]:
 def tables(days: int = 67, seed: int = 0) -> dict[str, list]:
     chance = random.Random(seed)
     lists = [",".join(SYMBOLS[:6]), ",".join(SYMBOLS[4:])]
-    lists += ["AAA,,AAA, AAA,FLAT,NEW,", "", None, "VOID"]
+    lists += ["AAA,,AAA, AAA,FLAT,WILD,NEW,", "", None, "VOID"]
     changes = (
         *(("interval_minutes", "30"), ("object_storage", "S3"), ("interval_minutes", "45")),
         *(("Interval_Minutes", "1"), ("object_storage ", "tape")),

@@ -143,6 +143,13 @@ def test_falls_that_a_double_cannot_tell_apart(spark):
     assert tuples(drawdown.max_drawdown(bars), "trough_time") == [(datetime(2024, 1, 4),)]
 
 
+def test_a_day_far_above_the_earlier_peak_is_no_fall(spark):
+    closes = (0.0002, 0.0001, 99999.9999)
+    bars = frame(spark, [bar("A", f"2024-01-0{n + 1}", close) for n, close in enumerate(closes)])
+    found = tuples(drawdown.max_drawdown(bars), "drawdown", "recovery_time")
+    assert found == [(0.5, datetime(2024, 1, 3))]
+
+
 @given(st.lists(st.floats(0.0001, 99_999), min_size=1, max_size=300), st.floats(0.01, 1))
 @settings(deadline=None)
 def test_exponential_average_follows_its_recurrence(values, rate):
