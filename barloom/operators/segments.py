@@ -22,6 +22,7 @@ from barloom.operators.daily import dated
 from barloom.operators.dedup import has_key
 from barloom.operators.ordering import with_preceding_total
 from barloom.schema import SYMBOL_DAY
+from barloom.workspace import estimated_bytes
 
 SEGMENT_SIZE = 32_768
 MAX_LISTED_SYMBOLS = 10_000
@@ -31,6 +32,9 @@ MAX_DAY_SIZE = 150_000
 MAX_DAY_SHARE = 0.02
 TINY_DAY_SIZE = 5_000
 
+GATHER_BYTES = 128 << 20
+GATHER_BYTES_SETTING = "spark.barloom.gather.minBytes"
+
 SEGMENT = ("symbol", "segment")
 
 
@@ -121,6 +125,13 @@ class Segments:
         return F.lit(self.any_long)
 
 
-def gather_days(rows: DataFrame) -> DataFrame:
-    """Count landed rows and, where that is safe, partition them by symbol and day."""
-    return Segments.plan(rows).gather(rows)
+def gather_days(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Partition landed rows by symbol and day where a count shows that to be safe.
+
+    ``counted`` is a cheaper table with the same symbols and times. A small input is neither counted
+    nor gathered: the count would cost more than the shuffle it saves.
+    """
+    worthwhile = int(rows.sparkSession.conf.get(GATHER_BYTES_SETTING, str(GATHER_BYTES)))
+    if estimated_bytes(rows) < worthwhile:
+        return dated(rows.where(has_key()))
+    return Segments.plan(rows if counted is None else counted).gather(rows)

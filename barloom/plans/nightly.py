@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barloom import files
 from barloom.functions.clock import RUN_STAMP_FORMAT
 from barloom.operators.dedup import keyless, marked_union, unique_marked_bars
-from barloom.operators.segments import Segments
+from barloom.operators.segments import gather_days
 from barloom.operators.summary import MART_COLUMNS, mart_columns, summarize
 from barloom.plans.ingest import ROUTES, ingest
 from barloom.plans.publish import SYMBOL_MART
@@ -28,12 +28,10 @@ from barloom.sources.replies import INTRADAY_ROUTE
 from barloom.sources.settings import Settings
 
 
-def mart_with_new_bars(
-    stored: DataFrame, landed: DataFrame, segments: Segments, interval_minutes: int
-) -> DataFrame:
-    """The symbol mart over both inputs; ``new_bars`` counts the bars that only ``landed`` has."""
-    bars = unique_marked_bars(segments.gather(marked_union(stored, landed)))
-    summaries = summarize(bars, ["symbol"], F.count_if("is_new").alias("new_bars"))
+def mart_with_new_bars(rows: DataFrame, interval_minutes: int) -> DataFrame:
+    """The symbol mart of a ``marked_union``; ``new_bars`` counts the bars that were not known."""
+    new_bars = F.count_if("is_new").alias("new_bars")
+    summaries = summarize(unique_marked_bars(rows), ["symbol"], new_bars)
     return summaries.select(*mart_columns(interval_minutes), "new_bars")
 
 
@@ -57,8 +55,8 @@ def run_nightly(
         lake.quarantine(storage, SYMBOL_MART).replace(keyless(stored))
         # The journal tells how the landed bars are spread without parsing them once more.
         keys = landing.landed_lines(INTRADAY_ROUTE).select(*KEY).unionByName(stored.select(*KEY))
-        segments, width = Segments.plan(keys), settings.interval_minutes
-        report.replace(mart_with_new_bars(stored, sound_bars(landed), segments, width))
+        rows = gather_days(marked_union(stored, sound_bars(landed)), counted=keys)
+        report.replace(mart_with_new_bars(rows, settings.interval_minutes))
 
     if not files.exists(spark, f"{run}/success.json"):
         mart = report.read().select(*MART_COLUMNS)

@@ -14,6 +14,7 @@ from barloom.sources.replies import read_reply_files
 from barloom.sources.settings import S3, read_settings
 from barloom.sources.tables import read_table, table_path
 from barloom.streaming.unique_bars import RawFolderMart
+from barloom.workspace import materialize
 
 
 def run_night(
@@ -83,7 +84,7 @@ def publish_from_database(
     if first_day:
         days = [first_day + timedelta(n) for n in range((run_time.date() - first_day).days + 1)]
     return publish.publish_symbol_mart(
-        Database(spark, url).read_bars(table, days),
+        materialize(Database(spark, url).read_bars(table, days)),
         read_settings(read_table(spark, data_dir, "app_settings")),
         Lake.under(spark, root),
         run_time,

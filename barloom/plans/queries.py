@@ -15,7 +15,7 @@ from barloom.functions.clock import time_literal
 from barloom.operators import summary
 from barloom.operators.dedup import unique_bars
 from barloom.operators.joins import HotKeys
-from barloom.operators.segments import Segments, gather_days
+from barloom.operators.segments import gather_days
 from barloom.plans import (
     archive,
     bronze,
@@ -191,9 +191,8 @@ def search_index_export(
     rows = _rows(spark, data_dir)
     index = _lake(spark, root).index(publish.SYMBOL_MART)
     runs = (rows.where(F.col("loaded_at") < time_literal(first_run)), rows)
-    segments = Segments.plan(rows)
     for run_no, known in enumerate(runs, start=1):
-        mart = materialize(summary.symbol_mart(unique_bars(segments.gather(known))))
+        mart = materialize(summary.symbol_mart(unique_bars(gather_days(known))))
         index.export(mart.select(F.lit(run_no).alias("run_no"), "*"))
     return index.documents()
 

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.catalog import AREAS, all_jobs, jobs_of
+from barloom.operators.segments import GATHER_BYTES_SETTING
 from barloom.operators.sql import DAILY_RETURNS
 from barloom.schema import TABLE_SCHEMAS
 
@@ -32,6 +33,7 @@ STATEMENTS = {
     if (statement := getattr(importlib.import_module(f"barloom.{area}.sql"), name.upper(), None))
 }
 
+AS_IF_LARGE = {GATHER_BYTES_SETTING: "0"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 

@@ -2,12 +2,20 @@
 
 import pytest
 
-from tests.support import JOBS, STATEMENTS, assert_matches_sql, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    JOBS,
+    STATEMENTS,
+    assert_matches_sql,
+    session_settings,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(spark, mixed, name):
-    assert_matches_sql(spark, name, mixed)
+    with session_settings(spark, AS_IF_LARGE):
+        assert_matches_sql(spark, name, mixed)
 
 
 @pytest.mark.parametrize(
@@ -18,6 +26,7 @@ def test_job_matches_its_sql(spark, mixed, name):
         "raw_volume_report",
         "co_movement_groups",
         "similar_symbols",
+        "max_drawdown",
         "market_factor",
         "market_regimes",
         "unusual_days",

@@ -4,11 +4,17 @@ import re
 
 import pytest
 
-from tests.support import JOBS, bar, physical_plan, write_tables
+from tests.support import AS_IF_LARGE, JOBS, bar, physical_plan, session_settings, write_tables
 
 
 def plan_of(spark, data_dir, name):
-    return physical_plan(JOBS[name](spark, data_dir))
+    with session_settings(spark, AS_IF_LARGE):
+        return physical_plan(JOBS[name](spark, data_dir))
+
+
+def assert_reduced_before_both_shuffles(plan):
+    assert len(re.findall(r"Exchange .*\n.*Aggregate\(", plan)) == plan.count("Exchange") == 2
+    assert "Window" not in plan
 
 
 @pytest.mark.parametrize("name", ["daily_mart", "gap_filled_bars", "realized_volatility"])
@@ -20,11 +26,12 @@ def test_work_by_symbol_and_day_shuffles_once(spark, sample, name):
 
 def test_a_flood_of_copies_is_reduced_before_every_shuffle(spark, tmp_path):
     data_dir = write_tables(tmp_path, time_series=[bar("A", "1970-01-01", 0, 1)] * 6_000)
-    mart = JOBS["daily_mart"](spark, data_dir)
-    plan = physical_plan(mart)
-    assert len(re.findall(r"Exchange .*\n.*Aggregate\(", plan)) == plan.count("Exchange") == 2
-    assert "Window" not in plan
-    assert mart.first().total_volume == 1
+    assert_reduced_before_both_shuffles(plan_of(spark, data_dir, "daily_mart"))
+    assert JOBS["daily_mart"](spark, data_dir).first().total_volume == 1
+
+
+def test_a_small_input_takes_the_plan_that_needs_no_count(spark, sample):
+    assert_reduced_before_both_shuffles(physical_plan(JOBS["daily_mart"](spark, sample)))
 
 
 def test_a_day_filter_reaches_the_scan(spark, sample):
