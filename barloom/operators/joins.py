@@ -10,18 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of, minutes, seconds_between, slot_start
+from barloom.workspace import shuffle_partitions
 
 ROWS_PER_TASK = 50_000
-MAX_HOT_KEYS = 1_000
-MAX_LANES = 2_048
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that are too frequent for one task, and how many lanes they need.
 
-    Only the ``MAX_HOT_KEYS`` most frequent are listed. Any other key holds under a thousandth of
-    the rows and is joined in the ordinary way.
+    With P shuffle partitions, at most P keys can hold more than a partition's fair share of the
+    rows, and more than P lanes would spread none of them further. That bounds both figures.
     """
 
     keys: tuple[str, ...]
@@ -33,11 +32,19 @@ class HotKeys:
         cls, rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
     ) -> HotKeys:
         """Count the keys of ``rows``, or of any cheaper table with about the same frequencies."""
-        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-        frequent = counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
-        hot = dict(frequent.limit(MAX_HOT_KEYS).collect())
-        lanes = math.ceil(max(hot.values(), default=1) / rows_per_task)
-        return cls(tuple(keys), tuple(hot), min(lanes, MAX_LANES))
+        return cls.among(rows.groupBy(*keys).count(), keys, rows_per_task)
+
+    @classmethod
+    def among(
+        cls, counts: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    ) -> HotKeys:
+        """Pick the hot keys from a table that already has a ``count`` for each key."""
+        partitions = shuffle_partitions(counts.sparkSession)
+        frequent = counts.where(F.col("count") > rows_per_task).select(F.xxhash64(*keys), "count")
+        hot = dict(frequent.orderBy(F.desc("count")).limit(partitions).collect())
+        largest = max(hot.values(), default=1)
+        lanes = min(math.ceil(largest / rows_per_task), partitions)
+        return cls(tuple(keys), tuple(key for key in hot if hot[key] > largest / lanes), lanes)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner"

@@ -28,6 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unique_suffix() -> str:
     """A short name part that no other run uses."""
     return uuid.uuid4().hex[:12]
