@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,15 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.documents import labelled_texts
 from barloom.llm.shared import Shared
-from barloom.llm.texts import PORTION_BYTES, map_text, portions, utf8
+from barloom.llm.texts import map_text, portions, utf8
 from barloom.workspace import materialize
 
 GRAM_LENGTHS = (4, 5, 6)
 BUCKET_BITS = 22
-# The G-statistic that chance exceeds once in a thousand times. Leaving out n-grams below it keeps
-# the noise of a long text from adding up to a verdict.
+# The G-statistic that chance exceeds once in a thousand times. N-grams below it are only noise.
 MIN_EVIDENCE = 10.83
+# Some part of a book holds almost any n-gram, so longer texts are judged by their worst passage.
+PASSAGE_CHARS = 16_384
 TOXIC_FROM = 0.7
 
 # 2^32 over the golden ratio, the usual multiplier of Fibonacci hashing.
@@ -38,10 +39,10 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 def _bucket_runs(text: bytes) -> Iterator[np.ndarray]:
-    """The hash buckets of all n-grams of the lower-cased text, a bounded stretch at a time."""
+    """The hash buckets of all n-grams of the lower-cased text, passage by passage."""
     padded, longest = f" {text.decode().lower()} ", max(GRAM_LENGTHS)
-    for start in range(0, len(padded), PORTION_BYTES):
-        stretch = padded[start : start + PORTION_BYTES + longest - 1]
+    for start in range(0, len(padded), PASSAGE_CHARS):
+        stretch = padded[start : start + PASSAGE_CHARS + longest - 1]
         characters = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
         hashes, wanted = characters * _MULTIPLIER, []
         for length in range(2, longest + 1):
@@ -51,12 +52,16 @@ def _bucket_runs(text: bytes) -> Iterator[np.ndarray]:
         yield np.concatenate(wanted) >> 32 - BUCKET_BITS
 
 
-def gram_buckets(text: bytes, is_wanted: np.ndarray | None = None) -> np.ndarray:
-    """The distinct buckets of a text's n-grams in ascending order, or only the wanted ones."""
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
+def gram_buckets(text: bytes) -> np.ndarray:
+    """The distinct buckets of a text's n-grams, in ascending order."""
     found = np.empty(0, np.uint32)
     for run in _bucket_runs(text):
-        found = np.sort(np.concatenate([found, run if is_wanted is None else run[is_wanted[run]]]))
-        found = np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
+        found = _distinct(np.concatenate([found, run]))
     return found
 
 
@@ -135,15 +140,15 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= toxic_from).cast("int"))
 
     def logit(self, text: bytes) -> float:
-        """The log-odds that a UTF-8 text is toxic."""
-        return self.bias + self.weights[self._places(text)].sum()
+        """The log-odds that a UTF-8 text is toxic: the highest of any of its passages."""
+        return self.bias + max(self.weights[self._places(run)].sum() for run in _bucket_runs(text))
 
     @cached_property
     def _is_known(self) -> np.ndarray:
         return np.bincount(self.buckets, minlength=1 << BUCKET_BITS) > 0
 
-    def _places(self, text: bytes) -> np.ndarray:
-        found = gram_buckets(text, self._is_known).astype(self.buckets.dtype)
+    def _places(self, buckets: np.ndarray) -> np.ndarray:
+        found = _distinct(buckets[self._is_known[buckets]]).astype(self.buckets.dtype)
         return np.searchsorted(self.buckets, found)
 
     def _as_features(self, sample: DataFrame) -> DataFrame:
@@ -152,7 +157,7 @@ class ToxicityModel:
         arrow_schema = to_arrow_schema(schema)
 
         def example(label: int, text: bytes) -> dict:
-            places = self._places(text)
+            places = reduce(np.union1d, map(self._places, _bucket_runs(text)))
             entries = {"indices": places.astype(np.int32), "values": self.weights[places]}
             return {"label": label, "features": {"type": 0, "size": len(self.buckets), **entries}}
 
