@@ -1,4 +1,4 @@
-"""Narrow a large table to the days that a small one concerns, with filters that reach the scan.
+"""Narrow a large table to the days or keys that a small one concerns, without shuffling it.
 
 One range from the first day to the last would not do: a failed download leaves a bar in 1970.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import day_of, within_days
 
 MAX_RANGES = 16
+KEY_SLOTS = 1 << 22
 
 
 def days_of(rows: DataFrame, time: str) -> list[date]:
@@ -43,3 +44,13 @@ def around_days_of(rows: DataFrame, other: DataFrame, time: str) -> DataFrame:
     """The rows whose ``time`` is on a day that ``other`` has, and perhaps some in between."""
     ranges = day_ranges(days_of(other, time))
     return rows.where(any_of(within_days(time, first, last) for first, last in ranges))
+
+
+def around_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows of every key that ``other`` has, and of the few keys that hash like one of them.
+
+    Only the hash slots in use are broadcast: at most ``KEY_SLOTS``, however large ``other`` is.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(KEY_SLOTS))
+    in_use = F.broadcast(other.select(slot.alias("_slot")).distinct())
+    return rows.join(in_use, slot == F.col("_slot"), "left_semi")

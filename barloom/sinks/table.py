@@ -8,8 +8,8 @@ folders now in force::
     <table>/_versions/000002.json
 
 A job that stops before the pointer leaves the previous version readable. An upsert rewrites only
-the days it touches. A table expects one writer at a time; superseded folders stay in place for
-readers that still use them, until a retention job takes them.
+the days it touches; in a table with a key, only the rows. A table expects one writer at a time.
+Superseded folders stay in place for readers that still use them, until a retention job takes them.
 """
 
 from __future__ import annotations
@@ -27,8 +27,12 @@ from pyspark.sql.types import StructType
 
 from barloom import files
 from barloom.functions.clock import day_of
+from barloom.operators.pruning import around_keys_of
 from barloom.workspace import unique_suffix
 
+# A part of a keyed table is compacted when it lies in more folders than this.
+MAX_FOLDERS = 16
+
 _UNSPLIT = "all"
 
 
@@ -45,6 +49,7 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     written: dict[str, list[str]] = field(default_factory=dict)
     write_number: int = 0
+    key: Sequence[str] = ()
 
     def covers(self, batch: int | None) -> bool:
         """Whether this version was made by that micro-batch or a later one."""
@@ -59,6 +64,7 @@ class StoredTable:
         by_day: a time or date column; each calendar day becomes a part.
         by_value: a column with a handful of plain values; each becomes a part.
         order: columns by which the rows are ordered across all files of a write.
+        key: columns that determine a row's part. A key's rows hide those written for it earlier.
     """
 
     spark: SparkSession
@@ -66,6 +72,7 @@ class StoredTable:
     by_day: str | None = None
     by_value: str | None = None
     order: Sequence[str] = ()
+    key: Sequence[str] = ()
     file_format: str = "parquet"
 
     def version(self) -> Version:
@@ -98,6 +105,13 @@ class StoredTable:
         version = self.version()
         return self._scan(version, version.folders, parts)
 
+    def read_around(self, rows: DataFrame, key: Sequence[str], parts: Iterable[str]) -> DataFrame:
+        """From some parts, all rows of every key that ``rows`` have, and of a few other keys."""
+        version, parts = self.version(), sorted(parts)
+        if self.by_day:
+            rows = rows.where(self._part().cast("string").isin(parts))
+        return self._scan(version, version.folders, parts, lambda own: around_keys_of(own, rows, key))
+
     def read_last_write(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows that the most recent write added."""
         version = self.version()
@@ -105,7 +119,10 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Add rows. Like every write, it is skipped if ``batch`` has been applied before."""
-        return self.replace(rows, parts=(), batch=batch)
+        self.replace(rows, parts=(), batch=batch)
+        folders = self.version().folders if self.key else {}
+        scattered = [part for part, names in folders.items() if len(names) > MAX_FOLDERS]
+        return self.compact(scattered) if scattered else self
 
     def replace(
         self, rows: DataFrame, parts: Iterable[str] | None = None, batch: int | None = None
@@ -122,21 +139,27 @@ class StoredTable:
             folders[part] = folders.get(part, []) + names
         last_batch = old.last_batch if batch is None else batch
         schema = rows.schema.jsonValue()
-        return self._commit(Version(number, last_batch, schema, folders, written, number))
+        return self._commit(Version(number, last_batch, schema, folders, written, number, self.key))
 
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: int | None = None,
+        touched: Iterable[str] | None = None,
     ) -> StoredTable:
-        """Replace the parts that ``rows`` touch by ``combine(their stored rows, rows)``.
+        """Store ``combine(stored rows, rows)``. Into an empty table the rows go as they are.
 
-        Into an empty table the rows go as they are.
+        With a key, only the stored rows around the keys of ``rows`` are combined and written again;
+        without one, their whole parts. Naming those parts as ``touched`` saves a pass over ``rows``.
         """
         if self.has_batch(batch) or not self.exists():
             return self.replace(rows, batch=batch)
-        touched = self.parts_of(rows) if self.by_day or self.by_value else None
+        if touched is None:
+            touched = self.parts_of(rows) if self.by_day or self.by_value else self.parts()
+        if self.key:
+            stored = self.read_around(rows, self.key, set(touched) & set(self.parts()))
+            return self.append(combine(stored, rows), batch)
         return self.replace(combine(self.read(touched), rows), touched, batch)
 
     def upsert(
@@ -157,10 +180,11 @@ class StoredTable:
 
         return self.merge(rows, keep_winners)
 
-    def compact(self) -> StoredTable:
-        """Rewrite the rows into one folder per part. This does not count as adding them."""
+    def compact(self, parts: Iterable[str] | None = None) -> StoredTable:
+        """Rewrite all or some parts into one folder each. This does not count as adding rows."""
         old = self.version()
-        folders = self._write(self.read(), old.number + 1)
+        rewritten = self._write(self.read(parts), old.number + 1)
+        folders = rewritten if parts is None else old.folders | rewritten
         return self._commit(dataclasses.replace(old, number=old.number + 1, folders=folders))
 
     def superseded_folders(self) -> list[str]:
@@ -191,6 +215,8 @@ class StoredTable:
         name = f"{number:06d}-{unique_suffix()}"
         folder = f"{self.path}/{name}"
         split = ["day"] if self.by_day else ["part"] if self.by_value else []
+        if self.key:
+            rows = rows.withColumn("_write", F.lit(number))
         if split:
             rows = rows.withColumn(split[0], self._part())
         if self.order:
@@ -205,11 +231,24 @@ class StoredTable:
         return {child.partition("=")[2]: [f"{name}/{child}"] for child in children}
 
     def _scan(
-        self, version: Version, folders: dict[str, list[str]], parts: Iterable[str] | None
+        self,
+        version: Version,
+        folders: dict[str, list[str]],
+        parts: Iterable[str] | None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        wanted = sorted(set(folders if parts is None else parts))
-        paths = [f"{self.path}/{name}" for part in wanted for name in folders.get(part, [])]
-        schema = StructType.fromJson(version.schema)
-        return self.spark.read.schema(schema).format(self.file_format).load(paths)
+
+        def load(chosen: set[str], schema: StructType) -> DataFrame:
+            paths = [f"{self.path}/{name}" for part in sorted(chosen) for name in folders[part]]
+            return narrow(self.spark.read.schema(schema).format(self.file_format).load(paths))
+
+        wanted = folders.keys() & set(folders if parts is None else parts)
+        amended = {part for part in wanted if version.key and len(folders[part]) > 1}
+        rows = load(wanted - amended, StructType.fromJson(version.schema))
+        if not amended:
+            return rows
+        age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_write")))
+        rivals = load(amended, StructType.fromJson(version.schema).add("_write", "integer"))
+        return rows.union(rivals.withColumn("_age", age).where("_age = 1").select(*rows.columns))

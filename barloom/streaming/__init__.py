@@ -2,5 +2,5 @@
 
 Bars come weeks late and are corrected later still. A watermark would drop them, and without one
 Spark's state store would have to hold the whole history. So these jobs keep their state in stored
-tables split by day, and a micro-batch reads and rewrites only the days that it touches.
+tables split by day, and a micro-batch shuffles and writes only the rows that share its keys.
 """

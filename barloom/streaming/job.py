@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
-    def table(self, name: str, **layout: str) -> StoredTable:
+    def table(self, name: str, **layout: str | Sequence[str]) -> StoredTable:
         """One of the job's tables."""
         return StoredTable(self.spark, f"{self.root}/{name}", **layout)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.dedup import keyless, latest_bars
+from barloom.operators.dedup import has_key, keyless, latest_bars
+from barloom.schema import KEY
 from barloom.sinks.table import StoredTable
 from barloom.streaming.job import StreamJob
 
@@ -20,12 +21,13 @@ class KeyedUpsert(StreamJob):
     @property
     def bars(self) -> StoredTable:
         """The keyed table."""
-        return self.table("bars", by_day="bar_time")
+        return self.table("bars", by_day="bar_time", key=KEY)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.table("quarantine").append(keyless(rows), batch)
         incoming = _keyed(rows.withColumn("first_loaded_at", F.col("loaded_at")))
-        self.bars.merge(incoming, lambda old, new: _keyed(old.unionByName(new)), batch)
+        days = self.bars.parts_of(rows.where(has_key())) if self.bars.exists() else ()
+        self.bars.merge(incoming, lambda old, new: _keyed(old.unionByName(new)), batch, days)
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("loaded_at")

@@ -65,15 +65,14 @@ class StoreMatch(StreamJob):
 
     @property
     def matches(self) -> StoredTable:
-        """The matches as they stand."""
-        return self.table("matches", by_day="bar_time")
+        """The matches as they stand. A batch matches anew only the bars that it brings rows for."""
+        return self.table("matches", by_day="bar_time", key=KEY)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         first, second = (self._log(rows, store, batch) for store in STORES)
         days = {*first.version().written, *second.version().written} & set(second.parts())
-        arrivals = [log.read(days).distinct() for log in (first, second)]
-        matched = match_rows(*arrivals, self.max_minutes)
-        self.matches.replace(matched, days, batch)
+        arrivals = [log.read_around(rows, KEY, days).distinct() for log in (first, second)]
+        self.matches.append(match_rows(*arrivals, self.max_minutes), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()
