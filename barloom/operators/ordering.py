@@ -29,11 +29,13 @@ def with_running(
     block: Column | None,
     order: Sequence[Column | str],
     inclusive: bool = True,
+    blocks_at_once: int | None = None,
 ) -> DataFrame:
     """Add running sums, minima or maxima, such as ``{"low": (F.min, price)}``, within each group.
 
     A group is ordered by ``block``, then by ``order``, which must leave no ties. Each block runs by
     itself, and only its totals meet the rest of the group. Groups known to be small need no block.
+    Where numbered blocks are very many, their totals run ``blocks_at_once`` at a time in turn.
     Unless ``inclusive``, a figure covers only the rows before its own.
     """
 
@@ -46,13 +48,15 @@ def with_running(
         return rows.withColumns(over(so_far.partitionBy(*keys)))
 
     rows, blocks = rows.withColumn("_block", block), [*keys, "_block"]
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys, F.col("_block").alias("_part")).agg(
+        *[aggregate(name).alias(name) for name, (aggregate, _) in figures.items()]
+    )
+    of_totals = {name: (aggregate, F.col(name)) for name, (aggregate, _) in figures.items()}
+    coarser = F.floor(F.col("_part") / blocks_at_once) if blocks_at_once else None
     carried = (
-        rows.groupBy(*blocks)
-        .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in figures.items()])
-        .withColumns({**over(earlier), "_earlier": F.count("*").over(earlier)})
-        .where(F.col("_earlier") > 0)
-        .select(*blocks, F.struct(*figures).alias("_carried"))
+        with_running(totals, of_totals, keys, coarser, ["_part"], inclusive=False)
+        .dropna("all", subset=list(figures))
+        .select(*keys, F.col("_part").alias("_block"), F.struct(*figures).alias("_carried"))
     )
     own = rows.withColumns(over(so_far.partitionBy(*blocks)))
     whole = {
@@ -63,10 +67,16 @@ def with_running(
 
 
 def with_preceding_total(
-    rows: DataFrame, name: str, amount: Column, keys: Sequence[str], block: Column, order: Column
+    rows: DataFrame,
+    name: str,
+    amount: Column,
+    keys: Sequence[str],
+    block: Column,
+    order: Column,
+    blocks_at_once: int | None = None,
 ) -> DataFrame:
     """Add the total ``amount`` of the rows before each row in its group; 0 for the first."""
-    totals = with_running(rows, {name: (F.sum, amount)}, keys, block, [order], inclusive=False)
+    totals = with_running(rows, {name: (F.sum, amount)}, keys, block, [order], False, blocks_at_once)
     return totals.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
