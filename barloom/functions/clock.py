@@ -16,15 +16,10 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 MINUTES_PER_DAY = 1440
-MARKET_UTC_OFFSET_MINUTES = 180
 
 # Run folders are named like 2024_03_16__02_00_00.
 RUN_STAMP_FORMAT = "%Y_%m_%d__%H_%M_%S"
 
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_OFFSET = "[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -116,26 +111,3 @@ def epoch_seconds(time: Column | str) -> Column:
 def from_epoch_seconds(count: Column) -> Column:
     """The UTC wall clock so many seconds after the start of 1970."""
     return time_literal(EPOCH) + seconds(count)
-
-
-def parse_clock_time(text: Column) -> Column:
-    """A real time written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
-
-
-def parse_bare_date(text: Column) -> Column:
-    """Midnight of a real date written exactly ``yyyy-MM-dd``, else null."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("timestamp_ntz"))
-
-
-def parse_offset_time(text: Column, market_offset: int = MARKET_UTC_OFFSET_MINUTES) -> Column:
-    """A real time like ``2024-03-22T06:30:00.000+00:00`` on the market's clock, else null."""
-    sign = F.when(text.substr(24, 1) == "-", -1).otherwise(1)
-    offset = sign * (text.substr(25, 2).try_cast("int") * 60 + text.substr(28, 2).try_cast("int"))
-    moved = text.substr(1, 23).try_cast("timestamp_ntz") + minutes(market_offset - offset)
-    return F.when(text.rlike(rf"\A{_DATE}T{_CLOCK}[.][0-9]{{3}}{_OFFSET}\z"), moved)
-
-
-def parse_bar_time(text: Column) -> Column:
-    """A time in any of the three spellings that raw files use, else null."""
-    return F.coalesce(parse_clock_time(text), parse_bare_date(text), parse_offset_time(text))

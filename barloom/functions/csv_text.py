@@ -1,62 +1,114 @@
-"""Strict reading of single CSV lines.
+"""Strict reading of single CSV lines and of the times in them.
 
 ``from_csv`` repairs what it can: it closes open quotes, rounds long decimals and hides how many
 fields a line had. Deciding whether a line is sound needs the text as it came.
+
+Arguments and results are SQL expressions, so a catalog view can apply the same rule as a job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 BYTE_ORDER_MARK = "\ufeff"
+MARKET_UTC_OFFSET_MINUTES = 180
 
 PRICE_PATTERN = "-?[0-9]{1,5}(?:[.][0-9]{1,4})?"
 VOLUME_PATTERN = "-?[0-9]{1,18}"
 
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_OFFSET = "[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
+
 # Quantifiers are possessive, so a long damaged line causes neither backtracking nor recursion.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
+# Select lists, each over the result of the one before.
+Steps = Sequence[Sequence[str]]
+
+
+def apply_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    """Run the steps on a DataFrame."""
+    for columns in steps:
+        rows = rows.selectExpr(*columns)
+    return rows
+
+
+def steps_as_query(table: str, steps: Steps) -> str:
+    """The query that runs the steps on a table of the catalog."""
+    for columns in steps:
+        table = f"(SELECT {', '.join(columns)} FROM {table})"
+    return table
+
+
+def computed_once(name: str, value: str) -> str:
+    """Generate the named column in one row.
+
+    The optimizer pushes a filter below a projection by repeating the projected expression at
+    every mention. It does not do so across a generator, so costly parsing runs once per line.
+    """
+    return f"explode(array({value})) AS {name}"
+
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: str, pattern: str) -> str:
     """Whether the whole text matches; unlike ``$``, this admits no trailing line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return rf"rlike({text}, r'\A(?:{pattern})\z')"
 
 
-def is_blank(line: Column) -> Column:
+def is_blank(line: str) -> str:
     """Whether a line is empty or holds only spaces."""
-    return F.trim(line) == ""
+    return f"(trim({line}) = '')"
 
 
-def empty_or_matches(field: Column, pattern: str) -> Column:
+def empty_or_matches(field: str, pattern: str) -> str:
     """Whether an optional field is absent or well formed."""
-    return field.isNull() | matches(field, f"(?:{pattern})?")
-
+    return f"({field} IS NULL OR {matches(field, f'(?:{pattern})?')})"
 
-def _unquote(field: Column) -> Column:
-    quoted = f'(?s)\\A"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, quoted, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
-
-def split_record(line: Column) -> Column:
+def split_record(line: str) -> str:
     """The untrimmed fields of one CSV record, or null if a quote is never closed.
 
     A quote opens only at the start of a field, and a doubled quote inside stands for one.
     Lines without quotes, which is nearly all of them, take a plain split.
     """
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        matches(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(raw_fields, _unquote)
-    )
+    quoted = rf"""r'(?s)\A"({_QUOTED_TEXT})"(.*)'"""
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {matches(line, f"{_FIELD}(?:,{_FIELD})*+")} THEN transform(
+            regexp_extract_all(',' || {line}, r',({_FIELD})', 1),
+            field -> if(NOT startswith(field, '"'), field,
+                replace(regexp_extract(field, {quoted}, 1), '""', '"')
+                    || regexp_extract(field, {quoted}, 2)))
+        END"""
 
 
-def computed_once(**columns: Column) -> Column:
-    """Generate the named columns in one row.
+def _parse_as(text: str, pattern: str) -> str:
+    return f"CASE WHEN {matches(text, pattern)} THEN try_cast({text} AS timestamp_ntz) END"
 
-    The optimizer pushes a filter below a projection by repeating the projected expression at
-    every mention. It does not do so across a generator, so costly parsing runs once per line.
-    """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+def parse_clock_time(text: str) -> str:
+    """A real time written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
+    return _parse_as(text, f"{_DATE} {_CLOCK}")
+
+
+def parse_bare_date(text: str) -> str:
+    """Midnight of a real date written exactly ``yyyy-MM-dd``, else null."""
+    return _parse_as(text, _DATE)
+
+
+def parse_offset_time(text: str, market_offset: int = MARKET_UTC_OFFSET_MINUTES) -> str:
+    """A real time like ``2024-03-22T06:30:00.000+00:00`` on the market's clock, else null."""
+    hours, minutes = (f"try_cast(substr({text}, {start}, 2) AS int)" for start in (25, 28))
+    offset = f"if(substr({text}, 24, 1) = '-', -1, 1) * ({hours} * 60 + {minutes})"
+    return f"""CASE WHEN {matches(text, f"{_DATE}T{_CLOCK}[.][0-9]{{3}}{_OFFSET}")}
+        THEN try_cast(substr({text}, 1, 23) AS timestamp_ntz)
+            + INTERVAL 1 MINUTE * ({market_offset} - {offset})
+        END"""
+
+
+def parse_bar_time(text: str) -> str:
+    """A time in any of the three spellings that raw files use, else null."""
+    return f"coalesce({parse_clock_time(text)}, {parse_bare_date(text)}, {parse_offset_time(text)})"

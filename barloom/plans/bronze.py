@@ -10,12 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import from_epoch_seconds, run_stamp
-from barloom.functions.csv_text import BYTE_ORDER_MARK, computed_once, is_blank, split_record
+from barloom.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    apply_steps,
+    computed_once,
+    is_blank,
+    split_record,
+)
 from barloom.operators.joins import HotKeys
-from barloom.operators.ordering import with_preceding_total, with_sort_position
+from barloom.operators.ordering import with_preceding_total
 from barloom.schema import BAR, CSV_COLUMNS, CSV_HEADER
 from barloom.sinks.table import StoredTable
-from barloom.sources.bar_text import typed_bar, with_fault
+from barloom.sources.bar_text import INTRADAY, MONTHLY, line_steps
 from barloom.workspace import materialize
 
 PLACE = ("file_name", "byte_offset")
@@ -23,11 +29,6 @@ TEXT_COLUMNS = tuple(
     f"{name}_text" for name in ("time", "open", "high", "low", "close", "volume", "symbol")
 )
 
-# The parts of the typed table.
-INTRADAY = "intraday"
-MONTHLY = "monthly"
-QUARANTINE = "quarantine"
-
 # A regular file name is <epoch seconds of the load>_<symbol>.csv.
 _REGULAR_NAME = r"(?s)\A([0-9]{1,10})_(.+)[.]csv\z"
 _BLOCK_BYTES = 4 << 20
@@ -45,32 +46,14 @@ def _name_part(group: int) -> Column:
     return F.nullif(F.regexp_extract("file_name", _REGULAR_NAME, group), F.lit(""))
 
 
-def _load_time() -> Column:
+def load_time() -> Column:
+    """The time in a regular file name; null for any other name."""
     return from_epoch_seconds(_name_part(1).cast("bigint"))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select("*", computed_once(fields=split_record(F.col("line_text"))))
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its ``kind``: a typed bar, or the text and the ``reason`` it is none."""
-    fields = {name: F.get("fields", place) for place, name in enumerate(CSV_COLUMNS.values())}
-    checked = with_fault(_with_fields(lines.where(_is_data_line())).withColumns(fields))
-    reason = (
-        F.when(is_blank(F.col("line_text")), "blank")
-        .when(~F.array_size("fields").eqNullSafe(len(CSV_COLUMNS)), "field_count")
-        .otherwise(F.col("reason"))
-    )
-    is_sound = F.col("reason").isNull()
-    is_bare_date = F.length("bar_time") == len("yyyy-MM-dd")
-    return checked.withColumn("reason", reason).select(
-        *PLACE,
-        *[F.when(is_sound, value).alias(name) for name, value in typed_bar().items()],
-        F.when(~is_sound, F.col("line_text")).alias("line_text"),
-        "reason",
-        F.when(~is_sound, QUARANTINE).when(is_bare_date, MONTHLY).otherwise(INTRADAY).alias("kind"),
-    )
+    return apply_steps(lines.where(_is_data_line()), line_steps(PLACE))
 
 
 def load_lines(lines: DataFrame, path: str) -> StoredTable:
@@ -84,21 +67,6 @@ def accepted_bars(table: StoredTable) -> DataFrame:
     return bars.select(*PLACE, *BAR, (F.col("kind") == MONTHLY).alias("is_monthly"))
 
 
-def as_arrivals(bars: DataFrame, file_times: DataFrame | None = None) -> DataFrame:
-    """Give accepted bars the ``loaded_at`` and ``arrival_id`` by which revisions are told apart.
-
-    The load time is that in the file's name, or else the ``modified_at`` in ``file_times``. Ids
-    follow the load times, unknown ones first, and then the order of the lines.
-    """
-    loaded_at = _load_time()
-    if file_times is not None:
-        bars = HotKeys.find(bars, ["file_name"]).join(bars, file_times, "byte_offset", how="left")
-        loaded_at = F.coalesce(loaded_at, "modified_at")
-    numbered = with_sort_position(bars.withColumn("loaded_at", loaded_at), ["loaded_at", *PLACE])
-    arrival_id = F.col("sort_position").alias("arrival_id")
-    return numbered.select(arrival_id, *BAR, "loaded_at", "is_monthly")
-
-
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are no bars, unchanged, with the first reason."""
     rejects = check_lines(lines).where(F.col("reason").isNotNull())
@@ -108,9 +76,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def text_fields(lines: DataFrame) -> DataFrame:
     """The fields of every readable line in properly headed files, as they came."""
     headed_files = lines.where(_is_header()).select("file_name")
-    data = lines.where(_is_data_line() & ~is_blank(F.col("line_text")))
+    data = lines.where(_is_data_line() & ~F.expr(is_blank("line_text")))
     hot = HotKeys.find(lines, ["file_name"])
-    records = _with_fields(hot.join(data, headed_files, spread_by="byte_offset", how="left_semi"))
+    headed = hot.join(data, headed_files, spread_by="byte_offset", how="left_semi")
+    records = headed.selectExpr("*", computed_once("fields", split_record("line_text")))
     texts = [
         F.nullif(F.get("fields", place), F.lit("")).alias(name)
         for place, name in enumerate(TEXT_COLUMNS)
@@ -160,8 +129,8 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     return linked.select(
         "file_name",
         _name_part(2).alias("symbol"),
-        _load_time().alias("load_time"),
-        run_stamp(_load_time()).alias("run_stamp"),
+        load_time().alias("load_time"),
+        run_stamp(load_time()).alias("run_stamp"),
         "data_lines",
         "has_header",
         F.nullif(F.col("original"), F.col("file_name")).alias("copy_of"),

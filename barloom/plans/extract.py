@@ -7,10 +7,9 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import files
-from barloom.functions.clock import day_of
 from barloom.operators.pruning import days_of
 from barloom.sources.database import Database
-from barloom.workspace import is_single_process, run_folder
+from barloom.workspace import is_single_process, materialize, run_folder
 
 URL_SETTING = "spark.barloom.jdbc.url"
 
@@ -21,7 +20,7 @@ def session_database(spark: SparkSession) -> Database:
     Embedded Derby ships with Spark and needs no server, but only its own process can see it.
     """
     if url := spark.conf.get(URL_SETTING, None):
-        return Database(spark, url)
+        return Database.connect(spark, url)
     folder = urlparse(files.qualified(spark, run_folder(spark, "database")))
     if not is_single_process(spark) or folder.scheme != "file":
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
@@ -31,7 +30,10 @@ def session_database(spark: SparkSession) -> Database:
 
 def load_and_extract(bars: DataFrame, database: Database, table: str) -> DataFrame:
     """Load bars into a new table and read them back, each with the ``range_date`` that held it."""
+    bars = materialize(bars)
     database.create_bars(bars, table)
-    extracted = database.read_bars(table, days_of(bars, "bar_time"))
     # A writer whose executor is lost just after it commits runs again and inserts its bars twice.
-    return extracted.distinct().withColumn("range_date", day_of("bar_time"))
+    (loaded,) = database.read_table(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()
+    if loaded != bars.count():
+        raise RuntimeError(f"{table} holds {loaded} rows for {bars.count()} bars; load a new table.")
+    return database.read_days(table, days_of(bars, "bar_time"))

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of, epoch_seconds
 from barloom.operators.pruning import around_days_of
-from barloom.schema import KEY, VALUES
+from barloom.schema import BAR, KEY, VALUES
 from barloom.sinks.lake import Lake
-from barloom.sinks.raw import RawFolder
+from barloom.sinks.raw import ORIGIN, RawFolder
 from barloom.sinks.table import StoredTable
-from barloom.sources.bar_text import sound_bars
-from barloom.sources.raw_csv import read_fields
+from barloom.sources.bar_text import INTRADAY, check_fields, sound_bars
 from barloom.sources.replies import (
     INTRADAY_ROUTE,
     MONTHLY_ROUTE,
@@ -31,6 +30,9 @@ ROUTES = (INTRADAY_ROUTE, MONTHLY_ROUTE)
 # What can become of a line, besides landing on one of the routes.
 HEADER = "header"
 QUARANTINE = "quarantine"
+BACKFILL = "backfill"
+
+_ROUTE_OF_FATE = {**{route: route for route in ROUTES}, BACKFILL: INTRADAY_ROUTE}
 
 
 def sort_lines(routed: DataFrame) -> DataFrame:
@@ -82,11 +84,11 @@ class Landing:
     def land(self, routed: DataFrame, batch: int | None = None) -> Landing:
         """Land those of the routed replies that have not been seen before."""
         if self.journal.exists():
-            self._finish_last_load()
+            self.finish_last_load()
             seen = around_days_of(self.journal.read([HEADER]), routed, "fetched_at")
             routed = routed.join(seen, "reply_id", "left_anti")
         self.journal.append(sort_lines(routed), batch)
-        self._finish_last_load()
+        self.finish_last_load()
         return self
 
     def landed_lines(self, route: str) -> DataFrame:
@@ -105,17 +107,26 @@ class Landing:
         lines = self.journal.read([QUARANTINE])
         return lines.select("reply_id", "line_no", "symbol", "fetched_at", "route", "line")
 
-    def read_fields(self, route: str) -> DataFrame:
-        """The rows in a route's CSV files, with the bar columns as text."""
-        return read_fields(self.spark, self.raw_folder(route).loads())
+    def typed(self, route: str) -> StoredTable:
+        """A route's CSV loads read back: its bars, and apart from them its lines that are none.
+
+        Only the loads that the table does not have yet are opened.
+        """
+        table = StoredTable(self.spark, f"{self.store}/typed/{route}", by_value="kind")
+        raw = self.raw_folder(route)
+        loads = raw.loads(after=table.version().last_batch)
+        if loads or not table.exists():
+            table.append(raw.read_checked(loads.values()), batch=max(loads, default=0))
+        return table
 
-    def _finish_last_load(self) -> None:
+    def finish_last_load(self) -> None:
+        """Write the CSV load of the journal's last entry, unless that has been done."""
         version = self.journal.version()
-        for route in ROUTES:
-            if route in version.written:
-                lines = self.journal.read_last_write([route])
-                fields = lines.select(*line_fields(F.col("line")), "symbol")
-                self.raw_folder(route).append(fields, f"load-{version.write_number:06d}")
+        for fate, route in _ROUTE_OF_FATE.items():
+            if fate in version.written:
+                lines = self.journal.read_last_write([fate])
+                fields = lines.select(*line_fields(F.col("line")), "symbol", *ORIGIN)
+                self.raw_folder(route).add_load(fields, version.write_number)
 
 
 def ingest(
@@ -132,14 +143,14 @@ def ingest(
 
 
 def offered_bars(replies: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each intraday bar of a watched symbol, as the freshest reply states it last."""
+    """Each intraday bar of a watched symbol as the freshest reply states it last, with that line."""
     lines = reply_lines(route_replies(replies, watchlists, [INTRADAY_ROUTE]))
+    trace = (*ORIGIN, "data_lines", "line")
     fields = lines.where(F.col("bar_time").isNotNull()).select(
-        "fetched_at", "reply_id", "line_no", "symbol", *line_fields(F.col("line"))
+        *trace, "symbol", *line_fields(F.col("line"))
     )
-    freshest = F.max(F.struct("fetched_at", "reply_id", "line_no", *VALUES)).alias("bar")
-    bars = sound_bars(fields).groupBy(*KEY).agg(freshest)
-    return bars.select(*KEY, *[f"bar.{name}" for name in (*VALUES, "reply_id")])
+    freshest = F.max(F.struct(*trace, *VALUES)).alias("bar")
+    return sound_bars(check_fields(fields, trace)).groupBy(*KEY).agg(freshest).select(*KEY, "bar.*")
 
 
 def backfill(
@@ -150,10 +161,13 @@ def backfill(
     Returns those bars, each with the reply it came from.
     """
     offered = materialize(offered_bars(replies, watchlists))
-    landed = sound_bars(landing.read_fields(INTRADAY_ROUTE))
+    landing.finish_last_load()
+    landed = landing.typed(INTRADAY_ROUTE).read([INTRADAY])
     present = stored.select(*KEY).unionByName(landed.select(*KEY))
     known = around_days_of(present, offered, "bar_time")
     missing = materialize(offered.join(known.distinct(), list(KEY), "left_anti"))
     if not missing.isEmpty():
-        landing.raw_folder(INTRADAY_ROUTE).append(missing, f"backfill-{unique_suffix()}")
-    return missing
+        entry = {"route": F.lit(INTRADAY_ROUTE), "fate": F.lit(BACKFILL)}
+        landing.journal.append(missing.drop(*VALUES).withColumns(entry))
+        landing.finish_last_load()
+    return missing.select(*BAR, "reply_id")

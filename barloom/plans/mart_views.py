@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import time_literal, within_days
 from barloom.operators.dedup import unique_bars
 from barloom.operators.ordering import with_sort_position
-from barloom.operators.segments import gather_days
 from barloom.operators.summary import DEFAULT_INTERVAL_MINUTES, daily_mart, symbol_mart
 
 NEWEST_AND_BUSIEST_FIRST = ("-date", "-total_volume")
@@ -26,7 +25,7 @@ def past_day_mart(
     """The symbol mart of one past day, from its midnight up to and including the next."""
     day = as_of - timedelta(days=days_back)
     on_day = F.col("bar_time").between(time_literal(day), time_literal(day + timedelta(days=1)))
-    return symbol_mart(unique_bars(gather_days(rows.where(on_day))), interval_minutes)
+    return symbol_mart(unique_bars(rows.where(on_day)), interval_minutes)
 
 
 def recent_days(
@@ -45,7 +44,7 @@ def recent_days(
         F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
         for name in (*sort_by, "symbol", "date")
     ]
-    bars = unique_bars(gather_days(rows.where(recent)))
+    bars = unique_bars(rows.where(recent))
     return with_sort_position(daily_mart(bars, interval_minutes), order)
 
 

@@ -1,13 +1,14 @@
 """The scheduled run: land the night's replies, rebuild the symbol mart, publish it.
 
-Every stage leaves something that shows it is done. Starting the run again with the same
-``run_time`` skips the finished stages, so nothing is landed or published twice.
+A run first records its time and settings, and every stage leaves something that shows it is done.
+Starting the run again skips the finished stages, so nothing is landed or published twice.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,54 +17,89 @@ from pyspark.sql import functions as F
 from barloom import files
 from barloom.functions.clock import RUN_STAMP_FORMAT
 from barloom.operators.dedup import keyless, marked_union, unique_marked_bars
-from barloom.operators.segments import gather_days
 from barloom.operators.summary import MART_COLUMNS, mart_columns, summarize
 from barloom.plans.ingest import ROUTES, ingest
 from barloom.plans.publish import SYMBOL_MART
-from barloom.schema import KEY
 from barloom.sinks.lake import Lake
 from barloom.sinks.table import StoredTable
-from barloom.sources.bar_text import faulty_rows, sound_bars
+from barloom.sources.bar_text import INTRADAY
 from barloom.sources.replies import INTRADAY_ROUTE
 from barloom.sources.settings import Settings
 
 
-def mart_with_new_bars(rows: DataFrame, interval_minutes: int) -> DataFrame:
-    """The symbol mart of a ``marked_union``; ``new_bars`` counts the bars that were not known."""
-    new_bars = F.count_if("is_new").alias("new_bars")
-    summaries = summarize(unique_marked_bars(rows), ["symbol"], new_bars)
-    return summaries.select(*mart_columns(interval_minutes), "new_bars")
+@dataclass(frozen=True)
+class Night:
+    """One run, with the settings that it began with."""
+
+    lake: Lake
+    run_time: datetime
+    settings: Settings
+
+    @classmethod
+    def begin(cls, lake: Lake, settings: Settings, run_time: datetime | None = None) -> Night:
+        """The run of ``run_time``; without one, the latest run if it is unfinished, else a new one.
+
+        A run that has begun keeps its settings, so it never ends in another store.
+        """
+        stores = (lake.first_store, lake.second_store)
+        begun = {
+            stamp: f"{store}/runs/{stamp}"
+            for store in stores
+            for stamp in files.list_names(lake.spark, f"{store}/runs")
+        }
+        stamp = run_time.strftime(RUN_STAMP_FORMAT) if run_time else max(begun, default=None)
+        if stamp in begun and files.exists(lake.spark, f"{begun[stamp]}/settings.json"):
+            recorded = json.loads(files.read_text(lake.spark, f"{begun[stamp]}/settings.json"))
+            night = cls(lake, datetime.strptime(stamp, RUN_STAMP_FORMAT), Settings(**recorded))
+            if run_time or not night.is_finished:
+                return night
+        night = cls(lake, run_time or datetime.now(), settings.validated())
+        files.create_text(lake.spark, f"{night.folder}/settings.json", json.dumps(asdict(settings)))
+        return night
+
+    @property
+    def storage(self) -> str:
+        """Where the run lands and publishes."""
+        return self.settings.object_storage
+
+    @property
+    def folder(self) -> str:
+        """Where the run records its progress."""
+        return f"{self.lake.raw_store(self.storage)}/runs/{self.run_time:{RUN_STAMP_FORMAT}}"
 
+    @property
+    def is_finished(self) -> bool:
+        """Whether success has been recorded."""
+        return files.exists(self.lake.spark, f"{self.folder}/success.json")
 
-def run_nightly(
-    replies: DataFrame,
-    watchlists: DataFrame,
-    stored: DataFrame,
-    settings: Settings,
-    lake: Lake,
-    run_time: datetime,
-) -> DataFrame:
-    """Run or finish the night of ``run_time``; return its mart with the ``new_bars`` per symbol."""
-    spark, storage = lake.spark, settings.validated().object_storage
-    run = f"{lake.raw_store(storage)}/runs/{run_time.strftime(RUN_STAMP_FORMAT)}"
-    report = StoredTable(spark, f"{run}/mart")
-
-    if not report.exists():
-        landing = ingest(replies, watchlists, settings, lake, ROUTES)
-        landed = landing.read_fields(INTRADAY_ROUTE)
-        lake.quarantine(storage, "landed_lines").replace(faulty_rows(landed))
-        lake.quarantine(storage, SYMBOL_MART).replace(keyless(stored))
-        # The journal tells how the landed bars are spread without parsing them once more.
-        keys = landing.landed_lines(INTRADAY_ROUTE).select(*KEY).unionByName(stored.select(*KEY))
-        rows = gather_days(marked_union(stored, sound_bars(landed)), counted=keys)
-        report.replace(mart_with_new_bars(rows, settings.interval_minutes))
-
-    if not files.exists(spark, f"{run}/success.json"):
-        mart = report.read().select(*MART_COLUMNS)
-        gold = lake.gold_snapshot(storage, run_time)
-        if not files.is_complete(spark, gold):
-            lake.write_gold_snapshot(mart, storage, run_time)
-        lake.index(SYMBOL_MART).export(mart)
-        record = {"run_time": run_time.isoformat(), "gold": gold, "settings": asdict(settings)}
-        files.create_text(spark, f"{run}/success.json", json.dumps(record))
-    return report.read()
+    def run(
+        self, replies: DataFrame, watchlists: DataFrame, history: Callable[[str], DataFrame]
+    ) -> DataFrame:
+        """Do what is left; return the mart with the ``new_bars`` of each symbol.
+
+        ``history`` gives the rows that a storage held before its first load. A load's CSV files are
+        parsed once, by the first run that finds them.
+        """
+        lake, storage = self.lake, self.storage
+        report = StoredTable(lake.spark, f"{self.folder}/mart")
+        if not report.exists():
+            landing = ingest(replies, watchlists, self.settings, lake, ROUTES)
+            stored, landed = history(storage), landing.typed(INTRADAY_ROUTE).read([INTRADAY])
+            lake.quarantine(storage, SYMBOL_MART).replace(keyless(stored))
+            report.replace(mart_with_new_bars(stored, landed, self.settings.interval_minutes))
+
+        if not self.is_finished:
+            mart = report.read().select(*MART_COLUMNS)
+            if not lake.has_snapshot(storage, self.run_time):
+                lake.write_snapshot(mart, storage, self.run_time)
+            lake.index(SYMBOL_MART).export(mart)
+            record = {"published_to": lake.snapshot_path(storage, self.run_time)}
+            files.create_text(lake.spark, f"{self.folder}/success.json", json.dumps(record))
+        return report.read()
+
+
+def mart_with_new_bars(known: DataFrame, landed: DataFrame, interval_minutes: int) -> DataFrame:
+    """The symbol mart of both inputs; ``new_bars`` counts the landed bars that were not known."""
+    new_bars = F.count_if("is_new").alias("new_bars")
+    summaries = summarize(unique_marked_bars(marked_union(known, landed)), ["symbol"], new_bars)
+    return summaries.select(*mart_columns(interval_minutes), "new_bars")

@@ -1,47 +1,90 @@
-"""Entry points for an installation whose stores, raw files and database lie in different places."""
+"""Entry points for an installation whose stores, raw files and database lie in different places.
+
+An installation has a ``root``. Its settings table lies there, and so do its two stores and its
+search folder unless they are named. ``connector`` names the Spark data source of a search service,
+with ``connector_options`` such as ``es.mapping.id=doc_id``; ``{index}`` stands for an index's name.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.plans import bronze, ingest, nightly, publish, volume_report, warehouse
+from barloom.functions.clock import time_literal
+from barloom.operators.summary import DEFAULT_INTERVAL_MINUTES
+from barloom.plans import arrivals, bronze, ingest, publish, volume_report, warehouse
+from barloom.plans.nightly import Night
 from barloom.sinks.lake import Lake
+from barloom.sinks.search import Connector
+from barloom.sinks.settings_table import DatabaseSettings, FolderSettings
+from barloom.sources.bar_text import INTRADAY
 from barloom.sources.database import Database
-from barloom.sources.raw_csv import read_file_times, read_lines, stream_fields
+from barloom.sources.raw_csv import read_lines, stream_files
 from barloom.sources.replies import read_reply_files
-from barloom.sources.settings import S3, read_settings
-from barloom.sources.tables import read_table, table_path
+from barloom.sources.settings import HDFS, S3, Settings, read_settings
+from barloom.sources.tables import read_table
 from barloom.streaming.unique_bars import RawFolderMart
 from barloom.workspace import materialize
 
 
+def _settings(
+    spark: SparkSession, root: str, data_dir: str, database: Database | None = None
+) -> Settings:
+    """The installation's settings. The input table counts only while it has none of its own."""
+    if database:
+        return read_settings(DatabaseSettings(database).changes())
+    if (stored := FolderSettings(spark, root)).exists():
+        return read_settings(stored.changes())
+    return read_settings(read_table(spark, data_dir, "app_settings"))
+
+
 def run_night(
     spark: SparkSession,
     data_dir: str,
-    first_store: str,
-    second_store: str,
-    search_store: str,
-    run_time: datetime,
+    root: str,
+    run_time: datetime | None = None,
+    fetched_from: datetime | None = None,
+    fetched_before: datetime | None = None,
+    first_store: str | None = None,
+    second_store: str | None = None,
+    search_store: str | None = None,
+    connector: str | None = None,
+    connector_options: Sequence[str] = (),
+    url: str | None = None,
+    driver: str | None = None,
+    user: str | None = None,
 ) -> DataFrame:
-    """Run the scheduled night across separate stores. Repeat a ``run_time`` to finish that run."""
-    return nightly.run_nightly(
-        read_table(spark, data_dir, "provider_replies"),
-        read_table(spark, data_dir, "watchlists"),
-        read_table(spark, data_dir, "time_series"),
-        read_settings(read_table(spark, data_dir, "app_settings")),
-        Lake(spark, first_store, second_store, search_store),
-        run_time,
-    )
+    """Run the scheduled night in the store that the settings name, or finish a broken one.
+
+    The settings come from the database at ``url`` if one is given. The first store's history is
+    ``time_series`` and the second's ``time_series_s3``.
+    """
+    settings = _settings(spark, root, data_dir, url and Database.connect(spark, url, driver, user))
+    search = Connector.named(connector, connector_options)
+    lake = Lake.under(spark, root, first_store, second_store, search_store, search)
+    replies = read_table(spark, data_dir, "provider_replies")
+    if fetched_from:
+        replies = replies.where(F.col("fetched_at") >= time_literal(fetched_from))
+    if fetched_before:
+        replies = replies.where(F.col("fetched_at") < time_literal(fetched_before))
+
+    def history(storage: str) -> DataFrame:
+        return read_table(spark, data_dir, "time_series" if storage == HDFS else "time_series_s3")
+
+    watchlists = read_table(spark, data_dir, "watchlists")
+    return Night.begin(lake, settings, run_time).run(replies, watchlists, history)
 
 
 def land_replies(
     spark: SparkSession,
     data_dir: str,
-    first_store: str,
-    second_store: str,
+    root: str,
     reply_folder: str | None = None,
+    first_store: str | None = None,
+    second_store: str | None = None,
 ) -> DataFrame:
     """Land new replies in the mode and the store that the settings name, and show the receipts.
 
@@ -54,17 +97,39 @@ def land_replies(
     landing = ingest.ingest(
         replies,
         read_table(spark, data_dir, "watchlists"),
-        read_settings(read_table(spark, data_dir, "app_settings")),
-        Lake(spark, first_store, second_store, search_store=f"{first_store}/search"),
+        _settings(spark, root, data_dir),
+        Lake.under(spark, root, first_store, second_store),
     )
     return ingest.receipts(landing.journal.read_last_write())
 
 
+def publish_raw_folder(
+    spark: SparkSession,
+    raw_folder: str,
+    root: str,
+    run_time: datetime,
+    interval_minutes: int = DEFAULT_INTERVAL_MINUTES,
+    search_store: str | None = None,
+    connector: str | None = None,
+    connector_options: Sequence[str] = (),
+) -> DataFrame:
+    """Publish the symbol mart straight from a folder of landed CSV files.
+
+    Each line is checked once. Intraday bars, monthly bars and the other lines, with their files and
+    reasons, are kept apart in the stored table ``<root>/typed``.
+    """
+    settings = Settings(interval_minutes).validated()
+    search = Connector.named(connector, connector_options)
+    lake = Lake.under(spark, root, search_store=search_store, connector=search)
+    typed = bronze.load_lines(read_lines(spark, raw_folder), f"{root}/typed")
+    return publish.publish_symbol_mart(typed.read([INTRADAY]), settings, lake, run_time)
+
+
 def follow_raw_folder(
     spark: SparkSession, raw_folder: str, root: str, every: str | None = None
 ) -> DataFrame:
     """Bring the daily mart up to date with newly landed CSV files, once or at an interval."""
-    job, source = RawFolderMart(spark, root), stream_fields(spark, raw_folder)
+    job, source = RawFolderMart(spark, root), stream_files(spark, raw_folder)
     if every:
         job.start(source, every).awaitTermination()
     return job.catch_up(source)
@@ -78,15 +143,18 @@ def publish_from_database(
     root: str,
     run_time: datetime,
     first_day: date | None = None,
+    driver: str | None = None,
+    user: str | None = None,
+    connector: str | None = None,
+    connector_options: Sequence[str] = (),
 ) -> DataFrame:
-    """Publish the symbol mart of a database table, read whole or by day from ``first_day`` on."""
-    days = None
-    if first_day:
-        days = [first_day + timedelta(n) for n in range((run_time.date() - first_day).days + 1)]
+    """Publish the symbol mart of a whole database table, read in parallel from ``first_day`` on."""
+    days = (run_time.date() - first_day).days + 1 if first_day else 0
+    cuts = [first_day + timedelta(n) for n in range(days)]
     return publish.publish_symbol_mart(
-        materialize(Database(spark, url).read_bars(table, days)),
-        read_settings(read_table(spark, data_dir, "app_settings")),
-        Lake.under(spark, root),
+        materialize(Database.connect(spark, url, driver, user).read_bars(table, cuts)),
+        _settings(spark, root, data_dir),
+        Lake.under(spark, root, connector=Connector.named(connector, connector_options)),
         run_time,
     )
 
@@ -97,13 +165,8 @@ def report_raw_folder(spark: SparkSession, raw_folder: str, output: str) -> Data
 
 
 def import_raw_folder(spark: SparkSession, raw_folder: str, data_dir: str) -> DataFrame:
-    """Make new input tables from a folder of raw CSV files; count its lines by kind and fault."""
-    read_lines(spark, raw_folder).write.parquet(table_path(data_dir, "bronze_lines"))
-    typed = bronze.load_lines(read_table(spark, data_dir, "bronze_lines"), f"{data_dir}/typed")
-    arrivals = bronze.as_arrivals(bronze.accepted_bars(typed), read_file_times(spark, raw_folder))
-    for name, kind in (("time_series", "NOT is_monthly"), ("monthly_series", "is_monthly")):
-        arrivals.where(kind).drop("is_monthly").write.parquet(table_path(data_dir, name))
-    return typed.read().groupBy("kind", "reason").count()
+    """Add a raw folder's new CSV files to input tables; count their lines by kind and fault."""
+    return arrivals.import_folder(spark, raw_folder, data_dir).groupBy("kind", "reason").count()
 
 
 def create_warehouse(spark: SparkSession, database: str, root: str, raw_folder: str) -> DataFrame:
@@ -112,7 +175,7 @@ def create_warehouse(spark: SparkSession, database: str, root: str, raw_folder:
 
 
 def switch_warehouse(spark: SparkSession, database: str, root: str, raw_folder: str) -> DataFrame:
-    """Move the warehouse to the raw CSV folder of the second store and show its settings."""
+    """Move the warehouse, and later nights, to the second store's raw folder; show the settings."""
     house = warehouse.Warehouse(spark, database, root)
     house.declare_csv_store(warehouse.SECOND_STORE_TABLE, raw_folder)
     house.switch_store(warehouse.SECOND_STORE_TABLE, S3)
@@ -122,16 +185,22 @@ def switch_warehouse(spark: SparkSession, database: str, root: str, raw_folder:
 def change_setting(
     spark: SparkSession, database: str, root: str, key: str, value: str
 ) -> DataFrame:
-    """Set one of the warehouse's settings and show their history."""
+    """Set one of the installation's settings and show their history."""
     house = warehouse.Warehouse(spark, database, root)
     house.change_setting(key, value)
     return house.settings()
 
 
 def publish_from_warehouse(
-    spark: SparkSession, database: str, root: str, run_time: datetime
+    spark: SparkSession,
+    database: str,
+    root: str,
+    run_time: datetime,
+    connector: str | None = None,
+    connector_options: Sequence[str] = (),
 ) -> DataFrame:
-    """Publish the symbol mart of whatever the warehouse's bar view shows, by its own settings."""
+    """Publish the symbol mart of whatever the warehouse's bar view shows."""
     house = warehouse.Warehouse(spark, database, root)
+    lake = Lake.under(spark, root, connector=Connector.named(connector, connector_options))
     settings = read_settings(house.settings())
-    return publish.publish_symbol_mart(house.bars(), settings, Lake.under(spark, root), run_time)
+    return publish.publish_symbol_mart(house.bars(), settings, lake, run_time)

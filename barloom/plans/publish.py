@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from barloom.operators.dedup import keyless, unique_bars
-from barloom.operators.segments import gather_days
 from barloom.operators.summary import daily_mart, symbol_mart
 from barloom.sinks.lake import Lake
 from barloom.sinks.table import StoredTable
@@ -23,12 +22,11 @@ DAILY_MART = "daily_mart"
 def publish_symbol_mart(
     rows: DataFrame, settings: Settings, lake: Lake, run_time: datetime
 ) -> DataFrame:
-    """Publish one row per symbol to a gold folder named after ``run_time``; return those rows."""
+    """Publish one row per symbol to a snapshot named after ``run_time``; return those rows."""
     storage = settings.validated().object_storage
-    mart = symbol_mart(unique_bars(gather_days(rows)), settings.interval_minutes)
-    lake.write_gold_snapshot(mart, storage, run_time)
+    mart = symbol_mart(unique_bars(rows), settings.interval_minutes)
+    published = lake.write_snapshot(mart, storage, run_time)
     lake.quarantine(storage, SYMBOL_MART).replace(keyless(rows))
-    published = lake.spark.read.schema(mart.schema).parquet(lake.gold_snapshot(storage, run_time))
     lake.index(SYMBOL_MART).export(published)
     return published
 
@@ -41,7 +39,7 @@ def daily_mart_table(lake: Lake, storage: str) -> StoredTable:
 def publish_daily_mart(rows: DataFrame, settings: Settings, lake: Lake) -> DataFrame:
     """Publish one row per symbol and day in place of the previous daily mart; return those rows."""
     storage = settings.validated().object_storage
-    mart = daily_mart(unique_bars(gather_days(rows)), settings.interval_minutes)
+    mart = daily_mart(unique_bars(rows), settings.interval_minutes)
     published = daily_mart_table(lake, storage).replace(mart).read()
     lake.quarantine(storage, DAILY_MART).replace(keyless(rows))
     lake.index(DAILY_MART).export(published, keep_others=False)

@@ -15,27 +15,30 @@ from barloom.functions.clock import time_literal
 from barloom.operators import summary
 from barloom.operators.dedup import unique_bars
 from barloom.operators.joins import HotKeys
-from barloom.operators.segments import gather_days
 from barloom.plans import (
     archive,
+    arrivals,
     bronze,
     extract,
     ingest,
     keyed_table,
     mart_refresh,
     mart_views,
-    nightly,
+    operations,
     publish,
+    replay,
     volume_report,
     warehouse,
 )
+from barloom.plans.nightly import Night
 from barloom.schema import BAR
 from barloom.sinks.lake import Lake
 from barloom.sinks.raw import RawFolder
+from barloom.sinks.settings_table import DatabaseSettings, FolderSettings
 from barloom.sinks.table import StoredTable
 from barloom.sources import settings
 from barloom.sources.database import Database
-from barloom.sources.replies import INTRADAY_ROUTE, MONTHLY_ROUTE
+from barloom.sources.replies import INTRADAY_ROUTE, MONTHLY_ROUTE, route_replies
 from barloom.sources.tables import read_table, table_path
 from barloom.sources.watchlists import keep_watched, watched_symbols
 from barloom.workspace import materialize, run_folder, unique_suffix
@@ -46,7 +49,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_bars(gather_days(_rows(spark, data_dir)))
+    return unique_bars(_rows(spark, data_dir))
 
 
 def _settings(spark: SparkSession, data_dir: str) -> settings.Settings:
@@ -121,18 +124,78 @@ def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_run(
     spark: SparkSession, data_dir: str, root: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Land the replies, rebuild and publish the symbol mart, and report each symbol's new bars."""
-    mart = nightly.run_nightly(
+    """Land the replies, rebuild and publish the symbol mart, and report each symbol's new bars.
+
+    Without a ``run_time`` it finishes the last run if that broke off, and otherwise starts one now.
+    """
+    mart = Night.begin(_lake(spark, root), _settings(spark, data_dir), run_time).run(
         read_table(spark, data_dir, "provider_replies"),
         read_table(spark, data_dir, "watchlists"),
-        _rows(spark, data_dir),
-        _settings(spark, data_dir),
-        _lake(spark, root),
-        run_time or datetime.now(),
+        history=lambda _: _rows(spark, data_dir),
     )
     return mart.select("symbol", "new_bars", "total_volume", "opening_rate", "closing_rate", "date")
 
 
+def store_cutover_run(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutover: datetime = datetime(2024, 3, 17),
+    second_run: datetime = datetime(2024, 3, 22),
+    search_store: str | None = None,
+    url: str | None = None,
+    driver: str | None = None,
+    user: str | None = None,
+) -> DataFrame:
+    """Run a night on the first store, change the one setting, and run a night on the second.
+
+    The settings lie under ``root``, or in the database at ``url``. Volumes and dates are read back
+    from both gold folders.
+    """
+    root = root or run_folder(spark, "cutover")
+    table = FolderSettings(spark, root)
+    if url:
+        table = DatabaseSettings(Database.connect(spark, url, driver, user))
+    if not table.exists():
+        table.seed(settings.seed(spark))
+
+    def night(storage: str, run_time: datetime, **fetched: datetime) -> DataFrame:
+        targets = {"search_store": search_store, "url": url, "driver": driver, "user": user}
+        report = operations.run_night(spark, data_dir, root, run_time, **fetched, **targets)
+        gold = spark.read.parquet(Lake.under(spark, root).snapshot_path(storage, run_time))
+        return gold.join(report.select("symbol", "new_bars"), "symbol").select(
+            F.lit(storage).alias("object_storage"), "symbol", "new_bars", "total_volume", "date"
+        )
+
+    before = night(settings.HDFS, cutover, fetched_before=cutover)
+    table.change("object_storage", settings.S3)
+    return before.union(night(settings.S3, second_run, fetched_from=cutover))
+
+
+def raw_layer_replay(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    second_landing: datetime = datetime(2024, 3, 15, 2),
+) -> DataFrame:
+    """Land the replies in two goes and keep the keyed tables from the raw layer alone."""
+    replies = read_table(spark, data_dir, "provider_replies")
+    routed = route_replies(replies, read_table(spark, data_dir, "watchlists"), ingest.ROUTES)
+    landing = ingest.Landing(spark, _lake(spark, root).first_store)
+
+    def keyed(route: str) -> DataFrame:
+        raw, is_monthly = landing.raw_folder(route), route == MONTHLY_ROUTE
+        bars = replay.replay(raw, f"{landing.store}/keyed/{route}", by_day=not is_monthly).read()
+        trace = ("reply_id", F.col("fetched_at").alias("loaded_at"), "deliveries")
+        return bars.select(F.lit(is_monthly).alias("is_monthly"), *BAR, *trace)
+
+    is_early = F.col("fetched_at") < time_literal(second_landing)
+    for is_due in (is_early, ~is_early):
+        landing.land(routed.where(is_due))
+        intraday, monthly = map(keyed, ingest.ROUTES)
+    return intraday.union(monthly)
+
+
 def raw_volume_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Total the raw volume per symbol from landed lines and write a sorted text report."""
     lines = volume_report.data_lines(read_table(spark, data_dir, "bronze_lines"))
@@ -145,7 +208,7 @@ def warehouse_init(
     """Write the first store as raw CSV, set up the warehouse over it and read its bar view."""
     house = _warehouse(spark, root, database)
     raw = RawFolder(spark, f"{house.root}/bronze")
-    raw.append(_rows(spark, data_dir), "snapshot")
+    raw.add_snapshot(_rows(spark, data_dir), "time_series")
     return house.initialise(raw.path).bars()
 
 
@@ -192,7 +255,7 @@ def search_index_export(
     index = _lake(spark, root).index(publish.SYMBOL_MART)
     runs = (rows.where(F.col("loaded_at") < time_literal(first_run)), rows)
     for run_no, known in enumerate(runs, start=1):
-        mart = materialize(summary.symbol_mart(unique_bars(gather_days(known))))
+        mart = materialize(summary.symbol_mart(unique_bars(known)))
         index.export(mart.select(F.lit(run_no).alias("run_no"), "*"))
     return index.documents()
 
@@ -222,9 +285,11 @@ def recent_days_view(
 
 
 def mart_rows_per_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the daily mart and count the symbols that it holds on each date."""
-    table = publish.daily_mart_table(_lake(spark, root), settings.HDFS)
-    table.replace(summary.daily_mart(_unique(spark, data_dir)))
+    """Count each date's symbols in the published daily mart; publish it only if there is none."""
+    lake, current = _lake(spark, root), _settings(spark, data_dir).validated()
+    table = publish.daily_mart_table(lake, current.object_storage)
+    if not table.exists():
+        publish.publish_daily_mart(_rows(spark, data_dir), current, lake)
     return mart_views.rows_per_date(table.read())
 
 
@@ -262,8 +327,13 @@ def bronze_typed_scan(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def bronze_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn landed CSV lines into typed rows with a load time and an arrival order."""
-    return bronze.as_arrivals(bronze_typed_scan(spark, data_dir, root))
+    """Turn landed CSV lines into typed rows with a load time and a lasting arrival id.
+
+    A file whose name holds no load time counts as loaded at the time of each of its bars.
+    """
+    root = root or run_folder(spark, "arrivals")
+    typed = bronze.load_lines(read_table(spark, data_dir, "bronze_lines"), f"{root}/typed")
+    return arrivals.admit(arrivals.from_files(typed.read()), f"{root}/arrivals")
 
 
 def bronze_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -283,12 +353,17 @@ def bronze_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_extract(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str | None = None,
+    driver: str | None = None,
+    user: str | None = None,
 ) -> DataFrame:
     """Load the unique bars into a relational database and extract them in day ranges."""
-    database = Database(spark, url) if url else extract.session_database(spark)
+    target = Database.connect(spark, url, driver, user) if url else extract.session_database(spark)
     bars = unique_bars(_rows(spark, data_dir))
-    return extract.load_and_extract(bars, database, table or f"bars_{unique_suffix()}")
+    return extract.load_and_extract(bars, target, table or f"bars_{unique_suffix()}")
 
 
 def settings_resolved(spark: SparkSession, data_dir: str) -> DataFrame:

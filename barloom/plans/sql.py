@@ -54,10 +54,11 @@ REPLY_LINES = f"""(
                   FROM {ROUTED_REPLIES} WHERE route <> 'skipped'))
         WHERE line_no > 1 AND line <> ''))"""
 
-_REPLY_BARS = f"""(
-    SELECT symbol, bar_time, {_TYPED_VALUES}, reply_id, fetched_at, line_no, is_due
-    FROM {REPLY_LINES}
-    WHERE route = 'intraday' AND bar_time IS NOT NULL AND {_PRICES_FIT} AND {_VOLUME_FITS})"""
+_ALL_REPLY_BARS = f"""(
+    SELECT route, symbol, bar_time, {_TYPED_VALUES}, reply_id, fetched_at, line_no, is_due
+    FROM {REPLY_LINES} WHERE bar_time IS NOT NULL AND {_PRICES_FIT} AND {_VOLUME_FITS})"""
+
+_REPLY_BARS = f"(FROM {_ALL_REPLY_BARS} WHERE route = 'intraday')"
 
 _RECORDS = f"""(
     SELECT *, CASE WHEN regexp_full_match(line_text, '({_FIELD})(,({_FIELD}))*') THEN [
@@ -119,6 +120,24 @@ NIGHTLY_RUN = f"""
         total_volume, opening_rate, closing_rate, date
     FROM ({mart("(FROM old UNION ALL FROM fresh)", "symbol")}) AS marts"""
 
+RAW_LAYER_REPLAY = f"""
+    SELECT route = 'monthly' AS is_monthly, {BAR}, reply_id, fetched_at AS loaded_at,
+        count(*) OVER bar AS deliveries
+    FROM {_ALL_REPLY_BARS} WHERE is_due WINDOW bar AS (PARTITION BY route, symbol, bar_time)
+    QUALIFY row_number() OVER (bar ORDER BY fetched_at DESC, reply_id DESC, line_no DESC) = 1"""
+
+STORE_CUTOVER_RUN = f"""
+    SELECT object_storage, symbol, count(*) FILTER (is_new) AS new_bars,
+        sum(volume)::BIGINT AS total_volume, strftime(max(bar_time), '%Y-%m-%d') AS date
+    FROM (
+        SELECT object_storage, {BAR}, bool_and(is_landed) AS is_new FROM (
+            SELECT 'hdfs' AS object_storage, {BAR}, false AS is_landed FROM time_series
+            UNION ALL SELECT 's3', {BAR}, false FROM time_series_s3
+            UNION ALL SELECT if(fetched_at < '2024-03-17', 'hdfs', 's3'), {BAR}, true
+                FROM {_REPLY_BARS} WHERE is_due)
+        WHERE {HAS_KEY} GROUP BY ALL)
+    GROUP BY ALL"""
+
 RAW_VOLUME_REPORT = f"""
     SELECT if(volume IS NULL, 'unknown', f[7]) AS symbol,
         coalesce(sum(volume), 0)::BIGINT AS total_volume,
@@ -251,8 +270,8 @@ BRONZE_FILE_MANIFEST = f"""
         FROM bronze_lines GROUP BY file_name)"""
 
 BRONZE_ARRIVALS = f"""
-    SELECT row_number() OVER (ORDER BY load_time NULLS FIRST, file_name, byte_offset) AS arrival_id,
-        {BAR}, load_time AS loaded_at, is_monthly
+    SELECT row_number() OVER (ORDER BY coalesce(load_time, bar_time), file_name, byte_offset)
+        AS arrival_id, {BAR}, coalesce(load_time, bar_time) AS loaded_at, is_monthly
     FROM ({BRONZE_TYPED_SCAN})
     JOIN (SELECT file_name, load_time FROM ({BRONZE_FILE_MANIFEST})) USING (file_name)"""
 

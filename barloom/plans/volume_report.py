@@ -5,7 +5,7 @@ Nothing is deduplicated, so the totals show what was landed and exceed those of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import files
@@ -16,9 +16,8 @@ from barloom.sources.raw_csv import read_weighted_lines
 
 UNKNOWN_SYMBOL = "unknown"
 
-
-def _field(name: str) -> Column:
-    return F.get("fields", list(CSV_COLUMNS).index(name))
+_VOLUME = f"get(fields, {list(CSV_COLUMNS).index('volume')})"
+_SYMBOL = f"get(fields, {list(CSV_COLUMNS).index('symbol')})"
 
 
 def volume_totals(lines: DataFrame) -> DataFrame:
@@ -27,12 +26,12 @@ def volume_totals(lines: DataFrame) -> DataFrame:
     One line may hold any 64-bit number, so the sum is taken in decimals. A total that does not fit
     into 64 bits is null rather than wrapped.
     """
-    volume = F.when(matches(_field("volume"), "[+-]?[0-9]+"), _field("volume").try_cast("bigint"))
-    has_shape = (F.array_size("fields") == len(CSV_COLUMNS)) & (_field("symbol") != "")
-    records = lines.select("weight", computed_once(fields=split_record(F.col("line_text"))))
-    records = records.withColumn("volume", F.when(has_shape, volume))
+    has_shape = f"array_size(fields) = {len(CSV_COLUMNS)} AND {_SYMBOL} != ''"
+    is_readable = F.expr(f"{has_shape} AND {matches(_VOLUME, '[+-]?[0-9]+')}")
+    records = lines.selectExpr("weight", computed_once("fields", split_record("line_text")))
+    records = records.withColumn("volume", F.when(is_readable, F.expr(_VOLUME).try_cast("bigint")))
 
-    symbol = F.when(F.col("volume").isNull(), UNKNOWN_SYMBOL).otherwise(_field("symbol"))
+    symbol = F.when(F.col("volume").isNull(), UNKNOWN_SYMBOL).otherwise(F.expr(_SYMBOL))
     amount = F.coalesce("volume", F.lit(0)).cast("decimal(19,0)") * F.col("weight")
     totals = records.groupBy(symbol.alias("symbol")).agg(
         F.sum(amount).try_cast("bigint").alias("total_volume"), F.sum("weight").alias("lines")

@@ -12,22 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import files
-from barloom.schema import ARRIVAL_SCHEMA, BAR, CSV_COLUMNS, CSV_SCHEMA
+from barloom.functions.csv_text import steps_as_query
+from barloom.schema import ARRIVAL_SCHEMA, BAR, CSV_COLUMNS, CSV_OPTIONS, CSV_SCHEMA
+from barloom.sinks.raw import SNAPSHOT_NAME
+from barloom.sinks.settings_table import SETTINGS_TABLE, FolderSettings
 from barloom.sinks.table import StoredTable
 from barloom.sources import settings
-from barloom.sources.raw_csv import READ_OPTIONS
+from barloom.sources.bar_text import INTRADAY, line_steps
+from barloom.sources.raw_csv import LINE_STEPS, SCANNED, TEXT_OPTIONS
 
 BAR_VIEW = "bars"
-SETTINGS_TABLE = "settings"
 FIRST_STORE_TABLE = "first_store"
 SECOND_STORE_TABLE = "second_store"
 
+_IN_SNAPSHOT = f"rlike(_metadata.file_path, '/{SNAPSHOT_NAME}/[^/]*$')"
+_IS_FIRST = (
+    "split_start = 0 "
+    "AND row_number() OVER (PARTITION BY file_path, split_start ORDER BY read_order) = 1"
+)
+
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n")
     return f"'{escaped}'"
 
 
+def _options(options: dict[str, str]) -> str:
+    return f"OPTIONS ({', '.join(f'{key} {_quoted(value)}' for key, value in options.items())})"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database in the session's catalog. Its tables are external: no definition owns files."""
@@ -53,13 +66,27 @@ class Warehouse:
         self.point_view(table)
 
     def declare_csv_store(self, name: str, folder: str) -> None:
-        """Declare a typed table over all headed CSV files under a folder.
+        """Declare the intraday bars of all headed CSV files under a folder, with the bar schema.
 
-        Lines that do not fit the schema are left out; ``bronze.rejected_lines`` lists them.
+        Landed files are read line by line under the rule of ``bar_text``, and ``<name>_lines`` shows
+        each of their data lines with its kind and fault. Snapshots that ``RawFolder`` wrote are
+        read back exactly as they were written; damage in one is an error.
         """
-        options = {**READ_OPTIONS, "mode": "DROPMALFORMED"}
-        listed = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
-        self._declare(name, f"({CSV_SCHEMA}) USING csv OPTIONS ({listed})", folder)
+        exact = {**CSV_OPTIONS, "recursiveFileLookup": "true", "mode": "FAILFAST"}
+        self._declare(f"{name}_snapshots", f"({CSV_SCHEMA}) USING csv {_options(exact)}", folder)
+        self._declare(f"{name}_text", f"(value string) USING text {_options(TEXT_OPTIONS)}", folder)
+
+        text = f"(SELECT *, _metadata FROM {self._name(f'{name}_text')} WHERE NOT {_IN_SNAPSHOT})"
+        lines = steps_as_query(text, [SCANNED, *LINE_STEPS, ["*", f"{_IS_FIRST} AS is_first"]])
+        data = f"(SELECT * FROM {lines} WHERE NOT is_first)"
+        self._define(f"{name}_lines", steps_as_query(data, line_steps(["file_name"])))
+        heads = {column: f"`{head}`" for head, column in CSV_COLUMNS.items()}
+        self._define(
+            name,
+            f"SELECT {', '.join(BAR)} FROM {self._name(f'{name}_lines')} WHERE kind = '{INTRADAY}' "
+            f"UNION ALL SELECT {', '.join(heads[column] for column in BAR)} "
+            f"FROM {self._name(f'{name}_snapshots')} WHERE {_IN_SNAPSHOT}",
+        )
 
     def declare_parquet_store(self, name: str, path: str) -> None:
         """Declare a typed table over landed rows that are kept as Parquet."""
@@ -85,14 +112,8 @@ class Warehouse:
         self, table: str, drop_repeats: bool = True, extra_columns: Sequence[str] = ()
     ) -> None:
         """Make the bar view show the bar columns of a declared table."""
-        present = self.spark.table(self._name(table)).columns
-        heads = {column: head for head, column in CSV_COLUMNS.items() if head in present}
-        shown = (*BAR, *extra_columns)
-        columns = ", ".join(f"`{heads.get(column, column)}` AS {column}" for column in shown)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._name(BAR_VIEW)} AS "
-            f"SELECT {'DISTINCT' if drop_repeats else 'ALL'} {columns} FROM {self._name(table)}"
-        )
+        shown = f"{'DISTINCT' if drop_repeats else 'ALL'} {', '.join((*BAR, *extra_columns))}"
+        self._define(BAR_VIEW, f"SELECT {shown} FROM {self._name(table)}")
 
     def bars(self) -> DataFrame:
         """What the bar view shows now, files landed since the last read included."""
@@ -101,18 +122,22 @@ class Warehouse:
 
     def settings(self) -> DataFrame:
         """The history of setting changes."""
-        return self.spark.table(self._name(SETTINGS_TABLE))
+        return FolderSettings(self.spark, self.root).changes()
 
     def change_setting(self, key: str, value: str) -> None:
         """Set one key and leave every other as it is."""
         self.store_settings(settings.with_setting(self.settings(), key, value))
 
     def store_settings(self, changes: DataFrame) -> None:
-        """Replace the settings table."""
-        table = StoredTable(self.spark, f"{self.root}/{SETTINGS_TABLE}", order=["setting_key"])
-        ((folder,),) = table.replace(changes).version().folders.values()
+        """Replace the installation's settings, which nightly runs obey too, and declare them."""
+        stored = FolderSettings(self.spark, self.root)
+        stored.seed(changes)
+        ((folder,),) = stored.table.version().folders.values()
         definition = f"({changes.schema.toNullable().toDDL()}) USING parquet"
-        self._declare(SETTINGS_TABLE, definition, f"{table.path}/{folder}")
+        self._declare(SETTINGS_TABLE, definition, f"{stored.table.path}/{folder}")
+
+    def _define(self, view: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(view)} AS {query}")
 
     def _name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"

@@ -31,7 +31,8 @@ CSV_COLUMNS = {
 CSV_HEADER = ",".join(CSV_COLUMNS)
 CSV_SCHEMA = ", ".join(f"`{field}` {BAR_TYPES[name]}" for field, name in CSV_COLUMNS.items())
 
-# The dialect of raw files. Any text survives it: spaces, quotes, commas and line breaks.
+# The dialect of the raw files that are written here. Any text survives it, even line breaks.
+# Files landed by others are never read with it.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',

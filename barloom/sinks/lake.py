@@ -12,6 +12,7 @@ from barloom.functions.clock import RUN_STAMP_FORMAT
 from barloom.sinks.search import Connector, SearchIndex
 from barloom.sinks.table import StoredTable
 from barloom.sources.settings import HDFS, S3, SEARCH
+from barloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -25,9 +26,23 @@ class Lake:
     connector: Connector | None = None
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> Lake:
-        """A lake whose three roots are subfolders of one."""
-        return cls(spark, f"{root}/first_store", f"{root}/second_store", f"{root}/search")
+    def under(
+        cls,
+        spark: SparkSession,
+        root: str,
+        first_store: str | None = None,
+        second_store: str | None = None,
+        search_store: str | None = None,
+        connector: Connector | None = None,
+    ) -> Lake:
+        """A lake whose three roots, unless they are given, are subfolders of one."""
+        return cls(
+            spark,
+            first_store or f"{root}/first_store",
+            second_store or f"{root}/second_store",
+            search_store or f"{root}/search",
+            connector,
+        )
 
     def raw_store(self, storage: str) -> str:
         """The store that receives raw loads: the first for ``hdfs``, otherwise the second."""
@@ -38,23 +53,38 @@ class Lake:
         roots = {HDFS: self.first_store, S3: self.second_store, SEARCH: self.search_store}
         return f"{roots[storage]}/gold"
 
-    def gold_snapshot(self, storage: str, run_time: datetime) -> str:
-        """The folder of one run's mart."""
-        return f"{self.gold_folder(storage)}/{run_time.strftime(RUN_STAMP_FORMAT)}.parquet"
+    def snapshot_path(self, storage: str, run_time: datetime) -> str:
+        """Where one run's mart lies: in a gold folder, or in a search index of its own."""
+        if storage == SEARCH:
+            return self._run_index(run_time).path
+        return f"{self.gold_folder(storage)}/{run_time:{RUN_STAMP_FORMAT}}.parquet"
 
-    def write_gold_snapshot(self, mart: DataFrame, storage: str, run_time: datetime) -> None:
-        """Write one run's mart. An existing one is an error on ``hdfs`` and replaced elsewhere."""
-        target = self.gold_snapshot(storage, run_time)
+    def has_snapshot(self, storage: str, run_time: datetime) -> bool:
+        """Whether a run's mart has been written whole."""
+        if storage == SEARCH:
+            return self._run_index(run_time).table.exists()
+        return files.is_complete(self.spark, self.snapshot_path(storage, run_time))
+
+    def write_snapshot(self, mart: DataFrame, storage: str, run_time: datetime) -> DataFrame:
+        """Compute and write one run's mart, and return its stored rows.
+
+        An existing snapshot is an error on ``hdfs`` and replaced elsewhere.
+        """
+        if storage == SEARCH:
+            mart = materialize(mart)
+            self._run_index(run_time).export(mart, keep_others=False)
+            return mart
+        target = self.snapshot_path(storage, run_time)
         writer = mart.write.options(**files.MARK_SUCCESS)
-        if storage != HDFS:
+        if storage == S3:
             writer.mode("overwrite").parquet(target)
-            return
-        if files.exists(self.spark, target):
+        elif files.exists(self.spark, target):
             raise FileExistsError(target)
-        # A run that breaks off must not leave a half-written folder that blocks its restart.
-        draft = files.draft_beside(target)
-        writer.parquet(draft)
-        files.publish_draft(self.spark, draft, target)
+        else:
+            # A run that breaks off must not leave a half-written folder that blocks its restart.
+            writer.parquet(draft := files.draft_beside(target))
+            files.publish_draft(self.spark, draft, target)
+        return self.spark.read.schema(mart.schema).parquet(target)
 
     def quarantine(self, storage: str, name: str) -> StoredTable:
         """A table for rows that a job had to set aside."""
@@ -63,3 +93,6 @@ class Lake:
     def index(self, name: str) -> SearchIndex:
         """The search index of that name."""
         return SearchIndex(self.spark, f"{self.search_store}/{name}", self.connector)
+
+    def _run_index(self, run_time: datetime) -> SearchIndex:
+        return self.index(run_time.strftime(RUN_STAMP_FORMAT))

@@ -1,42 +1,98 @@
-"""The raw layer: an append-only folder of headed seven-column CSV loads."""
+"""The raw layer: an append-only folder of headed seven-column CSV loads.
+
+Seven columns leave no room to say which of two versions of a bar is the later. So each load has a
+hidden ``_origins`` table that names, by a hash of a line's fields, the reply and the place that
+the line came from. Readers that only want the CSV files never see it.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import files
+from barloom.operators.joins import HotKeys
 from barloom.schema import CSV_COLUMNS, CSV_OPTIONS
+from barloom.sources.bar_text import check_fields
 from barloom.workspace import unique_suffix
 
 # A file whose fields may hold line breaks is read by one task, so files are kept near 128 MB.
 MAX_LINES_PER_FILE = 2_000_000
 
+# The subfolders: a number or a name, then the id of the attempt.
+LOAD_NAME = "load-([0-9]{6,})-[0-9a-f]{12}"
+SNAPSHOT_NAME = "snapshot-([^/]+)-[0-9a-f]{12}"
+
+# Of several deliveries of a bar, the last in this order counts.
+ORIGIN = ("fetched_at", "reply_id", "line_no")
+
+_LINE_KEY = ("symbol", "line_hash")
+_ORIGINS = "_origins/lines"
+_ORIGINS_SCHEMA = (
+    "symbol string, line_hash bigint, fetched_at timestamp_ntz, reply_id bigint, line_no int"
+)
+
+
+def _line_hash() -> Column:
+    return F.xxhash64(*[F.coalesce(name, F.lit("")) for name in CSV_COLUMNS.values()])
+
 
 @dataclass(frozen=True)
 class RawFolder:
-    """The loads of one bar width. Each load is a subfolder named ``<load>-<attempt>``."""
+    """The loads and snapshots of one bar width."""
 
     spark: SparkSession
     path: str
 
-    def loads(self, name: str | None = None) -> list[str]:
-        """The folders of completed loads, all or of one name. Broken attempts are left out."""
-        folders = [
-            f"{self.path}/{child}"
-            for child in files.list_names(self.spark, self.path)
-            if name in (None, child.rpartition("-")[0])
-        ]
-        return [folder for folder in folders if files.is_complete(self.spark, folder)]
-
-    def append(self, bars: DataFrame, name: str) -> None:
-        """Land the seven bar columns, typed or as text, unless a load of that name is there."""
-        if self.loads(name):
+    def loads(self, after: int | None = None) -> dict[int, str]:
+        """The folders of completed loads by number. Broken attempts are left out."""
+        found = ((int(number), folder) for number, folder in self._attempts(LOAD_NAME))
+        later = ((number, folder) for number, folder in found if number > (after or 0))
+        return {number: folder for number, folder in later if files.is_complete(self.spark, folder)}
+
+    def add_load(self, lines: DataFrame, number: int) -> None:
+        """Land seven text fields and their ``ORIGIN``, unless a load of that number is there."""
+        if number in self.loads(after=number - 1):
             return
+        folder = f"{self.path}/load-{number:06d}-{unique_suffix()}"
+        origins = lines.withColumn("line_hash", _line_hash()).select(*_LINE_KEY, *ORIGIN)
+        origins.write.parquet(f"{folder}/{_ORIGINS}")
+        self._write_csv(lines, folder)
+
+    def add_snapshot(self, bars: DataFrame, name: str) -> None:
+        """Write typed rows exactly, nulls in any column too, unless that snapshot is there."""
+        attempts = (folder for own, folder in self._attempts(SNAPSHOT_NAME) if own == name)
+        if not any(files.is_complete(self.spark, folder) for folder in attempts):
+            self._write_csv(bars, f"{self.path}/snapshot-{name}-{unique_suffix()}")
+
+    def read_checked(self, loads: Iterable[str]) -> DataFrame:
+        """The lines of some loads, each as a typed bar or with the reason it is none."""
+        return check_fields(self._read_fields(list(loads)))
+
+    def read_deliveries(self, loads: Iterable[str]) -> DataFrame:
+        """Like ``read_checked``, with the ``ORIGIN`` of each line."""
+        loads = list(loads)
+        reader = self.spark.read.schema(_ORIGINS_SCHEMA)
+        origins = reader.parquet(*[f"{load}/{_ORIGINS}" for load in loads])
+        lines = self._read_fields(loads).distinct().withColumn("line_hash", _line_hash())
+        traced = HotKeys.find(origins, _LINE_KEY).join(origins, lines, F.struct(*ORIGIN))
+        return check_fields(traced, ORIGIN)
+
+    def _attempts(self, pattern: str) -> list[tuple[str, str]]:
+        names = (re.fullmatch(pattern, name) for name in files.list_names(self.spark, self.path))
+        return [(name[1], f"{self.path}/{name[0]}") for name in names if name]
+
+    def _write_csv(self, rows: DataFrame, folder: str) -> None:
         fields = [F.col(column).cast("string").alias(head) for head, column in CSV_COLUMNS.items()]
-        writer = bars.select(*fields).write.options(**CSV_OPTIONS, **files.MARK_SUCCESS)
-        writer.option("maxRecordsPerFile", MAX_LINES_PER_FILE).csv(
-            f"{self.path}/{name}-{unique_suffix()}"
-        )
+        writer = rows.select(*fields).write.options(**CSV_OPTIONS, **files.MARK_SUCCESS)
+        writer.option("maxRecordsPerFile", MAX_LINES_PER_FILE).mode("append").csv(folder)
+
+    def _read_fields(self, loads: list[str]) -> DataFrame:
+        """These files were written here, so a record of another shape is an error."""
+        reader = self.spark.read.schema(", ".join(f"`{head}` string" for head in CSV_COLUMNS))
+        fields = reader.options(**CSV_OPTIONS, mode="FAILFAST").csv(loads)
+        return fields.withColumnsRenamed(CSV_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,23 @@ def to_documents(mart: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Connector:
-    """A Spark data source that feeds a search service. Its options should map ``doc_id``."""
+    """A Spark data source that feeds a search service.
+
+    Its options should map ``doc_id``. In their values, ``{index}`` stands for the index's name.
+    """
 
     source: str
-    options: dict[str, str] = field(default_factory=dict)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def named(cls, source: str | None, options: Sequence[str] = ()) -> Connector | None:
+        """A connector with ``name=value`` options, or none if no source is named."""
+        return cls(source, dict(option.split("=", 1) for option in options)) if source else None
+
+    def send(self, documents: DataFrame, index: str) -> None:
+        """Hand documents to the service."""
+        options = {name: value.replace("{index}", index) for name, value in self.options.items()}
+        documents.write.format(self.source).options(**options).mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -52,14 +66,14 @@ class SearchIndex:
         If the mart has a ``run_no``, repeating an earlier run does not undo a later one.
         """
         documents = to_documents(mart)
+        # The folder is written last, so a restart that finds it need not send anything again.
+        if self.connector:
+            self.connector.send(documents, self.path.rpartition("/")[2])
         if keep_others:
             newest_by = "run_no" if "run_no" in mart.columns else None
             self.table.upsert(documents, ["doc_id"], newest_by)
         else:
             self.table.replace(documents)
-        if self.connector:
-            writer = documents.write.format(self.connector.source)
-            writer.options(**self.connector.options).mode("append").save()
 
     def documents(self) -> DataFrame:
         """All documents in the index."""

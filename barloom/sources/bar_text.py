@@ -1,52 +1,85 @@
-"""The one rule that decides whether seven text fields make a bar."""
+"""The one rule that decides whether a line, or seven text fields, make a bar."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import parse_bar_time
 from barloom.functions.csv_text import (
     PRICE_PATTERN,
     VOLUME_PATTERN,
+    Steps,
+    apply_steps,
     computed_once,
     empty_or_matches,
+    is_blank,
+    parse_bar_time,
+    split_record,
 )
-from barloom.schema import BAR_TYPES, PRICES, VALUES
+from barloom.schema import BAR_TYPES, CSV_COLUMNS, PRICES, VALUES
 
+# The kinds of data line.
+INTRADAY = "intraday"
+MONTHLY = "monthly"
+QUARANTINE = "quarantine"
 
-def with_fault(fields: DataFrame) -> DataFrame:
-    """Check rows whose seven bar columns are text.
+# The faults of a line and of its fields, in the order in which they are reported. Numbers may be
+# empty. Whether their values are plausible is not asked here.
+_LINE_FAULTS = {
+    "blank": is_blank("line_text"),
+    "field_count": f"NOT array_size(fields) <=> {len(CSV_COLUMNS)}",
+}
+_FIELD_FAULTS = {
+    "bad_time": "parsed_time IS NULL",
+    "bad_price": " OR ".join(f"NOT {empty_or_matches(name, PRICE_PATTERN)}" for name in PRICES),
+    "bad_volume": f"NOT {empty_or_matches('volume', VOLUME_PATTERN)}",
+    "no_symbol": "coalesce(symbol, '') = ''",
+}
 
-    Adds ``parsed_time`` and ``reason``, which names the first fault and is null for a sound row.
-    Numbers may be empty. Whether their values are plausible is not asked here.
-    """
-    prices_fit = reduce(and_, [empty_or_matches(F.col(name), PRICE_PATTERN) for name in PRICES])
-    reason = (
-        F.when(F.col("parsed_time").isNull(), "bad_time")
-        .when(~prices_fit, "bad_price")
-        .when(~empty_or_matches(F.col("volume"), VOLUME_PATTERN), "bad_volume")
-        .when(F.coalesce("symbol", F.lit("")) == "", "no_symbol")
-    )
-    timed = fields.withColumn("parsed_time", parse_bar_time(F.col("bar_time")))
-    return timed.select("*", computed_once(reason=reason))
+_TYPED_BAR = {
+    "symbol": "symbol",
+    "bar_time": "parsed_time",
+    **{name: f"try_cast({name} AS {BAR_TYPES[name]})" for name in VALUES},
+}
 
 
-def typed_bar() -> dict[str, Column]:
-    """The seven typed columns of a row that ``with_fault`` found sound."""
-    numbers = {name: F.col(name).try_cast(BAR_TYPES[name]) for name in VALUES}
-    return {"symbol": F.col("symbol"), "bar_time": F.col("parsed_time"), **numbers}
+def _fault_steps(faults: dict[str, str]) -> Steps:
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
+    return [
+        ["*", f"{parse_bar_time('bar_time')} AS parsed_time"],
+        ["*", computed_once("reason", f"CASE {cases} END")],
+    ]
 
 
-def sound_bars(fields: DataFrame) -> DataFrame:
-    """The sound rows with their bar columns typed. Other columns pass through."""
-    sound = with_fault(fields).where(F.col("reason").isNull())
-    return sound.withColumns(typed_bar()).drop("parsed_time", "reason")
+def _verdict(kept: Sequence[str], line: str) -> list[str]:
+    kind = f"if(length(bar_time) = length('yyyy-MM-dd'), '{MONTHLY}', '{INTRADAY}')"
+    return [
+        *kept,
+        *[f"if(reason IS NULL, {value}, NULL) AS {name}" for name, value in _TYPED_BAR.items()],
+        f"if(reason IS NULL, NULL, {line}) AS line_text",
+        "reason",
+        f"if(reason IS NULL, {kind}, '{QUARANTINE}') AS kind",
+    ]
 
 
-def faulty_rows(fields: DataFrame) -> DataFrame:
-    """The other rows, still as text, each with its ``reason``."""
-    return with_fault(fields).where(F.col("reason").isNotNull()).drop("parsed_time")
+def line_steps(kept: Sequence[str]) -> Steps:
+    """Give each ``line_text`` its ``kind``: a typed bar, or the text and the ``reason`` it is none."""
+    return [
+        ["*", computed_once("fields", split_record("line_text"))],
+        ["*", *[f"get(fields, {n}) AS {name}" for n, name in enumerate(CSV_COLUMNS.values())]],
+        *_fault_steps(_LINE_FAULTS | _FIELD_FAULTS),
+        _verdict(kept, "line_text"),
+    ]
+
+
+def check_fields(fields: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """The result of ``line_steps`` for rows whose seven bar columns are already apart, as text."""
+    line = f"array_join(array({', '.join(CSV_COLUMNS.values())}), ',', '')"
+    return apply_steps(fields, [*_fault_steps(_FIELD_FAULTS), _verdict(kept, line)])
+
+
+def sound_bars(checked: DataFrame) -> DataFrame:
+    """The bars among checked lines or fields."""
+    return checked.where(F.col("reason").isNull()).drop("line_text", "reason", "kind")

@@ -7,21 +7,23 @@ Bar times therefore cross the connection as ISO text, which sorts like the time
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.schema import BAR
-from barloom.sources.raw_csv import as_bars
+from barloom.schema import BAR, CSV_COLUMNS
 
+PASSWORD_SETTING = "spark.barloom.jdbc.password"
 
-def _day_range(column: str, day: date) -> str:
-    from_midnight = f"{column} >= '{day} 00:00:00'"
-    if day == date.max:
-        return from_midnight
-    return f"{from_midnight} AND {column} < '{day + timedelta(days=1)} 00:00:00'"
+
+def _time_range(column: str, first: date | None, end: date | None) -> str:
+    """From one midnight up to but excluding another; a missing bound leaves that side open."""
+    bounds = ((">=", first), ("<", end))
+    return " AND ".join(f"{column} {sign} '{day} 00:00:00'" for sign, day in bounds if day)
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,14 @@ class Database:
     max_writers: int = 8
     symbol_type: str = "VARCHAR(4000)"
 
+    @classmethod
+    def connect(
+        cls, spark: SparkSession, url: str, driver: str | None = None, user: str | None = None
+    ) -> Database:
+        """A connection by JDBC driver class and user. A password comes from the session's settings."""
+        given = {"driver": driver, "user": user, "password": spark.conf.get(PASSWORD_SETTING, None)}
+        return cls(spark, url, {name: value for name, value in given.items() if value})
+
     def read_table(self, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """Any table or view, typed by the database, with one task per predicate if given."""
         options = {"fetchsize": "10000", **self.properties}
@@ -47,19 +57,34 @@ class Database:
             predicates = list(predicates) or ["1 = 0"]
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
-    def read_bars(self, table: str, days: Sequence[date] | None = None) -> DataFrame:
-        """The bars of a table: all over one connection, or the given days in parallel.
+    def has_table(self, table: str) -> bool:
+        """Whether the database lists a table or view of that unquoted name."""
+        with self._connection() as connection:
+            listing = connection.getMetaData().getTables
+            return any(listing(None, None, name, None).next() for name in (table, table.upper()))
 
-        Its columns may be named like a bar's or like a CSV header's. A day's range excludes the
-        next midnight, so no bar is delivered twice.
+    def read_bars(self, table: str, cuts: Sequence[date] = ()) -> DataFrame:
+        """All bars of a table, read in parallel ranges that meet at the midnights in ``cuts``.
+
+        The first and last ranges are open, and one more takes the rows without a time. The table's
+        columns may be named like a bar's or like a CSV header's.
         """
-        columns = self.read_table(table).columns
-        time = self._quoted("bar_time" if "bar_time" in columns else "timestamp")
-        clock = f"CAST({time} AS CHAR(29)) AS {self._quoted('clock')}"
-        ranges = None if days is None else [_day_range(time, day) for day in sorted(set(days))]
-        rows = self.read_table(f"(SELECT t.*, {clock} FROM {table} t) bars", ranges)
-        rows = rows.withColumn("bar_time", F.col("clock").cast("timestamp_ntz"))
-        return as_bars(rows.drop("timestamp"))
+        time, edges = self._time_column(table), [None, *sorted(set(cuts)), None]
+        ranges = [*(_time_range(time, *pair) for pair in pairwise(edges)), f"{time} IS NULL"]
+        return self._scan_bars(table, time, ranges if cuts else None)
+
+    def read_days(self, table: str, days: Sequence[date]) -> DataFrame:
+        """The bars of some days in parallel, each with the ``range_date`` that delivered it."""
+        time, days = self._time_column(table), sorted(set(days))
+        ends = [day + timedelta(days=1) if day < date.max else None for day in days]
+        bars = self._scan_bars(table, time, [_time_range(time, *pair) for pair in zip(days, ends)])
+        range_date = F.get(F.lit(days).cast("array<date>"), F.spark_partition_id())
+        return bars.withColumn("range_date", range_date)
+
+    def append(self, rows: DataFrame, table: str, column_types: str) -> None:
+        """Insert a few rows in one transaction; a missing table is created with ``column_types``."""
+        options = {"createTableColumnTypes": column_types, **self.properties, "numPartitions": "1"}
+        rows.write.jdbc(self.url, table, mode="append", properties=options)
 
     def create_bars(self, bars: DataFrame, table: str) -> None:
         """Load bars into a new table and index it by time, so that a day is no full scan."""
@@ -77,15 +102,27 @@ class Database:
 
     def execute(self, statement: str) -> None:
         """Run one statement that returns no rows."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
+
+    def _connection(self) -> closing:
+        jvm = self.spark._jvm
+        if driver := self.properties.get("driver"):
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
+        properties = jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.createStatement().execute(statement)
-        finally:
-            connection.close()
+        return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _time_column(self, table: str) -> str:
+        columns = self.read_table(table).columns
+        return self._quoted("bar_time" if "bar_time" in columns else "timestamp")
+
+    def _scan_bars(self, table: str, time: str, ranges: Sequence[str] | None) -> DataFrame:
+        clock = f"CAST({time} AS CHAR(29)) AS {self._quoted('clock')}"
+        rows = self.read_table(f"(SELECT t.*, {clock} FROM {table} t) bars", ranges)
+        rows = rows.withColumn("bar_time", F.col("clock").cast("timestamp_ntz"))
+        return rows.drop("timestamp").withColumnsRenamed(CSV_COLUMNS).select(*BAR)
 
     def _quoted(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

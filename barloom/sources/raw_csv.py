@@ -1,75 +1,63 @@
-"""Scans of raw CSV folders on any Hadoop file system: typed, as text fields, or as lines."""
+"""Scans of landed CSV files on any Hadoop file system.
 
-from __future__ import annotations
+Such files are always read as lines, so that no damage can reach beyond its own line. A line ends
+in LF, CRLF or a lone CR. A leading byte order mark is skipped and not counted.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.clock import from_epoch_seconds
+from barloom.functions.csv_text import Steps, apply_steps
 from barloom.operators.ordering import with_preceding_total
-from barloom.schema import BAR, CSV_COLUMNS, CSV_OPTIONS, CSV_SCHEMA
 from barloom.sources.tables import stream_reader
 
-READ_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
-
-_TEXT_SCHEMA = ", ".join(f"`{name}` string" for name in CSV_COLUMNS)
-
-Folders = str | Sequence[str]
-
-
-def _paths(folders: Folders) -> list[str]:
-    return [folders] if isinstance(folders, str) else list(folders)
-
-
-def as_bars(rows: DataFrame) -> DataFrame:
-    """The seven bar columns of rows that may carry the names used in CSV headers."""
-    return rows.withColumnsRenamed(CSV_COLUMNS).select(*BAR)
-
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-def read_bars(spark: SparkSession, folders: Folders) -> DataFrame:
-    """Typed bars from files known to be sound. A damaged line fails the scan."""
-    reader = spark.read.schema(CSV_SCHEMA).options(**READ_OPTIONS, mode="FAILFAST")
-    return as_bars(reader.csv(_paths(folders)))
+# Spark reports a name as in a URL, where a plus sign stands for itself.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
+SCANNED = (
+    "value",
+    "_metadata.file_path AS file_path",
+    "_metadata.file_block_start AS split_start",
+    _FILE_NAME,
+)
 
-def read_fields(spark: SparkSession, folders: Folders) -> DataFrame:
-    """The seven bar columns of headed files, all still text."""
-    return as_bars(spark.read.schema(_TEXT_SCHEMA).options(**READ_OPTIONS).csv(_paths(folders)))
-
-
-def stream_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of ``read_fields`` as a stream of the files that land under a folder."""
-    return as_bars(stream_reader(spark, _TEXT_SCHEMA).options(**READ_OPTIONS).csv(folder))
+_HAS_LONE_CR = r"instr(value, '\r') BETWEEN 1 AND length(value) - 1"
 
+LINE_STEPS: Steps = (
+    ("*", rf"if({_HAS_LONE_CR}, split(value, r'(?<=\r)(?!\z)'), array(value)) AS pieces"),
+    ("*", "posexplode(pieces) AS (piece_no, piece)"),
+    (
+        "file_path",
+        "split_start",
+        "file_name",
+        # One task reads a split from front to back, so this id orders the split's lines.
+        "monotonically_increasing_id() AS read_order",
+        "octet_length(piece) + if(piece_no = size(pieces) - 1, 1, 0) AS line_bytes",
+        r"replace(piece, '\r') AS line_text",
+    ),
+)
 
-def _file_name() -> Column:
-    # Spark reports the name as in a URL, where a plus sign stands for itself.
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
 
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of all files under a folder, in the order in which each split is read."""
+    return spark.read.options(**TEXT_OPTIONS).text(folder).selectExpr(*SCANNED)
 
-def _scan_lines(spark: SparkSession, folders: Folders) -> DataFrame:
-    text = spark.read.text(_paths(folders), lineSep="\n", recursiveFileLookup=True)
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        _file_name(),
-        # One task reads a split from front to back, so this id orders the split's lines.
-        F.monotonically_increasing_id().alias("read_order"),
-        (F.octet_length("value") + 1).alias("line_bytes"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
 
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``scan_files`` as a stream of the files that land under a folder."""
+    reader = stream_reader(spark, "value string").options(**TEXT_OPTIONS)
+    return reader.text(folder).selectExpr(*SCANNED)
 
-def read_lines(spark: SparkSession, folders: Folders) -> DataFrame:
-    """``(file_name, byte_offset, line_text)`` for every line of every file, however damaged.
 
-    Lines end in LF or CRLF. A leading byte order mark is skipped and not counted.
-    """
+def placed_lines(scanned: DataFrame) -> DataFrame:
+    """``(file_name, byte_offset, line_text)`` for every line of scanned files, however damaged."""
     lines = with_preceding_total(
-        _scan_lines(spark, folders),
+        apply_steps(scanned, LINE_STEPS),
         "byte_offset",
         amount=F.col("line_bytes"),
         keys=["file_path"],
@@ -79,19 +67,24 @@ def read_lines(spark: SparkSession, folders: Folders) -> DataFrame:
     return lines.select("file_name", "byte_offset", "line_text")
 
 
-def read_file_times(spark: SparkSession, folders: Folders) -> DataFrame:
-    """``(file_name, modified_at)`` for every file, on the UTC clock. No file is opened."""
-    listing = spark.read.load(_paths(folders), "binaryFile", recursiveFileLookup=True)
-    modified_at = from_epoch_seconds(F.unix_seconds(F.max("modificationTime")))
-    return listing.groupBy(_file_name()).agg(modified_at.alias("modified_at"))
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``placed_lines`` of all files under a folder."""
+    return placed_lines(scan_files(spark, folder))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, file_name, modified_at)`` for every file, on the UTC clock. No file is opened."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    modified_at = from_epoch_seconds(F.unix_seconds("modificationTime"))
+    return listing.select("path", F.expr(_FILE_NAME), modified_at.alias("modified_at"))
 
 
-def read_weighted_lines(spark: SparkSession, folders: Folders) -> DataFrame:
+def read_weighted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line_text`` with ``weight`` 1, and each file's first line again with weight -1.
 
     A weighted total over these rows leaves out the first lines without shuffling the others.
     """
-    lines = _scan_lines(spark, folders)
+    lines = apply_steps(scan_files(spark, folder), LINE_STEPS)
     first = lines.groupBy("file_path").agg(
         F.min_by("line_text", F.struct("split_start", "read_order")).alias("line_text")
     )

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import from_epoch_seconds, parse_bare_date, parse_clock_time
-from barloom.functions.csv_text import computed_once
+from barloom.functions.clock import from_epoch_seconds
+from barloom.functions.csv_text import computed_once, parse_bare_date, parse_clock_time
 from barloom.operators.joins import HotKeys
 from barloom.schema import VALUES
 from barloom.sources.settings import MONTHLY
@@ -90,14 +90,12 @@ def reply_lines(routed: DataFrame) -> DataFrame:
         .withColumn("line_no", F.col("first_line_no") + F.col("position"))
         .where((F.col("line_no") == 1) | (F.col("line") != ""))
     )
-    first_field = F.substring_index("line", ",", 1)
-    time = F.when(F.col("route") == MONTHLY_ROUTE, parse_bare_date(first_field)).otherwise(
-        parse_clock_time(first_field)
-    )
-    commas = F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit(",")))
-    has_shape = (F.col("line_no") > 1) & (commas == len(REPLY_FIELDS) - 1)
-    bar_time = computed_once(bar_time=F.when(has_shape, time))
-    return lines.select(*_REPLY, "data_lines", "line_no", "line", bar_time)
+    first = "substring_index(line, ',', 1)"
+    time = f"if(route = '{MONTHLY_ROUTE}', {parse_bare_date(first)}, {parse_clock_time(first)})"
+    commas = "octet_length(line) - octet_length(replace(line, ','))"
+    has_shape = f"line_no > 1 AND {commas} = {len(REPLY_FIELDS) - 1}"
+    bar_time = computed_once("bar_time", f"if({has_shape}, {time}, NULL)")
+    return lines.selectExpr(*_REPLY, "data_lines", "line_no", "line", bar_time)
 
 
 def line_fields(line: Column) -> list[Column]:

@@ -31,8 +31,8 @@ class Settings:
     """The typed settings in force. ``interval_minutes`` is None if its text is no number."""
 
     interval_minutes: int | None
-    object_storage: str
-    load_mode: str
+    object_storage: str = HDFS
+    load_mode: str = INTRADAY
 
     @property
     def is_valid(self) -> bool:

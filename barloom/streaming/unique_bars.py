@@ -1,21 +1,20 @@
 """Pass each unique bar on once, and keep aggregates of those bars.
 
 Once repeats are out of the way, every aggregate here can be merged: the new bars are aggregated by
-themselves and combined with the stored rows of their days.
+themselves and combined with the stored rows that have their keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import MINUTES_PER_DAY, minutes, slot_start, time_literal
+from barloom.functions.clock import day_of, minutes, slot_start
 from barloom.operators.dedup import has_key, keyless, marked_union, unique_marked_bars
-from barloom.operators.pruning import any_of, day_ranges
-from barloom.operators.segments import gather_days
 from barloom.operators.summary import (
     DEFAULT_INTERVAL_MINUTES,
     MART_COLUMNS,
@@ -24,9 +23,11 @@ from barloom.operators.summary import (
     mart_columns,
     merge_summaries,
 )
-from barloom.schema import BAR
+from barloom.plans.bronze import check_lines
+from barloom.schema import BAR, KEY, SYMBOL_DAY
 from barloom.sinks.table import StoredTable
-from barloom.sources.bar_text import faulty_rows, sound_bars
+from barloom.sources.bar_text import INTRADAY
+from barloom.sources.raw_csv import placed_lines
 from barloom.streaming.job import StreamJob
 
 
@@ -43,8 +44,10 @@ class UniqueBars(StreamJob):
         self.table("quarantine").append(keyless(rows), batch)
         seen, rows = self.bars, rows.where(has_key())
         if not seen.has_batch(batch):
-            known = seen.read(seen.parts_of(rows)) if seen.exists() else rows.limit(0)
-            bars = unique_marked_bars(gather_days(marked_union(known, rows)))
+            known = rows.limit(0)
+            if seen.exists():
+                known = seen.read_around(rows, KEY, set(seen.parts_of(rows)) & set(seen.parts()))
+            bars = unique_marked_bars(marked_union(known, rows))
             seen.append(bars.where("is_new").select(*BAR), batch)
         return seen.read_last_write()
 
@@ -64,27 +67,33 @@ class DailyMart(UniqueBars):
     @property
     def mart(self) -> StoredTable:
         """The mart's columns, and beside them the bars that later batches compete with."""
-        return self.table("mart", by_day="date")
+        return self.table("mart", by_day="date", key=("symbol", "date"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         def present(summaries: DataFrame) -> DataFrame:
             return summaries.select(*mart_columns(self.interval_minutes), *SUMMARY_BARS)
 
         def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return present(merge_summaries(stored.unionByName(fresh), ["symbol", "date"]))
+            return present(merge_summaries(stored.unionByName(fresh), self.mart.key))
 
-        self.mart.merge(present(daily_summaries(self.admit(rows, batch))), combine, batch)
+        fresh = present(daily_summaries(self.admit(rows, batch)))
+        self.mart.merge(fresh, combine, batch, touched=self.bars.version().written)
 
     def result(self) -> DataFrame:
         return self.mart.read().select(*MART_COLUMNS)
 
 
 class RawFolderMart(DailyMart):
-    """Keep the daily mart of CSV rows that are still text. Unreadable ones go to ``rejects``."""
+    """Keep the daily mart of the intraday bars in CSV files, as ``stream_files`` delivers them."""
+
+    @property
+    def typed(self) -> StoredTable:
+        """Every data line: intraday bars, monthly bars and the quarantine, each kept apart."""
+        return self.table("typed", by_value="kind")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.table("rejects").append(faulty_rows(rows), batch)
-        super().process(sound_bars(rows), batch)
+        self.typed.append(check_lines(placed_lines(rows)), batch)
+        super().process(self.typed.read_last_write([INTRADAY]).select(*BAR), batch)
 
 
 def _total_activity(parts: DataFrame) -> DataFrame:
@@ -113,7 +122,7 @@ def sliding_activity(bars: DataFrame, slide_minutes: int = 15, slides: int = 4)
         )
     )
     starts = [F.col("window_start") - minutes(back * slide_minutes) for back in range(slides)]
-    copies = slots.repartition("symbol").withColumn("window_start", F.explode(F.array(*starts)))
+    copies = slots.withColumn("window_start", F.explode(F.array(*starts)))
     return _total_activity(copies)
 
 
@@ -123,7 +132,7 @@ class SlidingActivity(UniqueBars):
     @property
     def windows(self) -> StoredTable:
         """All windows with bars, the newest included."""
-        return self.table("windows", by_day="window_start")
+        return self.table("windows", by_day="window_start", key=("symbol", "window_start"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         fresh = sliding_activity(self.admit(rows, batch))
@@ -133,14 +142,14 @@ class SlidingActivity(UniqueBars):
         return self.windows.read()
 
 
-def join_stretches(stretches: DataFrame, gap_minutes: int) -> DataFrame:
-    """Join each symbol's stretches of trading that overlap or lie at most the gap apart."""
-    in_order = Window.partitionBy("symbol").orderBy("session_start", "session_end")
+def join_stretches(stretches: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataFrame:
+    """Join each group's stretches of trading that overlap or lie at most the gap apart."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         stretches.withColumn("follows_gap", F.col("session_start") > reached + minutes(gap_minutes))
         .withColumn("session_no", F.count_if("follows_gap").over(in_order))
-        .groupBy("symbol", "session_no")
+        .groupBy(*keys, "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
@@ -173,25 +182,16 @@ class TradingSessions(UniqueBars):
 
     @property
     def sessions(self) -> StoredTable:
-        """All sessions, open ones included, filed under the day on which they end."""
-        return self.table("sessions", by_day="session_end")
+        """All sessions, open ones included. They are stored cut at midnight and joined on reading."""
+        return self.table("sessions", by_day="trade_date", key=SYMBOL_DAY)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        stretches = stretches_of(self.admit(rows, batch), self.gap_minutes)
-        days = sorted(self.bars.version().written)
-        if days and self.sessions.exists():
-            days = sorted({*days, *self.sessions.parts_of(self._sessions_near(days))})
-            stretches = stretches.unionByName(self.sessions.read(days))
-        self.sessions.replace(join_stretches(stretches, self.gap_minutes), days, batch)
+        def joined(*stretches: DataFrame) -> DataFrame:
+            return join_stretches(reduce(DataFrame.union, stretches), SYMBOL_DAY, self.gap_minutes)
+
+        fresh = stretches_of(self.admit(rows, batch), self.gap_minutes)
+        fresh = joined(fresh.withColumn("trade_date", day_of("session_start")))
+        self.sessions.merge(fresh, joined, batch, touched=self.bars.version().written)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
-
-    def _sessions_near(self, days: list[str]) -> DataFrame:
-        gap, one_day = minutes(self.gap_minutes), minutes(MINUTES_PER_DAY)
-        is_near = any_of(
-            (F.col("session_end") >= time_literal(first) - gap)
-            & (F.col("session_start") <= time_literal(last) + one_day + gap)
-            for first, last in day_ranges([date.fromisoformat(day) for day in days])
-        )
-        return self.sessions.read().where(is_near)
+        return join_stretches(self.sessions.read(), ["symbol"], self.gap_minutes)
