@@ -1,166 +1,129 @@
-"""Nearest neighbours by cosine, without comparing every symbol with every other.
+"""Nearest neighbours by cosine, by descent on a neighbour graph (Dong, Charikar and Li, 2011).
 
-Vectors are sorted into cells around k-means centres, and each symbol searches only the cells
-nearest to it (an inverted file; Jegou et al., 2011). How many cells that takes depends on the
-data, so it is measured: a fixed number of symbols are answered exactly, and all symbols then search
-as many cells as those needed to reach the wanted recall. Similarities are always exact.
+Symbols are only ever compared within *pools* of bounded size. The first pools are runs of symbols
+with similar random-hyperplane hashes. After that, each symbol pools those it points to with those
+that point to it, since a neighbour's neighbour is likely to be near too. A pass thus costs the same
+per symbol at any size of the market. Passes repeat until the graph settles. Similarities are exact.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.series import to_lists, to_matrix
+from barloom.operators.joins import HotKeys
+from barloom.operators.ordering import with_sort_position
 from barloom.workspace import materialize
 
-MIN_CELL_SIZE = 128
-MAX_CELLS = 16_384
-# The centres are sent to every executor; this keeps them within 32 MB.
-MAX_CENTRE_VALUES = 4_000_000
-TRAINING_ROWS_PER_CELL = 64
-TRIAL_SYMBOLS = 256
-TILE_ROWS = 1_024
-
-_MATCH_SCHEMA = "symbol string, neighbour string, similarity double, cell long"
-
-Centres = dict[int, np.ndarray]
-
-
-def _best_matches(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """For each seeker, the ``count`` most similar members other than itself."""
-    members = members.sort_by("symbol")
-    # Rounding lets equal vectors tie in whichever order the products were summed.
-    similarity = (to_matrix(seekers["vector"]) @ to_matrix(members["vector"]).T).round(12)
-    rows = np.arange(seekers.num_rows)
-    own_place = pc.index_in(seekers["symbol"], members["symbol"]).fill_null(-1).to_numpy()
-    similarity[rows[own_place >= 0], own_place[own_place >= 0]] = -np.inf
-
-    matches = []
-    for _ in range(count):
-        best = similarity.argmax(axis=1)
-        found = {
-            "symbol": seekers["symbol"],
-            "neighbour": members["symbol"].take(best),
-            "similarity": similarity[rows, best],
-            "cell": members["cell"].take(best),
-        }
-        matches.append(pa.table(found).filter(np.isfinite(found["similarity"])))
-        similarity[rows, best] = -np.inf
-    return pa.concat_tables(matches)
-
-
-def _keep_best(matches: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour")
-    placed = matches.withColumn("place", F.row_number().over(best_first))
-    return placed.where(F.col("place") <= count)
+HASH_BITS = 32
+
+_EDGE_SCHEMA = "symbol string, neighbour string, similarity double"
+_POOLS_AT_ONCE = 512
+
+
+def _hashed_pools(vectors: DataFrame, tables: int, size: int) -> DataFrame:
+    """In each table, all symbols in order of their hash, cut into equal runs of at most ``size``."""
 
+    @F.arrow_udf("array<long>")
+    def hashes(column: pa.Array) -> pa.Array:
+        matrix = to_matrix(column)
+        planes = np.random.default_rng(0).normal(size=(tables, matrix.shape[1], HASH_BITS))
+        return to_lists(((matrix @ planes > 0) @ (1 << np.arange(HASH_BITS))).T)
 
-def _with_nearest_cells(vectors: DataFrame, centres: Centres, count: int) -> DataFrame:
-    """One row per vector and each of its ``count`` nearest cells."""
-    numbers, matrix = np.array(list(centres)), np.array(list(centres.values()))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, TILE_ROWS):
-                rows = batch.slice(start, TILE_ROWS)
-                distance = -(to_matrix(rows["vector"]) @ matrix.T)
-                nearest = numbers[distance.argpartition(count - 1, axis=1)[:, :count]]
-                yield rows.append_column("cells", to_lists(nearest))
-
-    schema = "symbol string, vector array<double>, cells array<long>"
-    assigned = materialize(vectors.mapInArrow(assign, schema))
-    return assigned.select("symbol", "vector", F.explode("cells").alias("cell"))
-
-
-def _train_centres(members: DataFrame, cells: int, total: int) -> dict[int, np.ndarray]:
-    training = members.sample(min(1.0, TRAINING_ROWS_PER_CELL * cells / total), seed=0)
-    kmeans = KMeans(k=cells, maxIter=8, initMode="random", distanceMeasure="cosine", seed=0)
-    model = kmeans.fit(training.select(array_to_vector(F.col("vector")).alias("features")))
-    return dict(enumerate(model.clusterCenters()))
-
-
-def _cells_to_search(
-    vectors: DataFrame, members: DataFrame, centres: Centres, count: int, recall: float
-) -> int:
-    trial = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(TRIAL_SYMBOLS).collect()
-    seekers = pa.Table.from_pylist([row.asDict() for row in trial])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_matches(seekers, pa.table(batch), count).to_batches()
-
-    matrix = np.array(list(centres.values()))
-    closeness = {row.symbol: dict(zip(centres, matrix @ row.vector)) for row in trial}
-    needed = [
-        sum(other >= closeness[row.symbol][row.cell] for other in closeness[row.symbol].values())
-        for row in _keep_best(members.mapInArrow(search, _MATCH_SCHEMA), count).collect()
-    ]
-    # No cell is empty, so count + 1 of them always hold enough other symbols.
-    return min(len(centres), max(count + 1, math.ceil(np.quantile(needed, recall))))
-
-
-def _search_cells(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Match seekers with the members of their cells, in tiles so that a full cell is shared out."""
-    sides = {"seeker": seekers, "member": members}
-    seeker_tiles, member_tiles = (
-        rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_tiles"))
-        for side, rows in sides.items()
+    hashed = vectors.select("*", F.posexplode(hashes("vector")).alias("table", "hash"))
+    total = max(1, vectors.count())
+    place = (F.col("sort_position") - 1) * math.ceil(total / size)
+    return with_sort_position(hashed, ["table", "hash", "symbol"]).select(
+        F.call_function("div", place, F.lit(total)).alias("pool"),
+        "symbol",
+        "vector",
+        F.lit(-math.inf).alias("worst"),
     )
-    # At most MAX_CELLS rows.
-    grid = F.broadcast(seeker_tiles.join(member_tiles, "cell"))
 
-    def tiled(side: str, other: str) -> DataFrame:
-        return sides[side].join(grid, "cell").select(
-            "symbol",
-            "vector",
-            "cell",
-            F.lit(side == "seeker").alias("is_seeker"),
-            F.pmod(F.xxhash64("symbol"), F.col(f"{side}_tiles")).alias(f"{side}_tile"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
-        )
 
-    def search(tile: pa.Table) -> pa.Table:
-        seeking, sought = tile.filter(tile["is_seeker"]), tile.filter(pc.invert(tile["is_seeker"]))
-        if not (seeking.num_rows and sought.num_rows):
-            return pa.table({})
-        return _best_matches(seeking, sought, count)
+def _first_by(edges: DataFrame, end: str, other_end: str, count: int) -> DataFrame:
+    best_first = Window.partitionBy(end).orderBy(F.desc("similarity"), other_end)
+    placed = edges.withColumn("place", F.row_number().over(best_first))
+    return placed.where(F.col("place") <= count)
+
 
-    tiles = tiled("seeker", "member").unionByName(tiled("member", "seeker"))
-    return tiles.groupBy("cell", "seeker_tile", "member_tile").applyInArrow(search, _MATCH_SCHEMA)
+def _neighbour_pools(vectors: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
+    """A pool per symbol. Each member knows the ``worst`` similarity that it would still take."""
+    pointing = _first_by(graph, "neighbour", "symbol", degree).select("neighbour", "symbol")
+    members = graph.select("symbol", "neighbour").union(pointing).toDF("pool", "symbol").distinct()
+    last = graph.where(F.col("place") == degree).select("symbol", F.col("similarity").alias("worst"))
+    known = vectors.join(last, "symbol", "left").fillna(-math.inf, "worst")
+    hot = HotKeys.find(graph.select(F.col("neighbour").alias("symbol")), ["symbol"])
+    return hot.join(members, known, spread_by="pool")
+
+
+def _offers_of_pools(pools: pa.ListArray, degree: int) -> pa.RecordBatch:
+    members, found, start = pools.flatten(), [], 0
+    vectors, worst = to_matrix(members.field("vector")), members.field("worst").to_numpy()
+    for end in pools.value_lengths().to_numpy().cumsum():
+        # Rounding lets equal vectors tie in whichever order the products were summed.
+        similarity = (vectors[start:end] @ vectors[start:end].T).round(12)
+        np.fill_diagonal(similarity, -np.inf)
+        cut = np.sort(similarity, axis=1)[:, -min(degree, end - start), None]
+        row, column = np.nonzero((similarity >= cut) & (similarity > worst[start:end, None]))
+        found.append((start + row, start + column, similarity[row, column]))
+        start = end
+    rows, columns, similarities = map(np.concatenate, zip(*found))
+    symbols = members.field("symbol")
+    codes = symbols.dictionary_encode().indices.to_numpy().astype(np.int64)
+    once = np.unique(codes[rows] * len(codes) + codes[columns], return_index=True)[1]
+    offers = [symbols.take(rows[once]), symbols.take(columns[once]), similarities[once]]
+    return pa.record_batch(offers, ["symbol", "neighbour", "similarity"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch], degree: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _POOLS_AT_ONCE):
+            yield _offers_of_pools(batch["members"].slice(start, _POOLS_AT_ONCE), degree)
+
+
+def _offers(pools: DataFrame, degree: int) -> DataFrame:
+    """The edges within pools that would improve their symbol's list."""
+    members = F.collect_list(F.struct("symbol", "vector", "worst")).alias("members")
+    gathered = pools.groupBy("pool").agg(members)
+    return gathered.mapInArrow(partial(_compare, degree=degree), _EDGE_SCHEMA)
+
+
+def _best_edges(offers: DataFrame, graph: DataFrame | None, degree: int) -> DataFrame:
+    edges = offers.withColumn("is_new", F.lit(True))
+    if graph is not None:
+        edges = edges.unionByName(graph.drop("place").withColumn("is_new", F.lit(False)))
+    distinct = edges.groupBy("symbol", "neighbour").agg(
+        F.max("similarity").alias("similarity"), F.bool_and("is_new").alias("is_new")
+    )
+    return materialize(_first_by(distinct, "symbol", "neighbour", degree))
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int = 5, recall: float = 0.95, min_cell_size: int = MIN_CELL_SIZE
+    vectors: DataFrame,
+    count: int = 5,
+    degree: int = 20,
+    hash_tables: int = 8,
+    settled_below: float = 0.05,
 ) -> DataFrame:
-    """For every stored ``(symbol, vector)`` row of length 1, ``count`` similar other symbols."""
-    vectors = vectors.select("symbol", "vector")
-    # Ties go to smaller symbols, so of many equal vectors only the first few can ever be returned.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("symbol"))
-    members = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
-    members = materialize(members.drop("copy_no"))
-
-    total, width = members.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    balanced = total // max(min_cell_size, math.isqrt(total))
-    cells = min(balanced, MAX_CELLS, MAX_CENTRE_VALUES // width)
-    if cells <= count + 1:
-        # Every symbol would search all of so few cells anyway.
-        only_cell = F.lit(0).cast("bigint")
-        seekers, members = (rows.withColumn("cell", only_cell) for rows in (vectors, members))
-    else:
-        centres = _train_centres(members, cells, total)
-        members = _with_nearest_cells(members, centres, 1)
-        used = sorted(row.cell for row in members.select("cell").distinct().collect())
-        centres = {cell: centres[cell] for cell in used}
-        searched = _cells_to_search(vectors, members, centres, count, recall)
-        seekers = _with_nearest_cells(vectors, centres, searched)
-    best = _keep_best(_search_cells(seekers, members, count), count)
-    return best.select("symbol", "place", "neighbour", "similarity")
+    """For every stored ``(symbol, vector)`` row of length 1, ``count`` similar other symbols.
+
+    The graph keeps ``degree`` neighbours per symbol; more raise recall and cost. It has settled
+    when a pass replaces under ``settled_below`` of the results.
+    """
+    vectors, degree = vectors.select("symbol", "vector"), max(degree, count)
+    pools, graph = _hashed_pools(vectors, hash_tables, size=2 * degree + 2), None
+    while True:
+        graph = _best_edges(_offers(pools, degree), graph, degree)
+        results = graph.where(F.col("place") <= count)
+        replaced = results.agg(F.avg(F.col("is_new").cast("int"))).first()[0]
+        if not replaced or replaced < settled_below:
+            return results.select("symbol", "place", "neighbour", "similarity")
+        pools = _neighbour_pools(vectors, graph, degree)
