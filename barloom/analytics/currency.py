@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from barloom.functions.prices import TICKS_PER_UNIT, to_ticks
 from barloom.operators.joins import join_as_of
 from barloom.schema import KEY
+from barloom.workspace import materialize
 
 
 def convert(bars: DataFrame, pair: str, max_age_minutes: int = 60) -> DataFrame:
     """Multiply every other symbol's close by the latest close of ``pair``, if recent enough."""
+    bars = materialize(bars.select(*KEY, "close_price"))
     rates = bars.where(F.col("symbol") == pair).select(
         F.col("bar_time").alias("rate_time"), F.col("close_price").alias("exchange_rate")
     )
-    closes = bars.where(F.col("symbol") != pair).select(*KEY, "close_price")
+    closes = bars.where(F.col("symbol") != pair)
     joined = join_as_of(closes, rates, "bar_time", "rate_time", max_age_minutes, spread_by="symbol")
     converted = to_ticks("close_price") * to_ticks("exchange_rate") / TICKS_PER_UNIT**2
     return joined.select(*closes.columns, *rates.columns, converted.alias("converted_close"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analytics import (
+    backtest,
     clipping,
     currency,
     drawdown,
@@ -21,19 +22,16 @@ from barloom.analytics import (
 from barloom.operators.daily import daily_changes
 from barloom.operators.dedup import latest_bars, monthly_bars, priced_bars, traded_bars, unique_bars
 from barloom.operators.neighbours import nearest_neighbours
-from barloom.operators.segments import Segments, gather_days
+from barloom.operators.segments import Segments
 from barloom.operators.vectors import return_vectors
+from barloom.schema import KEY
 from barloom.sinks.table import StoredTable
 from barloom.sources.tables import read_table
-from barloom.workspace import run_folder
-
-
-def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "time_series")
+from barloom.workspace import materialize, run_folder
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gather_days(_landed(spark, data_dir))
+    return read_table(spark, data_dir, "time_series")
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +40,15 @@ def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _blocks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Segments]:
     """Priced bars for work that stays within a day's partition."""
-    rows = _landed(spark, data_dir)
+    rows = _rows(spark, data_dir)
     segments = Segments.plan(rows)
     return priced_bars(segments.gather(rows)), segments
 
 
 def _histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Segments]:
-    """Priced bars for work that moves them across days, and so gains nothing from gathering."""
-    rows = _landed(spark, data_dir)
-    return priced_bars(rows), Segments.plan(rows)
+    """Closes for work along whole histories. That reads them several times, so they are stored."""
+    closes = materialize(_priced(spark, data_dir).select(*KEY, "close_price"))
+    return closes, Segments.plan(closes)
 
 
 def resample_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -81,7 +79,8 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar the high, low and volume of the 24 hours up to it."""
-    return intraday.trailing_day_range(*_histories(spark, data_dir))
+    rows = _rows(spark, data_dir)
+    return intraday.trailing_day_range(priced_bars(rows), Segments.plan(rows))
 
 
 def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +160,7 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converted_rates(spark: SparkSession, data_dir: str, pair: str = "QUVLOM") -> DataFrame:
     """Express every close in another currency at the exchange rate of its time."""
-    return currency.convert(priced_bars(_landed(spark, data_dir)), pair)
+    return currency.convert(_priced(spark, data_dir), pair)
 
 
 def watchlist_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +169,14 @@ def watchlist_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.daily_summary(unique_bars(_rows(spark, data_dir)), lists)
 
 
+def strategy_backtest(
+    spark: SparkSession, data_dir: str, lookback_days: int = 5, trade_cost: float = 0.001
+) -> DataFrame:
+    """Replay a trend-following rule over each watchlist, beside simply holding its symbols."""
+    lists = read_table(spark, data_dir, "watchlists")
+    return backtest.backtest(_priced(spark, data_dir), lists, lookback_days, trade_cost)
+
+
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily returns of symbols that are watched together."""
     lists = read_table(spark, data_dir, "watchlists")
@@ -204,9 +211,9 @@ def detected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate every bar's prices and volume in the units in force after all detected splits."""
-    return splits.adjust_for_splits(*_blocks(spark, data_dir))
+    return splits.adjust_for_splits(materialize(latest_bars(_rows(spark, data_dir))))
 
 
 def split_adjusted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each symbol's whole-history change as quoted beside the one that allows for splits."""
-    return splits.whole_history_changes(splits.adjust_for_splits(*_blocks(spark, data_dir)))
+    return splits.whole_history_changes(split_adjusted_history(spark, data_dir))

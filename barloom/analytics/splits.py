@@ -12,9 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.clock import day_of
 from barloom.operators.daily import dated, symbol_days
 from barloom.operators.joins import HotKeys
-from barloom.operators.segments import Segments
 from barloom.schema import KEY, PRICE_TYPE, PRICES, SYMBOL_DAY
 
 # New units per old unit. The inverse of each is a reverse split.
@@ -88,23 +88,25 @@ def detect_splits(bars: DataFrame) -> DataFrame:
     return splits.select("symbol", "trade_date", "split_ratio", *prices)
 
 
-def adjust_for_splits(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
-    """Every bar in today's units. ``split_factor`` is the product of all later split ratios."""
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-    later = F.product("split_ratio").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-    factors = _days_with_splits(bars).select("symbol", "trade_date", later.alias("split_factor"))
-    factors = factors.where(F.col("split_factor").isNotNull())
-    bars = dated(bars)
-    if (segments or Segments.plan(bars)).has_dense_days:
-        restated = HotKeys.find(bars, SYMBOL_DAY).join(bars, factors, "bar_time", how="left")
-    else:
-        restated = bars.join(factors, list(SYMBOL_DAY), "left")
-    factor = F.coalesce("split_factor", F.lit(1.0))
+def adjust_for_splits(bars: DataFrame) -> DataFrame:
+    """Every keyed bar in today's units, whether it has a usable close or not.
+
+    Splits are found among the bars that have one. ``split_factor`` is the product of the ratios of
+    all splits after the bar's day.
+    """
+    found = detect_splits(bars.where(F.col("close_price") > 0)).groupBy("symbol").agg(
+        F.sort_array(F.collect_list(F.struct("trade_date", "split_ratio"))).alias("splits")
+    )
+    later = F.filter("splits", lambda split: split["trade_date"] > day_of("bar_time"))
+    product = F.aggregate(later, F.lit(1.0), lambda total, split: total * split["split_ratio"])
+    restated = HotKeys.find(bars, ["symbol"]).join(bars, found, "bar_time", how="left")
+    restated = restated.withColumn("split_factor", F.coalesce(product, F.lit(1.0)))
+    factor = F.col("split_factor")
     return restated.select(
         *KEY,
         "close_price",
         "volume",
-        factor.alias("split_factor"),
+        factor,
         *[
             (F.col(name).cast("double") / factor).alias(f"adjusted_{name.removesuffix('_price')}")
             for name in PRICES
@@ -114,10 +116,11 @@ def adjust_for_splits(bars: DataFrame, segments: Segments | None = None) -> Data
 
 
 def whole_history_changes(adjusted: DataFrame) -> DataFrame:
-    """Per symbol, the percent change from its first close to its last, quoted and adjusted."""
+    """Per symbol, the percent change from its first positive close to its last, and all volume."""
+    time = F.when(F.col("close_price") > 0, F.col("bar_time"))
 
     def change(close: str) -> Column:
-        first, last = (end(F.col(close).cast("double"), "bar_time") for end in (F.min_by, F.max_by))
+        first, last = (end(F.col(close).cast("double"), time) for end in (F.min_by, F.max_by))
         return (last / first - 1) * 100
 
     return adjusted.groupBy("symbol").agg(

@@ -284,3 +284,24 @@ MONTHLY_CHANGE_GRID = f"""
         {_MONTH_CELLS}
     FROM (SELECT *, {percent_change("open_price", "close_price")} AS change FROM {MONTHLY_BARS})
     GROUP BY symbol, calendar_year"""
+
+STRATEGY_BACKTEST = f"""
+    WITH signals AS (
+        SELECT *, coalesce(ticks > lag(ticks, 5) OVER days, false) AS is_up,
+            ticks / lag(ticks) OVER days AS ratio, ticks / first(ticks) OVER days AS held
+        FROM {DAILY_CLOSES} WINDOW days AS (PARTITION BY symbol ORDER BY trade_date)),
+    positions AS (
+        SELECT *, lag(is_up, 1, false) OVER days AS is_in, lag(is_up, 2, false) OVER days AS was_in
+        FROM signals WINDOW days AS (PARTITION BY symbol ORDER BY trade_date)),
+    accounts AS MATERIALIZED (
+        SELECT *, product(if(was_in, ratio, 1) * if(is_in = was_in, 1, 0.999))
+            OVER (PARTITION BY symbol ORDER BY trade_date) AS worth
+        FROM positions),
+    members AS (FROM {LIST_MEMBERS} SEMI JOIN accounts USING (symbol)),
+    list_days AS (SELECT DISTINCT list_id, trade_date FROM members JOIN accounts USING (symbol))
+    SELECT list_id, grid.trade_date, avg(coalesce(worth, 1)) AS strategy_value,
+        avg(coalesce(held, 1)) AS hold_value, count(*) FILTER (is_in) AS invested_symbols
+    FROM (FROM list_days JOIN members USING (list_id)) AS grid
+    ASOF LEFT JOIN accounts
+        ON grid.symbol = accounts.symbol AND grid.trade_date >= accounts.trade_date
+    GROUP BY ALL"""

@@ -1,18 +1,18 @@
 """Turning points: the peaks and troughs that a reversal of some percent confirmed.
 
 The search is a walk whose whole state is one candidate bar and the direction in which it is an
-extreme. A long history is cut into one segment per block of time, and a segment does not know the
+extreme. A long history is cut into segments of a fixed size, and a segment does not know the
 state it inherits. But the first bar that changes any state is a new high or low of the segment, and
 from that bar on the past no longer matters. So each segment lists where a walk from each such bar
 would end, the short lists are chained per symbol, and every segment then walks from its true
-starting state, in parallel.
+starting state, in parallel. Each step of a walk covers a whole rise or fall with array operations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,13 @@ from barloom.functions.prices import from_ticks, to_ticks
 from barloom.functions.series import rows_of_symbol
 from barloom.operators.segments import SEGMENT, Segments
 from barloom.schema import KEY
+from barloom.workspace import materialize
 
 UP, DOWN = 1, -1
 
+# The bars searched for a reversal at first; the stretch grows until one is found.
+_FIRST_REACH = 128
+
 _POINT_SCHEMA = "symbol string, bar_time timestamp_ntz, ticks long, direction long"
 _CANDIDATE_SCHEMA = f"{_POINT_SCHEMA}, segment long"
 
@@ -38,53 +42,66 @@ def _turn(direction: int, level: int, price: int, percent: int) -> int:
     return -direction if -advance * 100 >= level * percent else 0
 
 
-def _walk(prices: list[int], start: Candidate, percent: int) -> Iterator[Candidate]:
-    """Every ``(index, direction)`` that is the candidate at some point, from ``start`` on."""
+def _leg(prices: np.ndarray, start: Candidate, percent: int) -> tuple[int, int | None]:
+    """The extreme that a candidate leads to, and the bar that confirms it if one does."""
     first, direction = start
-    level = prices[first]
-    yield start
-    for index in range(first + 1, len(prices)):
-        if turn := _turn(direction, level, prices[index], percent):
-            direction, level = turn, prices[index]
-            yield index, direction
-
-
-def _entries(prices: list[int], percent: int) -> Iterator[Candidate]:
+    reach = _FIRST_REACH
+    while True:
+        signed = direction * prices[first : first + reach]
+        best = np.maximum.accumulate(signed)
+        reversed_at = ((best - signed) * 100 >= best * (direction * percent)).argmax()
+        if reversed_at:
+            return first + signed[:reversed_at].argmax(), first + reversed_at
+        if first + reach >= len(prices):
+            return first + signed.argmax(), None
+        reach *= 4
+
+
+def _entries(prices: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The new highs and lows, until they are so far apart that no state can have survived."""
-    extremes = {UP: prices[0] - 1, DOWN: prices[0] + 1}
-    for index, price in enumerate(prices):
-        for direction in (UP, DOWN):
-            if direction * (price - extremes[direction]) > 0:
-                extremes[direction] = price
-                yield index, direction
-        if _turn(UP, extremes[UP], extremes[DOWN], percent) == DOWN:
-            return
+    highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
+    end = np.count_nonzero((highs - lows) * 100 < highs * percent) + 1
+    is_new = np.diff(np.column_stack([highs, lows])[:end], axis=0, prepend=0) != 0
+    indices, sides = np.nonzero(is_new)
+    return indices, np.array([UP, DOWN])[sides]
 
 
 def _passages(group: pa.Table, percent: int) -> pa.Table:
     """For one segment, the ways to enter it, in time order, and the candidate each one leaves."""
     group = group.sort_by("bar_time")
-    prices = group["ticks"].to_numpy().tolist()
-    ends: dict[Candidate, Candidate] = {}
-    entries = list(_entries(prices, percent))
-    for entry in entries:
+    prices = group["ticks"].to_numpy()
+    known_ends: dict[Candidate, Candidate] = {}
+
+    def end_of(candidate: Candidate) -> Candidate:
         trail = []
-        for candidate in _walk(prices, entry, percent):
+        while candidate not in known_ends:
             trail.append(candidate)
-            if candidate in ends:
-                break
-        ends.update(dict.fromkeys(trail, ends.get(trail[-1], trail[-1])))
+            extreme, confirming = _leg(prices, candidate, percent)
+            if confirming is None:
+                known_ends[candidate] = (extreme, candidate[1])
+            else:
+                candidate = (confirming, -candidate[1])
+        known_ends.update(dict.fromkeys(trail, known_ends[candidate]))
+        return known_ends[candidate]
+
+    indices, directions = _entries(prices, percent)
+    ends = np.zeros((len(indices), 2), np.int64)
+    while (waiting := ends[:, 1] == 0).any():
+        entry = (indices[waiting][0], directions[waiting][0])
+        # All entries on the way to one extreme end alike.
+        on_the_way = (directions == entry[1]) & (indices <= _leg(prices, entry, percent)[0])
+        ends[waiting & on_the_way] = end_of(entry)
 
     # Of consecutive entries in one direction with one end, the furthest stands for all.
-    kept = [list(run)[-1] for _, run in groupby(entries, key=lambda entry: (entry[1], ends[entry]))]
-    last = group.take([ends[entry][0] for entry in kept])
+    kept = np.diff(np.column_stack([directions, ends]), axis=0, append=0).any(axis=1)
+    last = group.take(ends[kept, 0])
     return rows_of_symbol(
         group,
         **{name: last[name] for name in ("segment", "bar_time", "ticks")},
-        direction=[ends[entry][1] for entry in kept],
-        entry_no=list(range(len(kept))),
-        entry_ticks=[prices[index] for index, _ in kept],
-        entry_direction=[direction for _, direction in kept],
+        direction=ends[kept, 1],
+        entry_no=np.flatnonzero(kept),
+        entry_ticks=prices[indices[kept]],
+        entry_direction=directions[kept],
     )
 
 
@@ -107,25 +124,30 @@ def _chain(passages: pa.Table, percent: int) -> pa.Table:
 def _confirmed(group: pa.Table, percent: int) -> pa.Table:
     """Walk one segment from its first row: the symbol's first bar or the inherited candidate."""
     group = group.sort_by("bar_time")
-    steps = _walk(group["ticks"].to_numpy().tolist(), (0, group["direction"][0].as_py()), percent)
-    turns = [(old, new) for old, new in pairwise(steps) if old[1] != new[1]]
-    points = group.take(pa.array([old[0] for old, _ in turns], pa.int64()))
+    prices, turns = group["ticks"].to_numpy(), []
+    candidate = (0, group["direction"][0].as_py())
+    while None not in (leg := _leg(prices, candidate, percent)):
+        turns.append((*leg, candidate[1]))
+        candidate = (leg[1], -candidate[1])
+    extremes, confirming, directions = np.array(turns, np.int64).reshape(-1, 3).T.copy()
     return rows_of_symbol(
         group,
-        bar_time=points["bar_time"],
-        ticks=points["ticks"],
-        direction=pa.array([old[1] for old, _ in turns], pa.int64()),
-        confirmed_at=group["bar_time"].take(pa.array([new[0] for _, new in turns], pa.int64())),
+        bar_time=group["bar_time"].take(extremes),
+        ticks=prices[extremes],
+        direction=directions,
+        confirmed_at=group["bar_time"].take(confirming),
     )
 
 
 def swing_points(bars: DataFrame, segments: Segments | None = None, percent: int = 3) -> DataFrame:
     """Each symbol's alternating peaks and troughs, with the time of the bar that confirmed them."""
+    if percent < 1:
+        raise ValueError("A reversal must be of at least one percent.")
     segments = segments or Segments.plan(bars)
     bars = bars.select(*KEY, to_ticks("close_price").alias("ticks"), F.lit(UP).alias("direction"))
-    rows = bars.withColumn("segment", F.when(segments.is_long(), segments.block()).otherwise(0))
+    rows = segments.short(bars).drop("is_lead_in")
     if segments.any_long:
-        long = rows.where(segments.is_long())
+        long = materialize(segments.long(bars).drop("is_lead_in"))
         passages = long.groupBy(*SEGMENT).applyInArrow(
             lambda group: _passages(group, percent),
             f"{_CANDIDATE_SCHEMA}, entry_no long, entry_ticks long, entry_direction long",
@@ -133,7 +155,7 @@ def swing_points(bars: DataFrame, segments: Segments | None = None, percent: int
         inherited = passages.groupBy("symbol").applyInArrow(
             lambda group: _chain(group, percent), _CANDIDATE_SCHEMA
         )
-        rows = rows.unionByName(inherited)
+        rows = rows.unionByName(long).unionByName(inherited)
 
     points = rows.groupBy(*SEGMENT).applyInArrow(
         lambda group: _confirmed(group, percent), f"{_POINT_SCHEMA}, confirmed_at timestamp_ntz"

@@ -22,7 +22,8 @@ SYMBOLS_PER_BLOCK = 64
 _MEMBERS_PER_TASK = 1_000
 
 
-def _join_members(members: DataFrame, by_symbol: DataFrame) -> DataFrame:
+def join_members(members: DataFrame, by_symbol: DataFrame) -> DataFrame:
+    """Join list members with the rows of their symbols, spreading the widely watched ones."""
     hot = HotKeys.find(members, ["symbol"], _MEMBERS_PER_TASK)
     return hot.join(members, by_symbol, spread_by="list_id")
 
@@ -33,7 +34,7 @@ def daily_summary(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     change = F.col("percent_diff")
     best_first = F.when(change.isNotNull(), F.struct(-change, "symbol"))
     return (
-        _join_members(list_members(watchlists), days)
+        join_members(list_members(watchlists), days)
         .groupBy("list_id", "trade_date")
         .agg(
             F.count("*").alias("traded_symbols"),
@@ -88,7 +89,7 @@ def _correlations_by_list(
     members = list_members(watchlists).where(F.col("list_size") > 1)
     blocks = F.ceil(F.col("list_size") / block_size)
     tiles = (
-        _join_members(members, series)
+        join_members(members, series)
         .withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("low_block", F.least("block", "partner"))

@@ -1,7 +1,7 @@
 """The ways to turn landed rows, with their repeats and revisions, into bars.
 
 Each is an aggregate, so copies of a row collapse before the shuffle however many there are. Rows
-that ``gather_days`` has partitioned need no shuffle at all, and keep their ``trade_date``.
+that ``Segments.gather`` has partitioned need no shuffle at all, and keep their ``trade_date``.
 """
 
 from __future__ import annotations

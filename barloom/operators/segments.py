@@ -1,7 +1,7 @@
 """Divide bars into pieces of bounded size, after counting how the rows are spread.
 
-Most work is done per symbol and day. If no such day is dense, rows are gathered by it once, and
-deduplication, daily aggregates and windows all follow without another shuffle of the bars.
+Much work is done per symbol and day. If no such day is dense, rows are gathered by it once, and
+deduplication and windows follow without another shuffle of the bars.
 
 Running sums and extremes work on *blocks*: days, or minutes where days are dense.
 
@@ -22,7 +22,6 @@ from barloom.operators.daily import dated
 from barloom.operators.dedup import has_key
 from barloom.operators.ordering import with_preceding_total
 from barloom.schema import SYMBOL_DAY
-from barloom.workspace import estimated_bytes
 
 SEGMENT_SIZE = 32_768
 MAX_LISTED_SYMBOLS = 10_000
@@ -32,9 +31,6 @@ MAX_DAY_SIZE = 150_000
 MAX_DAY_SHARE = 0.02
 TINY_DAY_SIZE = 5_000
 
-GATHER_BYTES = 128 << 20
-GATHER_BYTES_SETTING = "spark.barloom.gather.minBytes"
-
 SEGMENT = ("symbol", "segment")
 
 
@@ -53,21 +49,29 @@ class Segments:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, size: int = SEGMENT_SIZE, day_size: int = MAX_DAY_SIZE
+        cls,
+        rows: DataFrame,
+        size: int = SEGMENT_SIZE,
+        day_size: int = MAX_DAY_SIZE,
+        day_share: float = MAX_DAY_SHARE,
+        max_listed: int = MAX_LISTED_SYMBOLS,
     ) -> Segments:
-        """Count rows per symbol and day. Landed rows serve as well as bars and cost less."""
+        """Count rows per symbol and day. Landed rows serve as well as bars and cost less.
+
+        The limits decide how the work is divided. No result depends on them.
+        """
         days = dated(rows.where(has_key())).groupBy(*SYMBOL_DAY).count()
         symbols = days.rollup("symbol").agg(
             F.sum("count").alias("rows"), F.max("count").alias("densest")
         )
         # The roll-up adds a row without a symbol, which holds the figures of the whole table.
         listed = symbols.where(F.col("symbol").isNull() | (F.col("rows") > min(size, day_size)))
-        found = listed.orderBy(F.desc("rows"), "symbol").limit(MAX_LISTED_SYMBOLS + 2).collect()
+        found = listed.orderBy(F.desc("rows"), "symbol").limit(max_listed + 2).collect()
         if not found:
             return cls(size, (), has_dense_days=False)
         whole, long = found[0], tuple(row.symbol for row in found[1:])
-        is_dense = whole.densest > min(day_size, max(MAX_DAY_SHARE * whole.rows, TINY_DAY_SIZE))
-        return cls(size, long if len(long) <= MAX_LISTED_SYMBOLS else None, is_dense)
+        is_dense = whole.densest > min(day_size, max(day_share * whole.rows, TINY_DAY_SIZE))
+        return cls(size, long if len(long) <= max_listed else None, is_dense)
 
     @property
     def any_long(self) -> bool:
@@ -107,6 +111,7 @@ class Segments:
             keys=["symbol"],
             block=self.block(),
             order=F.col("bar_time"),
+            blocks_at_once=MINUTES_PER_DAY if self.has_dense_days else None,
         )
         own = F.floor(F.col("_position") / self.size)
         furthest = F.floor((F.col("_position") + lead_in) / self.size)
@@ -123,15 +128,3 @@ class Segments:
         if self.long_symbols:
             return F.col("symbol").isin(*self.long_symbols)
         return F.lit(self.any_long)
-
-
-def gather_days(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-    """Partition landed rows by symbol and day where a count shows that to be safe.
-
-    ``counted`` is a cheaper table with the same symbols and times. A small input is neither counted
-    nor gathered: the count would cost more than the shuffle it saves.
-    """
-    worthwhile = int(rows.sparkSession.conf.get(GATHER_BYTES_SETTING, str(GATHER_BYTES)))
-    if estimated_bytes(rows) < worthwhile:
-        return dated(rows.where(has_key()))
-    return Segments.plan(rows if counted is None else counted).gather(rows)
