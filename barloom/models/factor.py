@@ -9,19 +9,14 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_GRAM_DAYS = 2_048
 
-
-def leading_direction(vectors: DataFrame, max_gram_days: int = MAX_GRAM_DAYS) -> np.ndarray:
+def leading_direction(vectors: DataFrame) -> np.ndarray:
     """The unit vector with the largest sum of squared dot products with all the vectors.
 
-    One pass sums a days-by-days matrix, whose size does not depend on the number of symbols. For
-    a calendar too long for that, Spark iterates over the vectors instead.
+    One pass sums a days-by-days matrix, whose size does not depend on the number of symbols.
     """
     rows = vectors.select(array_to_vector(F.col("vector")).alias("vector"))
     matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows))
-    if matrix.numCols() > max_gram_days:
-        return matrix.computeSVD(min(10, matrix.numCols())).V.toArray()[:, 0]
     return np.linalg.eigh(matrix.computeGramianMatrix().toArray()).eigenvectors[:, -1]
 
 
@@ -30,10 +25,10 @@ def _dot(direction: np.ndarray) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def factor_loadings(vectors: DataFrame, max_gram_days: int = MAX_GRAM_DAYS) -> DataFrame:
+def factor_loadings(vectors: DataFrame) -> DataFrame:
     """How much each stored return vector follows the factor, signed for a positive total."""
     if vectors.isEmpty():
         return vectors.select("symbol", "day_count", F.lit(0.0).alias("loading"))
-    loading = _dot(leading_direction(vectors, max_gram_days))
+    loading = _dot(leading_direction(vectors))
     sign = 1 if vectors.agg(F.sum(loading)).first()[0] >= 0 else -1
     return vectors.select("symbol", "day_count", (loading * sign).alias("loading"))

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom import files
 from barloom.operators.daily import daily_returns, daily_volumes, symbol_days
 from barloom.sinks.table import StoredTable
 from barloom.workspace import materialize
@@ -25,6 +27,15 @@ CLIP_PERCENT = 10.0
 DIRECTION_PENALTY = 0.01
 
 
+def _kept(spark: SparkSession, model: Model, root: str) -> Model:
+    """Save a model as the next version under ``<root>/models``, and load it from there."""
+    versions = files.list_names(spark, f"{root}/models")
+    folder = f"{root}/models/{max(map(int, versions), default=0) + 1:06d}"
+    model.save(draft := files.draft_beside(folder))
+    files.publish_draft(spark, draft, folder)
+    return type(model).load(folder)
+
+
 def volume_examples(bars: DataFrame) -> DataFrame:
     """Each day's log volume, and how far earlier means lay from the day before.
 
@@ -64,8 +75,8 @@ def forecast_volume(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
     if training.isEmpty():
         scored = test.withColumn("prediction", F.element_at("inputs", -1))
     else:
-        LinearRegression(solver="normal", regParam=1e-4).fit(training).save(f"{root}/model")
-        scored = LinearRegressionModel.load(f"{root}/model").transform(test)
+        fitted = LinearRegression(solver="normal", regParam=1e-4).fit(training)
+        scored = _kept(bars.sparkSession, fitted, root).transform(test)
     predicted = (F.col("naive") + F.col("prediction")).alias("predicted")
     forecast = scored.select("symbol", "trade_date", "actual", "naive", predicted)
     StoredTable(bars.sparkSession, f"{root}/errors").replace(forecast_errors(forecast))
@@ -99,6 +110,5 @@ def forecast_direction(bars: DataFrame, cutoff: date, root: str) -> DataFrame:
         return test.select(*columns, F.lit(None).cast("double").alias("up_probability")).limit(0)
 
     regression = LogisticRegression(regParam=DIRECTION_PENALTY, standardization=False, tol=1e-12)
-    regression.fit(training).save(f"{root}/model")
-    scored = LogisticRegressionModel.load(f"{root}/model").transform(test)
+    scored = _kept(bars.sparkSession, regression.fit(training), root).transform(test)
     return scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("up_probability"))

@@ -71,8 +71,11 @@ def _smooth(likelihood: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.n
     )
 
 
-def state_chances(observed: np.ndarray) -> np.ndarray:
-    """Fit rows of volatility, trend strength and volume. The columns follow ``REGIMES``."""
+def state_chances(observed: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Fit rows of volatility, trend strength and volume.
+
+    Returns each day's chance of each of the ``REGIMES``, and whether the fit converged.
+    """
     observed = (observed - observed.mean(axis=0)) / np.maximum(observed.std(axis=0), 1e-9)
     is_rough = observed[:, 0] > np.quantile(observed[:, 0], 0.75)
     first_guess = np.where(is_rough, 2, observed[:, 1] > np.quantile(observed[:, 1], 0.6))
@@ -89,10 +92,10 @@ def state_chances(observed: np.ndarray) -> np.ndarray:
         chances, counted = _smooth(
             np.exp(fit - fit.max(axis=1, keepdims=True)), moves / moves.sum(axis=1, keepdims=True)
         )
-        if np.abs(chances - previous).max() < 1e-9:
+        if converged := bool(np.abs(chances - previous).max() < 1e-9):
             break
     *others, turbulent = np.argsort(means[:, 0], kind="stable")
-    return chances[:, [*sorted(others, key=lambda state: means[state, 1]), turbulent]]
+    return chances[:, [*sorted(others, key=lambda state: means[state, 1]), turbulent]], converged
 
 
 def _label(days: pa.Table) -> pa.Table:
@@ -101,14 +104,16 @@ def _label(days: pa.Table) -> pa.Table:
         days[name].to_numpy().round(12) for name in ("volatility", "trend", "relative_volume")
     )
     observed = np.column_stack([np.log(volatility + 1e-6), np.abs(trend), np.log(volume)])
-    chances = state_chances(observed)
+    chances, converged = state_chances(observed)
     labelled = days.append_column("regime", pa.array(REGIMES).take(chances.argmax(axis=1)))
-    return labelled.append_column("confidence", pa.array(chances.max(axis=1)))
+    labelled = labelled.append_column("confidence", pa.array(chances.max(axis=1)))
+    return labelled.append_column("converged", pa.repeat(converged, days.num_rows))
 
 
 def label_regimes(bars: DataFrame) -> DataFrame:
     """Every trading day with its features, its likeliest ``regime`` and the chance of that."""
     days = market_features(bars)
     schema = days.schema.toNullable().add("regime", "string").add("confidence", "double")
-    labelled = days.groupBy().applyInArrow(_label, schema)
-    return labelled.select("trade_date", "regime", "confidence", "symbol_count", *FEATURES)
+    labelled = days.groupBy().applyInArrow(_label, schema.add("converged", "boolean"))
+    verdict = ("regime", "confidence", "converged")
+    return labelled.select("trade_date", *verdict, "symbol_count", *FEATURES)
