@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin, get_type_hints
 
@@ -40,18 +40,18 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print if it is not saved")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per operation and per job."""
-    parser = argparse.ArgumentParser(prog="barloom", description="Price bar jobs on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, for all operations and jobs on price bars."""
+    parser = argparse.ArgumentParser(prog="barloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**public_functions(operations), **all_jobs()}.items():
+    for name, job in (jobs or public_functions(operations) | all_jobs()).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then save or print its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, folder, rows = (options.pop(name) for name in ("job", "save", "show"))
     result = job(build_session(f"barloom {job.__name__}"), **options)
     if folder:
