@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import importlib
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 import duckdb
@@ -20,7 +22,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.catalog import AREAS, all_jobs, jobs_of
-from barloom.operators.segments import GATHER_BYTES_SETTING
 from barloom.operators.sql import DAILY_RETURNS
 from barloom.schema import TABLE_SCHEMAS
 
@@ -33,7 +34,6 @@ STATEMENTS = {
     if (statement := getattr(importlib.import_module(f"barloom.{area}.sql"), name.upper(), None))
 }
 
-AS_IF_LARGE = {GATHER_BYTES_SETTING: "0"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -97,11 +97,9 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     # The statements are plain rather than frugal. On tables too large for one, fail early.
     limits = {"memory_limit": "4GB", "max_temp_directory_size": "0GB"}
     with duckdb.connect(config=limits) as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -140,7 +138,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 
 def assert_matches_sql(spark: SparkSession, name: str, data_dir: str | Path) -> None:
-    assert_same(JOBS[name](spark, str(data_dir)), run_sql(STATEMENTS[name], data_dir))
+    expected = run_sql(STATEMENTS[name], data_dir)
+    assert expected.num_rows > 0
+    assert_same(JOBS[name](spark, str(data_dir)), expected)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -167,6 +167,28 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_moved(spark: SparkSession):
+    """Count the rows that the enclosed jobs shuffle and write, as ``shuffled`` and ``written``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def finished_stages() -> dict:
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        return {n: context.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds}
+
+    moved, group = SimpleNamespace(), uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counting moved rows")
+    try:
+        yield moved
+    finally:
+        context.clearJobGroup()
+    stages = finished_stages().values()
+    moved.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    moved.written = sum(stage.outputRecords() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands for a process that is killed."""
 

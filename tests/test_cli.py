@@ -38,7 +38,7 @@ def test_a_result_is_saved(spark, tmp_path):
     assert tuples(spark.read.parquet(saved), "symbol", "total_volume") == [("A", 3)]
 
 
-def test_the_mart_of_a_database_table_is_published_and_printed(spark, tmp_path, capsys):
+def test_the_mart_of_a_whole_database_table_is_published_and_printed(spark, tmp_path, capsys):
     database = extract.session_database(spark)
     database.create_bars(unique_bars(frame(spark, ROWS)), "bars")
     options = {
@@ -48,7 +48,12 @@ def test_the_mart_of_a_database_table_is_published_and_printed(spark, tmp_path,
         "root": tmp_path / "lake",
         "run-time": "2024-01-05T01:00:00",
         "first-day": "2024-01-03",
+        "driver": "org.apache.derby.jdbc.EmbeddedDriver",
+        "user": "app",
+        "connector": "json",
+        "connector-options": f"path={tmp_path}/service/{{index}},compression=none",
     }
     cli.main(["publish_from_database", *[f"--{name}={value}" for name, value in options.items()]])
-    assert "|A     |4           |" in capsys.readouterr().out
+    assert "|A     |7           |" in capsys.readouterr().out
+    assert tuples(spark.read.json(f"{tmp_path}/service/symbol_mart"), "doc_id") == [("A|2024-01-04",)]
     assert (tmp_path / "lake/first_store/gold/2024_01_05__01_00_00.parquet/_SUCCESS").exists()

@@ -1,5 +1,7 @@
 """Approximate answers stay within their stated errors of the exact ones."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -100,12 +102,37 @@ def test_similar_symbols(spark, mixed):
     assert_good_neighbours(found, list(vectors.index), vectors.to_numpy())
 
 
-def test_neighbours_in_pure_noise_with_a_third_of_the_vectors_equal(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 300)
+def neighbours_of(spark, vectors):
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    symbols = [f"S{number:05d}" for number in range(len(vectors))]
+    table = spark.createDataFrame(pa.table({"symbol": symbols, "vector": to_lists(vectors)}))
+    return tuples(neighbours.nearest_neighbours(materialize(table))), symbols, vectors
+
+
+def test_neighbours_in_pure_noise_with_a_third_of_the_vectors_equal(spark):
     vectors = np.random.default_rng(6).normal(size=(1_800, 30))
     vectors[::3] = vectors[0]
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    symbols = [f"S{number:04d}" for number in range(len(vectors))]
-    table = spark.createDataFrame(pa.table({"symbol": symbols, "vector": to_lists(vectors)}))
-    found = neighbours.nearest_neighbours(materialize(table), min_cell_size=20)
-    assert_good_neighbours(tuples(found), symbols, vectors)
+    assert_good_neighbours(*neighbours_of(spark, vectors))
+
+
+def test_work_per_symbol_stays_level_as_the_market_grows_tenfold(spark, monkeypatch):
+    compared, make_offers = Counter(), neighbours._offers
+
+    def counting(pools, degree):
+        sizes = [size for _, size in pools.groupBy("pool").count().collect()]
+        assert max(sizes) <= 2 * degree + 2
+        compared[count] += sum(size * (size - 1) for size in sizes) / count
+        return make_offers(pools, degree)
+
+    monkeypatch.setattr(neighbours, "_offers", counting)
+    random = np.random.default_rng(7)
+    for count in (500, 5_000):
+        sectors = random.normal(size=(12, 60))[random.integers(12, size=count)]
+        assert_good_neighbours(*neighbours_of(spark, sectors + random.normal(0, 1.5, (count, 60))))
+    assert compared[5_000] < 1.6 * compared[500]
+
+
+@pytest.mark.parametrize("count", [1, 2, 4])
+def test_in_a_tiny_market_every_other_symbol_is_a_neighbour(spark, count):
+    found, symbols, _ = neighbours_of(spark, np.eye(count))
+    assert [row[::2] for row in found] == [(a, b) for a in symbols for b in symbols if a != b]

@@ -9,16 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.analytics import (
-    clipping,
-    drawdown,
-    indicators,
-    intraday,
-    splits,
-    sql,
-    swings,
-    watchlists,
-)
+from barloom.analytics import clipping, drawdown, indicators, intraday, sql, swings, watchlists
 from barloom.functions.series import exponential_average
 from barloom.operators.dedup import has_key, priced_bars
 from barloom.operators.segments import Segments
@@ -84,13 +75,18 @@ def test_dense_days_are_cut_into_minutes(spark, awkward, figure, statement):
     assert_same(figure(priced_bars(rows), segments), run_sql(statement, awkward))
 
 
-def test_alerts_and_splits_on_dense_days(spark, awkward):
+def test_alerts_on_dense_days(spark, awkward):
     rows = read_table(spark, awkward, "time_series")
     segments = Segments.plan(rows, day_size=10)
     quotes = alerts.quotes_among(rows.where(has_key()).where("close_price > 0"), segments)
     assert_same(alerts.large_changes(quotes, 5), run_sql(STREAM_PRICE_ALERTS, awkward))
-    bars = priced_bars(rows)
-    assert_same(splits.adjust_for_splits(bars, segments), splits.adjust_for_splits(bars))
+
+
+def test_histories_with_dense_days_are_cut_into_segments_of_one_size(spark, dense):
+    bars = priced_bars(read_table(spark, dense, "time_series"))
+    segments = Segments.plan(bars, size=500, day_size=10)
+    assert segments.has_dense_days
+    assert_same(swings.swing_points(bars, segments), run_sql(sql.SWING_POINTS, dense))
 
 
 def clip_by_hand(closes: np.ndarray) -> tuple:
@@ -173,5 +169,8 @@ def test_chained_passages_end_where_one_walk_ends(prices, size):
     )
     pieces = [swings._passages(history.slice(start, size), 3) for start in range(0, count, size)]
     for state in swings._chain(pa.concat_tables(pieces), 3).to_pylist():
-        *_, last = swings._walk(prices[: state["segment"] * size], (0, swings.UP), 3)
-        assert (state["bar_time"], state["direction"]) == last
+        candidate, direction = 0, swings.UP
+        for index, price in enumerate(prices[: state["segment"] * size]):
+            if turn := swings._turn(direction, prices[candidate], price, 3):
+                candidate, direction = index, turn
+        assert (state["bar_time"], state["direction"]) == (candidate, direction)

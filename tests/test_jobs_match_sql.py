@@ -2,26 +2,20 @@
 
 import pytest
 
-from tests.support import (
-    AS_IF_LARGE,
-    JOBS,
-    STATEMENTS,
-    assert_matches_sql,
-    session_settings,
-    write_tables,
-)
+from tests.support import JOBS, STATEMENTS, assert_matches_sql, write_tables
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(spark, mixed, name):
-    with session_settings(spark, AS_IF_LARGE):
-        assert_matches_sql(spark, name, mixed)
+    assert_matches_sql(spark, name, mixed)
 
 
 @pytest.mark.parametrize(
     "name",
     [
         "nightly_run",
+        "raw_layer_replay",
+        "strategy_backtest",
         "keyed_table_build",
         "raw_volume_report",
         "co_movement_groups",

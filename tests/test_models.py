@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.analytics import splits
 from barloom.models import clusters, factor, forecasts, outliers, regimes
-from barloom.operators.dedup import priced_bars, traded_bars
+from barloom.operators.dedup import latest_bars, priced_bars, traded_bars
 from barloom.operators.sql import DAILY_RETURNS, TRADED_BARS
 from barloom.operators.vectors import return_vectors
 from barloom.sinks.table import StoredTable
@@ -24,12 +24,11 @@ def returns_of(data_dir):
     return run_sql(f"FROM {DAILY_RETURNS} ORDER BY symbol, trade_date", data_dir).to_pandas()
 
 
-@pytest.mark.parametrize("max_gram_days", [factor.MAX_GRAM_DAYS, 1], ids=["one pass", "iterated"])
-def test_factor_loadings_follow_the_leading_singular_vector(spark, mixed, max_gram_days):
+def test_factor_loadings_follow_the_leading_singular_vector(spark, mixed):
     exact = exact_return_vectors(mixed)
     loadings = exact @ np.linalg.svd(exact).Vh[0]
     vectors = return_vectors(priced_bars(read_table(spark, mixed, "time_series")))
-    found = dict(tuples(factor.factor_loadings(vectors, max_gram_days), "symbol", "loading"))
+    found = dict(tuples(factor.factor_loadings(vectors), "symbol", "loading"))
     assert found == pytest.approx(dict(loadings * np.sign(loadings.sum())), abs=1e-8)
 
 
@@ -47,7 +46,7 @@ def test_volume_forecast_beats_repeating_the_day_before(spark, sample, tmp_path)
     assert len(actual) >= 500 and model_error <= 0.95 * naive_error
     (reported,) = tuples(StoredTable(spark, f"{tmp_path}/errors").read())
     assert reported == pytest.approx((len(actual), model_error, naive_error))
-    assert (tmp_path / "model" / "metadata").is_dir()
+    assert (tmp_path / "models" / "000001" / "metadata").is_dir()
 
 
 def test_volume_features_ignore_their_own_day_and_later_ones(spark, awkward):
@@ -85,7 +84,14 @@ def test_direction_forecast_equals_newtons_method(spark, mixed, tmp_path):
         (day.symbol, day.trade_date, day.went_up, pytest.approx(day.chance, abs=1e-7))
         for day in days.itertuples()
     ]
-    assert (tmp_path / "model" / "metadata").is_dir()
+    assert (tmp_path / "models" / "000001" / "metadata").is_dir()
+
+
+@pytest.mark.parametrize("name", ["volume_forecast", "direction_forecast"])
+def test_retraining_keeps_the_earlier_model(spark, awkward, tmp_path, name):
+    first, second = (JOBS[name](spark, awkward, str(tmp_path)) for _ in range(2))
+    assert first.count() == second.count() > 0
+    assert sorted(path.name for path in (tmp_path / "models").iterdir()) == ["000001", "000002"]
 
 
 def test_direction_forecast_needs_both_outcomes(spark, tmp_path):
@@ -165,14 +171,16 @@ def test_planted_regimes_are_recovered(spark):
             level *= 1 + chance.gauss(drift, noise)
             traded = volume + chance.randint(0, 30)
             rows.append(bar(f"S{symbol}", START + timedelta(day), level, traded))
-    found = tuples(regimes.label_regimes(priced_bars(frame(spark, rows))), "trade_date", "regime")
+    labelled = regimes.label_regimes(priced_bars(frame(spark, rows)))
+    found = tuples(labelled.where("converged"), "trade_date", "regime")
     assert len(found) == len(planted)
     assert sum(regime == name for (_, regime), name in zip(found, planted)) >= 92
 
 
 @pytest.mark.parametrize("days", [1, 2, 30])
 def test_a_market_that_never_changes_still_gets_chances(days):
-    assert regimes.state_chances(np.ones((days, 3))).sum(axis=1) == pytest.approx(np.ones(days))
+    chances, _ = regimes.state_chances(np.ones((days, 3)))
+    assert chances.sum(axis=1) == pytest.approx(np.ones(days))
 
 
 def test_planted_splits_are_undone_and_other_jumps_are_left(spark):
@@ -211,3 +219,20 @@ def test_planted_splits_are_undone_and_other_jumps_are_left(spark):
     changes = splits.whole_history_changes(splits.adjust_for_splits(bars))
     ((_, *twice),) = tuples(changes.where("symbol = 'TWICE'"))
     assert twice == pytest.approx((6, 619 / 36 - 100, 619 / 6 - 100, 60 * 360), abs=1e-3)
+
+
+def test_bars_without_a_usable_close_are_restated_too(spark):
+    rows = [bar("A", START + timedelta(day), 50 if day >= 6 else 100) for day in range(1, 12)]
+    rows += [bar("A", START, None, 7), bar("A", START + timedelta(12), 0, 9), bar("B", START, -1, 3)]
+    adjusted = splits.adjust_for_splits(frame(spark, rows))
+    assert tuples(adjusted.where("volume < 100"), "adjusted_volume") == [(3,), (9,), (14,)]
+    assert tuples(splits.whole_history_changes(adjusted)) == [
+        ("A", 2, -50, 0, 14 + 5 * 200 + 6 * 100 + 9),
+        ("B", 1, None, None, 3),
+    ]
+
+
+def test_the_adjusted_history_has_every_keyed_bar(spark, sample):
+    keyed = latest_bars(read_table(spark, sample, "time_series"))
+    columns = ("symbol", "bar_time", "volume")
+    assert_same(JOBS["split_adjusted_history"](spark, sample).select(*columns), keyed.select(*columns))

@@ -8,10 +8,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.operators import segments
 from barloom.operators.components import connected_components
 from barloom.operators.joins import HotKeys
-from barloom.operators.ordering import with_sort_position
+from barloom.operators.ordering import with_preceding_total, with_sort_position
 from barloom.operators.pruning import day_ranges
 from barloom.operators.quantiles import daily_quantiles
 from barloom.operators.segments import Segments
@@ -45,6 +44,13 @@ def test_sort_positions_run_on_across_partitions(spark):
     assert tuples(numbered, "sort_position", "value") == list(enumerate(sorted(values)[::-1], 1))
 
 
+def test_totals_of_many_blocks_are_carried_in_groups(spark):
+    rows = spark.range(200).withColumn("group", F.col("id") % 2)
+    block = F.floor(F.col("id") / 7)
+    found = with_preceding_total(rows, "before", F.col("id"), ["group"], block, F.col("id"), 4)
+    assert tuples(found, "id", "before") == [(n, sum(range(n % 2, n, 2))) for n in range(200)]
+
+
 def test_quantiles_are_exact_however_coarse_the_sketch(spark):
     chance = random.Random(2)
     days = {
@@ -78,11 +84,10 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
 
 
 @pytest.mark.parametrize("listed", [10, 0], ids=["listed", "too many to list"])
-def test_segments_are_bounded_and_led_in_by_the_bars_before(spark, monkeypatch, listed):
-    monkeypatch.setattr(segments, "MAX_LISTED_SYMBOLS", listed)
+def test_segments_are_bounded_and_led_in_by_the_bars_before(spark, listed):
     rows = [bar("LONG", f"2024-01-{1 + n // 3:02d} 10:0{n % 3}", volume=n) for n in range(10)]
     bars = frame(spark, [*rows, bar("SHORT", "2024-01-01", volume=0)])
-    cut = Segments.plan(bars, size=4).cut(bars, lead_in=2)
+    cut = Segments.plan(bars, size=4, max_listed=listed).cut(bars, lead_in=2)
     own = [("LONG", n // 4, n, False) for n in range(10)]
     lead_in = [("LONG", n // 4 + 1, n, True) for n in (2, 3, 6, 7)]
     expected = sorted([*own, *lead_in, ("SHORT", 0, 0, False)])

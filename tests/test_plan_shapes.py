@@ -3,13 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import AS_IF_LARGE, JOBS, bar, physical_plan, session_settings, write_tables
+from tests.support import JOBS, bar, physical_plan, write_tables
 
 
 def plan_of(spark, data_dir, name):
-    with session_settings(spark, AS_IF_LARGE):
-        return physical_plan(JOBS[name](spark, data_dir))
+    return physical_plan(JOBS[name](spark, data_dir))
 
 
 def assert_reduced_before_both_shuffles(plan):
@@ -17,8 +17,8 @@ def assert_reduced_before_both_shuffles(plan):
     assert "Window" not in plan
 
 
-@pytest.mark.parametrize("name", ["daily_mart", "gap_filled_bars", "realized_volatility"])
-def test_work_by_symbol_and_day_shuffles_once(spark, sample, name):
+@pytest.mark.parametrize("name", ["running_vwap", "realized_volatility"])
+def test_windows_within_a_day_shuffle_once(spark, sample, name):
     plan = plan_of(spark, sample, name)
     assert plan.count("Exchange") == 1
     assert not re.search("Python|Arrow", plan)
@@ -30,8 +30,24 @@ def test_a_flood_of_copies_is_reduced_before_every_shuffle(spark, tmp_path):
     assert JOBS["daily_mart"](spark, data_dir).first().total_volume == 1
 
 
-def test_a_small_input_takes_the_plan_that_needs_no_count(spark, sample):
-    assert_reduced_before_both_shuffles(physical_plan(JOBS["daily_mart"](spark, sample)))
+@pytest.mark.parametrize("name", ["daily_mart", "symbol_mart"])
+def test_marts_reduce_before_both_shuffles(spark, sample, name):
+    assert_reduced_before_both_shuffles(plan_of(spark, sample, name))
+
+
+@pytest.mark.parametrize(
+    "name", ["converted_rates", "rolling_price_bands", "exponential_averages", "swing_points"]
+)
+def test_landed_rows_are_deduplicated_once(spark, sample, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, folder):
+        plans.append(physical_plan(writer._df))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(plan_of(spark, sample, name))
+    assert len(re.findall(r"FileScan parquet \[arrival_id", "".join(plans))) == 1
 
 
 def test_a_day_filter_reaches_the_scan(spark, sample):

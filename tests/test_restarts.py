@@ -21,6 +21,7 @@ from barloom.sinks.table import StoredTable
 from barloom.sources.settings import InvalidSettings, Settings
 from barloom.sources.tables import read_table
 from tests.support import (
+    JOBS,
     MANY_PARTITIONS,
     Stopped,
     assert_matches_sql,
@@ -91,7 +92,7 @@ def landed(folder: str | Path) -> list[str]:
 
 
 def test_ingest_lands_each_reply_once_across_a_stop_and_reruns(spark, lake, replies, lists):
-    with stop_at(RawFolder, "append"), pytest.raises(Stopped):
+    with stop_at(RawFolder, "_write_csv"), pytest.raises(Stopped):
         ingest.ingest(replies, lists, SETTINGS, lake)
     more = frame(spark, [*REPLIES, (4, "B", "daily", RUN_TIME, INTRADAY_TEXT)], "provider_replies")
     journal = ingest.ingest(more, lists, SETTINGS, lake).journal.compact()
@@ -117,7 +118,7 @@ def test_replies_can_come_as_files(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "1704247205.csv").write_bytes(INTRADAY_TEXT.encode())
     data_dir = write_tables(tmp_path / "tables", watchlists=[(1, "007")])
-    places = [str(tmp_path / name) for name in ("first", "second", "replies")]
+    places = [str(tmp_path / name) for name in ("lake", "replies")]
     receipts = [tuples(operations.land_replies(spark, data_dir, *places)) for _ in range(2)]
     assert [[row[1:] for row in run] for run in receipts] == [[("007", "intraday", 3, 1, 1)], []]
 
@@ -133,12 +134,12 @@ def test_backfill_lands_no_bar_twice(spark, replies, lists, rows, tmp_path):
     assert [line[:16] for line in landed(tmp_path)] == ["2024-01-02 11:00", "2024-01-03 00:00"]
 
 
-def test_invalid_settings_stop_a_job_before_it_writes(lake, rows, replies, lists, tmp_path):
+def test_invalid_settings_stop_a_job_before_it_writes(lake, rows, tmp_path):
     broken = replace(SETTINGS, object_storage="tape")
     for job in (
         lambda: publish.publish_symbol_mart(rows, broken, lake, RUN_TIME),
         lambda: publish.publish_daily_mart(rows, broken, lake),
-        lambda: nightly.run_nightly(replies, lists, rows, broken, lake, RUN_TIME),
+        lambda: nightly.Night.begin(lake, broken, RUN_TIME),
     ):
         with pytest.raises(InvalidSettings):
             job()
@@ -160,6 +161,29 @@ def test_s3_replaces_a_gold_folder(spark, lake, rows):
     assert tuples(spark.read.parquet(f"{lake.second_store}/{GOLD}"), "symbol") == [("B",)]
 
 
+def test_the_search_storage_gives_each_run_an_index_of_its_own(lake, rows, tmp_path):
+    searching = replace(SETTINGS, object_storage="elastic_search")
+    mart = publish.publish_symbol_mart(rows, searching, lake, RUN_TIME)
+    for index in ("2024_01_03__02_00_05", "symbol_mart"):
+        assert_same(lake.index(index).documents(), to_documents(mart))
+    assert mart.count() == 2 and not list(tmp_path.rglob("gold"))
+
+
+@pytest.mark.parametrize("storage", ["hdfs", "s3"])
+def test_counting_the_published_mart_leaves_it_as_it_is(spark, lake, tmp_path, storage):
+    changes = [(1, "interval_minutes", "5"), (2, "object_storage", storage)]
+    data_dir = write_tables(tmp_path / "tables", time_series=ROWS, app_settings=changes)
+    JOBS["daily_mart_publish"](spark, data_dir, str(tmp_path))
+    write_tables(tmp_path / "tables", app_settings=changes)
+    written = set(tmp_path.rglob("*"))
+
+    counts = JOBS["mart_rows_per_date"](spark, data_dir, str(tmp_path))
+    assert tuples(counts) == [("2024-01-01", 1), ("2024-01-02", 2)]
+    assert set(tmp_path.rglob("*")) == written
+    first_day = publish.daily_mart_table(lake, storage).read(["2024-01-01"])
+    assert tuples(first_day, "max_close_time_interval") == [("2024-01-01 09:55:00 - 10:05:00",)]
+
+
 def test_publishing_the_daily_mart_again_leaves_one_row_per_symbol_and_date(spark, lake, rows):
     publish.publish_daily_mart(rows, SETTINGS, lake)
     service = f"{lake.search_store}/service"
@@ -180,10 +204,10 @@ def test_repeating_an_earlier_export_does_not_undo_a_later_one(lake, rows):
 
 def test_a_night_that_stops_after_every_stage_does_nothing_twice(spark, lake, replies, lists, rows):
     def night():
-        return nightly.run_nightly(replies, lists, rows, SETTINGS, lake, RUN_TIME)
+        return nightly.Night.begin(lake, SETTINGS, RUN_TIME).run(replies, lists, lambda _: rows)
 
     store = Path(lake.first_store)
-    for stage in ((Lake, "quarantine"), (Lake, "write_gold_snapshot"), (SearchIndex, "export")):
+    for stage in ((Lake, "quarantine"), (Lake, "write_snapshot"), (SearchIndex, "export")):
         with stop_at(*stage), pytest.raises(Stopped):
             night()
         assert not list(store.rglob("success.json"))
@@ -194,7 +218,8 @@ def test_a_night_that_stops_after_every_stage_does_nothing_twice(spark, lake, re
     assert tuples(night(), "symbol", "new_bars", "total_volume") == finished
     assert set(store.parent.rglob("*")) == written and list(store.rglob("success.json"))
     assert [len(landed(store / "bronze" / route)) for route in ingest.ROUTES] == [3, 1]
-    assert tuples(lake.quarantine("hdfs", "landed_lines").read(), "reason") == [("bad_volume",)]
+    unusable = ingest.Landing(spark, lake.first_store).typed("intraday").read(["quarantine"])
+    assert tuples(unusable, "reason") == [("bad_volume",)]
     gold = spark.read.parquet(str(store / GOLD))
     assert len(gold.columns) == 9
     assert_same(lake.index("symbol_mart").documents(), to_documents(gold))
@@ -256,15 +281,15 @@ def test_every_arrival_is_either_clean_or_quarantined(rows, tmp_path):
 def test_warehouse_can_be_set_up_and_switched_twice(spark, rows, tmp_path):
     root = str(tmp_path / "it's here")
     first, second = RawFolder(spark, f"{root}/first"), RawFolder(spark, f"{root}/second")
-    first.append(rows, "one")
-    second.append(rows.limit(1), "one")
+    first.add_snapshot(rows, "one")
+    second.add_snapshot(rows.limit(1), "one")
     house = Warehouse(spark, "twice", root)
     for _ in range(2):
         seeded = tuples(operations.create_warehouse(spark, "twice", root, first.path))
         assert house.bars().count() == 4
     assert {("interval_minutes", "15"), ("object_storage", "hdfs")} < {row[1:] for row in seeded}
 
-    first.append(rows.withColumn("volume", F.lit(4)), "two")
+    first.add_snapshot(rows.withColumn("volume", F.lit(4)), "two")
     assert house.bars().count() == 7
     for _ in range(2):
         switched = tuples(operations.switch_warehouse(spark, "twice", root, second.path))
@@ -280,7 +305,7 @@ def test_warehouse_can_be_set_up_and_switched_twice(spark, rows, tmp_path):
 
 def test_warehouse_never_drops_a_table_that_owns_its_files(spark, tmp_path):
     spark.sql(f"CREATE DATABASE owned LOCATION '{tmp_path}'")
-    spark.range(3).write.saveAsTable("owned.first_store")
+    spark.range(3).write.saveAsTable("owned.first_store_text")
     with pytest.raises(ValueError, match="not an external table"):
         Warehouse(spark, "owned", str(tmp_path)).initialise(str(tmp_path / "raw"))
-    assert spark.table("owned.first_store").count() == 3
+    assert spark.table("owned.first_store_text").count() == 3

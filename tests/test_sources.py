@@ -13,6 +13,7 @@ from barloom import workspace
 from barloom.functions.csv_text import split_record
 from barloom.operators.dedup import latest_bars
 from barloom.plans import extract, operations
+from barloom.plans.warehouse import Warehouse
 from barloom.quality.completeness import fold_spelling
 from barloom.schema import BAR, CSV_HEADER
 from barloom.sinks.raw import RawFolder
@@ -54,19 +55,20 @@ def test_records_split_like_the_csv_module(spark):
     chance = random.Random(8)
     lines = {"".join(chance.choices('a ,"\\', k=chance.randint(1, 9))) for _ in range(3_000)}
     table = spark.createDataFrame([(line,) for line in lines], "line string")
-    for line, fields in table.withColumn("fields", split_record(F.col("line"))).collect():
+    for line, fields in table.withColumn("fields", F.expr(split_record("line"))).collect():
         # An open quote swallows the line that follows.
         records = list(csv.reader([line, "next"]))
         assert fields == (records[0] if len(records) == 2 else None), line
 
 
-def test_any_bar_survives_the_raw_folder(spark, tmp_path):
+def test_any_bar_survives_a_snapshot(spark, tmp_path):
     rows = [bar(symbol, "2024-03-10 02:30:00.000250", -0.0001) for symbol in ODD_SYMBOLS]
     bars = frame(spark, [*rows, bar(None, None, None, None)]).select(*BAR)
     folder = RawFolder(spark, tmp_path.as_uri())
-    folder.append(bars, "first")
-    folder.append(bars, "first")
-    assert_same(raw_csv.read_bars(spark, folder.loads()), bars)
+    folder.add_snapshot(bars, "first")
+    folder.add_snapshot(bars, "first")
+    Warehouse(spark, "exact", str(tmp_path / "_house")).declare_csv_store("store", folder.path)
+    assert_same(spark.table("exact.store"), bars)
     first_lines = {path.read_text().partition("\n")[0] for path in tmp_path.glob("*/*.csv")}
     assert first_lines == {CSV_HEADER}
 
@@ -127,15 +129,16 @@ def test_a_raw_folder_becomes_input_tables_in_which_the_last_load_wins(spark, ra
 def test_database_gives_the_same_bars_whole_and_by_day(spark):
     times = ("2024-03-09 23:59:59.999999", "2024-03-10", "2024-03-10 02:30", "2024-03-11")
     rows = [bar(symbol, time, -1.2345, None, open=None) for symbol in ODD_SYMBOLS for time in times]
-    bars = frame(spark, rows).select(*BAR)
+    bars = frame(spark, [*rows, bar("TIMELESS", None)]).select(*BAR)
     database = extract.session_database(spark)
-    database.create_bars(bars, "bars")
-    by_day = database.read_bars("bars", [date(2024, 3, day) for day in (9, 10, 11)])
-    assert_same(by_day, bars)
-    assert_same(database.read_bars("bars"), bars)
-    ranges = by_day.select(F.spark_partition_id(), F.day("bar_time")).distinct()
-    assert sorted(ranges.collect()) == [(0, 9), (1, 10), (2, 11)]
-    assert database.read_bars("bars", []).count() == 0
+    database.create_bars(bars.dropna(subset="bar_time"), "bars")
+    database.execute("INSERT INTO bars VALUES ('TIMELESS', NULL, 10, 10, 10, 10, 100)")
+    by_day = database.read_days("bars", [date(2024, 3, day) for day in (9, 10, 11)])
+    dated = bars.withColumn("range_date", F.col("bar_time").cast("date"))
+    assert_same(by_day, dated.dropna(subset="bar_time"))
+    assert database.read_days("bars", []).count() == 0
+    for cuts in ([], [date(2024, 3, 10)], [date(2024, 3, 10), date(2024, 3, 11)]):
+        assert_same(database.read_bars("bars", cuts), bars)
 
 
 def test_database_table_with_real_timestamps_and_header_names(spark):
@@ -144,7 +147,7 @@ def test_database_table_with_real_timestamps_and_header_names(spark):
     columns = f'"timestamp" TIMESTAMP, {prices}, "volume" INT, "symbol" CHAR(1)'
     database.execute(f"CREATE TABLE t ({columns})")
     database.execute("INSERT INTO t VALUES ('2024-01-02 00:00:00', 1, 1, 1, 1, 5, 'A')")
-    found = database.read_bars("t", [date(2024, 1, 1), date(2024, 1, 2)])
+    found = database.read_bars("t", cuts=[date(2024, 1, 1), date(2024, 1, 2)])
     assert tuples(found) == tuples(frame(spark, [bar("A", "2024-01-02", 1, 5)]), *BAR)
 
 

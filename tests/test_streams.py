@@ -12,7 +12,9 @@ from barloom.plans.operations import follow_raw_folder
 from barloom.sinks.raw import RawFolder
 from barloom.sinks.table import StoredTable
 from barloom.sources.tables import FILES_PER_BATCH_SETTING
-from barloom.streaming.unique_bars import TradingSessions
+from barloom.streaming.latest import KeyedUpsert
+from barloom.streaming.store_match import StoreMatch, both_stores
+from barloom.streaming.unique_bars import DailyMart, SlidingActivity, TradingSessions, UniqueBars
 from tests import awkward_market
 from tests.support import (
     JOBS,
@@ -21,6 +23,7 @@ from tests.support import (
     bar,
     frame,
     moment,
+    rows_moved,
     run_sql,
     session_settings,
     stop_at,
@@ -95,6 +98,36 @@ def test_a_late_bar_joins_sessions_that_end_on_different_days(spark, tmp_path):
     assert job.sessions.version().folders["2024-01-09"] == distant
 
 
+@pytest.mark.parametrize(
+    "kind", [UniqueBars, DailyMart, SlidingActivity, TradingSessions, KeyedUpsert, StoreMatch]
+)
+def test_one_late_bar_neither_shuffles_nor_rewrites_its_day(spark, tmp_path, kind):
+    def delivered(bars: list):
+        rows = frame(spark, bars)
+        return both_stores(rows, rows) if kind is StoreMatch else rows
+
+    day = [bar(f"S{n}", f"2024-01-02 1{hour}:00") for n in range(2_000) for hour in range(2)]
+    late = [bar("S7", "2024-01-02 10:00", close=11, arrival=len(day) + 1)]
+    job, at_once = kind(spark, str(tmp_path / "job")), kind(spark, str(tmp_path / "at once"))
+    job.process(delivered(day), 0)
+    with rows_moved(spark) as moved:
+        job.process(delivered(late), 1)
+    assert 0 < moved.shuffled < 100 and 0 < moved.written < 20
+    at_once.process(delivered(day + late), 0)
+    assert_same(job.result(), at_once.result())
+
+
+def test_a_day_that_keeps_changing_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barloom.sinks.table.MAX_FOLDERS", 2)
+    job, folders = KeyedUpsert(spark, str(tmp_path)), []
+    for batch, symbol in enumerate("ABAA"):
+        job.process(frame(spark, [bar(symbol, "2024-01-02", arrival=batch + 1)]), batch)
+        folders.append(len(job.bars.version().folders["2024-01-02"]))
+    assert folders == [1, 2, 1, 2]
+    any_reader = StoredTable(spark, job.bars.path)
+    assert tuples(any_reader.read(), "symbol", "arrival_id") == [("A", 4), ("B", 2)]
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     table = tmp_path / "time_series.parquet"
     table.mkdir()
@@ -108,10 +141,11 @@ def test_the_mart_follows_a_folder_of_raw_csv_loads(spark, tmp_path):
     first = [bar("A", "2024-01-02 10:00", volume=1), bar("A", "2024-01-03 10:00", volume=2)]
     second = [first[0], bar("A", "2024-01-02 09:00", volume=4), bar("A", None)]
     for name, load in (("first", first), ("second", second)):
-        raw.append(frame(spark, load), name)
+        raw.add_snapshot(frame(spark, load), name)
         mart = follow_raw_folder(spark, raw.path, root)
     assert tuples(mart, "date", "total_volume") == [("2024-01-02", 5), ("2024-01-03", 2)]
-    assert tuples(StoredTable(spark, f"{root}/rejects").read(), "reason") == [("bad_time",)]
+    rejects = StoredTable(spark, f"{root}/typed").read(["quarantine"])
+    assert tuples(rejects, "reason") == [("bad_time",)]
 
 
 def test_a_backlog_is_taken_in_steps_and_an_old_file_is_not_skipped(spark, tmp_path):
