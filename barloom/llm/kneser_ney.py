@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.texts import PORTION_BYTES, map_text, portions, utf8
+from barloom.llm.texts import PORTION_BYTES, bound_batches, map_text, portions, utf8
 from barloom.workspace import materialize
 
 MAX_ORDER = 7
@@ -170,6 +170,7 @@ class KneserNeyModel:
         """
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
+        bound_batches(texts.sparkSession)
         grams = materialize(_discounted(_adjusted_counts(texts, order), order))
         empty = texts.sparkSession.range(1, 2, numPartitions=1).toDF("gram")
         lower = empty.withColumn("probability", F.lit(1 / SYMBOLS))

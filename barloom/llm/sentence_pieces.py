@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from barloom.llm.documents import KEY_TYPE, document_key
 from barloom.llm.piece_lattice import Chunk, PieceModel, best_states, load_model
 from barloom.llm.shared import Shared
-from barloom.llm.texts import portions, utf8
+from barloom.llm.texts import bound_batches, portions, utf8
 from barloom.llm.tokens import ID_BYTES
 
 CHUNK_CHARS = 16_384
@@ -121,6 +121,7 @@ def encode_documents(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_
     """
     if chunk_chars < 1:
         raise ValueError("A chunk must hold at least one character.")
+    bound_batches(docs.sparkSession)
     model = Shared(docs.sparkSession, load_model(model_path))
     texts = docs.select("doc_id", utf8("text").alias("text")).select(document_key(), "text")
     is_giant = F.octet_length("text") > chunk_chars

@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 PORTION_BYTES = 1 << 20
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _WHITE_SPACE = re.compile(rb"\s")
 
@@ -24,6 +26,15 @@ def utf8(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand Python small batches, unless their size has been configured.
+
+    By default a batch of texts reaches 64 MB, and both the JVM and the worker hold several copies.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def portions(
     items: Iterable[Item], size_of: Callable[[Item], int] = len, limit: int = PORTION_BYTES
 ) -> Iterator[list[Item]]:
@@ -51,6 +62,7 @@ def word_runs(text: bytes, limit: int = PORTION_BYTES) -> Iterator[list[bytes]]:
 
 def map_text(function: Callable[[bytes], Any], text: Column | str, result_type: str) -> Column:
     """``function`` of each text's UTF-8 bytes, as a column of the Spark type ``result_type``."""
+    bound_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.documents import labelled_texts
 from barloom.llm.shared import Shared
-from barloom.llm.texts import map_text, portions, utf8
+from barloom.llm.texts import bound_batches, map_text, portions, utf8
 from barloom.workspace import materialize
 
 GRAM_LENGTHS = (4, 5, 6)
@@ -110,6 +110,7 @@ class ToxicityModel:
         Both classes weigh the same. If nothing tells them apart, as when one is missing, every text
         gets the smoothed share of toxic labels as its score.
         """
+        bound_batches(docs.sparkSession)
         sample = labelled_texts(docs, labels, max_rows).select(
             utf8("text").alias("text"), (F.col("label") == 1).cast("int").alias("label")
         )
