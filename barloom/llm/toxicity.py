@@ -74,8 +74,8 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"bucket": seen, "clean": counts[0][seen], "toxic": counts[1][seen]})
 
 
-def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The telling buckets, and how much commoner each is among the n-grams of toxic texts."""
+def _log_count_ratios(sample: DataFrame, features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most telling buckets, and how much commoner each is among the n-grams of toxic texts."""
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     counts = sample.mapInArrow(_count_buckets, "bucket int, clean int, toxic int")
     counts = materialize(counts.groupBy("bucket").agg(*sums))
@@ -88,14 +88,15 @@ def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     # Smoothing adds one occurrence, shared between the classes by their sizes.
     ratio = F.log1p(F.col("toxic") / shares["toxic"]) - F.log1p(F.col("clean") / shares["clean"])
-    telling = counts.where(surprise("clean") + surprise("toxic") > MIN_EVIDENCE)
+    evidence = surprise("clean") + surprise("toxic")
+    telling = counts.where(evidence > MIN_EVIDENCE).orderBy(-evidence, "bucket").limit(features)
     table = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of the sorted ``buckets``, of which there are at most 2^22, and a bias."""
+    """A weight for each of the sorted ``buckets``, and a bias."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -103,12 +104,18 @@ class ToxicityModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 100_000, penalty: float = 0.01
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_rows: int = 100_000,
+        features: int = 16_384,
+        penalty: float = 0.01,
+        iterations: int = 50,
     ) -> ToxicityModel:
         """Fit on at most ``max_rows`` of the ``(doc_id, label)`` rows; a label of 1 means toxic.
 
-        Both classes weigh the same. If nothing tells them apart, as when one is missing, every text
-        gets the smoothed share of toxic labels as its score.
+        The model keeps at most ``features`` n-grams, and both classes weigh the same. If nothing
+        tells them apart, as when one is missing, every text scores the smoothed share of toxic labels.
         """
         bound_batches(docs.sparkSession)
         sample = labelled_texts(docs, labels, max_rows).select(
@@ -116,7 +123,7 @@ class ToxicityModel:
         )
         sample = materialize(sample)
         sizes = {0: 0, 1: 0, **dict(sample.groupBy("label").count().collect())}
-        if not all(sizes.values()) or not (ratios := _log_count_ratios(sample))[0].size:
+        if not all(sizes.values()) or not (ratios := _log_count_ratios(sample, features))[0].size:
             return cls(np.empty(0, int), np.empty(0), math.log((sizes[1] + 1) / (sizes[0] + 1)))
 
         bayes = cls(*ratios, bias=0.0)
@@ -124,7 +131,7 @@ class ToxicityModel:
         examples = materialize(bayes._as_features(sample)).withColumn("weight", balance)
         # Standardising the features would undo their scaling by the ratios.
         learner = LogisticRegression(
-            regParam=penalty, standardization=False, weightCol="weight", tol=1e-4
+            regParam=penalty, standardization=False, weightCol="weight", maxIter=iterations
         )
         fitted = learner.fit(examples)
         return cls(bayes.buckets, bayes.weights * fitted.coefficients.toArray(), fitted.intercept)
