@@ -63,7 +63,7 @@ def _dot(left: str, right: str) -> Column:
 
 
 def _with_cliques(members: DataFrame, min_cosine: float) -> DataFrame:
-    """Add a ``clique``, or null. Its members lie within half the angle of one centre, so all link."""
+    """Add a ``clique``, or null. Its members are within half the angle of a centre: all link."""
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding"))))
     centres = members.groupBy("home").agg(mean.alias("centre"))
     cosine = F.try_divide(

@@ -78,7 +78,7 @@ class PieceModel:
         return pack_ids([self.processor.piece_to_id(piece)]) if is_known else self.ids[piece]
 
     def steps(self, previous: str, ahead: str) -> list[tuple[int, float]]:
-        """Length and weight of each piece at the start of ``ahead`` that may follow ``previous``."""
+        """Length and weight of each piece that starts ``ahead`` and may follow ``previous``."""
         heads = (ahead[:size] for size in range(1, len(ahead) + 1))
         pieces = [head for head in heads if len(head) == 1 or head in self.scores]
         if not self.is_bpe:

@@ -115,7 +115,7 @@ class ToxicityModel:
         """Fit on at most ``max_rows`` of the ``(doc_id, label)`` rows; a label of 1 means toxic.
 
         The model keeps at most ``features`` n-grams, and both classes weigh the same. If nothing
-        tells them apart, as when one is missing, every text scores the smoothed share of toxic labels.
+        tells them apart, as when one is missing, all texts score the smoothed toxic share.
         """
         bound_batches(docs.sparkSession)
         sample = labelled_texts(docs, labels, max_rows).select(

@@ -65,9 +65,11 @@ def same_rows(found: Iterable, expected: Iterable) -> bool:
 def smallest_connected(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the smallest row that each row can reach."""
     labels = np.arange(len(linked))
-    while not np.array_equal(lower := np.where(linked, labels, labels[:, None]).min(axis=1), labels):
-        labels = np.minimum(labels, lower)
-    return labels
+    while True:
+        lower = np.minimum(labels, np.where(linked, labels, len(labels)).min(axis=1))
+        if np.array_equal(lower, labels):
+            return labels
+        labels = lower
 
 
 def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -16,7 +16,7 @@ from barloom.llm.tokens import tokenizer_file
 from tests.llm.corpus import documents, odd_rows, same_rows, with_clashing_columns
 from tests.support import read_rows, tuples
 
-FRAGMENTS = ["a", "aaaa", " ", "     ", "the", "ing", "tion", "=", "====", "\n", "▁", "é", "鼖", "12"]
+FRAGMENTS = "a|aaaa| |     |the|ing|tion|=|====|\n|▁|é|鼖|12".split("|")
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=25).map("".join)
 
 

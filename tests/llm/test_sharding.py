@@ -21,7 +21,8 @@ from tests.support import physical_plan, read_rows, session_settings, tuples
 
 
 def images(spark, count: int, seed: int) -> list[int]:
-    return [row[0] for row in spark.range(count).select(permuted(F.col("id"), count, seed)).collect()]
+    rows = spark.range(count).select(permuted(F.col("id"), count, seed))
+    return [image for (image,) in rows.collect()]
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 5, 10, 17, 64, 101, 10_001])
@@ -49,7 +50,8 @@ def test_manifest_is_balanced_and_runs_no_python(spark, sample):
     manifest = queries.shard_manifest(spark, sample)
     plan = physical_plan(manifest)
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|RDD", plan)
-    texts = {row["doc_id"]: row["text"].encode() for row in read_rows(f"{sample}/documents.parquet")}
+    rows = read_rows(f"{sample}/documents.parquet")
+    texts = {row["doc_id"]: row["text"].encode() for row in rows}
     digests = [(n, len(text) + 16, zlib.crc32(text), "rows", None) for n, text in texts.items()]
     assert same_rows(tuples(manifest.drop("shard", "slot")), digests)
     places = [(place % 40, place // 40) for place in range(len(texts))]
