@@ -115,5 +115,5 @@ def label_regimes(bars: DataFrame) -> DataFrame:
     days = market_features(bars)
     schema = days.schema.toNullable().add("regime", "string").add("confidence", "double")
     labelled = days.groupBy().applyInArrow(_label, schema.add("converged", "boolean"))
-    verdict = ("regime", "confidence", "converged")
-    return labelled.select("trade_date", *verdict, "symbol_count", *FEATURES)
+    finding = ("regime", "confidence", "converged")
+    return labelled.select("trade_date", *finding, "symbol_count", *FEATURES)

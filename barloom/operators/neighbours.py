@@ -29,7 +29,7 @@ _POOLS_AT_ONCE = 512
 
 
 def _hashed_pools(vectors: DataFrame, tables: int, size: int) -> DataFrame:
-    """In each table, all symbols in order of their hash, cut into equal runs of at most ``size``."""
+    """In each table, all symbols in order of hash, cut into equal runs of at most ``size``."""
 
     @F.arrow_udf("array<long>")
     def hashes(column: pa.Array) -> pa.Array:
@@ -58,8 +58,8 @@ def _neighbour_pools(vectors: DataFrame, graph: DataFrame, degree: int) -> DataF
     """A pool per symbol. Each member knows the ``worst`` similarity that it would still take."""
     pointing = _first_by(graph, "neighbour", "symbol", degree).select("neighbour", "symbol")
     members = graph.select("symbol", "neighbour").union(pointing).toDF("pool", "symbol").distinct()
-    last = graph.where(F.col("place") == degree).select("symbol", F.col("similarity").alias("worst"))
-    known = vectors.join(last, "symbol", "left").fillna(-math.inf, "worst")
+    last = graph.where(F.col("place") == degree).select("symbol", "similarity")
+    known = vectors.join(last.toDF("symbol", "worst"), "symbol", "left").fillna(-math.inf, "worst")
     hot = HotKeys.find(graph.select(F.col("neighbour").alias("symbol")), ["symbol"])
     return hot.join(members, known, spread_by="pool")
 

@@ -76,7 +76,10 @@ def with_preceding_total(
     blocks_at_once: int | None = None,
 ) -> DataFrame:
     """Add the total ``amount`` of the rows before each row in its group; 0 for the first."""
-    totals = with_running(rows, {name: (F.sum, amount)}, keys, block, [order], False, blocks_at_once)
+    figures = {name: (F.sum, amount)}
+    totals = with_running(
+        rows, figures, keys, block, [order], inclusive=False, blocks_at_once=blocks_at_once
+    )
     return totals.withColumn(name, F.coalesce(name, F.lit(0)))
 
 

@@ -35,5 +35,5 @@ def load_and_extract(bars: DataFrame, database: Database, table: str) -> DataFra
     # A writer whose executor is lost just after it commits runs again and inserts its bars twice.
     (loaded,) = database.read_table(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()
     if loaded != bars.count():
-        raise RuntimeError(f"{table} holds {loaded} rows for {bars.count()} bars; load a new table.")
+        raise RuntimeError(f"{table} holds {loaded} rows for {bars.count()} bars; use a new table.")
     return database.read_days(table, days_of(bars, "bar_time"))

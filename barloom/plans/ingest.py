@@ -23,7 +23,7 @@ from barloom.sources.replies import (
     route_replies,
 )
 from barloom.sources.settings import MONTHLY, Settings
-from barloom.workspace import materialize, unique_suffix
+from barloom.workspace import materialize
 
 ROUTES = (INTRADAY_ROUTE, MONTHLY_ROUTE)
 
@@ -143,7 +143,7 @@ def ingest(
 
 
 def offered_bars(replies: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each intraday bar of a watched symbol as the freshest reply states it last, with that line."""
+    """Each watched intraday bar as the freshest reply states it last, with that line."""
     lines = reply_lines(route_replies(replies, watchlists, [INTRADAY_ROUTE]))
     trace = (*ORIGIN, "data_lines", "line")
     fields = lines.where(F.col("bar_time").isNotNull()).select(

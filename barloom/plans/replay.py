@@ -13,7 +13,7 @@ from barloom.workspace import materialize
 
 
 def last_deliveries(bars: DataFrame) -> DataFrame:
-    """Per symbol and time, the bar with the last ``ORIGIN``, whole, and the sum of ``deliveries``."""
+    """Per symbol and time, the whole bar with the last ``ORIGIN``, and all ``deliveries``."""
     last = F.max(F.struct(*ORIGIN, *VALUES)).alias("last")
     totals = bars.groupBy(*KEY).agg(last, F.sum("deliveries").alias("deliveries"))
     return totals.select(*KEY, "last.*", "deliveries")

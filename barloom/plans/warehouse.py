@@ -68,9 +68,9 @@ class Warehouse:
     def declare_csv_store(self, name: str, folder: str) -> None:
         """Declare the intraday bars of all headed CSV files under a folder, with the bar schema.
 
-        Landed files are read line by line under the rule of ``bar_text``, and ``<name>_lines`` shows
-        each of their data lines with its kind and fault. Snapshots that ``RawFolder`` wrote are
-        read back exactly as they were written; damage in one is an error.
+        Landed files are read line by line under the rule of ``bar_text``, and ``<name>_lines``
+        shows each of their data lines with its kind and fault. Snapshots that ``RawFolder`` wrote
+        are read back exactly as they were written; damage in one is an error.
         """
         exact = {**CSV_OPTIONS, "recursiveFileLookup": "true", "mode": "FAILFAST"}
         self._declare(f"{name}_snapshots", f"({CSV_SCHEMA}) USING csv {_options(exact)}", folder)

@@ -19,6 +19,7 @@ import json
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -110,7 +111,8 @@ class StoredTable:
         version, parts = self.version(), sorted(parts)
         if self.by_day:
             rows = rows.where(self._part().cast("string").isin(parts))
-        return self._scan(version, version.folders, parts, lambda own: around_keys_of(own, rows, key))
+        narrow = partial(around_keys_of, other=rows, key=key)
+        return self._scan(version, version.folders, parts, narrow)
 
     def read_last_write(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows that the most recent write added."""
@@ -151,7 +153,7 @@ class StoredTable:
         """Store ``combine(stored rows, rows)``. Into an empty table the rows go as they are.
 
         With a key, only the stored rows around the keys of ``rows`` are combined and written again;
-        without one, their whole parts. Naming those parts as ``touched`` saves a pass over ``rows``.
+        without one, their whole parts. Naming those as ``touched`` saves a pass over ``rows``.
         """
         if self.has_batch(batch) or not self.exists():
             return self.replace(rows, batch=batch)

@@ -53,7 +53,7 @@ def _fault_steps(faults: dict[str, str]) -> Steps:
     ]
 
 
-def _verdict(kept: Sequence[str], line: str) -> list[str]:
+def _outcome(kept: Sequence[str], line: str) -> list[str]:
     kind = f"if(length(bar_time) = length('yyyy-MM-dd'), '{MONTHLY}', '{INTRADAY}')"
     return [
         *kept,
@@ -65,19 +65,19 @@ def _verdict(kept: Sequence[str], line: str) -> list[str]:
 
 
 def line_steps(kept: Sequence[str]) -> Steps:
-    """Give each ``line_text`` its ``kind``: a typed bar, or the text and the ``reason`` it is none."""
+    """Give each ``line_text`` its ``kind``: a typed bar, or the ``reason`` that it is none."""
     return [
         ["*", computed_once("fields", split_record("line_text"))],
         ["*", *[f"get(fields, {n}) AS {name}" for n, name in enumerate(CSV_COLUMNS.values())]],
         *_fault_steps(_LINE_FAULTS | _FIELD_FAULTS),
-        _verdict(kept, "line_text"),
+        _outcome(kept, "line_text"),
     ]
 
 
 def check_fields(fields: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """The result of ``line_steps`` for rows whose seven bar columns are already apart, as text."""
     line = f"array_join(array({', '.join(CSV_COLUMNS.values())}), ',', '')"
-    return apply_steps(fields, [*_fault_steps(_FIELD_FAULTS), _verdict(kept, line)])
+    return apply_steps(fields, [*_fault_steps(_FIELD_FAULTS), _outcome(kept, line)])
 
 
 def sound_bars(checked: DataFrame) -> DataFrame:

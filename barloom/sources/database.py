@@ -46,7 +46,7 @@ class Database:
     def connect(
         cls, spark: SparkSession, url: str, driver: str | None = None, user: str | None = None
     ) -> Database:
-        """A connection by JDBC driver class and user. A password comes from the session's settings."""
+        """A connection by JDBC driver class and user. The session's settings hold a password."""
         given = {"driver": driver, "user": user, "password": spark.conf.get(PASSWORD_SETTING, None)}
         return cls(spark, url, {name: value for name, value in given.items() if value})
 
@@ -82,7 +82,7 @@ class Database:
         return bars.withColumn("range_date", range_date)
 
     def append(self, rows: DataFrame, table: str, column_types: str) -> None:
-        """Insert a few rows in one transaction; a missing table is created with ``column_types``."""
+        """Insert a few rows in one transaction, creating a missing table with ``column_types``."""
         options = {"createTableColumnTypes": column_types, **self.properties, "numPartitions": "1"}
         rows.write.jdbc(self.url, table, mode="append", properties=options)
 

@@ -182,7 +182,7 @@ class TradingSessions(UniqueBars):
 
     @property
     def sessions(self) -> StoredTable:
-        """All sessions, open ones included. They are stored cut at midnight and joined on reading."""
+        """All sessions, open ones included, cut at midnight. ``result`` joins them again."""
         return self.table("sessions", by_day="trade_date", key=SYMBOL_DAY)
 
     def process(self, rows: DataFrame, batch: int) -> None:

@@ -43,11 +43,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/barloom/{purpose}-{unique_suffix()}"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that the planner assumes for ``rows``, from file sizes; huge if it has none."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and continue from those.
 

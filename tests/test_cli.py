@@ -55,5 +55,6 @@ def test_the_mart_of_a_whole_database_table_is_published_and_printed(spark, tmp_
     }
     cli.main(["publish_from_database", *[f"--{name}={value}" for name, value in options.items()]])
     assert "|A     |7           |" in capsys.readouterr().out
-    assert tuples(spark.read.json(f"{tmp_path}/service/symbol_mart"), "doc_id") == [("A|2024-01-04",)]
+    sent = spark.read.json(f"{tmp_path}/service/symbol_mart")
+    assert tuples(sent, "doc_id") == [("A|2024-01-04",)]
     assert (tmp_path / "lake/first_store/gold/2024_01_05__01_00_00.parquet/_SUCCESS").exists()

@@ -223,7 +223,8 @@ def test_planted_splits_are_undone_and_other_jumps_are_left(spark):
 
 def test_bars_without_a_usable_close_are_restated_too(spark):
     rows = [bar("A", START + timedelta(day), 50 if day >= 6 else 100) for day in range(1, 12)]
-    rows += [bar("A", START, None, 7), bar("A", START + timedelta(12), 0, 9), bar("B", START, -1, 3)]
+    rows += [bar("A", START, None, 7), bar("A", START + timedelta(12), 0, 9)]
+    rows += [bar("B", START, -1, 3)]
     adjusted = splits.adjust_for_splits(frame(spark, rows))
     assert tuples(adjusted.where("volume < 100"), "adjusted_volume") == [(3,), (9,), (14,)]
     assert tuples(splits.whole_history_changes(adjusted)) == [
@@ -235,4 +236,5 @@ def test_bars_without_a_usable_close_are_restated_too(spark):
 def test_the_adjusted_history_has_every_keyed_bar(spark, sample):
     keyed = latest_bars(read_table(spark, sample, "time_series"))
     columns = ("symbol", "bar_time", "volume")
-    assert_same(JOBS["split_adjusted_history"](spark, sample).select(*columns), keyed.select(*columns))
+    adjusted = JOBS["split_adjusted_history"](spark, sample)
+    assert_same(adjusted.select(*columns), keyed.select(*columns))
