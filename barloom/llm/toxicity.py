@@ -1,6 +1,6 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes ratios.
 
-Each n-gram that a text holds contributes its log-count ratio instead of a plain 1, so the penalty
+Each n-gram's frequency in a text is multiplied by its log-count ratio, so that the penalty
 on the weights favours n-grams that tell the classes apart (Wang and Manning, "Baselines and
 Bigrams", 2012). Characters catch inflected and run-together insults in any language.
 """
@@ -8,9 +8,9 @@ Bigrams", 2012). Characters catch inflected and run-together insults in any lang
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ BUCKET_BITS = 22
 # The G-statistic that chance exceeds once in a thousand times. N-grams below it are only noise.
 MIN_EVIDENCE = 10.83
 # Some part of a book holds almost any n-gram, so longer texts are judged by their worst passage.
-PASSAGE_CHARS = 16_384
+PASSAGE_CHARS = 4_096
+# Frequencies are normalised to a text of this many n-grams. The padding tames very short texts.
+TYPICAL_GRAMS, PADDING_GRAMS = 6_000, 1_500
 TOXIC_FROM = 0.7
 
 # 2^32 over the golden ratio, the usual multiplier of Fibonacci hashing.
@@ -109,7 +111,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_rows: int = 100_000,
         features: int = 16_384,
-        penalty: float = 0.01,
+        penalty: float = 0.02,
         iterations: int = 50,
     ) -> ToxicityModel:
         """Fit on at most ``max_rows`` of the ``(doc_id, label)`` rows; a label of 1 means toxic.
@@ -149,24 +151,28 @@ class ToxicityModel:
 
     def logit(self, text: bytes) -> float:
         """The log-odds that a UTF-8 text is toxic: the highest of any of its passages."""
-        return self.bias + max(self.weights[self._places(run)].sum() for run in _bucket_runs(text))
+        return self.bias + max(self._terms([run])[1].sum() for run in _bucket_runs(text))
 
     @cached_property
     def _is_known(self) -> np.ndarray:
         return np.bincount(self.buckets, minlength=1 << BUCKET_BITS) > 0
 
-    def _places(self, buckets: np.ndarray) -> np.ndarray:
-        found = _distinct(buckets[self._is_known[buckets]]).astype(self.buckets.dtype)
-        return np.searchsorted(self.buckets, found)
+    def _terms(self, runs: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the known buckets that occur, and their weights times damped frequency."""
+        sizes, known = zip(*((len(run), run[self._is_known[run]]) for run in runs))
+        found, counts = np.unique(np.concatenate(known), return_counts=True)
+        places = np.searchsorted(self.buckets, found.astype(self.buckets.dtype))
+        scale = math.sqrt(TYPICAL_GRAMS / (sum(sizes) + PADDING_GRAMS))
+        return places, self.weights[places] * (1 + np.log(counts)) * scale
 
     def _as_features(self, sample: DataFrame) -> DataFrame:
-        """Each text as a sparse vector that holds the weights of its buckets."""
+        """Each text as a sparse vector of its terms."""
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         arrow_schema = to_arrow_schema(schema)
 
         def example(label: int, text: bytes) -> dict:
-            places = reduce(np.union1d, map(self._places, _bucket_runs(text)))
-            entries = {"indices": places.astype(np.int32), "values": self.weights[places]}
+            places, values = self._terms(_bucket_runs(text))
+            entries = {"indices": places.astype(np.int32), "values": values}
             return {"label": label, "features": {"type": 0, "size": len(self.buckets), **entries}}
 
         def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
