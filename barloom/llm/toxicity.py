@@ -23,15 +23,16 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.documents import labelled_texts
 from barloom.llm.shared import Shared
-from barloom.llm.texts import bound_batches, map_text, portions, utf8
+from barloom.llm.texts import PORTION_BYTES, bound_batches, map_text, portions, utf8
 from barloom.workspace import materialize
 
 GRAM_LENGTHS = (4, 5, 6)
 BUCKET_BITS = 22
 # The G-statistic that chance exceeds once in a thousand times. N-grams below it are only noise.
 MIN_EVIDENCE = 10.83
-# Some part of a book holds almost any n-gram, so longer texts are judged by their worst passage.
-PASSAGE_CHARS = 4_096
+# A long text is judged by its worst passage. Passages are twice as long as the mean training text,
+# within these limits, so that an insult is not lost in more text than the model has learnt from.
+MIN_PASSAGE_CHARS, MAX_PASSAGE_CHARS = 256, 8_192
 # Frequencies are normalised to a text of this many n-grams. The padding tames very short texts.
 TYPICAL_GRAMS, PADDING_GRAMS = 6_000, 1_500
 TOXIC_FROM = 0.7
@@ -40,17 +41,17 @@ TOXIC_FROM = 0.7
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
-def _bucket_runs(text: bytes) -> Iterator[np.ndarray]:
+def _bucket_runs(text: bytes, passage_chars: int) -> Iterator[np.ndarray]:
     """The hash buckets of all n-grams of the lower-cased text, passage by passage."""
     padded, longest = f" {text.decode().lower()} ", max(GRAM_LENGTHS)
-    for start in range(0, len(padded), PASSAGE_CHARS):
-        stretch = padded[start : start + PASSAGE_CHARS + longest - 1]
+    for start in range(0, len(padded), passage_chars):
+        stretch = padded[start : start + passage_chars + longest - 1]
         characters = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
         hashes, wanted = characters * _MULTIPLIER, []
         for length in range(2, longest + 1):
             hashes = ((hashes ^ hashes >> 15)[:-1] + characters[length - 1 :]) * _MULTIPLIER
             if length in GRAM_LENGTHS:
-                wanted.append(hashes)
+                wanted.append(hashes[:passage_chars])
         yield np.concatenate(wanted) >> 32 - BUCKET_BITS
 
 
@@ -62,7 +63,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def gram_buckets(text: bytes) -> np.ndarray:
     """The distinct buckets of a text's n-grams, in ascending order."""
     found = np.empty(0, np.uint32)
-    for run in _bucket_runs(text):
+    for run in _bucket_runs(text, PORTION_BYTES):
         found = _distinct(np.concatenate([found, run]))
     return found
 
@@ -103,6 +104,7 @@ class ToxicityModel:
     buckets: np.ndarray
     weights: np.ndarray
     bias: float
+    passage_chars: int = MAX_PASSAGE_CHARS
 
     @classmethod
     def train(
@@ -124,8 +126,9 @@ class ToxicityModel:
             utf8("text").alias("text"), (F.col("label") == 1).cast("int").alias("label")
         )
         sample = materialize(sample)
-        sizes = {0: 0, 1: 0, **dict(sample.groupBy("label").count().collect())}
-        if not all(sizes.values()) or not (ratios := _log_count_ratios(sample, features))[0].size:
+        of_label = [F.count_if(F.col("label") == label) for label in (0, 1)]
+        *sizes, mean_length = sample.agg(*of_label, F.avg(F.length("text"))).first()
+        if not all(sizes) or not (ratios := _log_count_ratios(sample, features))[0].size:
             return cls(np.empty(0, int), np.empty(0), math.log((sizes[1] + 1) / (sizes[0] + 1)))
 
         bayes = cls(*ratios, bias=0.0)
@@ -136,7 +139,9 @@ class ToxicityModel:
             regParam=penalty, standardization=False, weightCol="weight", maxIter=iterations
         )
         fitted = learner.fit(examples)
-        return cls(bayes.buckets, bayes.weights * fitted.coefficients.toArray(), fitted.intercept)
+        weights = bayes.weights * fitted.coefficients.toArray()
+        passage_chars = min(max(int(2 * mean_length), MIN_PASSAGE_CHARS), MAX_PASSAGE_CHARS)
+        return cls(bayes.buckets, weights, fitted.intercept, passage_chars)
 
     def score(self, docs: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
         """Add to every row a ``score`` from 0 to 1, and ``predicted``: 1 from ``toxic_from`` on.
@@ -151,7 +156,8 @@ class ToxicityModel:
 
     def logit(self, text: bytes) -> float:
         """The log-odds that a UTF-8 text is toxic: the highest of any of its passages."""
-        return self.bias + max(self._terms([run])[1].sum() for run in _bucket_runs(text))
+        passages = _bucket_runs(text, self.passage_chars)
+        return self.bias + max(self._terms([passage])[1].sum() for passage in passages)
 
     @cached_property
     def _is_known(self) -> np.ndarray:
@@ -171,7 +177,7 @@ class ToxicityModel:
         arrow_schema = to_arrow_schema(schema)
 
         def example(label: int, text: bytes) -> dict:
-            places, values = self._terms(_bucket_runs(text))
+            places, values = self._terms(_bucket_runs(text, PORTION_BYTES))
             entries = {"indices": places.astype(np.int32), "values": values}
             return {"label": label, "features": {"type": 0, "size": len(self.buckets), **entries}}
 

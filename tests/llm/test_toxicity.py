@@ -48,7 +48,7 @@ def test_features_are_the_distinct_lower_cased_character_grams(monkeypatch):
     grams = {padded[n : n + size] for size in (4, 5, 6) for n in range(len(padded) - size + 1)}
     whole = gram_buckets(text.encode())
     assert len(whole) == len(grams) and len(gram_buckets(b"")) == 0
-    monkeypatch.setattr(toxicity, "PASSAGE_CHARS", 3)
+    monkeypatch.setattr(toxicity, "PORTION_BYTES", 3)
     assert np.array_equal(gram_buckets(text.upper().encode()), whole)
 
 
