@@ -60,13 +60,13 @@ def _range_of(doc_id: Column, bounds: list[int]) -> Column:
 def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     """Boxed rows with a ``number`` from 0, and their count.
 
-    Two passes over the ids cut them into ranges and count each. The rows themselves are shuffled
-    once, and their numbers do not depend on where the cuts fell.
+    Ids picked by hash cut the others into ranges, a few per partition, and each range is counted.
+    The rows themselves are shuffled once, and their numbers do not depend on where the cuts fell.
     """
     ranges = RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"))
-    cuts = F.percentile_approx("doc_id", F.lit(np.arange(ranges) / ranges), 4 * ranges)
-    bounds = sorted(set(ids.agg(cuts).first()[0] or [0]))
+    is_cut = F.pmod(F.xxhash64("doc_id"), F.lit(ids.count() // ranges + 1)) == 0
+    bounds = sorted(doc_id for (doc_id,) in ids.where(is_cut).dropna().distinct().collect()) or [0]
     sizes = dict(ids.groupBy(_range_of(F.col("doc_id"), bounds).alias("range")).count().collect())
     offsets = np.cumsum([0, *(sizes.get(place, 0) for place in range(len(bounds)))])
 
