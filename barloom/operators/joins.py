@@ -13,6 +13,7 @@ from barloom.functions.clock import day_of, minutes, seconds_between, slot_start
 from barloom.workspace import shuffle_partitions
 
 ROWS_PER_TASK = 50_000
+MIN_LANE_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,16 @@ class HotKeys:
 
     @classmethod
     def among(
-        cls, counts: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+        cls, counts: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
     ) -> HotKeys:
-        """Pick the hot keys from a table that already has a ``count`` for each key."""
+        """Pick the hot keys from a table that already has a ``count`` for each key.
+
+        By default a lane takes a quarter of a partition's share of all counted rows.
+        """
         partitions = shuffle_partitions(counts.sparkSession)
+        if rows_per_task is None:
+            total = counts.agg(F.sum("count")).first()[0] or 0
+            rows_per_task = max(MIN_LANE_ROWS, total // (4 * partitions))
         frequent = counts.where(F.col("count") > rows_per_task).select(F.xxhash64(*keys), "count")
         hot = dict(frequent.orderBy(F.desc("count")).limit(partitions).collect())
         largest = max(hot.values(), default=1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.dedup import keyless, latest_bars
+from barloom.operators.dedup import has_key, keyless, latest_bars
 from barloom.schema import KEY, VALUES
 from barloom.sinks.table import StoredTable
 
@@ -63,7 +63,7 @@ def merge_delivery(delivery: DataFrame, root: str) -> DataFrame:
     quarantine(spark, root).merge(refused, lambda old, new: old.unionByName(new).distinct())
 
     incoming = latest_bars(delivery)
-    touched = table.parts_of(incoming)
+    touched = table.parts_of(delivery.where(has_key()))
     others = table.read(set(table.parts()) - set(touched)).withColumn("outcome", F.lit("untouched"))
     table.replace(merge_bars(table.read(touched), incoming), touched)
     return table.read(touched).unionByName(others)
