@@ -86,7 +86,7 @@ def test_a_file_with_offset_times_and_damage_gives_the_nine_columns(spark, tmp_p
     # Made-up lines; the first two are deliberately damaged.
     damaged = ['2024-03-22 09:00:00,1,1,1,1,2,"CR', "2024-03-22 09:15:00,1,1,1,1,16,700,E"]
     lines = [
-        "﻿" + CSV_HEADER,
+        "\ufeff" + CSV_HEADER,
         "2024-03-22T06:30:00.000+00:00,200,1,1,201,1,CR",
         *damaged,
         "2024-03-22 09:30:00,200.0,1,1,201,1,CR",
