@@ -26,7 +26,7 @@ class FolderSettings:
     @property
     def table(self) -> StoredTable:
         """The stored history."""
-        return StoredTable(self.spark, f"{self.root}/{SETTINGS_TABLE}", order=["setting_key"])
+        return StoredTable(self.spark, f"{self.root}/{SETTINGS_TABLE}")
 
     def exists(self) -> bool:
         """Whether the table has been seeded."""
@@ -37,12 +37,12 @@ class FolderSettings:
         return self.table.read()
 
     def seed(self, changes: DataFrame) -> None:
-        """Start the table from a history."""
-        self.table.replace(changes)
+        """Start the table from a history. Its few rows are kept in one file in key order."""
+        self.table.replace(changes.coalesce(1).sortWithinPartitions("setting_key", "change_id"))
 
     def change(self, key: str, value: str) -> None:
         """Set one key and leave every other as it is."""
-        self.table.replace(with_setting(self.changes(), key, value))
+        self.seed(with_setting(self.changes(), key, value))
 
 
 @dataclass(frozen=True)
