@@ -54,6 +54,7 @@ class Segments:
         size: int = SEGMENT_SIZE,
         day_size: int = MAX_DAY_SIZE,
         day_share: float = MAX_DAY_SHARE,
+        tiny_day_size: int = TINY_DAY_SIZE,
         max_listed: int = MAX_LISTED_SYMBOLS,
     ) -> Segments:
         """Count rows per symbol and day. Landed rows serve as well as bars and cost less.
@@ -70,7 +71,7 @@ class Segments:
         if not found:
             return cls(size, (), has_dense_days=False)
         whole, long = found[0], tuple(row.symbol for row in found[1:])
-        is_dense = whole.densest > min(day_size, max(day_share * whole.rows, TINY_DAY_SIZE))
+        is_dense = whole.densest > min(day_size, max(day_share * whole.rows, tiny_day_size))
         return cls(size, long if len(long) <= max_listed else None, is_dense)
 
     @property

@@ -74,12 +74,12 @@ class RawFolder:
         return check_fields(self._read_fields(list(loads)))
 
     def read_deliveries(self, loads: Iterable[str]) -> DataFrame:
-        """Like ``read_checked``, with the ``ORIGIN`` of each line."""
+        """Like ``read_checked``, with each line's ``ORIGIN``. A line gone from its file is no bar."""
         loads = list(loads)
         reader = self.spark.read.schema(_ORIGINS_SCHEMA)
         origins = reader.parquet(*[f"{load}/{_ORIGINS}" for load in loads])
         lines = self._read_fields(loads).distinct().withColumn("line_hash", _line_hash())
-        traced = HotKeys.find(origins, _LINE_KEY).join(origins, lines, F.struct(*ORIGIN))
+        traced = HotKeys.find(origins, _LINE_KEY).join(origins, lines, F.struct(*ORIGIN), "left")
         return check_fields(traced, ORIGIN)
 
     def _attempts(self, pattern: str) -> list[tuple[str, str]]:

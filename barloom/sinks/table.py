@@ -133,6 +133,8 @@ class StoredTable:
         old = self.version()
         if old.covers(batch):
             return self
+        if old.number and list(old.key) != list(self.key):
+            raise ValueError(f"{self.path} has the key {old.key}, not {self.key}.")
         retired = set(old.folders if parts is None else parts)
         folders = {part: names for part, names in old.folders.items() if part not in retired}
         number = old.number + 1

@@ -121,3 +121,85 @@ def test_the_backtest_trades_one_close_after_its_signal(run):
     assert [row[4] for row in found] == invested * 2
     for row, values in zip(found, alone + together):
         assert all(map(math.isclose, row[2:4], values))
+
+
+def test_a_return_skips_a_day_whose_only_close_was_withdrawn(run):
+    rows = [*daily("A", [100, 999]), *daily("A", [None], first_day=1)]
+    rows += [bar("A", "2024-01-05 09:00", 1, open=50), bar("A", "2024-01-05 10:00", 125)]
+    assert run("daily_returns", rows) == [
+        ("A", date(2024, 1, 1), 100, None, None, None),
+        ("A", date(2024, 1, 5), 125, date(2024, 1, 1), 0.25, -0.5),
+    ]
+
+
+def test_a_bucket_excludes_its_end_and_keeps_a_null_close(run):
+    bars = {"10:00:00": (5, 1), "10:29:59": (None, 2), "10:30:00": (7, 4)}
+    rows = [bar("A", f"2024-01-01 {clock}", *values) for clock, values in bars.items()]
+    found = run("resample_bars", rows, "width_minutes", "open_price", "close_price", "volume")
+    assert found == [(30, 5, None, 3), (30, 7, 7, 4), (60, 5, 7, 7), (1440, 5, 7, 7)]
+
+
+def test_holes_take_the_last_close_but_not_across_midnight(run):
+    rows = [bar("A", "2024-01-01 22:59:59", 5, None), bar("A", "2024-01-01 23:15", 6, 3)]
+    rows.append(bar("A", "2024-01-02 00:20", 7, 4))
+    assert run("gap_filled_bars", rows, "slot_start", "close_price", "volume", "is_filled") == [
+        (moment("2024-01-01 22:45"), 5, 0, False),
+        (moment("2024-01-01 23:00"), 5, 0, True),
+        (moment("2024-01-01 23:15"), 6, 3, False),
+        (moment("2024-01-02 00:15"), 7, 4, False),
+    ]
+
+
+def test_only_positive_volume_weighs_and_midnight_starts_afresh(run):
+    bars = {"01 09:00": (9, -5), "01 10:00": (10, 1), "01 23:59": (20, 3), "02 00:00": (30, 2)}
+    rows = [bar("A", f"2024-01-{time}", *values) for time, values in bars.items()]
+    found = [row[2:] for row in run("running_vwap", rows)]
+    assert found == [(0, None), (1, 10), (4, 17.5), (2, 30)]
+
+
+def test_a_bar_exactly_a_day_older_is_out_of_the_trailing_range(run):
+    bars = {"01 10:00:00": (99, 1), "01 10:00:01": (5, 2), "02 10:00:00": (7, 4)}
+    rows = [bar("A", f"2024-01-{time}", *values) for time, values in bars.items()]
+    found = [row[2:] for row in run("trailing_day_range", rows)]
+    assert found == [(1, 99, 99, 1), (2, 99, 5, 3), (2, 7, 5, 6)]
+
+
+def test_equal_means_are_not_above_each_other(run):
+    rows = daily("A", [10] * 20 + [12, 8])
+    assert run("moving_average_crossovers", rows) == [
+        ("A", date(2024, 1, 21), "up", 10.4, 10.1),
+        ("A", date(2024, 1, 22), "down", 10, 10),
+    ]
+
+
+def test_equal_yearly_changes_share_a_rank(run):
+    closes = {"A": 150, "B": 120, "C": 120.004, "D": 90, "ELEVEN": 500}
+    rows = [bar(symbol, "2024-01-31", close) for symbol, close in closes.items()]
+    rows += [bar(symbol, "2023-01-31", 100) for symbol in "ABCD"] + [bar("ELEVEN", "2023-02-28")]
+    found = run("monthly_momentum", [], "symbol", "market_rank", "decile", monthly_series=rows)
+    assert found == [("A", 1, 1), ("B", 2, 3), ("C", 2, 3), ("D", 4, 8)]
+
+
+def test_a_bar_revised_and_revised_back_counts_differently_at_each_level(run):
+    rows = [bar("A", START, volume=volume) for volume in (1, 10, 1)] + [bar("A", None)]
+    assert run("duplicate_volume_audit", rows) == [("A", 3, 2, 1, 12, 11, 1)]
+
+
+def test_a_change_of_exactly_five_percent_alerts_and_a_late_bar_never_does(run):
+    rows = [*daily("A", [100, 105, 110.2499]), bar("A", START - timedelta(1), 1)]
+    assert run("stream_price_alerts", rows, "arrival_id", "direction") == [(2, "up")]
+
+
+def test_a_run_of_missed_days_passes_over_a_day_without_trading(run):
+    rows = [bar(symbol, START + timedelta(n)) for symbol in "AB" for n in (0, 1, 3, 4)]
+    rows += [bar("A", START + timedelta(2)), bar("C", START), bar("C", START + timedelta(4))]
+    assert run("missing_day_ranges", rows) == [("C", date(2024, 1, 2), date(2024, 1, 4), 2)]
+
+
+def test_strength_starts_at_the_fourteenth_change(run):
+    rows = daily("A", [*range(20, 35), 21]) + daily("FLAT", [5] * 15)
+    assert run("relative_strength", rows, "symbol", "trade_date", "strength") == [
+        ("A", date(2024, 1, 15), 100),
+        ("A", date(2024, 1, 16), pytest.approx(50)),
+        ("FLAT", date(2024, 1, 15), None),
+    ]

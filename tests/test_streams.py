@@ -126,6 +126,8 @@ def test_a_day_that_keeps_changing_is_compacted(spark, tmp_path, monkeypatch):
     assert folders == [1, 2, 1, 2]
     any_reader = StoredTable(spark, job.bars.path)
     assert tuples(any_reader.read(), "symbol", "arrival_id") == [("A", 4), ("B", 2)]
+    with pytest.raises(ValueError, match="has the key"):
+        any_reader.append(any_reader.read())
 
 
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
