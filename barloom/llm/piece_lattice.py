@@ -28,7 +28,7 @@ from barloom.llm.tokens import WordCache, pack_ids
 SPACE = "▁"
 UNKNOWN_PENALTY = 10
 
-CACHED_WORDS = 400_000
+CACHE_BYTES = 64 << 20
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -66,7 +66,7 @@ class PieceModel:
     def ids(self) -> WordCache:
         """The packed ids of any normalised text that begins and ends between pieces."""
         encode = SentencePieceProcessor(model_proto=self.verbatim_definition).encode
-        return WordCache(lambda text: pack_ids(encode(text)), CACHED_WORDS)
+        return WordCache(lambda text: pack_ids(encode(text)), CACHE_BYTES)
 
     def ids_between_cuts(self, text: str) -> bytes:
         """Like ``ids``, but word by word where the vocabulary allows it."""

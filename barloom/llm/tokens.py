@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -22,6 +22,11 @@ _MARKS = ".,;:!?"
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 _PROBE = f" The  {_LETTERS}\tisn't,\n\n12 words{_MARKS} Or more. "
 
+# The bytes that Python needs for a cached word besides its letters and its ids.
+_ENTRY_OVERHEAD = 128
+
+Word = str | bytes
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -37,19 +42,21 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 class WordCache(dict):
-    """Packed ids by word, computed on first use. It starts afresh when it is full."""
+    """Packed ids by word, computed on first use. It starts afresh at about ``max_bytes``."""
 
-    def __init__(self, encode: Callable[[Hashable], bytes], capacity: int):
+    def __init__(self, encode: Callable[[Word], bytes], max_bytes: int):
         super().__init__()
-        self._encode, self._capacity = encode, capacity
+        self._encode, self._max_bytes, self._bytes = encode, max_bytes, 0
 
-    def __missing__(self, word: Hashable) -> bytes:
-        if len(self) >= self._capacity:
+    def __missing__(self, word: Word) -> bytes:
+        if self._bytes >= self._max_bytes:
             self.clear()
+            self._bytes = 0
         ids = self[word] = self._encode(word)
+        self._bytes += len(word) + len(ids) + _ENTRY_OVERHEAD
         return ids
 
-    def joined(self, words: Sequence[Hashable]) -> bytes:
+    def joined(self, words: Sequence[Word]) -> bytes:
         """The packed ids of the words, one after another."""
         return b"".join(map(self.__getitem__, words))
 
@@ -61,9 +68,9 @@ class TextEncoder:
     which is several times faster. A probe tells whether it is of that kind.
     """
 
-    def __init__(self, path: str, cached_words: int = 1_000_000):
+    def __init__(self, path: str, cache_bytes: int = 160 << 20):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cached_words = cached_words
+        self._cache_bytes = cache_bytes
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a UTF-8 text."""
@@ -89,7 +96,7 @@ class TextEncoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._word, self._cached_words)
+        return WordCache(self._word, self._cache_bytes)
 
     @cached_property
     def _is_wordwise(self) -> bool:

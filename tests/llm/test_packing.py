@@ -29,7 +29,7 @@ def vocabulary() -> str:
 @pytest.fixture(scope="module", params=[queries.WORD_VOCABULARY, "byte_bpe_50k.json"])
 def encoders(request) -> tuple[TextEncoder, Tokenizer]:
     path = tokenizer_file(request.param)
-    return TextEncoder(path, cached_words=50), Tokenizer.from_file(path)
+    return TextEncoder(path, cache_bytes=5_000), Tokenizer.from_file(path)
 
 
 def pieces_by_hand(rows: list[tuple], vocabulary: str, capacity: int) -> list[tuple]:
