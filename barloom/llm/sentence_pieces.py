@@ -8,6 +8,7 @@ backtraced by itself. The ids equal those of encoding the whole text at once.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,7 @@ from barloom.llm.piece_lattice import Chunk, PieceModel, best_states, load_model
 from barloom.llm.shared import Shared
 from barloom.llm.texts import bound_batches, portions, utf8
 from barloom.llm.tokens import ID_BYTES
+from barloom.workspace import shuffle_partitions
 
 CHUNK_CHARS = 16_384
 
@@ -59,8 +61,9 @@ def _boundary_states(chunks: DataFrame, model: Shared[PieceModel]) -> DataFrame:
 
     @F.arrow_udf("array<array<double>>")
     def transfer_matrix(windows: pa.Array) -> pa.Array:
-        parts = (Chunk(model.value, **window.as_py()) for window in windows)
-        matrices = [part.transfer_matrix().tolist() for part in parts]
+        # The costly chunks are those of a long repetition, which has no cuts. They repeat too.
+        matrix_of = cache(lambda **window: Chunk(model.value, **window).transfer_matrix().tolist())
+        matrices = [matrix_of(**window.as_py()) for window in windows]
         return pa.array(matrices, pa.list_(pa.list_(pa.float64())))
 
     def scan(document: pa.Table) -> pa.Table:
@@ -88,7 +91,8 @@ def _encode_in_chunks(texts: DataFrame, model: Shared[PieceModel], size: int) ->
         for batch in batches:
             yield from _id_lists(b"".join(parts.as_py()) for parts in batch)
 
-    chunks = _cut_into_chunks(texts, model, size).repartition("key", "chunk")
+    partitions = shuffle_partitions(texts.sparkSession)
+    chunks = _cut_into_chunks(texts, model, size).repartition(partitions, "key", "chunk")
     # An inner join would add a filter to one use of the chunks, and they would be shuffled twice.
     placed = chunks.join(_boundary_states(chunks, model), ["key", "chunk"], "left")
     traced = placed.withColumn("ids", backtrace(F.struct(*_WINDOW), "entry", "exit"))
