@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 import struct
 from bisect import bisect_left
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 
@@ -129,7 +128,9 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     is_hit = F.col("spans").isNotNull()
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT_TYPE))
     rows = boxed(docs).join(losses, "key", "left")
-    rows = rows.withColumn("cut", cut(utf8(F.when(is_hit, F.col("row.text"))), "spans"))
+    shortened = cut(utf8(F.when(is_hit, F.col("row.text"))), "spans")
+    # Behind a generator, a later filter on the results cannot make Spark cut every text twice.
+    rows = rows.withColumn("cut", F.explode(F.array(shortened)))
     results = {
         "text": F.when(is_hit, F.col("cut.text")).otherwise(F.col("row.text")),
         "n_removed": F.col("cut.n_removed"),
