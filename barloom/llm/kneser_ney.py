@@ -26,7 +26,7 @@ from barloom.llm.texts import PORTION_BYTES, bound_batches, map_text, portions,
 from barloom.workspace import materialize
 
 MAX_ORDER = 7
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 24 << 20
 
 # Two bytes that UTF-8 never uses mark a text's start and end. All but the first can be predicted.
 START, END = b"\xfe", b"\xff"
