@@ -10,7 +10,7 @@ from barloom.operators.joins import HotKeys
 from barloom.workspace import materialize
 
 # The decimals kept of a log-perplexity. They bound the distinct values of a language.
-DECIMALS = 4
+DECIMALS = 3
 
 
 def _language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
@@ -41,6 +41,7 @@ def rate_quality(docs: DataFrame, model: KneserNeyModel, keep_quantile: float =
     )
     scored, has_text = materialize(scored), F.col("n_bytes") > 0
     thresholds = _language_quantiles(scored.where(has_text), keep_quantile)
-    judged = HotKeys.find(scored, ["language"]).join(scored, thresholds, "doc_id", how="left")
+    hot = HotKeys.among(scored.groupBy("language").count(), ["language"])
+    judged = hot.join(scored, thresholds, spread_by="doc_id", how="left")
     kept = (has_text & (F.col("perplexity") <= F.col("threshold"))).alias("kept")
     return judged.select("doc_id", "language.lang", "n_bytes", "perplexity", "threshold", kept)
