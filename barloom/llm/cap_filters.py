@@ -71,7 +71,8 @@ def _with_cliques(members: DataFrame, min_cosine: float) -> DataFrame:
         F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre")),
     )
     is_inside = cosine > math.cos(math.acos(min_cosine) / 2) + 1e-9
-    centred = HotKeys.find(members, ["home"]).join(members, centres, spread_by="node")
+    hot = HotKeys.among(members.groupBy("home").count(), ["home"])
+    centred = hot.join(members, centres, spread_by="node")
     clique = F.when(is_inside, F.col("home")).alias("clique")
     return materialize(centred.select("node", "count", "embedding", "filters", clique))
 
@@ -93,7 +94,7 @@ def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
         F.ceil((F.col("count") - core_size) / tile_rows).alias("open_blocks"),
     )
     layouts = materialize(layouts.where(F.col("open_blocks") > 0))
-    laid = HotKeys.among(layouts, ["filter"], tile_rows).join(posted, layouts.drop("count"), "node")
+    laid = HotKeys.among(layouts, ["filter"]).join(posted, layouts.drop("count"), spread_by="node")
 
     in_core, draw = F.col("clique") == F.col("core"), F.xxhash64("node")
     open_blocks, core_blocks = F.col("open_blocks"), F.col("core_blocks")
@@ -153,7 +154,8 @@ def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa
 def _clique_tallies(members: DataFrame) -> DataFrame:
     inside = members.select("node", "count", "clique").dropna()
     totals = inside.groupBy("clique").agg(F.sum("count").alias("all"), F.min("node").alias("other"))
-    joined = HotKeys.find(inside, ["clique"]).join(inside, totals, spread_by="node")
+    hot = HotKeys.among(inside.groupBy("clique").count(), ["clique"])
+    joined = hot.join(inside, totals, spread_by="node")
     return joined.select("node", (F.col("all") - F.col("count")).alias("links"), "other")
 
 
