@@ -170,21 +170,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
 @contextmanager
 def rows_moved(spark: SparkSession):
     """Count the rows that the enclosed jobs shuffle and write, as ``shuffled`` and ``written``."""
-    context = spark.sparkContext._jsc.sc()
-
-    def finished_stages() -> dict:
-        context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        return {n: context.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds}
-
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     moved, group = SimpleNamespace(), uuid.uuid4().hex
     spark.sparkContext.setJobGroup(group, "counting moved rows")
     try:
         yield moved
     finally:
         context.clearJobGroup()
-    stages = finished_stages().values()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # A long session soon forgets the stages that were skipped.
+    remembered = filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds})
+    stages = list(map(context.statusStore().lastStageAttempt, remembered))
     moved.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     moved.written = sum(stage.outputRecords() for stage in stages)
 
