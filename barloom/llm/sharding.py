@@ -17,7 +17,7 @@ from barloom.llm.documents import boxed, unboxed
 from barloom.workspace import shuffle_partitions
 
 FEISTEL_STEPS = 8
-RANGES_PER_PARTITION = 8
+CUTS_PER_PARTITION = 16
 
 
 def permuted(number: Column, count: int, seed: int) -> Column:
@@ -45,10 +45,10 @@ def permuted(number: Column, count: int, seed: int) -> Column:
     return F.aggregate(F.array_repeat(F.lit(True), further_steps), image, walk)
 
 
-def _range_of(doc_id: Column, bounds: list[int]) -> Column:
+def _range_of(doc_id: Column, bounds: np.ndarray) -> Column:
     """How many of the sorted ``bounds`` are at or below the id, by binary search; 0 for a null."""
     strides = [1 << power for power in range(len(bounds).bit_length(), -1, -1)]
-    table = F.lit(np.array(bounds, np.int64))
+    table = F.lit(bounds)
 
     def advance(place: Column, stride: Column) -> Column:
         is_passed = F.try_element_at(table, place + stride) <= doc_id
@@ -57,23 +57,32 @@ def _range_of(doc_id: Column, bounds: list[int]) -> Column:
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
+def _even_ranges(ids: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids that cut the rows into one range per partition, and how many rows lie below each.
+
+    Ids picked by hash make many small ranges, which are counted and then merged.
+    """
+    partitions, doc_id = shuffle_partitions(ids.sparkSession), F.col("doc_id")
+    stride = count // (CUTS_PER_PARTITION * partitions) + 1
+    picked = ids.where(F.pmod(F.xxhash64(doc_id), F.lit(stride)) == 0).dropna().distinct()
+    cuts = np.sort([row.doc_id for row in picked.collect()] or [0])
+    sizes = dict(ids.groupBy(_range_of(doc_id, cuts).alias("range")).count().collect())
+    below = np.cumsum([sizes.get(place, 0) for place in range(len(cuts))])
+    kept = np.unique(below // (count // partitions + 1), return_index=True)[1]
+    return cuts[kept], below[kept]
+
+
 def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     """Boxed rows with a ``number`` from 0, and their count.
 
-    Ids picked by hash cut the others into ranges, a few per partition, and each range is counted.
-    The rows themselves are shuffled once, and their numbers do not depend on where the cuts fell.
+    The rows are shuffled once, and their numbers do not depend on where the ranges were cut.
     """
-    ranges = RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"))
-    is_cut = F.pmod(F.xxhash64("doc_id"), F.lit(ids.count() // ranges + 1)) == 0
-    bounds = sorted(doc_id for (doc_id,) in ids.where(is_cut).dropna().distinct().collect()) or [0]
-    sizes = dict(ids.groupBy(_range_of(F.col("doc_id"), bounds).alias("range")).count().collect())
-    offsets = np.cumsum([0, *(sizes.get(place, 0) for place in range(len(bounds)))])
-
-    in_order = Window.partitionBy("range").orderBy("key.doc_id", "key.text_hash")
-    number = F.get(F.lit(offsets), "range") + F.row_number().over(in_order) - 1
+    count = docs.count()
+    bounds, below = _even_ranges(docs.select(F.col("doc_id").cast("bigint").alias("doc_id")), count)
     rows = boxed(docs).withColumn("range", _range_of(F.col("key.doc_id"), bounds))
-    return rows.withColumn("number", number), sum(sizes.values())
+    in_order = Window.partitionBy("range").orderBy("key.doc_id", "key.text_hash")
+    number = F.get(F.lit(np.append(0, below)), "range") + F.row_number().over(in_order) - 1
+    return rows.repartitionById(len(bounds) + 1, "range").withColumn("number", number), count
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
