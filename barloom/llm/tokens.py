@@ -68,7 +68,7 @@ class TextEncoder:
     which is several times faster. A probe tells whether it is of that kind.
     """
 
-    def __init__(self, path: str, cache_bytes: int = 160 << 20):
+    def __init__(self, path: str, cache_bytes: int = 240 << 20):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._cache_bytes = cache_bytes
 
