@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.kneser_ney import KneserNeyModel
 from barloom.operators.joins import HotKeys
 from barloom.workspace import materialize
 
-# The decimals kept of a log-perplexity. They bound the distinct values of a language.
+# The decimals kept of a log-perplexity. An exact quantile is merged from each task's counts per
+# value, so this bounds its memory however many documents a language has.
 DECIMALS = 3
 
 
-def _language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """Exact, from counts per value, so that a dominant language is never sorted in one task."""
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("perplexity")) / F.sum("count").over(language)
-    levels = scored.groupBy("language", "perplexity").count().withColumn("reached", reached)
-    above = levels.where(F.col("reached") >= quantile)
-    return above.groupBy("language").agg(F.min("perplexity").alias("threshold"))
-
-
 def rate_quality(docs: DataFrame, model: KneserNeyModel, keep_quantile: float = 0.9) -> DataFrame:
     """``(doc_id, lang, n_bytes, perplexity, threshold, kept)`` for every row.
 
@@ -40,7 +32,8 @@ def rate_quality(docs: DataFrame, model: KneserNeyModel, keep_quantile: float =
         F.exp(log_perplexity).alias("perplexity"),
     )
     scored, has_text = materialize(scored), F.col("n_bytes") > 0
-    thresholds = _language_quantiles(scored.where(has_text), keep_quantile)
+    quantile = F.expr(f"percentile_disc({keep_quantile}D) WITHIN GROUP (ORDER BY perplexity)")
+    thresholds = scored.where(has_text).groupBy("language").agg(quantile.alias("threshold"))
     hot = HotKeys.among(scored.groupBy("language").count(), ["language"])
     judged = hot.join(scored, thresholds, spread_by="doc_id", how="left")
     kept = (has_text & (F.col("perplexity") <= F.col("threshold"))).alias("kept")
