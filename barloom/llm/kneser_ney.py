@@ -35,7 +35,7 @@ SYMBOLS = 255
 # The discounts for counts of 1, 2 and more when there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_COUNTED_AT_ONCE = 4 << 20
+_COUNTED_AT_ONCE = 2 << 20
 
 
 def _ending(gram: Column, length: int) -> Column:
