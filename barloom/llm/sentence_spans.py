@@ -9,11 +9,14 @@ from __future__ import annotations
 import re
 import struct
 from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -25,6 +28,11 @@ from barloom.workspace import materialize
 
 # A sentence ends after a stop with white space behind it, an ideographic stop, or a line break.
 _SENTENCE_END = re.compile(r"""[.!?]["')\]]*\s+|(?:\n|。|！|？)\s*""".encode())
+_WORD = re.compile(rb"\S+")
+
+# Transcripts and keyword lists have no stops. A sentence of over RUN_ON_WORDS words is cut into
+# clauses of at most CLAUSE_WORDS, which then count as sentences.
+RUN_ON_WORDS, CLAUSE_WORDS = 40, 9
 
 # 96 bits of a digest; with 64, a trillion spans would hold chance matches.
 _HASH = ("hash", "second_hash")
@@ -39,42 +47,80 @@ _CUT_TYPE = pa.struct(
 )
 
 
+def _cut_at(text: bytes, cuts: Iterable[int]) -> list[bytes]:
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)]) if start < end]
+
+
+def _clauses(sentence: bytes) -> list[bytes]:
+    """A run-on sentence cut before the word of least hash in every ``CLAUSE_WORDS`` in a row.
+
+    This is winnowing (Schleimer et al., 2003): the cuts depend on nearby words alone, so copies of
+    an unpunctuated passage are cut alike whatever surrounds them. Other sentences stay whole.
+    """
+    if len(sentence) <= 2 * RUN_ON_WORDS or len(words := sentence.lower().split()) <= RUN_ON_WORDS:
+        return [sentence]
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32)
+    windows = sliding_window_view(hashes, CLAUSE_WORDS)
+    least = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    starts = np.fromiter((word.start() for word in _WORD.finditer(sentence)), np.int64)
+    return _cut_at(sentence, starts[least[least > 0]].tolist())
+
+
 def split_sentences(text: bytes) -> list[bytes]:
     """The sentences of a text, each with the white space after it. They add up to the text."""
-    cuts = [0, *(found.end() for found in _SENTENCE_END.finditer(text)), len(text)]
-    return [text[start:end] for start, end in pairwise(cuts) if start < end]
+    sentences = _cut_at(text, (found.end() for found in _SENTENCE_END.finditer(text)))
+    return list(chain.from_iterable(map(_clauses, sentences)))
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How far the span reaches that starts at each sentence.
+    """Which runs of sentences are long enough to be compared.
 
-    It is ``sentences`` long. It grows until it has ``min_words``, because short sentences also
-    recur by chance, and it ends early at ``enough_words``, because a passage of long sentences may
-    hold few whole ones.
+    A run needs ``sentences`` sentences and ``min_words`` words, because short sentences also recur
+    by chance. With ``enough_words`` it may have fewer sentences, because a passage of long ones may
+    hold few of them whole.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 24
 
-    def hashed_spans(self, text: bytes) -> list[tuple[int, int, int, int, bool]]:
-        """Each span's hashes, first sentence and length, and whether the text had it before."""
-        sentences = [b" ".join(sentence.split()) for sentence in split_sentences(text.lower())]
-        sizes = (sentence.count(b" ") + bool(sentence) for sentence in sentences)
+    def spans(self, sizes: Iterable[int]) -> Iterator[tuple[int, int]]:
+        """From the words per sentence, the shortest such run from each sentence and up to each.
+
+        With both kinds, the spans inside a repeated passage cover all of its whole sentences. They
+        are half-open ranges, in order of both start and end.
+        """
         words_before = [0, *accumulate(sizes)]
-        spans, seen = [], set()
+        ends = []
         for start, before in enumerate(words_before):
             shortest = bisect_left(words_before, before + self.min_words, start + 1)
             longest = bisect_left(words_before, before + self.enough_words, start + 1)
-            end = max(shortest, min(start + self.sentences, longest))
-            if end > len(sentences):
-                break
+            ends.append(max(shortest, min(start + self.sentences, longest)))
+        for start, (first_end, next_end) in enumerate(pairwise(ends)):
+            if first_end == len(words_before):
+                return
+            for end in range(first_end, max(next_end, first_end + 1)):
+                yield start, end
+
+    def hashed_spans(self, text: bytes) -> list[tuple[int, int, int, int, bool]]:
+        """Each span's hashes, first sentence and length, and whether the text had it before.
+
+        Spans that the text had before need no join, so those that touch are given as one.
+        """
+        sentences = [b" ".join(sentence.split()) for sentence in split_sentences(text.lower())]
+        sizes = (sentence.count(b" ") + bool(sentence) for sentence in sentences)
+        firsts, repeats = {}, []
+        for start, end in self.spans(sizes):
             digest = xxhash.xxh3_128_digest(b" ".join(sentences[start:end]))
-            hashes = struct.unpack_from(_HASH_LAYOUT, digest)
-            spans.append((*hashes, start, end - start, digest in seen))
-            seen.add(digest)
-        return spans
+            if digest not in firsts:
+                hashes = struct.unpack_from(_HASH_LAYOUT, digest)
+                firsts[digest] = (*hashes, start, end - start, False)
+            elif repeats and start <= repeats[-1][1]:
+                repeats[-1][1] = end
+            else:
+                repeats.append([start, end])
+        return [*firsts.values(), *((0, 0, start, end - start, True) for start, end in repeats)]
 
 
 def _without(text: bytes, spans: list[dict]) -> dict:

@@ -2,8 +2,11 @@
 
 import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from barloom.llm import queries
-from barloom.llm.sentence_spans import drop_repeated_spans, split_sentences
+from barloom.llm.sentence_spans import SpanRule, drop_repeated_spans, split_sentences
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     documents,
@@ -11,22 +14,32 @@ from tests.llm.corpus import (
     prose,
     same_rows,
     with_clashing_columns,
+    words,
 )
 from tests.support import read_rows, tuples
 
 
+def spans_by_brute_force(sizes: list[int]) -> list[tuple]:
+    def is_long(run: tuple) -> bool:
+        return sum(sizes[slice(*run)]) >= (20 if run[1] - run[0] >= 3 else 24)
+
+    spans = set()
+    for edge in range(len(sizes) + 1):
+        onwards = ((edge, end) for end in range(edge, len(sizes) + 1))
+        backwards = ((start, edge) for start in range(edge, -1, -1))
+        spans.update(next(filter(is_long, runs), None) for runs in (onwards, backwards))
+    return sorted(spans - {None})
+
+
 def cut_by_brute_force(rows: list[tuple]) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         sentences, doomed = split_sentences(text.encode()), set()
-        for start in range(len(sentences)):
-            for end in range(start + 1, len(sentences) + 1):
-                span = tuple(b" ".join(sentences[start:end]).lower().split())
-                if len(span) >= (20 if end - start >= 3 else 24):
-                    if span in seen:
-                        doomed.update(range(start, end))
-                    seen.add(span)
-                    break
+        for start, end in spans_by_brute_force([len(part.split()) for part in sentences]):
+            span = tuple(b" ".join(sentences[start:end]).lower().split())
+            if span in seen:
+                doomed.update(range(start, end))
+            seen.add(span)
         kept = b"".join(part for place, part in enumerate(sentences) if place not in doomed)
         results.append((doc_id, kept.decode().split(), len(doomed)))
     return results
@@ -37,6 +50,20 @@ def test_sentences_end_at_stops_and_line_breaks():
     assert split_sentences("".join(parts).encode()) == [part.encode() for part in parts]
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 30), max_size=30))
+def test_spans_are_the_shortest_long_runs_from_and_up_to_each_sentence(sizes):
+    assert list(SpanRule().spans(sizes)) == spans_by_brute_force(sizes)
+
+
+def test_a_run_on_sentence_is_cut_into_short_clauses_whatever_its_case():
+    whole, run_on = (("  " + "é\t ".join(words(n, "talk"))).encode() for n in (40, 400))
+    assert split_sentences(whole) == [whole]
+    clauses = split_sentences(run_on)
+    assert b"".join(clauses) == run_on and all(1 <= len(part.split()) <= 9 for part in clauses)
+    assert split_sentences(run_on.upper()) == [part.upper() for part in clauses]
+
+
 def test_sample_matches_brute_force_and_its_ranges_explain_the_cuts(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in read_rows(f"{sample}/documents.parquet")}
     found = sorted(queries.repeated_passages(spark, sample).collect())
@@ -78,6 +105,28 @@ def test_a_passage_of_long_sentences_is_found_between_broken_ones(spark):
     assert tuples(cut, "doc_id", "n_removed") == [(1, 0), (2, 1)]
 
 
+def test_short_sentences_at_either_end_of_a_passage_go_with_it(spark):
+    passage = f"Listen. {prose(2, 'long', length=25)} Thank you. Bye."
+    rows = [(n, f"{prose(3, n)} {passage} {prose(3, -n)}") for n in (1, 2)]
+    cut = drop_repeated_spans(documents(spark, rows))
+    assert tuples(cut, "doc_id", "text") == [rows[0], (2, f"{prose(3, 2)} {prose(3, -2)}")]
+
+
+def test_unpunctuated_passages_of_45_words_are_found_and_nothing_around_them_goes(spark):
+    rows = [
+        (n, " ".join(words(n % 13, ("before", n)) + words(45, n // 2) + words(n % 7, ("after", n))))
+        for n in range(400)
+    ]
+    for doc_id, text in tuples(drop_repeated_spans(documents(spark, rows)), "doc_id", "text"):
+        lost = set(rows[doc_id][1].split()) - set(text.split())
+        assert lost <= set(words(45, doc_id // 2))
+        assert len(lost) >= 20 if doc_id % 2 else not lost
+
+
+def test_one_word_said_over_and_over_gives_few_rows_to_join():
+    assert len(SpanRule().hashed_spans(b"spam " * 50_000)) < 20
+
+
 def test_odd_rows_stay_as_they_are(spark):
     cut = drop_repeated_spans(with_clashing_columns(documents(spark, odd_rows())))
     assert same_rows(tuples(cut, "doc_id", "text", "n_removed"), [(*row, 0) for row in odd_rows()])
