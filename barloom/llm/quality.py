@@ -14,6 +14,15 @@ from barloom.workspace import materialize
 DECIMALS = 3
 
 
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All rows whose id has a ``quality`` label of 1, however many labels it has. Null ids don't.
+
+    Spark broadcasts the ids while their stored size allows it, and shuffles the join beyond that.
+    """
+    good = materialize(labels.where(F.col("quality") == 1).select("doc_id").distinct())
+    return docs.join(good, "doc_id", "left_semi")
+
+
 def rate_quality(docs: DataFrame, model: KneserNeyModel, keep_quantile: float = 0.9) -> DataFrame:
     """``(doc_id, lang, n_bytes, perplexity, threshold, kept)`` for every row.
 

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.cap_filters import near_duplicate_vectors
-from barloom.llm.documents import labelled_texts
 from barloom.llm.kneser_ney import KneserNeyModel
 from barloom.llm.lines import drop_common_lines
 from barloom.llm.packing import pack_documents
 from barloom.llm.permutation_index import PermutationIndex
-from barloom.llm.quality import rate_quality
+from barloom.llm.quality import rate_quality, trusted_documents
 from barloom.llm.sentence_pieces import decoded_text, encode_documents
 from barloom.llm.sentence_spans import drop_repeated_spans
 from barloom.llm.sharding import assign_shards
@@ -92,16 +91,13 @@ def piece_encoding(
     )
 
 
-def perplexity_ratings(
-    spark: SparkSession, data_dir: str, keep_quantile: float = 0.9, max_trusted: int = 1_000_000
-) -> DataFrame:
+def perplexity_ratings(spark: SparkSession, data_dir: str, keep_quantile: float = 0.9) -> DataFrame:
     """Each document's perplexity, and whether that is low enough for its language to keep it.
 
-    The model is fitted on the documents labelled as good, at most ``max_trusted`` of them.
+    The model is fitted on all documents that are labelled as good.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    labels = read_corpus_table(spark, data_dir, "labels").withColumnRenamed("quality", "label")
-    trusted = labelled_texts(docs, labels.where(F.col("label") == 1), max_trusted)
+    trusted = trusted_documents(docs, read_corpus_table(spark, data_dir, "labels"))
     return rate_quality(docs, KneserNeyModel.train(trusted), keep_quantile)
 
 

@@ -9,7 +9,7 @@ import pytest
 from barloom.llm import queries
 from barloom.llm.documents import labelled_texts
 from barloom.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, discounts
-from barloom.llm.quality import rate_quality
+from barloom.llm.quality import rate_quality, trusted_documents
 from tests.llm.corpus import documents, odd_rows, same_rows, with_clashing_columns
 from tests.support import read_rows, tuples
 
@@ -107,6 +107,13 @@ def test_without_trusted_text_all_texts_tie_and_stay(spark):
     assert tuples(rated, "perplexity", "kept") == [(pytest.approx(255, rel=1e-3), True)] * 2
 
 
+def test_every_row_with_a_good_label_is_trusted_once(spark):
+    docs = documents(spark, [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (4, "d"), (None, "e")])
+    marks = [(1, 1), (1, 1), (1, 0), (2, 1), (3, 0), (4, None), (None, 1), (9, 1)]
+    trusted = trusted_documents(docs, spark.createDataFrame(marks, "doc_id long, quality int"))
+    assert tuples(trusted, "doc_id", "text") == [(1, "a"), (2, "b"), (2, "b")]
+
+
 def test_the_labelled_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, [(n, str(n)) for n in range(500)])
     labels = docs.selectExpr("doc_id", "1 AS label")
