@@ -11,33 +11,37 @@ import struct
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from barloom.llm.documents import boxed, document_key, unboxed
-from barloom.llm.texts import map_text, utf8
-from barloom.operators.joins import HotKeys
+from barloom.llm.documents import KEY_TYPE, boxed, document_key, unboxed
+from barloom.llm.texts import bound_batches, portions, utf8
 from barloom.workspace import materialize
 
 # A sentence ends after a stop with white space behind it, an ideographic stop, or a line break.
-_SENTENCE_END = re.compile(r"""[.!?]["')\]]*\s+|(?:\n|。|！|？)\s*""".encode())
+# One branch per mark lets the search skip straight to the next mark.
+_STOPS = [re.escape(stop) + r"""["')\]]*\s+""" for stop in ".!?"]
+_SENTENCE_END = re.compile("|".join([*_STOPS, *(rf"{mark}\s*" for mark in "\n。！？")]).encode())
 _WORD = re.compile(rb"\S+")
 
 # Transcripts and keyword lists have no stops. A sentence of over RUN_ON_WORDS words is cut into
 # clauses of at most CLAUSE_WORDS, which then count as sentences.
 RUN_ON_WORDS, CLAUSE_WORDS = 40, 9
 
+# Repeats within this much text are settled before the shuffle.
+SETTLED_BYTES = 16 << 20
+
 # 96 bits of a digest; with 64, a trillion spans would hold chance matches.
 _HASH = ("hash", "second_hash")
-_HASH_LAYOUT = "<qi"
-_SPANS_TYPE = "array<struct<hash: long, second_hash: int, start: int, count: int, again: boolean>>"
+_SPANS_SCHEMA = f"key {KEY_TYPE}, hash long, second_hash int, start int, count int, again boolean"
 _CUT_TYPE = pa.struct(
     {
         "text": pa.string(),
@@ -85,42 +89,61 @@ class SpanRule:
     min_words: int = 20
     enough_words: int = 24
 
-    def spans(self, sizes: Iterable[int]) -> Iterator[tuple[int, int]]:
+    def spans(self, sizes: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
         """From the words per sentence, the shortest such run from each sentence and up to each.
 
         With both kinds, the spans inside a repeated passage cover all of its whole sentences. They
-        are half-open ranges, in order of both start and end.
-        """
-        words_before = [0, *accumulate(sizes)]
-        ends = []
-        for start, before in enumerate(words_before):
-            shortest = bisect_left(words_before, before + self.min_words, start + 1)
-            longest = bisect_left(words_before, before + self.enough_words, start + 1)
-            ends.append(max(shortest, min(start + self.sentences, longest)))
-        for start, (first_end, next_end) in enumerate(pairwise(ends)):
-            if first_end == len(words_before):
-                return
-            for end in range(first_end, max(next_end, first_end + 1)):
-                yield start, end
-
-    def hashed_spans(self, text: bytes) -> list[tuple[int, int, int, int, bool]]:
-        """Each span's hashes, first sentence and length, and whether the text had it before.
-
-        Spans that the text had before need no join, so those that touch are given as one.
+        are given as starts and exclusive ends, both ascending.
         """
-        sentences = [b" ".join(sentence.split()) for sentence in split_sentences(text.lower())]
-        sizes = (sentence.count(b" ") + bool(sentence) for sentence in sentences)
-        firsts, repeats = {}, []
-        for start, end in self.spans(sizes):
-            digest = xxhash.xxh3_128_digest(b" ".join(sentences[start:end]))
-            if digest not in firsts:
-                hashes = struct.unpack_from(_HASH_LAYOUT, digest)
-                firsts[digest] = (*hashes, start, end - start, False)
-            elif repeats and start <= repeats[-1][1]:
-                repeats[-1][1] = end
-            else:
-                repeats.append([start, end])
-        return [*firsts.values(), *((0, 0, start, end - start, True) for start, end in repeats)]
+        before = np.array([0, *accumulate(sizes)])
+        places = np.arange(len(before))
+        shortest = before.searchsorted(before + self.min_words)
+        longest = before.searchsorted(before + self.enough_words)
+        reach = np.maximum(shortest, np.minimum(places + self.sentences, longest))
+        # A start also takes the ends that lie before the next start's reach.
+        counts = np.maximum(reach[1:] - reach[:-1], 1) * (reach[:-1] < len(before))
+        starts = places[:-1].repeat(counts)
+        return starts, reach[starts] + np.arange(len(starts)) - starts.searchsorted(starts)
+
+    def hashed_spans(self, text: bytes) -> np.ndarray:
+        """A row for each span: the two halves of its words' digest, its start and its end."""
+        sentences = [b" ".join([*part.split(), b""]) for part in split_sentences(text.lower())]
+        starts, ends = self.spans([sentence.count(b" ") for sentence in sentences])
+        normal, offsets = b"".join(sentences), np.array([0, *accumulate(map(len, sentences))])
+        ranges = zip(offsets[starts].tolist(), offsets[ends].tolist())
+        digests = b"".join([xxhash.xxh3_128_digest(normal[start:end]) for start, end in ranges])
+        return np.column_stack([np.frombuffer(digests, "<i8").reshape(-1, 2), starts, ends])
+
+
+def _had_before(hashes: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For spans in order of id and position, whether their own row or a smaller id came first."""
+    order = np.lexsort(hashes.T)
+    hashes, rows, ids = hashes[order], rows[order], ids[order]
+    is_new = np.append(True, (hashes[1:] != hashes[:-1]).any(axis=1))
+    first_ids = ids[is_new][is_new.cumsum() - 1]
+    again = np.empty(len(order), bool)
+    again[order] = (ids != first_ids) | ~is_new & (rows == np.roll(rows, 1))
+    return again
+
+
+def _settle(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
+    """The spans of texts that come in order of id. Known repeats in a row are given as one."""
+    for portion in portions(batches, lambda batch: batch.nbytes, SETTLED_BYTES):
+        keys = pa.concat_arrays([batch["key"] for batch in portion])
+        found = [rule.hashed_spans(text.as_py()) for batch in portion for text in batch["text"]]
+        if not any(map(len, found)):
+            continue
+        spans, rows = np.concatenate(found), np.arange(len(found)).repeat(list(map(len, found)))
+        ids = keys.field("doc_id").dictionary_encode(null_encoding="encode").indices.to_numpy()
+        again = _had_before(spans[:, :2], rows, ids[rows])
+        heads = np.flatnonzero(~(again & np.roll(again, 1)) | (np.diff(rows, prepend=-1) > 0))
+        first_hash, second_hash, starts, _ = spans[heads].T
+        counts = np.maximum.reduceat(spans[:, 3], heads) - starts
+        narrow = {"second_hash": second_hash, "start": starts, "count": counts}
+        narrow = {name: values.astype(np.int32) for name, values in narrow.items()}
+        yield pa.record_batch(
+            {"key": keys.take(rows[heads]), "hash": first_hash, **narrow, "again": again[heads]}
+        )
 
 
 def _without(text: bytes, spans: list[dict]) -> dict:
@@ -144,16 +167,20 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(results, _CUT_TYPE)
 
 
-def _later_spans(spans: DataFrame) -> DataFrame:
-    """The spans that an earlier sentence of their document, or a smaller id, has too."""
-    firsts = spans.where(~F.col("again"))
-    holders = firsts.groupBy(*_HASH).agg(
-        F.min("key.doc_id").alias("owner"), F.count("*").alias("count")
-    )
-    shared = materialize(holders.where(F.col("count") > 1))
-    joined = HotKeys.among(shared, _HASH).join(firsts, shared.drop("count"), spread_by="key")
-    borrowed = joined.where(~F.col("owner").eqNullSafe(F.col("key.doc_id")))
-    return borrowed.drop("owner").unionByName(spans.where("again"))
+def _later_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """The spans that an earlier sentence of their document, or a smaller id, has too.
+
+    Of each portion of text, only the smallest id that holds a span meets the other portions' under
+    its hash, so a passage in a third of the corpus is no hot key. The rest are spread by document.
+    Sorting gives a task that is run again the same portions.
+    """
+    bound_batches(docs.sparkSession)
+    texts = docs.select(document_key(), utf8("text").alias("text"))
+    texts = texts.sortWithinPartitions(F.asc_nulls_last("key.doc_id"), "key.text_hash")
+    spans = texts.mapInArrow(partial(_settle, rule=rule), _SPANS_SCHEMA)
+    rivals = Window.partitionBy(*_HASH, F.when(F.col("again"), F.hash("key")))
+    spans = spans.withColumn("owner", F.min("key.doc_id").over(rivals))
+    return spans.where(F.col("again") | ~F.col("owner").eqNullSafe(F.col("key.doc_id")))
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -166,14 +193,12 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     A text too short for a span stays as it is, null or empty too, and a later copy of a longer one
     becomes empty. Rows that share an id, or lack one, remove nothing from each other.
     """
-    hashed = map_text(rule.hashed_spans, "text", _SPANS_TYPE)
-    spans = materialize(docs.select(document_key(), "text").select("key", F.inline(hashed)))
-    losses = _later_spans(spans).groupBy("key").agg(
+    losses = _later_spans(docs, rule).groupBy("key").agg(
         F.collect_set(F.struct("start", "count")).alias("spans")
     )
     is_hit = F.col("spans").isNotNull()
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT_TYPE))
-    rows = boxed(docs).join(losses, "key", "left")
+    rows = boxed(docs).join(materialize(losses), "key", "left")
     shortened = cut(utf8(F.when(is_hit, F.col("row.text"))), "spans")
     # Behind a generator, a later filter on the results cannot make Spark cut every text twice.
     rows = rows.withColumn("cut", F.explode(F.array(shortened)))

@@ -2,10 +2,11 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm import queries
+from barloom.llm import queries, sentence_spans
 from barloom.llm.sentence_spans import SpanRule, drop_repeated_spans, split_sentences
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -53,7 +54,7 @@ def test_sentences_end_at_stops_and_line_breaks():
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(0, 30), max_size=30))
 def test_spans_are_the_shortest_long_runs_from_and_up_to_each_sentence(sizes):
-    assert list(SpanRule().spans(sizes)) == spans_by_brute_force(sizes)
+    assert list(zip(*SpanRule().spans(sizes))) == spans_by_brute_force(sizes)
 
 
 def test_a_run_on_sentence_is_cut_into_short_clauses_whatever_its_case():
@@ -123,8 +124,18 @@ def test_unpunctuated_passages_of_45_words_are_found_and_nothing_around_them_goe
         assert len(lost) >= 20 if doc_id % 2 else not lost
 
 
-def test_one_word_said_over_and_over_gives_few_rows_to_join():
-    assert len(SpanRule().hashed_spans(b"spam " * 50_000)) < 20
+def test_one_word_said_over_and_over_gives_few_rows_to_join(spark):
+    docs = documents(spark, [(1, "spam " * 50_000)])
+    assert 0 < sentence_spans._later_spans(docs, SpanRule()).count() < 20
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_the_smallest_id_keeps_a_common_passage_however_rows_are_dealt(spark, partitions):
+    common, nameless = prose(6, "common"), prose(6, "nameless")
+    rows = [*[(n, common) for n in (*range(60, 4, -1), 5, None)], *[(None, nameless)] * 2]
+    cut = drop_repeated_spans(documents(spark, rows).repartition(partitions))
+    expected = [(n, text if n == 5 or text == nameless else "") for n, text in rows]
+    assert same_rows(tuples(cut, "doc_id", "text"), expected)
 
 
 def test_odd_rows_stay_as_they_are(spark):
