@@ -14,12 +14,17 @@ from barloom.workspace import materialize
 DECIMALS = 3
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def trusted_documents(
+    docs: DataFrame, labels: DataFrame, max_broadcast: int = 1_000_000
+) -> DataFrame:
     """All rows whose id has a ``quality`` label of 1, however many labels it has. Null ids don't.
 
-    Spark broadcasts the ids while their stored size allows it, and shuffles the join beyond that.
+    Up to ``max_broadcast`` ids are broadcast, which spares the texts a shuffle. More are joined as
+    usual, with the same result.
     """
     good = materialize(labels.where(F.col("quality") == 1).select("doc_id").distinct())
+    if good.count() <= max_broadcast:
+        good = F.broadcast(good)
     return docs.join(good, "doc_id", "left_semi")
 
 

@@ -107,10 +107,12 @@ def test_without_trusted_text_all_texts_tie_and_stay(spark):
     assert tuples(rated, "perplexity", "kept") == [(pytest.approx(255, rel=1e-3), True)] * 2
 
 
-def test_every_row_with_a_good_label_is_trusted_once(spark):
+@pytest.mark.parametrize("max_broadcast", [1, 100])
+def test_every_row_with_a_good_label_is_trusted_once(spark, max_broadcast):
     docs = documents(spark, [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (4, "d"), (None, "e")])
     marks = [(1, 1), (1, 1), (1, 0), (2, 1), (3, 0), (4, None), (None, 1), (9, 1)]
-    trusted = trusted_documents(docs, spark.createDataFrame(marks, "doc_id long, quality int"))
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    trusted = trusted_documents(docs, labels, max_broadcast)
     assert tuples(trusted, "doc_id", "text") == [(1, "a"), (2, "b"), (2, "b")]
 
 
