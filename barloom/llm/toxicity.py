@@ -77,8 +77,14 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"bucket": seen, "clean": counts[0][seen], "toxic": counts[1][seen]})
 
 
-def _log_count_ratios(sample: DataFrame, features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling buckets, and how much commoner each is among the n-grams of toxic texts."""
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Each text once, since copies are no new evidence: toxic if at least half of them are."""
+    is_toxic = 2 * F.count_if(F.col("label") == 1) >= F.count("*")
+    return labelled.groupBy(utf8("text").alias("text")).agg(is_toxic.cast("int").alias("label"))
+
+
+def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All telling buckets, and how much commoner each is among the n-grams of toxic texts."""
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     counts = sample.mapInArrow(_count_buckets, "bucket int, clean int, toxic int")
     counts = materialize(counts.groupBy("bucket").agg(*sums))
@@ -92,7 +98,7 @@ def _log_count_ratios(sample: DataFrame, features: int) -> tuple[np.ndarray, np.
     # Smoothing adds one occurrence, shared between the classes by their sizes.
     ratio = F.log1p(F.col("toxic") / shares["toxic"]) - F.log1p(F.col("clean") / shares["clean"])
     evidence = surprise("clean") + surprise("toxic")
-    telling = counts.where(evidence > MIN_EVIDENCE).orderBy(-evidence, "bucket").limit(features)
+    telling = counts.where(evidence > MIN_EVIDENCE)
     table = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
@@ -112,23 +118,20 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_rows: int = 100_000,
-        features: int = 16_384,
         penalty: float = 0.02,
         iterations: int = 50,
     ) -> ToxicityModel:
         """Fit on at most ``max_rows`` of the ``(doc_id, label)`` rows; a label of 1 means toxic.
 
-        The model keeps at most ``features`` n-grams, and both classes weigh the same. If nothing
-        tells them apart, as when one is missing, all texts score the smoothed toxic share.
+        Equal texts count once, and both classes weigh the same. The model keeps every bucket above
+        ``MIN_EVIDENCE``, so only the hash space bounds its size. If nothing tells the classes
+        apart, as when one is missing, all texts score the smoothed toxic share.
         """
         bound_batches(docs.sparkSession)
-        sample = labelled_texts(docs, labels, max_rows).select(
-            utf8("text").alias("text"), (F.col("label") == 1).cast("int").alias("label")
-        )
-        sample = materialize(sample)
+        sample = materialize(_distinct_texts(labelled_texts(docs, labels, max_rows)))
         of_label = [F.count_if(F.col("label") == label) for label in (0, 1)]
         *sizes, mean_length = sample.agg(*of_label, F.avg(F.length("text"))).first()
-        if not all(sizes) or not (ratios := _log_count_ratios(sample, features))[0].size:
+        if not all(sizes) or not (ratios := _log_count_ratios(sample))[0].size:
             return cls(np.empty(0, int), np.empty(0), math.log((sizes[1] + 1) / (sizes[0] + 1)))
 
         bayes = cls(*ratios, bias=0.0)

@@ -55,7 +55,7 @@ def test_features_are_the_distinct_lower_cased_character_grams(monkeypatch):
 def test_ratios_compare_the_shares_of_the_two_classes(spark):
     rows = [(b"aa", 1)] * 30 + [(b"aa", 0)] * 2 + [(b"bb", 0)] * 88
     sample = spark.createDataFrame(rows, "text binary, label int")
-    ratios = dict(zip(*toxicity._log_count_ratios(sample, features=10)))
+    ratios = dict(zip(*toxicity._log_count_ratios(sample)))
     toxic_share, clean_share = (30 + 0.25) / 30, (2 + 0.75) / 90
     assert ratios[gram_buckets(b"aa")[0]] == pytest.approx(math.log(toxic_share / clean_share))
     assert len(ratios) == 2 and ratios[gram_buckets(b"bb")[0]] < 0
@@ -72,6 +72,32 @@ def test_variants_of_insults_and_the_end_of_a_long_text_count(spark, model):
     assert tuples(scored, "doc_id", "predicted") == [(1, 1), (2, 1), (3, 0), (4, 0)]
 
 
+def test_every_telling_gram_gets_a_weight(spark):
+    pages = [" ".join(words(1_500, side)) for side in ("clean", "toxic")]
+    docs = documents(spark, [(n, f"{pages[n % 2]} {n}") for n in range(40)])
+    model = ToxicityModel.train(docs, labels(spark, [(n, n % 2) for n in range(40)]))
+    telling = np.setxor1d(*(gram_buckets(page.encode()) for page in pages))
+    assert len(telling) > 50_000
+    assert np.isin(telling, model.buckets[model.weights != 0]).all()
+
+
+def test_a_long_toxic_page_in_a_third_of_the_rows_hides_no_other_insult(spark):
+    # A page of 20 KB and its one insult, both made up for the test.
+    page = " ".join([*words(3_000, "page"), "zonkbrain"])
+    rows = [(n, remark(n, n % 5 == 0) if n < 300 else page) for n in range(450)]
+    known = labels(spark, [(n, int(n % 5 == 0 or n >= 300)) for n in range(450)])
+    model = ToxicityModel.train(documents(spark, rows), known)
+    held_out = range(1_000, 1_200)
+    scored = model.score(documents(spark, [(n, remark(n, n % 5 == 0)) for n in held_out]))
+    assert tuples(scored, "doc_id", "predicted") == [(n, int(n % 5 == 0)) for n in held_out]
+
+
+def test_copies_of_a_text_take_their_commoner_label(spark):
+    rows = [("a", 0), ("a", 0), ("a", 1), ("b", 0), ("b", 1), (None, 0), ("", 0)]
+    sample = toxicity._distinct_texts(spark.createDataFrame(rows, "text string, label int"))
+    assert tuples(sample) == [(b"", 0), (b"a", 0), (b"b", 1)]
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = data_root / "sf0.1"
     scores = queries.toxicity_scores(spark, str(folder))
