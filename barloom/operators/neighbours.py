@@ -1,9 +1,12 @@
 """Nearest neighbours by cosine, by descent on a neighbour graph (Dong, Charikar and Li, 2011).
 
-Symbols are only ever compared within *pools* of bounded size. The first pools are runs of symbols
-with similar random-hyperplane hashes. After that, each symbol pools those it points to with those
-that point to it, since a neighbour's neighbour is likely to be near too. A pass thus costs the same
-per symbol at any size of the market. Passes repeat until the graph settles. Similarities are exact.
+Neighbours are sought within *pools* of bounded size. The first pools are runs of symbols with
+similar random-hyperplane hashes. After that, each symbol pools those it points to with all those
+that point to it, since a neighbour's neighbour is likely to be near too. Passes repeat until the
+graph settles. Similarities are exact.
+
+A graph of fixed degree misses more neighbours the larger the market is. So the settled graph is
+checked against brute force for some trial symbols, and its degree is doubled until it passes.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +30,8 @@ HASH_BITS = 32
 
 _EDGE_SCHEMA = "symbol string, neighbour string, similarity double"
 _POOLS_AT_ONCE = 512
+_VECTORS_AT_ONCE = 2_048
+_TIE_TOLERANCE = 1e-9
 
 
 def _hashed_pools(vectors: DataFrame, tables: int, size: int) -> DataFrame:
@@ -55,12 +61,27 @@ def _first_by(edges: DataFrame, end: str, other_end: str, count: int) -> DataFra
 
 
 def _neighbour_pools(vectors: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
-    """A pool per symbol. Each member knows the ``worst`` similarity that it would still take."""
-    pointing = _first_by(graph, "neighbour", "symbol", degree).select("neighbour", "symbol")
-    members = graph.select("symbol", "neighbour").union(pointing).toDF("pool", "symbol").distinct()
+    """Each symbol's neighbours, pooled with all who point to it, ``degree`` of those at a time.
+
+    Each member knows the ``worst`` similarity that it would still take.
+    """
+    hot = HotKeys.find(graph.select(F.col("neighbour").alias("symbol")), ["symbol"])
+    # A hub that a crowd points to is numbered in lanes, so that no task gets the whole crowd.
+    lanes = F.when(F.xxhash64("neighbour").isin(*hot.hashes), hot.lanes).otherwise(1)
+    dealt = graph.withColumn("lane", F.pmod(F.xxhash64("symbol"), lanes))
+    best_first = Window.partitionBy("neighbour", "lane").orderBy(F.desc("similarity"), "symbol")
+    turn = F.floor((F.row_number().over(best_first) - 1) / degree) * lanes + F.col("lane")
+    pointing = dealt.select(F.col("neighbour").alias("hub"), turn.alias("turn"), "symbol")
+    pointed = graph.select("symbol", "neighbour").toDF("hub", "symbol")
+    further = pointing.select("hub", "turn").where(F.col("turn") > 0).distinct()
+    members = (
+        pointing.unionByName(pointed.withColumn("turn", F.lit(0)))
+        .unionByName(pointed.join(further, "hub"))
+        .select(F.struct("hub", "turn").alias("pool"), "symbol")
+        .distinct()
+    )
     last = graph.where(F.col("place") == degree).select("symbol", "similarity")
     known = vectors.join(last.toDF("symbol", "worst"), "symbol", "left").fillna(-math.inf, "worst")
-    hot = HotKeys.find(graph.select(F.col("neighbour").alias("symbol")), ["symbol"])
     return hot.join(members, known, spread_by="pool")
 
 
@@ -106,24 +127,80 @@ def _best_edges(offers: DataFrame, graph: DataFrame | None, degree: int) -> Data
     return materialize(_first_by(distinct, "symbol", "neighbour", degree))
 
 
+def _settle(
+    vectors: DataFrame, graph: DataFrame, count: int, degree: int, settled_below: float
+) -> DataFrame:
+    """Descend until neither the first pools nor the hubs' further ones change much.
+
+    The further pools wait until the first are quiet, since most early edges do not last.
+    """
+    further = False
+    while True:
+        pools = _neighbour_pools(vectors, graph, degree).where((F.col("pool.turn") > 0) == further)
+        graph = _best_edges(_offers(pools, degree), graph, degree)
+        results = graph.where(F.col("place") <= count)
+        replaced = results.agg(F.avg(F.col("is_new").cast("int"))).first()[0]
+        is_quiet = not replaced or replaced < settled_below
+        if is_quiet and further:
+            return graph
+        further = is_quiet
+
+
+def _true_cutoffs(vectors: DataFrame, count: int, trial_symbols: int) -> DataFrame:
+    """For symbols picked by hash, the ``cutoff``: their ``count``-th best similarity of all."""
+    trial = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(trial_symbols).toArrow()
+
+    def best_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = trial["symbol"].combine_chunks()
+        best = np.full((len(names), count), -np.inf)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _VECTORS_AT_ONCE):
+                block = batch.slice(start, _VECTORS_AT_ONCE)
+                similarity = to_matrix(trial["vector"]) @ to_matrix(block["vector"]).T
+                own = pc.index_in(block["symbol"], names).fill_null(-1).to_numpy()
+                similarity[own[own >= 0], own >= 0] = -np.inf
+                best = np.partition(np.hstack([best, similarity]), -count)[:, -count:]
+        row, column = np.nonzero(np.isfinite(best))
+        yield pa.record_batch([names.take(row), best[row, column]], ["symbol", "similarity"])
+
+    found = vectors.mapInArrow(best_of_blocks, "symbol string, similarity double")
+    best = _first_by(found, "symbol", "similarity", count)
+    return materialize(best.groupBy("symbol").agg(F.min("similarity").alias("cutoff")))
+
+
+def _recall(results: DataFrame, cutoffs: DataFrame) -> float:
+    """The share of the trial symbols' results that reach their cutoff; 1 if there are none."""
+    is_hit = F.col("similarity") >= F.col("cutoff") - _TIE_TOLERANCE
+    share = results.join(cutoffs, "symbol").agg(F.avg(is_hit.cast("int"))).first()[0]
+    return 1.0 if share is None else share
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     count: int = 5,
     degree: int = 20,
     hash_tables: int = 8,
     settled_below: float = 0.05,
+    min_recall: float = 0.9,
+    trial_symbols: int = 1_000,
 ) -> DataFrame:
     """For every stored ``(symbol, vector)`` row of length 1, ``count`` similar other symbols.
 
-    The graph keeps ``degree`` neighbours per symbol; more raise recall and cost. It has settled
-    when a pass replaces under ``settled_below`` of the results.
+    The graph starts with ``degree`` neighbours per symbol. It has settled when a pass replaces
+    under ``settled_below`` of the results. It is widened until ``min_recall`` of the results of
+    ``trial_symbols`` symbols are true neighbours. The standard error of that share is at most
+    0.016 for 1,000 symbols.
     """
+    if min_recall > 1 or trial_symbols < 1:
+        raise ValueError("min_recall must be at most 1, and trial_symbols at least 1.")
     vectors, degree = vectors.select("symbol", "vector"), max(degree, count)
-    pools, graph = _hashed_pools(vectors, hash_tables, size=2 * degree + 2), None
+    cutoffs, graph = _true_cutoffs(vectors, count, trial_symbols), None
     while True:
+        # Wider hashed pools link parts of the graph that no edge joins, and in the end all symbols.
+        pools = _hashed_pools(vectors, hash_tables, size=2 * degree + 2)
         graph = _best_edges(_offers(pools, degree), graph, degree)
+        graph = _settle(vectors, graph, count, degree, settled_below)
         results = graph.where(F.col("place") <= count)
-        replaced = results.agg(F.avg(F.col("is_new").cast("int"))).first()[0]
-        if not replaced or replaced < settled_below:
+        if _recall(results, cutoffs) >= min_recall:
             return results.select("symbol", "place", "neighbour", "similarity")
-        pools = _neighbour_pools(vectors, graph, degree)
+        degree *= 2

@@ -1,6 +1,7 @@
 """Approximate answers stay within their stated errors of the exact ones."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from barloom.analytics.sql import INTRADAY_RATIOS
 from barloom.functions.series import to_lists
 from barloom.operators import neighbours
+from barloom.operators.joins import HotKeys
 from barloom.operators.sql import HAS_KEY, latest_bars
 from barloom.quality.sketches import heavy_symbols
 from barloom.workspace import materialize
@@ -102,11 +104,11 @@ def test_similar_symbols(spark, mixed):
     assert_good_neighbours(found, list(vectors.index), vectors.to_numpy())
 
 
-def neighbours_of(spark, vectors):
+def neighbours_of(spark, vectors, **options):
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     symbols = [f"S{number:05d}" for number in range(len(vectors))]
     table = spark.createDataFrame(pa.table({"symbol": symbols, "vector": to_lists(vectors)}))
-    return tuples(neighbours.nearest_neighbours(materialize(table))), symbols, vectors
+    return tuples(neighbours.nearest_neighbours(materialize(table), **options)), symbols, vectors
 
 
 def test_neighbours_in_pure_noise_with_a_third_of_the_vectors_equal(spark):
@@ -132,6 +134,38 @@ def test_work_per_symbol_stays_level_as_the_market_grows_tenfold(spark, monkeypa
     assert compared[5_000] < 1.6 * compared[500]
 
 
+def test_a_graph_too_narrow_for_its_market_is_widened(spark):
+    vectors = np.random.default_rng(8).normal(size=(1_500, 30))
+    assert_good_neighbours(*neighbours_of(spark, vectors, degree=5))
+
+
+@pytest.mark.parametrize("rows_per_task", [10, 1_000], ids=["in lanes", "in one task"])
+def test_all_who_point_to_a_hub_meet_its_neighbours(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(HotKeys, "find", partial(HotKeys.find, rows_per_task=rows_per_task))
+    fans = [f"F{number}" for number in range(45)]
+    edges = [("HUB", "A", 0.9, 1), ("HUB", "B", 0.8, 2), *[(fan, "HUB", 0.5, 1) for fan in fans]]
+    graph = spark.createDataFrame(edges, ["symbol", "neighbour", "similarity", "place"])
+    rows = [(symbol, [1.0]) for symbol in ("HUB", "A", "B", *fans)]
+    vectors = spark.createDataFrame(rows, ["symbol", "vector"])
+    members = neighbours._neighbour_pools(vectors, graph, degree=2)
+    pools = [set(row[1]) for row in members.groupBy("pool").agg(F.collect_list("symbol")).collect()]
+    assert max(map(len, pools)) <= 4
+    assert set().union(*(pool for pool in pools if pool >= {"A", "B"})) == {"A", "B", *fans}
+
+
+@pytest.mark.parametrize("count", [0, 1, 3, 300])
+def test_trial_cutoffs_are_those_of_the_whole_market(spark, monkeypatch, count):
+    monkeypatch.setattr(neighbours, "_VECTORS_AT_ONCE", 16)
+    vectors = np.random.default_rng(9).normal(size=(count, 8))
+    symbols = pa.array(map(str, range(count)), pa.string())
+    table = spark.createDataFrame(pa.table({"symbol": symbols, "vector": to_lists(vectors)}))
+    found = tuples(neighbours._true_cutoffs(materialize(table.repartition(3)), 5, trial_symbols=40))
+    assert len(found) == (min(count, 40) if count > 1 else 0)
+    for symbol, cutoff in found:
+        others = np.delete(vectors @ vectors[int(symbol)], int(symbol))
+        assert cutoff == pytest.approx(np.sort(others)[-5:][0])
+
+
 @pytest.mark.parametrize("count", [1, 2, 4])
 def test_in_a_tiny_market_every_other_symbol_is_a_neighbour(spark, count):
     found, symbols, _ = neighbours_of(spark, np.eye(count))
