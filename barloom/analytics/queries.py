@@ -191,7 +191,8 @@ def co_movement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_symbols(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Find for every symbol those in the market whose daily returns look most like its own."""
-    return nearest_neighbours(return_vectors(_priced(spark, data_dir)), count)
+    bars, _ = _blocks(spark, data_dir)
+    return nearest_neighbours(return_vectors(bars), count)
 
 
 def monthly_momentum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Nearest neighbours by cosine, by descent on a neighbour graph (Dong, Charikar and Li, 2011).
 
-Neighbours are sought within *pools* of bounded size. The first pools are runs of symbols with
-similar random-hyperplane hashes. After that, each symbol pools those it points to with all those
+Neighbours are sought within *pools* of bounded size. The first pools are runs of symbols that lean
+towards the same random direction. After that, each symbol pools those it points to with all those
 that point to it, since a neighbour's neighbour is likely to be near too. Passes repeat until the
-graph settles. Similarities are exact.
+graph settles.
+
+Every pass sends a vector to each of its pools, which costs far more than comparing it there. So
+vectors travel as 16-bit codes, and a larger market starts from wider pools instead of taking more
+passes. The best candidates are ranked by their original vectors, so similarities are exact.
 
 A graph of fixed degree misses more neighbours the larger the market is. So the settled graph is
 checked against brute force for some trial symbols, and its degree is doubled until it passes.
@@ -27,30 +31,70 @@ from barloom.operators.ordering import with_sort_position
 from barloom.workspace import materialize
 
 HASH_BITS = 32
+MAX_DIRECTIONS = 1_024
+# A first pool holds one in so many of the symbols, up to a size that suits a task's memory.
+SYMBOLS_PER_MEMBER = 128
+MAX_POOL_SIZE = 2_048
+# Under how many of a hash table's directions a symbol is filed when the pools are wide.
+MAX_PROBES = 3
 
 _EDGE_SCHEMA = "symbol string, neighbour string, similarity double"
-_POOLS_AT_ONCE = 512
+_CODE = np.dtype("<i2")
+_MEMBERS_AT_ONCE = 20_000
 _VECTORS_AT_ONCE = 2_048
 _TIE_TOLERANCE = 1e-9
+# Rounding lets equal vectors tie in whichever order the products were summed.
+_DECIMALS = 12
+
+
+def _coded(vectors: DataFrame) -> DataFrame:
+    """Each ``vector`` as the bytes of 16-bit integers that point the same way."""
+
+    @F.arrow_udf("binary")
+    def encode(column: pa.Array) -> pa.Array:
+        matrix = to_matrix(column)
+        scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True) * np.iinfo(_CODE).max
+        return pa.array([row.tobytes() for row in scaled.round().astype(_CODE)], pa.binary())
 
+    return materialize(vectors.withColumn("vector", encode("vector")))
 
-def _hashed_pools(vectors: DataFrame, tables: int, size: int) -> DataFrame:
-    """In each table, all symbols in order of hash, cut into equal runs of at most ``size``."""
+
+def _decoded(codes: pa.Array) -> np.ndarray:
+    """A non-empty column of codes as a matrix whose rows have length 1."""
+    joined = b"".join(codes.to_numpy(zero_copy_only=False))
+    matrix = np.frombuffer(joined, _CODE).reshape(len(codes), -1).astype(float)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _hashed_pools(codes: DataFrame, tables: int, degree: int) -> DataFrame:
+    """In each table, the symbols by their nearest directions and then by hash, cut into equal runs.
+
+    A run has more than ``degree`` different symbols, unless the market is smaller than that.
+    """
+    total, narrowest = max(1, codes.count()), 2 * degree + 2
+    size = max(narrowest, min(total // SYMBOLS_PER_MEMBER, MAX_POOL_SIZE))
+    probes = min(math.ceil(size / narrowest), MAX_PROBES)
+    runs = math.ceil(total * probes / size)
+    # With two directions to a run, the ends of the runs part few symbols that share one.
+    directions = min(2 * runs, MAX_DIRECTIONS)
 
     @F.arrow_udf("array<long>")
     def hashes(column: pa.Array) -> pa.Array:
-        matrix = to_matrix(column)
-        planes = np.random.default_rng(0).normal(size=(tables, matrix.shape[1], HASH_BITS))
-        return to_lists(((matrix @ planes > 0) @ (1 << np.arange(HASH_BITS))).T)
-
-    hashed = vectors.select("*", F.posexplode(hashes("vector")).alias("table", "hash"))
-    total = max(1, vectors.count())
-    place = (F.col("sort_position") - 1) * math.ceil(total / size)
-    return with_sort_position(hashed, ["table", "hash", "symbol"]).select(
-        F.call_function("div", place, F.lit(total)).alias("pool"),
-        "symbol",
-        "vector",
-        F.lit(-math.inf).alias("worst"),
+        matrix, random, found = _decoded(column), np.random.default_rng(degree), []
+        for table in range(tables):
+            axes = random.normal(size=(matrix.shape[1], HASH_BITS + directions))
+            leanings = matrix @ (axes / np.linalg.norm(axes, axis=0))
+            sides = (leanings[:, :HASH_BITS] > 0) @ (1 << np.arange(HASH_BITS))
+            nearest = np.argpartition(leanings[:, HASH_BITS:], -probes)[:, -probes:]
+            found.append((table * directions + nearest) << HASH_BITS | sides[:, None])
+        return to_lists(np.hstack(found))
+
+    hashed = codes.select("symbol", F.explode(hashes("vector")).alias("hash"))
+    pool = F.call_function("div", (F.col("sort_position") - 1) * runs, F.lit(total * probes))
+    placed = with_sort_position(hashed, ["hash", "symbol"])
+    memberships = placed.groupBy("symbol").agg(F.collect_set(pool).alias("pools"))
+    return memberships.join(codes, "symbol").select(
+        F.explode("pools").alias("pool"), "symbol", "vector", F.lit(-math.inf).alias("worst")
     )
 
 
@@ -85,15 +129,23 @@ def _neighbour_pools(vectors: DataFrame, graph: DataFrame, degree: int) -> DataF
     return hot.join(members, known, spread_by="pool")
 
 
+def _best_of_rows(similarity: np.ndarray, count: int) -> np.ndarray:
+    """Marks the ``count`` highest entries of each row; of equal ones, the first."""
+    cut = np.partition(similarity, -count)[:, -count, None]
+    above, tied = similarity > cut, similarity == cut
+    if np.count_nonzero(tied) > len(tied):
+        tied &= tied.cumsum(axis=1) <= count - above.sum(axis=1, keepdims=True)
+    return above | tied
+
+
 def _offers_of_pools(pools: pa.ListArray, degree: int) -> pa.RecordBatch:
     members, found, start = pools.flatten(), [], 0
-    vectors, worst = to_matrix(members.field("vector")), members.field("worst").to_numpy()
+    vectors, worst = _decoded(members.field("vector")), members.field("worst").to_numpy()
     for end in pools.value_lengths().to_numpy().cumsum():
-        # Rounding lets equal vectors tie in whichever order the products were summed.
-        similarity = (vectors[start:end] @ vectors[start:end].T).round(12)
+        similarity = (vectors[start:end] @ vectors[start:end].T).round(_DECIMALS)
         np.fill_diagonal(similarity, -np.inf)
-        cut = np.sort(similarity, axis=1)[:, -min(degree, end - start), None]
-        row, column = np.nonzero((similarity >= cut) & (similarity > worst[start:end, None]))
+        is_best = _best_of_rows(similarity, min(degree, end - start))
+        row, column = np.nonzero(is_best & (similarity > worst[start:end, None]))
         found.append((start + row, start + column, similarity[row, column]))
         start = end
     rows, columns, similarities = map(np.concatenate, zip(*found))
@@ -106,13 +158,15 @@ def _offers_of_pools(pools: pa.ListArray, degree: int) -> pa.RecordBatch:
 
 def _compare(batches: Iterator[pa.RecordBatch], degree: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _POOLS_AT_ONCE):
-            yield _offers_of_pools(batch["members"].slice(start, _POOLS_AT_ONCE), degree)
+        pools = batch["members"]
+        at_once = math.ceil(_MEMBERS_AT_ONCE / pools.value_lengths().to_numpy().max(initial=1))
+        for start in range(0, len(pools), at_once):
+            yield _offers_of_pools(pools.slice(start, at_once), degree)
 
 
 def _offers(pools: DataFrame, degree: int) -> DataFrame:
     """The edges within pools that would improve their symbol's list."""
-    members = F.collect_list(F.struct("symbol", "vector", "worst")).alias("members")
+    members = F.sort_array(F.collect_list(F.struct("symbol", "vector", "worst"))).alias("members")
     gathered = pools.groupBy("pool").agg(members)
     return gathered.mapInArrow(partial(_compare, degree=degree), _EDGE_SCHEMA)
 
@@ -146,6 +200,22 @@ def _settle(
         further = is_quiet
 
 
+def _ranked_exactly(vectors: DataFrame, graph: DataFrame, count: int) -> DataFrame:
+    """Each symbol's ``count`` best edges by true cosine, out of twice as many by their codes."""
+
+    @F.arrow_udf("double")
+    def cosine(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array((to_matrix(own) * to_matrix(other)).sum(axis=1).round(_DECIMALS))
+
+    edges = (
+        graph.where(F.col("place") <= 2 * count)
+        .join(vectors.toDF("neighbour", "other"), "neighbour")
+        .join(vectors, "symbol")
+        .select("symbol", "neighbour", cosine("vector", "other").alias("similarity"))
+    )
+    return materialize(_first_by(edges, "symbol", "neighbour", count))
+
+
 def _true_cutoffs(vectors: DataFrame, count: int, trial_symbols: int) -> DataFrame:
     """For symbols picked by hash, the ``cutoff``: their ``count``-th best similarity of all."""
     trial = vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(trial_symbols).toArrow()
@@ -194,13 +264,13 @@ def nearest_neighbours(
     if min_recall > 1 or trial_symbols < 1:
         raise ValueError("min_recall must be at most 1, and trial_symbols at least 1.")
     vectors, degree = vectors.select("symbol", "vector"), max(degree, count)
-    cutoffs, graph = _true_cutoffs(vectors, count, trial_symbols), None
+    codes, cutoffs, graph = _coded(vectors), _true_cutoffs(vectors, count, trial_symbols), None
     while True:
         # Wider hashed pools link parts of the graph that no edge joins, and in the end all symbols.
-        pools = _hashed_pools(vectors, hash_tables, size=2 * degree + 2)
+        pools = _hashed_pools(codes, hash_tables, degree)
         graph = _best_edges(_offers(pools, degree), graph, degree)
-        graph = _settle(vectors, graph, count, degree, settled_below)
-        results = graph.where(F.col("place") <= count)
+        graph = _settle(codes, graph, count, degree, settled_below)
+        results = _ranked_exactly(vectors, graph, count)
         if _recall(results, cutoffs) >= min_recall:
             return results.select("symbol", "place", "neighbour", "similarity")
         degree *= 2

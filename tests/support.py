@@ -169,7 +169,10 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
 
 @contextmanager
 def rows_moved(spark: SparkSession):
-    """Count the rows that the enclosed jobs shuffle and write, as ``shuffled`` and ``written``."""
+    """Count the rows that the enclosed jobs shuffle and write, as ``shuffled`` and ``written``.
+
+    The ``stages`` that moved them are kept too.
+    """
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     moved, group = SimpleNamespace(), uuid.uuid4().hex
     spark.sparkContext.setJobGroup(group, "counting moved rows")
@@ -184,6 +187,15 @@ def rows_moved(spark: SparkSession):
     stages = list(map(context.statusStore().lastStageAttempt, remembered))
     moved.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     moved.written = sum(stage.outputRecords() for stage in stages)
+    moved.stages = stages
+
+
+def largest_task(spark: SparkSession, stages: list) -> int:
+    """The most rows that any one task of the stages took from a shuffle."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    lists = [store.taskList(s.stageId(), s.attemptId(), s.numTasks()) for s in stages]
+    tasks = [found.apply(place) for found in lists for place in range(found.size())]
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
 
 
 class Stopped(Exception):

@@ -15,7 +15,7 @@ from barloom.operators.joins import HotKeys
 from barloom.operators.sql import HAS_KEY, latest_bars
 from barloom.quality.sketches import heavy_symbols
 from barloom.workspace import materialize
-from tests.support import JOBS, exact_return_vectors, run_sql, tuples
+from tests.support import JOBS, exact_return_vectors, rows_moved, run_sql, tuples
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -134,6 +134,35 @@ def test_work_per_symbol_stays_level_as_the_market_grows_tenfold(spark, monkeypa
     assert compared[5_000] < 1.6 * compared[500]
 
 
+def test_long_vectors_do_not_travel_whole_to_every_pool(spark):
+    vectors = np.random.default_rng(10).normal(size=(300, 1_000))
+    with rows_moved(spark) as moved:
+        assert_good_neighbours(*neighbours_of(spark, vectors))
+    assert sum(stage.shuffleWriteBytes() for stage in moved.stages) < 45 * vectors.nbytes
+
+
+def test_wide_first_pools_leave_one_pass_of_each_kind(spark, monkeypatch):
+    passes, make_pools = [], neighbours._neighbour_pools
+
+    def counting(vectors, graph, degree):
+        passes.append(degree)
+        return make_pools(vectors, graph, degree)
+
+    monkeypatch.setattr(neighbours, "_neighbour_pools", counting)
+    monkeypatch.setattr(neighbours, "SYMBOLS_PER_MEMBER", 12)
+    vectors = np.random.default_rng(11).normal(size=(1_800, 30))
+    vectors[::6] = vectors[0]
+    assert_good_neighbours(*neighbours_of(spark, vectors))
+    assert passes == [20, 20]
+
+
+def test_near_copies_are_ranked_by_their_true_cosines(spark):
+    random = np.random.default_rng(12)
+    spreads = np.repeat([1e-2, 1e-3, 1e-4, 1e-5], 100)[:, None]
+    centres = np.repeat(random.normal(size=(4, 30)), 100, axis=0)
+    assert_good_neighbours(*neighbours_of(spark, centres + spreads * random.normal(size=(400, 30))))
+
+
 def test_a_graph_too_narrow_for_its_market_is_widened(spark):
     vectors = np.random.default_rng(8).normal(size=(1_500, 30))
     assert_good_neighbours(*neighbours_of(spark, vectors, degree=5))
