@@ -17,7 +17,7 @@ TAILS = {"p01": 0.01, "p05": 0.05, "p95": 0.95, "p99": 0.99}
 
 def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """At each bar, the day's positive volume so far and the average close weighted by it."""
-    block = (segments or Segments.plan(bars)).block_of_day()
+    block = (segments or Segments.plan(bars)).block_of_day(bars)
     ticks, weight = to_ticks("close_price").cast("double"), F.greatest("volume", F.lit(0))
     figures = {
         "running_volume": (F.sum, weight),
@@ -34,7 +34,7 @@ def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame
 
 def intraday_ratios(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """The ``ratio`` of each close to the one before it on the same symbol and ``trade_date``."""
-    block = (segments or Segments.plan(bars)).block_of_day()
+    block = (segments or Segments.plan(bars)).block_of_day(bars)
     closes = dated(bars).withColumn("ticks", to_ticks("close_price"))
     latest = {"before": (F.max, F.struct("bar_time", "ticks"))}
     pairs = with_running(closes, latest, SYMBOL_DAY, block, ["bar_time"], inclusive=False)
@@ -80,11 +80,11 @@ def trailing_day_range(bars: DataFrame, segments: Segments | None = None) -> Dat
     hours are today up to the bar plus yesterday after the same clock time. So each bar is echoed a
     day later, and two running aggregates, one from either end of the day, cover the span.
     """
-    block = (segments or Segments.plan(bars)).block_of_day()
     is_echo = F.col("is_echo")
     copies = F.explode(F.lit([False, True])).alias("is_echo")
     moved = F.col("bar_time") + minutes(is_echo.cast("int") * MINUTES_PER_DAY)
     rows = bars.select(*KEY, "close_price", "volume", copies).withColumn("bar_time", moved)
+    block = (segments or Segments.plan(bars)).block_of_day(rows)
 
     spans = with_running(
         dated(rows),

@@ -26,8 +26,8 @@ def keyless(rows: DataFrame) -> DataFrame:
 
 
 def bar_key(rows: DataFrame) -> list[str]:
-    """The columns that identify a bar, with its day if the rows may be partitioned by it."""
-    return [name for name in (*KEY, "trade_date") if name in rows.columns]
+    """The columns that identify a bar, with its day and block if those partition the rows."""
+    return [name for name in (*KEY, "trade_date", "_block") if name in rows.columns]
 
 
 def unique_bars(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Divide bars into pieces of bounded size, after counting how the rows are spread.
 
 Much work is done per symbol and day. If no such day is dense, rows are gathered by it once, and
-deduplication and windows follow without another shuffle of the bars.
+deduplication and windows follow without another shuffle of the bars. The count also sets the number
+of partitions, so a larger table gets more tasks and not larger ones.
 
 Running sums and extremes work on *blocks*: days, or minutes where days are dense.
 
@@ -12,16 +13,18 @@ before it as a lead-in, so looking back a fixed distance comes out as if nothing
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.clock import MINUTES_PER_DAY, day_of, slot_minute
+from barloom.functions.clock import MINUTES_PER_DAY, day_of, slot_minute, slot_start
 from barloom.operators.daily import dated
-from barloom.operators.dedup import has_key
+from barloom.operators.dedup import has_key, latest_bars
 from barloom.operators.ordering import with_preceding_total
 from barloom.schema import SYMBOL_DAY
+from barloom.workspace import partitions_for
 
 SEGMENT_SIZE = 32_768
 MAX_LISTED_SYMBOLS = 10_000
@@ -33,19 +36,37 @@ TINY_DAY_SIZE = 5_000
 
 SEGMENT = ("symbol", "segment")
 
+Reduction = Callable[[DataFrame], DataFrame]
+
 
 def bars_of_segment() -> WindowSpec:
     """The bars of one segment, lead-in included, in time order."""
     return Window.partitionBy(*SEGMENT).orderBy("bar_time")
 
 
+def reduced_where(rows: DataFrame, condition: Column, reduce: Reduction) -> DataFrame:
+    """Apply ``reduce`` to the rows that meet the condition, and pass the others on beside them."""
+    is_chosen = F.coalesce(condition, F.lit(False))
+    reduced = reduce(rows.where(is_chosen))
+    return reduced.union(rows.where(~is_chosen).select(*reduced.columns))
+
+
+def _minute_hash() -> Column:
+    return F.xxhash64("symbol", slot_start("bar_time", 1))
+
+
 @dataclass(frozen=True)
 class Segments:
-    """Which symbols need cutting. With too many to list, ``long_symbols`` is None: all are cut."""
+    """Which symbols need cutting. With too many to list, ``long_symbols`` is None: all are cut.
+
+    ``floods`` has the hashes of their overfull minutes, and likewise is None if those are too many.
+    """
 
     size: int
     long_symbols: tuple[str, ...] | None
     has_dense_days: bool
+    partitions: int
+    floods: tuple[int, ...] | None = ()
 
     @classmethod
     def plan(
@@ -69,28 +90,50 @@ class Segments:
         listed = symbols.where(F.col("symbol").isNull() | (F.col("rows") > min(size, day_size)))
         found = listed.orderBy(F.desc("rows"), "symbol").limit(max_listed + 2).collect()
         if not found:
-            return cls(size, (), has_dense_days=False)
+            return cls(size, (), has_dense_days=False, partitions=1)
         whole, long = found[0], tuple(row.symbol for row in found[1:])
         is_dense = whole.densest > min(day_size, max(day_share * whole.rows, tiny_day_size))
-        return cls(size, long if len(long) <= max_listed else None, is_dense)
+        partitions = partitions_for(rows.sparkSession, whole.rows)
+        segments = cls(size, long if len(long) <= max_listed else None, is_dense, partitions)
+        if not is_dense or whole.densest <= tiny_day_size:
+            return segments
+        minutes = rows.where(has_key() & segments.is_long()).groupBy(_minute_hash()).count()
+        floods = dict(minutes.where(F.col("count") > tiny_day_size).limit(max_listed + 1).collect())
+        return replace(segments, floods=tuple(floods) if len(floods) <= max_listed else None)
 
     @property
     def any_long(self) -> bool:
         """Whether some symbol may span several segments."""
         return self.long_symbols != ()
 
+    def thinned(self, rows: DataFrame, reduce: Reduction) -> DataFrame:
+        """The rows, with ``reduce`` applied to those of the flooded minutes.
+
+        An aggregate collapses a flood of copies before its shuffle, so no task receives the flood.
+        """
+        if self.floods == ():
+            return rows
+        is_flooded = _minute_hash().isin(*self.floods) if self.floods else self.is_long()
+        return reduced_where(rows, is_flooded, reduce)
+
     def gather(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a key, with their ``trade_date``, and partitioned by symbol and day.
+        """Landed rows, ready for ``latest_bars``: partitioned by symbol and ``trade_date``.
 
-        If a day is dense, they stay where they are. Each later step then reduces them before it
-        shuffles, which costs more but never brings that day into one task.
+        If a day is dense, they are also partitioned by block, which never brings it into one task.
         """
-        rows = dated(rows.where(has_key()))
-        return rows if self.has_dense_days else rows.repartition(*SYMBOL_DAY)
+        rows = dated(self.thinned(rows.where(has_key()), latest_bars))
+        if not self.has_dense_days:
+            return rows.repartition(self.partitions, *SYMBOL_DAY)
+        rows = rows.withColumn("_block", self.block())
+        return rows.repartition(self.partitions, *SYMBOL_DAY, "_block")
+
+    def block_of(self, bars: DataFrame) -> Column:
+        """Each bar's block. One that ``gather`` added is kept, and with it the partitioning."""
+        return F.col("_block") if "_block" in bars.columns else self.block()
 
-    def block_of_day(self) -> Column | None:
+    def block_of_day(self, bars: DataFrame) -> Column | None:
         """A bar's block for figures that start afresh each day; None if no day needs cutting."""
-        return self.block() if self.has_dense_days else None
+        return self.block_of(bars) if self.has_dense_days else None
 
     def block(self, time: str = "bar_time") -> Column:
         """The number of the block in which a time of the row's symbol lies; it grows with time."""

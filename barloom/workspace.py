@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -9,6 +10,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.barloom.rowsPerTask"
+
+TASK_ROWS = 400_000
+# Fewer rows than this are not worth a core of their own.
+MIN_TASK_ROWS = 5_000
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -33,6 +39,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Enough partitions to occupy the cores, and to give no task more than its share of rows.
+
+    Adaptive execution sizes a task by compressed bytes, which lets it take millions of bars.
+    """
+    needed = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, None) or TASK_ROWS))
+    return max(needed, min(spark.sparkContext.defaultParallelism, row_count // MIN_TASK_ROWS), 1)
+
+
 def unique_suffix() -> str:
     """A short name part that no other run uses."""
     return uuid.uuid4().hex[:12]
