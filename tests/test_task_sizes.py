@@ -5,12 +5,16 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from barloom.analytics.sql import INTRADAY_RATIOS
 from tests.support import (
+    JOBS,
     assert_matches_sql,
     bar,
     largest_task,
     rows_moved,
+    run_sql,
     session_settings,
+    tuples,
     write_tables,
 )
 
@@ -44,3 +48,10 @@ def small_tasks(spark, among=lambda stage: True):
 def test_running_vwap(spark, market):
     with small_tasks(spark):
         assert_matches_sql(spark, "running_vwap", market)
+
+
+def test_return_tails(spark, market):
+    with small_tasks(spark):
+        found = tuples(JOBS["approx_return_tails"](spark, market), "trade_date", "move_count")
+    counted = f"SELECT trade_date, count(*) FROM ({INTRADAY_RATIOS}) GROUP BY 1 ORDER BY 1"
+    assert found == [tuple(row.values()) for row in run_sql(counted, market).to_pylist()]
