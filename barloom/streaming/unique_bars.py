@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import day_of, minutes, slot_start
 from barloom.operators.dedup import has_key, keyless, marked_union, unique_marked_bars
+from barloom.operators.segments import Segments, reduced_where
 from barloom.operators.summary import (
     DEFAULT_INTERVAL_MINUTES,
     MART_COLUMNS,
@@ -47,7 +48,10 @@ class UniqueBars(StreamJob):
             known = rows.limit(0)
             if seen.exists():
                 known = seen.read_around(rows, KEY, set(seen.parts_of(rows)) & set(seen.parts()))
-            bars = unique_marked_bars(marked_union(known, rows))
+            rivals = marked_union(known, rows)
+            segments = Segments.plan(rivals)
+            rivals = segments.thinned(rivals, unique_marked_bars)
+            bars = unique_marked_bars(rivals.repartition(segments.partitions, *BAR))
             seen.append(bars.where("is_new").select(*BAR), batch)
         return seen.read_last_write()
 
@@ -96,8 +100,8 @@ class RawFolderMart(DailyMart):
         super().process(self.typed.read_last_write([INTRADAY]).select(*BAR), batch)
 
 
-def _total_activity(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("symbol", "window_start").agg(
+def _total_activity(parts: DataFrame, *more_keys: str) -> DataFrame:
+    return parts.groupBy("symbol", "window_start", *more_keys).agg(
         F.sum("bar_count").alias("bar_count"),
         F.sum("total_volume").alias("total_volume"),
         F.max("high_close").alias("high_close"),
@@ -105,25 +109,33 @@ def _total_activity(parts: DataFrame) -> DataFrame:
     )
 
 
-def sliding_activity(bars: DataFrame, slide_minutes: int = 15, slides: int = 4) -> DataFrame:
+def sliding_activity(
+    bars: DataFrame, slide_minutes: int = 15, slides: int = 4, segments: Segments | None = None
+) -> DataFrame:
     """Count, volume and range of closes in windows that are ``slides`` slides long.
 
-    Bars are totalled per slide first, which leaves a symbol a fixed number of rows per day. Those
-    are copied into their windows after the shuffle.
+    A bar is sent once to each day on which one of its windows starts, and is copied into those
+    windows after the shuffle. Dense days are totalled per slide first.
     """
-    slots = _total_activity(
-        bars.select(
-            "symbol",
-            slot_start("bar_time", slide_minutes).alias("window_start"),
-            F.lit(1).alias("bar_count"),
-            F.col("volume").alias("total_volume"),
-            F.col("close_price").alias("high_close"),
-            F.col("close_price").alias("low_close"),
-        )
+    segments = segments or Segments.plan(bars)
+    parts = bars.select(
+        "symbol",
+        slot_start("bar_time", slide_minutes).alias("window_start"),
+        F.lit(1).alias("bar_count"),
+        F.col("volume").alias("total_volume"),
+        F.col("close_price").alias("high_close"),
+        F.col("close_price").alias("low_close"),
     )
+    if segments.has_dense_days:
+        parts = reduced_where(parts, segments.is_long(), _total_activity)
     starts = [F.col("window_start") - minutes(back * slide_minutes) for back in range(slides)]
-    copies = slots.withColumn("window_start", F.explode(F.array(*starts)))
-    return _total_activity(copies)
+    copies = (
+        parts.withColumn("day", F.explode(F.array_distinct(F.array(*map(day_of, starts)))))
+        .repartition(segments.partitions, "symbol", "day")
+        .withColumn("window_start", F.explode(F.array(*starts)))
+        .where(day_of("window_start").eqNullSafe(F.col("day")))
+    )
+    return _total_activity(copies, "day").drop("day")
 
 
 class SlidingActivity(UniqueBars):
@@ -135,8 +147,14 @@ class SlidingActivity(UniqueBars):
         return self.table("windows", by_day="window_start", key=("symbol", "window_start"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        fresh = sliding_activity(self.admit(rows, batch))
-        self.windows.merge(fresh, lambda old, new: _total_activity(old.unionByName(new)), batch)
+        bars = self.admit(rows, batch)
+        segments = Segments.plan(bars)
+
+        def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            both = stored.unionByName(fresh)
+            return _total_activity(both.repartition(segments.partitions, *self.windows.key))
+
+        self.windows.merge(sliding_activity(bars, segments=segments), combine, batch)
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -6,9 +6,13 @@ from datetime import datetime, timedelta
 import pytest
 
 from barloom.analytics.sql import INTRADAY_RATIOS
+from barloom.sources.tables import read_table
+from barloom.streaming.unique_bars import SlidingActivity
 from tests.support import (
     JOBS,
+    STATEMENTS,
     assert_matches_sql,
+    assert_same,
     bar,
     largest_task,
     rows_moved,
@@ -55,3 +59,10 @@ def test_return_tails(spark, market):
         found = tuples(JOBS["approx_return_tails"](spark, market), "trade_date", "move_count")
     counted = f"SELECT trade_date, count(*) FROM ({INTRADAY_RATIOS}) GROUP BY 1 ORDER BY 1"
     assert found == [tuple(row.values()) for row in run_sql(counted, market).to_pylist()]
+
+
+def test_sliding_activity(spark, market, tmp_path):
+    job = SlidingActivity(spark, str(tmp_path))
+    with small_tasks(spark, among=lambda stage: not stage.outputRecords()):
+        job.process(read_table(spark, market, "time_series"), 0)
+    assert_same(job.result(), run_sql(STATEMENTS["stream_sliding_activity"], market))
