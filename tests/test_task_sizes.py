@@ -66,3 +66,8 @@ def test_sliding_activity(spark, market, tmp_path):
     with small_tasks(spark, among=lambda stage: not stage.outputRecords()):
         job.process(read_table(spark, market, "time_series"), 0)
     assert_same(job.result(), run_sql(STATEMENTS["stream_sliding_activity"], market))
+
+
+def test_realized_volatility(spark, market):
+    with small_tasks(spark):
+        assert_matches_sql(spark, "realized_volatility", market)
