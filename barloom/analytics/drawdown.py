@@ -74,15 +74,17 @@ def _blocks_to_search(blocks: DataFrame, trough_block: Column) -> DataFrame:
 def max_drawdown(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """Per symbol, the deepest fall, its peak and trough, and when the peak was reached again."""
     segments = segments or Segments.plan(bars)
-    bars = dated(bars).withColumns({"ticks": to_ticks("close_price"), "block": segments.block()})
-    blocks = materialize(_block_summaries(bars))
+    added = {"ticks": to_ticks("close_price"), "block": segments.block_of(bars)}
+    blocks = materialize(_block_summaries(dated(bars).withColumns(added)))
+    histories = blocks.drop("crests").repartition(segments.partitions, "symbol")
+    crests = blocks.select(*_BLOCK, "crests").repartition(segments.partitions, *_BLOCK)
 
     def recovers(crest: Column) -> Column:
         return (crest["bar_time"] > F.col("trough_time")) & (crest["ticks"] >= F.col("peak_ticks"))
 
     falls = (
-        _blocks_to_search(blocks, segments.block("trough_time"))
-        .join(blocks.select(*_BLOCK, "crests"), _BLOCK)
+        _blocks_to_search(histories, segments.block("trough_time"))
+        .join(crests, _BLOCK)
         .groupBy("symbol", "peak_time", "peak_ticks", "trough_time", "trough_ticks")
         .agg(F.min(F.array_min(F.filter("crests", recovers)["bar_time"])).alias("recovery_time"))
     )

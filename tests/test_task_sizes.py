@@ -71,3 +71,8 @@ def test_sliding_activity(spark, market, tmp_path):
 def test_realized_volatility(spark, market):
     with small_tasks(spark):
         assert_matches_sql(spark, "realized_volatility", market)
+
+
+def test_max_drawdown(spark, market):
+    with small_tasks(spark):
+        assert_matches_sql(spark, "max_drawdown", market)
