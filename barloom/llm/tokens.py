@@ -15,6 +15,8 @@ from barloom.llm.texts import word_runs
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_BYTES = 4
+# Each Python worker has a cache of its own, beside a JVM heap that earlier steps may have filled.
+CACHE_BYTES = 48 << 20
 
 # The letters of Latin-1, which normalise one by one, and marks that commonly close a word.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -68,7 +70,7 @@ class TextEncoder:
     which is several times faster. A probe tells whether it is of that kind.
     """
 
-    def __init__(self, path: str, cache_bytes: int = 240 << 20):
+    def __init__(self, path: str, cache_bytes: int = CACHE_BYTES):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._cache_bytes = cache_bytes
 

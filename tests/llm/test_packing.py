@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -60,6 +62,20 @@ def test_encoding_by_word_gives_the_tokenizers_ids(encoders, text):
     assert encoder.encode(text.encode()) == pack_ids(expected)
 
 
+def test_an_encoder_stays_small_however_many_words_it_meets(vocabulary):
+    # The words are made up for the test: half a million, all different.
+    endings = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    encoder = TextEncoder(vocabulary)
+    tracemalloc.start()
+    try:
+        for stem in endings[:30]:
+            encoder.encode(" ".join(stem + ending for ending in endings).encode())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 48 << 20
+
+
 @given(st.lists(st.integers(1, 40), max_size=9), st.integers(0, 60))
 @settings(deadline=None, max_examples=300)
 def test_no_combination_fills_a_bin_better(lengths, room):
