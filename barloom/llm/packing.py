@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.shared import Shared
 from barloom.llm.texts import map_text
-from barloom.llm.tokens import ID_BYTES, TextEncoder, pack_ids
+from barloom.llm.tokens import CACHE_BYTES, ID_BYTES, TextEncoder, pack_ids
 from barloom.operators.ordering import with_preceding_total
 from barloom.workspace import materialize
 
@@ -28,7 +28,11 @@ _SEAT_COLUMNS = ("length", "first_number", "repeats", "first_sequence", "offset"
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 0,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """Each document's ids and then ``end_id``, cut after every ``capacity`` of them.
 
@@ -37,7 +41,7 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    encoder = Shared(docs.sparkSession, TextEncoder(tokenizer_path))
+    encoder = Shared(docs.sparkSession, TextEncoder(tokenizer_path, cache_bytes))
     stride, ending = capacity * ID_BYTES, pack_ids([end_id])
 
     def cut(text: bytes) -> list[bytes]:
@@ -112,14 +116,18 @@ def _seats(counts: Mapping[int, int], capacity: int) -> pa.Table:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 0,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """The ``token_pieces``, each with a ``sequence_id`` and a gapless ``offset`` in that sequence.
 
     A null or empty text is one piece that holds only ``end_id``. Every row is packed, also one
     that repeats another or has no id. The result does not depend on row order or partitioning.
     """
-    pieces = materialize(token_pieces(docs, tokenizer_path, capacity, end_id))
+    pieces = materialize(token_pieces(docs, tokenizer_path, capacity, end_id, cache_bytes))
     counts = dict(pieces.groupBy("length").count().collect())
     # Each kind of bin all but uses up a length, so the capacity bounds the seats, not the corpus.
     seats = F.broadcast(docs.sparkSession.createDataFrame(_seats(counts, capacity)))

@@ -15,8 +15,8 @@ from barloom.llm.texts import word_runs
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_BYTES = 4
-# Each Python worker has a cache of its own, beside a JVM heap that earlier steps may have filled.
-CACHE_BYTES = 48 << 20
+# Each Python worker has a cache of its own. A smaller one costs time, and changes no id.
+CACHE_BYTES = 240 << 20
 
 # The letters of Latin-1, which normalise one by one, and marks that commonly close a word.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))

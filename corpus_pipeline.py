@@ -19,6 +19,9 @@ from barloom.llm.tables import COLUMNS, read_corpus_table
 from barloom.llm.tokens import tokenizer_file
 from barloom.workspace import materialize
 
+# Packing runs beside JVM heaps that the earlier stages have filled, so its workers cache less.
+WORD_CACHE_BYTES = 48 << 20
+
 
 def _documents(rows: DataFrame) -> DataFrame:
     return rows.select(*[name for name in COLUMNS["documents"] if name in rows.columns])
@@ -56,7 +59,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, its sequence and its offset there."""
-    return pack_documents(docs, tokenizer_file(WORD_VOCABULARY))
+    return pack_documents(docs, tokenizer_file(WORD_VOCABULARY), cache_bytes=WORD_CACHE_BYTES)
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, product
 from string import ascii_lowercase
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barloom.llm import queries
+import corpus_pipeline
+from barloom.llm import packing, queries
 from barloom.llm.packing import assemble_sequences, fullest_fill, pack_documents, plan_bins
 from barloom.llm.tokens import TextEncoder, pack_ids, tokenizer_file
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, with_clashing_columns
@@ -62,10 +64,12 @@ def test_encoding_by_word_gives_the_tokenizers_ids(encoders, text):
     assert encoder.encode(text.encode()) == pack_ids(expected)
 
 
-def test_an_encoder_stays_small_however_many_words_it_meets(vocabulary):
+def test_an_encoder_stays_small_however_many_words_it_meets(spark):
+    with mock.patch.object(packing, "TextEncoder", wraps=TextEncoder) as made:
+        corpus_pipeline.pack(spark, documents(spark, []), "")
     # The words are made up for the test: half a million, all different.
     endings = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
-    encoder = TextEncoder(vocabulary)
+    encoder = TextEncoder(*made.call_args.args)
     tracemalloc.start()
     try:
         for stem in endings[:30]:
