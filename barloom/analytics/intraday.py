@@ -17,7 +17,7 @@ TAILS = {"p01": 0.01, "p05": 0.05, "p95": 0.95, "p99": 0.99}
 
 def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """At each bar, the day's positive volume so far and the average close weighted by it."""
-    block = (segments or Segments.plan(bars)).block_of_day(bars)
+    segments = segments or Segments.plan(bars)
     ticks, weight = to_ticks("close_price").cast("double"), F.greatest("volume", F.lit(0))
     figures = {
         "running_volume": (F.sum, weight),
@@ -25,7 +25,7 @@ def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame
         "lowest": (F.min, ticks),
         "highest": (F.max, ticks),
     }
-    totals = with_running(dated(bars), figures, SYMBOL_DAY, block, ["bar_time"])
+    totals = segments.with_running_by_day(bars, figures)
     # Rounding must not carry the average past the closes that it is made of.
     mean = F.least("highest", F.greatest("lowest", F.try_divide("turnover", "running_volume")))
     vwap = F.when(F.col("running_volume") > 0, mean / TICKS_PER_UNIT)
@@ -34,10 +34,10 @@ def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame
 
 def intraday_ratios(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """The ``ratio`` of each close to the one before it on the same symbol and ``trade_date``."""
-    block = (segments or Segments.plan(bars)).block_of_day(bars)
-    closes = dated(bars).withColumn("ticks", to_ticks("close_price"))
+    segments = segments or Segments.plan(bars)
+    closes = bars.withColumn("ticks", to_ticks("close_price"))
     latest = {"before": (F.max, F.struct("bar_time", "ticks"))}
-    pairs = with_running(closes, latest, SYMBOL_DAY, block, ["bar_time"], inclusive=False)
+    pairs = segments.with_running_by_day(closes, latest, inclusive=False)
     ratio = (F.col("ticks") / F.col("before.ticks")).alias("ratio")
     return pairs.where(F.col("before").isNotNull()).select(*SYMBOL_DAY, ratio)
 

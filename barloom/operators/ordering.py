@@ -30,6 +30,8 @@ def with_running(
     order: Sequence[Column | str],
     inclusive: bool = True,
     blocks_at_once: int | None = None,
+    is_cut: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add running sums, minima or maxima, such as ``{"low": (F.min, price)}``, within each group.
 
@@ -37,6 +39,9 @@ def with_running(
     itself, and only its totals meet the rest of the group. Groups known to be small need no block.
     Where numbered blocks are very many, their totals run ``blocks_at_once`` at a time in turn.
     Unless ``inclusive``, a figure covers only the rows before its own.
+
+    ``is_cut`` marks the groups that may have several blocks; the others need no totals. The totals
+    are dealt into ``partitions`` tasks, if given.
     """
 
     def over(frame: WindowSpec) -> dict[str, Column]:
@@ -48,9 +53,12 @@ def with_running(
         return rows.withColumns(over(so_far.partitionBy(*keys)))
 
     rows, blocks = rows.withColumn("_block", block), [*keys, "_block"]
-    totals = rows.groupBy(*keys, F.col("_block").alias("_part")).agg(
+    cut = rows if is_cut is None else rows.where(is_cut)
+    totals = cut.groupBy(*keys, F.col("_block").alias("_part")).agg(
         *[aggregate(name).alias(name) for name, (aggregate, _) in figures.items()]
     )
+    if partitions:
+        totals = totals.repartition(partitions, *keys)
     of_totals = {name: (aggregate, F.col(name)) for name, (aggregate, _) in figures.items()}
     coarser = F.floor(F.col("_part") / blocks_at_once) if blocks_at_once else None
     carried = (

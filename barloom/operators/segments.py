@@ -13,7 +13,7 @@ before it as a lead-in, so looking back a fixed distance comes out as if nothing
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barloom.functions.clock import MINUTES_PER_DAY, day_of, slot_minute, slot_start
 from barloom.operators.daily import dated
 from barloom.operators.dedup import has_key, latest_bars
-from barloom.operators.ordering import with_preceding_total
+from barloom.operators.ordering import Figure, with_preceding_total, with_running
 from barloom.schema import SYMBOL_DAY
 from barloom.workspace import partitions_for
 
@@ -135,6 +135,21 @@ class Segments:
         """A bar's block for figures that start afresh each day; None if no day needs cutting."""
         return self.block_of(bars) if self.has_dense_days else None
 
+    def with_running_by_day(
+        self, bars: DataFrame, figures: Mapping[str, Figure], inclusive: bool = True
+    ) -> DataFrame:
+        """Add running figures that start afresh for each symbol and ``trade_date``."""
+        return with_running(
+            dated(bars),
+            figures,
+            SYMBOL_DAY,
+            self.block_of_day(bars),
+            ["bar_time"],
+            inclusive,
+            is_cut=self.is_long(),
+            partitions=self.partitions,
+        )
+
     def block(self, time: str = "bar_time") -> Column:
         """The number of the block in which a time of the row's symbol lies; it grows with time."""
         first_of_day = F.unix_date(day_of(time)).cast("bigint") * MINUTES_PER_DAY

@@ -5,7 +5,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from barloom.analytics import intraday
 from barloom.analytics.sql import INTRADAY_RATIOS
+from barloom.operators.dedup import priced_bars
+from barloom.operators.segments import Segments
 from barloom.sources.tables import read_table
 from barloom.streaming.unique_bars import SlidingActivity
 from tests.support import (
@@ -76,3 +79,37 @@ def test_realized_volatility(spark, market):
 def test_max_drawdown(spark, market):
     with small_tasks(spark):
         assert_matches_sql(spark, "max_drawdown", market)
+
+
+@pytest.fixture(scope="module")
+def lopsided(spark, tmp_path_factory) -> str:
+    """One dense day beside far more short days than a task should take."""
+    rows = [row for n in range(8_000) for row in history(f"S{n}", 3, timedelta(minutes=15))]
+    rows += history("BUSY", 6_000, timedelta(seconds=2))
+    return write_tables(tmp_path_factory.mktemp("lopsided"), time_series=rows)
+
+
+def gathered(spark, data_dir, **limits):
+    rows = read_table(spark, data_dir, "time_series")
+    with session_settings(spark, {"spark.barloom.rowsPerTask": str(TASK_ROWS)}):
+        segments = Segments.plan(rows, size=TASK_ROWS, **limits)
+    assert segments.has_dense_days
+    return priced_bars(segments.gather(rows)), segments
+
+
+@pytest.mark.parametrize("limits", [{}, {"max_listed": 0}], ids=["one is cut", "all are cut"])
+def test_return_tails_of_many_days_beside_a_dense_one(spark, lopsided, limits):
+    bars, segments = gathered(spark, lopsided, **limits)
+    with small_tasks(spark):
+        found = intraday.return_tails(bars, segments).toArrow()
+    tails = ", ".join(f"quantile_disc(ratio - 1, {q}) AS {p}" for p, q in intraday.TAILS.items())
+    exact = f"SELECT trade_date, count(*) AS move_count, {tails} FROM ({INTRADAY_RATIOS})"
+    assert_same(found, run_sql(f"{exact} GROUP BY 1", lopsided))
+
+
+@pytest.mark.parametrize("figure", [intraday.return_tails, intraday.running_vwap])
+def test_short_days_are_shuffled_once_beside_a_dense_one(spark, lopsided, figure):
+    bars, segments = gathered(spark, lopsided)
+    with rows_moved(spark) as moved:
+        figure(bars, segments).toArrow()
+    assert moved.shuffled < 1.5 * bars.count()
