@@ -33,23 +33,38 @@ def running_vwap(bars: DataFrame, segments: Segments | None = None) -> DataFrame
 
 
 def intraday_ratios(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
-    """The ``ratio`` of each close to the one before it on the same symbol and ``trade_date``."""
+    """The ``ratio`` of each close to the one before it on the same symbol and ``trade_date``.
+
+    Each comes with the ``block`` of its close.
+    """
     segments = segments or Segments.plan(bars)
-    closes = bars.withColumn("ticks", to_ticks("close_price"))
+    closes = bars.withColumns({"ticks": to_ticks("close_price"), "block": segments.block_of(bars)})
     latest = {"before": (F.max, F.struct("bar_time", "ticks"))}
     pairs = segments.with_running_by_day(closes, latest, inclusive=False)
     ratio = (F.col("ticks") / F.col("before.ticks")).alias("ratio")
-    return pairs.where(F.col("before").isNotNull()).select(*SYMBOL_DAY, ratio)
+    return pairs.where(F.col("before").isNotNull()).select(*SYMBOL_DAY, "block", ratio)
 
 
 def realized_volatility(bars: DataFrame, segments: Segments | None = None) -> DataFrame:
     """Per symbol and day, the root of the summed squares of its bar-to-bar log changes."""
+    segments = segments or Segments.plan(bars)
     moves = intraday_ratios(bars, segments).withColumn("move", F.log("ratio"))
-    return moves.groupBy(*SYMBOL_DAY).agg(
+    part = [*SYMBOL_DAY, "block"] if segments.has_dense_days else SYMBOL_DAY
+    totals = moves.groupBy(*part).agg(
         F.count("*").alias("move_count"),
-        F.sqrt(F.sum(F.col("move") * F.col("move"))).alias("volatility"),
+        F.sum(F.col("move") * F.col("move")).alias("squares"),
         F.max(F.abs("move")).alias("largest_move"),
     )
+    if segments.has_dense_days:
+        # Blocks are summed where they lie. Their totals meet in tasks sized by row count too.
+        days = totals.repartition(segments.partitions, *SYMBOL_DAY).groupBy(*SYMBOL_DAY)
+        totals = days.agg(
+            F.sum("move_count").alias("move_count"),
+            F.sum("squares").alias("squares"),
+            F.max("largest_move").alias("largest_move"),
+        )
+    volatility = F.sqrt("squares").alias("volatility")
+    return totals.select(*SYMBOL_DAY, "move_count", volatility, "largest_move")
 
 
 def return_tails(

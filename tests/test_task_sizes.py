@@ -113,3 +113,11 @@ def test_short_days_are_shuffled_once_beside_a_dense_one(spark, lopsided, figure
     with rows_moved(spark) as moved:
         figure(bars, segments).toArrow()
     assert moved.shuffled < 1.5 * bars.count()
+
+
+@pytest.mark.parametrize("limits", [{}, {"max_listed": 0}], ids=["one is cut", "all are cut"])
+def test_volatility_of_many_days_beside_a_dense_one(spark, lopsided, limits):
+    bars, segments = gathered(spark, lopsided, **limits)
+    with small_tasks(spark):
+        found = intraday.realized_volatility(bars, segments).toArrow()
+    assert_same(found, run_sql(STATEMENTS["realized_volatility"], lopsided))
