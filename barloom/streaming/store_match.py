stream_store_match: stop rereading a batch for its keys

Symptom: Every batch was scanned five times, and the first store's rows were deduplicated a second time only to count hot keys.
Evidence: For 4,270,801 input rows the job read 25,065,489 rows in 24 stages, 12 of them scans. Three scans rebuilt the same key filter and broadcast it (50 MB), although it cannot remove anything from a new day.
Fix: Take new days whole, and search only days with earlier rows, by the keys just logged. Count hot keys on the plain rows, each in its own loading period; the second store's rows now look into both periods in reach.
Effect: at 1 GB of input CPU 1303 -> 607 s, shuffle 4.18 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.46 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4758 -> 2218 s, shuffle 25.10 -> 22.09 GB, spill 0.00 -> 0.00 GB, read 31.63 -> 14.89 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 1262 -> 546 s, shuffle 4.12 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.50 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -28,8 +28,8 @@ def both_stores(first: DataFrame, second: DataFrame) -> DataFrame:
 def match_rows(first: DataFrame, second: DataFrame, max_minutes: int = 60) -> DataFrame:
     """Each second-store row with every first-store row of its bar loaded near it, or with nulls.
 
-    The period of loading is part of the join key, so the many deliveries of one bar are only
-    compared with those of about the same time.
+    Copies of a row count once. The period of loading is part of the join key, so the many
+    deliveries of one bar are only compared with those of about the same time.
     """
     reach = minutes(max_minutes)
 
@@ -38,11 +38,13 @@ def match_rows(first: DataFrame, second: DataFrame, max_minutes: int = 60) -> Da
 
     row = F.struct("arrival_id", "loaded_at", F.struct(*VALUES).alias("bar"))
     periods_in_reach = F.explode(F.sequence(period(-1), period(1))).alias("period")
-    offers = first.select(*KEY, row.alias("first"), periods_in_reach)
-    seekers = second.select(*KEY, row.alias("second"), period(0).alias("period"))
+    own_period = period(0).alias("period")
+    hot = HotKeys.find(first.select(*KEY, own_period), [*KEY, "period"])
+    first, second = first.distinct(), second.distinct()
+    offers = first.select(*KEY, row.alias("first"), own_period)
+    seekers = second.select(*KEY, row.alias("second"), periods_in_reach)
     pairs = materialize(
-        HotKeys.find(offers, [*KEY, "period"])
-        .join(offers, seekers, spread_by="first.arrival_id")
+        hot.join(offers, seekers, spread_by="first.arrival_id")
         .where(F.abs(F.col("second.loaded_at") - F.col("first.loaded_at")) <= reach)
         .select(
             F.col("second.arrival_id").alias("second_arrival_id"),
@@ -57,6 +59,25 @@ def match_rows(first: DataFrame, second: DataFrame, max_minutes: int = 60) -> Da
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 
+def _rows_to_match(first: StoredTable, second: StoredTable) -> list[DataFrame]:
+    """From each store's log, all rows of the bars that the last batch brought to either.
+
+    A day that only this batch has rows for is taken whole. The others are searched for its keys,
+    in both logs alike: a bar that the search takes along by chance must come with its twins.
+    """
+    versions = first.version(), second.version()
+    days = {day for version in versions for day in version.written} & set(second.parts())
+    known = {day for day in days for v in versions if v.folders.get(day) != v.written.get(day)}
+    brought = first.read_last_write(known).union(second.read_last_write(known))
+
+    def rows_of(log: StoredTable) -> DataFrame:
+        found = log.read_around(brought, KEY, known)
+        # Matching reads its rows twice, which must not repeat a search through whole days.
+        return log.read(days - known).union(materialize(found) if known else found)
+
+    return [rows_of(first), rows_of(second)]
+
+
 @dataclass(frozen=True)
 class StoreMatch(StreamJob):
     """Keep the matches of ``both_stores``. A twin that comes late withdraws a row's "no match"."""
@@ -70,9 +91,7 @@ class StoreMatch(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         first, second = (self._log(rows, store, batch) for store in STORES)
-        days = {*first.version().written, *second.version().written} & set(second.parts())
-        arrivals = [log.read_around(rows, KEY, days).distinct() for log in (first, second)]
-        self.matches.append(match_rows(*arrivals, self.max_minutes), batch)
+        self.matches.append(match_rows(*_rows_to_match(first, second), self.max_minutes), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -171,7 +171,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
 def rows_moved(spark: SparkSession):
     """Count the rows that the enclosed jobs shuffle and write, as ``shuffled`` and ``written``.
 
-    The ``stages`` that moved them are kept too.
+    The rows that they take from files are counted as ``read``. The ``stages`` are kept too.
     """
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     moved, group = SimpleNamespace(), uuid.uuid4().hex
@@ -187,6 +187,7 @@ def rows_moved(spark: SparkSession):
     stages = list(map(context.statusStore().lastStageAttempt, remembered))
     moved.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     moved.written = sum(stage.outputRecords() for stage in stages)
+    moved.read = sum(stage.inputRecords() for stage in stages)
     moved.stages = stages
 
 

@@ -2,16 +2,19 @@
 
 import os
 import random
+from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barloom import files
+from barloom.operators.joins import HotKeys
 from barloom.plans.operations import follow_raw_folder
 from barloom.sinks.raw import RawFolder
 from barloom.sinks.table import StoredTable
-from barloom.sources.tables import FILES_PER_BATCH_SETTING
+from barloom.sources.tables import FILES_PER_BATCH_SETTING, read_table
 from barloom.streaming.latest import KeyedUpsert
 from barloom.streaming.store_match import StoreMatch, both_stores
 from barloom.streaming.unique_bars import DailyMart, SlidingActivity, TradingSessions, UniqueBars
@@ -19,6 +22,7 @@ from tests import awkward_market
 from tests.support import (
     JOBS,
     STATEMENTS,
+    assert_matches_sql,
     assert_same,
     bar,
     frame,
@@ -29,6 +33,7 @@ from tests.support import (
     stop_at,
     to_arrow,
     tuples,
+    write_tables,
 )
 
 DELIVERIES = 3
@@ -117,6 +122,53 @@ def test_one_late_bar_neither_shuffles_nor_rewrites_its_day(spark, tmp_path, kin
     assert_same(job.result(), at_once.result())
 
 
+def landed(spark, folder, bars: list):
+    return read_table(spark, write_tables(folder, time_series=bars), "time_series")
+
+
+def test_matching_does_not_search_a_new_day_for_the_keys_of_its_batch(spark, tmp_path):
+    day = [bar(f"S{n}", "2024-01-02 10:00") for n in range(1_000)]
+    job, rows = StoreMatch(spark, str(tmp_path / "job")), landed(spark, tmp_path / "day", day)
+    with rows_moved(spark) as moved:
+        job.process(both_stores(rows, rows), 0)
+    # Each store is read for its log; then both logs and the pairs are read twice.
+    assert 0 < moved.read <= 8 * len(day)
+    assert job.result().where("same_values").count() == len(day)
+
+
+def test_a_bar_that_is_matched_anew_by_chance_keeps_its_twin(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barloom.operators.pruning.KEY_SLOTS", 1)
+    job, twin = StoreMatch(spark, str(tmp_path)), bar("A", "2024-01-02 10:00", arrival=1)
+    waiting, other = bar("A", "2024-01-03", arrival=2), bar("B", "2024-01-02 11:00", arrival=3)
+    alone = bar("C", "2024-01-04", arrival=4)
+    deliveries = [([twin], [twin, waiting]), ([other, waiting], [alone])]
+    for batch, (first, second) in enumerate(deliveries):
+        job.process(both_stores(frame(spark, first), frame(spark, second)), batch)
+    found = tuples(job.result(), "second_arrival_id", "first_arrival_id")
+    assert found == [(1, 1), (2, 2), (4, None)]
+
+
+def test_matching_of_a_bar_that_is_delivered_again_and_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(HotKeys, "find", partial(HotKeys.find, rows_per_task=5))
+    start = moment("1969-12-31 21:00")
+    first = [bar("A", start, loaded=start + timedelta(minutes=5 * n)) for n in range(72)]
+    second = [bar("A", start, loaded=start + timedelta(minutes=20 * n)) for n in range(-6, 24)]
+    data_dir = write_tables(tmp_path, time_series=first, time_series_s3=second)
+    assert_matches_sql(spark, "stream_store_match", data_dir)
+
+
+def test_matching_of_empty_batches_nulls_and_repeated_ids(spark, tmp_path):
+    time, job = "2024-01-02 10:00", StoreMatch(spark, str(tmp_path))
+    blank = bar("A", time, None, None, arrival=1)
+    first = [blank, blank, bar("B", time, arrival=2, loaded=None), bar(None, time), bar("A", None)]
+    # Made up for the test: rows that share an id without being copies.
+    second = [*first, bar("C", time, arrival=1), *(bar("D", time, n, arrival=9) for n in (1, 2))]
+    for batch, stores in enumerate([([], []), (first, second), ([], []), (first, [])]):
+        job.process(both_stores(*(frame(spark, rows) for rows in stores)), batch)
+        found = tuples(job.result(), "second_arrival_id", "first_arrival_id", "same_values")
+        assert found == ([(1, 1, True), (2, None, None), *[(9, None, None)] * 2] if batch else [])
+
+
 def test_a_day_that_keeps_changing_is_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("barloom.sinks.table.MAX_FOLDERS", 2)
     job, folders = KeyedUpsert(spark, str(tmp_path)), []
