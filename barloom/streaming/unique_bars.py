@@ -40,10 +40,14 @@ class UniqueBars(StreamJob):
         """Every bar seen so far."""
         return self.table("bars", by_day="bar_time")
 
-    def admit(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Record the batch and return those of its bars that no earlier batch had."""
+    def admit(self, rows: DataFrame, batch: int) -> tuple[DataFrame, Segments | None]:
+        """Record the batch and return those of its bars that no earlier batch had.
+
+        With them come the segments of the rows they were picked from, which serve for the bars too.
+        There are none if the batch had been recorded before a stop.
+        """
         self.table("quarantine").append(keyless(rows), batch)
-        seen, rows = self.bars, rows.where(has_key())
+        seen, rows, segments = self.bars, rows.where(has_key()), None
         if not seen.has_batch(batch):
             known = rows.limit(0)
             if seen.exists():
@@ -53,7 +57,7 @@ class UniqueBars(StreamJob):
             rivals = segments.thinned(rivals, unique_marked_bars)
             bars = unique_marked_bars(rivals.repartition(segments.partitions, *BAR))
             seen.append(bars.where("is_new").select(*BAR), batch)
-        return seen.read_last_write()
+        return seen.read_last_write(), segments
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.admit(rows, batch)
@@ -80,7 +84,8 @@ class DailyMart(UniqueBars):
         def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             return present(merge_summaries(stored.unionByName(fresh), self.mart.key))
 
-        fresh = present(daily_summaries(self.admit(rows, batch)))
+        bars, _ = self.admit(rows, batch)
+        fresh = present(daily_summaries(bars))
         self.mart.merge(fresh, combine, batch, touched=self.bars.version().written)
 
     def result(self) -> DataFrame:
@@ -147,8 +152,8 @@ class SlidingActivity(UniqueBars):
         return self.table("windows", by_day="window_start", key=("symbol", "window_start"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        bars = self.admit(rows, batch)
-        segments = Segments.plan(bars)
+        bars, segments = self.admit(rows, batch)
+        segments = segments or Segments.plan(bars)
 
         def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             both = stored.unionByName(fresh)
@@ -207,7 +212,8 @@ class TradingSessions(UniqueBars):
         def joined(*stretches: DataFrame) -> DataFrame:
             return join_stretches(reduce(DataFrame.union, stretches), SYMBOL_DAY, self.gap_minutes)
 
-        fresh = stretches_of(self.admit(rows, batch), self.gap_minutes)
+        bars, _ = self.admit(rows, batch)
+        fresh = stretches_of(bars, self.gap_minutes)
         fresh = joined(fresh.withColumn("trade_date", day_of("session_start")))
         self.sessions.merge(fresh, joined, batch, touched=self.bars.version().written)
 

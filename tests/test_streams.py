@@ -169,6 +169,34 @@ def test_matching_of_empty_batches_nulls_and_repeated_ids(spark, tmp_path):
         assert found == ([(1, 1, True), (2, None, None), *[(9, None, None)] * 2] if batch else [])
 
 
+def test_sliding_activity_counts_a_batch_once(spark, tmp_path):
+    day = [bar(f"S{n}", "2024-01-02 10:00") for n in range(1_000)]
+    job = SlidingActivity(spark, str(tmp_path / "job"))
+    rows = landed(spark, tmp_path / "day", [*day, bar(None, "2024-01-02 10:00")])
+    with rows_moved(spark) as moved:
+        job.process(rows, 0)
+    # One pass each for the quarantine, the count, the unique bars and the windows.
+    assert 0 < moved.read <= 4 * rows.count()
+    assert job.result().count() == 4 * len(day)
+
+
+def test_sliding_activity_of_empty_batches_nulls_and_repeats(spark, tmp_path):
+    job, keyless = SlidingActivity(spark, str(tmp_path)), [bar(None, "2024-01-02"), bar("A", None)]
+    blank = bar("A", "2024-01-02 00:20", None, None, arrival=1)
+    later = bar("A", "2024-01-02 00:50", 7, 3, arrival=2)
+    for batch, rows in enumerate([[], keyless, [blank, blank], [blank], [blank, later]]):
+        job.process(frame(spark, rows), batch)
+    assert tuples(job.result(), "window_start", "bar_count", "total_volume", "high_close") == [
+        (moment("2024-01-01 23:30"), 1, None, None),
+        (moment("2024-01-01 23:45"), 1, None, None),
+        (moment("2024-01-02 00:00"), 2, 3, 7),
+        (moment("2024-01-02 00:15"), 2, 3, 7),
+        (moment("2024-01-02 00:30"), 1, 3, 7),
+        (moment("2024-01-02 00:45"), 1, 3, 7),
+    ]
+    assert job.table("quarantine").read().count() == len(keyless)
+
+
 def test_a_day_that_keeps_changing_is_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("barloom.sinks.table.MAX_FOLDERS", 2)
     job, folders = KeyedUpsert(spark, str(tmp_path)), []
