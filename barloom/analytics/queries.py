resample_bars: shuffle the rows once, by symbol and day

Symptom: Resampling 0.07 GB of bars wrote and read 523 MB of shuffle.
Evidence: Deduplication, the 30-minute step and the wider steps each had a shuffle of their own (142, 126 and 255 MB). Each scattered the bars of a day, so the partial aggregate after it reduced little.
Fix: Partition the rows once by symbol and day, in tasks sized by row count, and deduplicate and build all widths there. If a day is dense, only the busy symbols go by the minute, and floods of copies are reduced first.
Effect: at 1 GB of input CPU 1104 -> 812 s, shuffle 6.00 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.79 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 671 -> 369 MB; at 6 GB of input CPU 4071 -> 3930 s, shuffle 37.04 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 11.03 -> 15.67 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 1010 -> 763 s, shuffle 5.27 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.75 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -54,7 +54,7 @@ def _histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Segments]
 def resample_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Derive 30-minute, hourly and daily bars and store each width in a folder of its own."""
     table = StoredTable(spark, root or run_folder(spark, "resampled"), by_value="width_minutes")
-    return table.replace(resampling.resample(latest_bars(_rows(spark, data_dir)))).read()
+    return table.replace(resampling.resample_landed(_rows(spark, data_dir))).read()
 
 
 def gap_filled_bars(spark: SparkSession, data_dir: str, width_minutes: int = 15) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,31 +9,45 @@ from pyspark.sql import functions as F
 
 from barloom.functions.clock import MINUTES_PER_DAY, minutes, slot_minute, slot_start
 from barloom.operators.daily import dated
+from barloom.operators.dedup import has_key, latest_bars
+from barloom.operators.segments import Segments
 from barloom.schema import SYMBOL_DAY
 
+WIDTHS = (30, 60, MINUTES_PER_DAY)
 
-def _combine(bars: DataFrame, width: Column | int, *keys: str) -> DataFrame:
-    combined = bars.groupBy(*keys, slot_start("bar_time", width).alias("bucket_start")).agg(
+
+def _combine(bars: DataFrame, width: Column, *keys: str) -> DataFrame:
+    return bars.groupBy(*keys, slot_start("bar_time", width).alias("bucket_start")).agg(
         F.min_by("open_price", "bar_time").alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", "bar_time").alias("close_price"),
         F.sum("volume").alias("volume"),
-        F.sum("bar_count").alias("bar_count"),
+        F.count("*").alias("bar_count"),
     )
-    return combined.withColumnRenamed("bucket_start", "bar_time")
 
 
-def resample(bars: DataFrame, widths: Sequence[int] = (30, 60, MINUTES_PER_DAY)) -> DataFrame:
+def resample(bars: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
     """Wider bars for each width in minutes, cut from midnight.
 
-    The bars are combined once, at the largest width that divides all the others.
+    No bucket leaves its day, so bars that are partitioned by symbol and day need no shuffle.
     """
-    counted = dated(bars).withColumn("bar_count", F.lit(1))
-    common = _combine(counted, math.gcd(*widths), *SYMBOL_DAY)
-    copies = common.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
+    copies = dated(bars).withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
     wider = _combine(copies, F.col("width_minutes"), "width_minutes", *SYMBOL_DAY)
-    return wider.drop("trade_date").withColumnRenamed("bar_time", "bucket_start")
+    return wider.drop("trade_date")
+
+
+def resample_landed(rows: DataFrame, widths: Sequence[int] = WIDTHS) -> DataFrame:
+    """Resample the latest bars of landed rows. One shuffle by symbol and day serves both steps.
+
+    If a day is dense, the busy symbols go by the minute and their partial buckets are merged after.
+    """
+    # A task holds its bars, and up to as many buckets of each width.
+    segments = Segments.plan(rows, within_days=True, row_weight=1 + len(widths))
+    is_cut = segments.is_long() & F.lit(segments.has_dense_days)
+    whole = dated(rows.where(has_key() & ~is_cut)).repartition(segments.partitions, *SYMBOL_DAY)
+    cut = segments.gather(rows.where(is_cut))
+    return resample(latest_bars(whole), widths).union(resample(latest_bars(cut), widths))
 
 
 def fill_gaps(bars: DataFrame, width_minutes: int = 15) -> DataFrame:

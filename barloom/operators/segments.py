@@ -77,23 +77,28 @@ class Segments:
         day_share: float = MAX_DAY_SHARE,
         tiny_day_size: int = TINY_DAY_SIZE,
         max_listed: int = MAX_LISTED_SYMBOLS,
+        within_days: bool = False,
+        row_weight: int = 1,
     ) -> Segments:
         """Count rows per symbol and day. Landed rows serve as well as bars and cost less.
 
-        The limits decide how the work is divided. No result depends on them.
+        The limits decide how the work is divided. No result depends on them. For work that stays
+        ``within_days``, only a busy day makes a symbol long, never the length of its history.
+        Work that holds several rows for each of these gets smaller tasks by its ``row_weight``.
         """
         days = dated(rows.where(has_key())).groupBy(*SYMBOL_DAY).count()
         symbols = days.rollup("symbol").agg(
             F.sum("count").alias("rows"), F.max("count").alias("densest")
         )
+        extent, limit = ("densest", tiny_day_size) if within_days else ("rows", size)
         # The roll-up adds a row without a symbol, which holds the figures of the whole table.
-        listed = symbols.where(F.col("symbol").isNull() | (F.col("rows") > min(size, day_size)))
+        listed = symbols.where(F.col("symbol").isNull() | (F.col(extent) > min(limit, day_size)))
         found = listed.orderBy(F.desc("rows"), "symbol").limit(max_listed + 2).collect()
         if not found:
             return cls(size, (), has_dense_days=False, partitions=1)
         whole, long = found[0], tuple(row.symbol for row in found[1:])
         is_dense = whole.densest > min(day_size, max(day_share * whole.rows, tiny_day_size))
-        partitions = partitions_for(rows.sparkSession, whole.rows)
+        partitions = partitions_for(rows.sparkSession, whole.rows * row_weight)
         segments = cls(size, long if len(long) <= max_listed else None, is_dense, partitions)
         if not is_dense or whole.densest <= tiny_day_size:
             return segments

@@ -139,6 +139,15 @@ def test_a_bucket_excludes_its_end_and_keeps_a_null_close(run):
     assert found == [(30, 5, None, 3), (30, 7, 7, 4), (60, 5, 7, 7), (1440, 5, 7, 7)]
 
 
+def test_resampling_takes_the_last_arrival_once_and_no_row_without_a_key(run):
+    keyless = [bar(None, "2024-01-01 10:00"), bar("A", None)]
+    assert run("resample_bars", []) == run("resample_bars", keyless) == []
+    revised = bar("A", "2024-01-01 10:00", None, None, arrival=9)
+    rows = [revised, bar("A", "2024-01-01 10:00", 5, 1), revised, *keyless]
+    found = run("resample_bars", rows, "width_minutes", "high_price", "volume", "bar_count")
+    assert found == [(width, None, None, 1) for width in (30, 60, 1440)]
+
+
 def test_holes_take_the_last_close_but_not_across_midnight(run):
     rows = [bar("A", "2024-01-01 22:59:59", 5, None), bar("A", "2024-01-01 23:15", 6, 3)]
     rows.append(bar("A", "2024-01-02 00:20", 7, 4))

@@ -81,6 +81,25 @@ def test_max_drawdown(spark, market):
         assert_matches_sql(spark, "max_drawdown", market)
 
 
+def test_resample_bars(spark, market):
+    with small_tasks(spark):
+        assert_matches_sql(spark, "resample_bars", market)
+
+
+def test_resampling_shuffles_each_row_once(spark, market):
+    with rows_moved(spark) as moved:
+        JOBS["resample_bars"](spark, market)
+    assert 0 < moved.shuffled < 1.2 * read_table(spark, market, "time_series").count()
+
+
+def test_resampling_leaves_a_long_history_uncut_beside_a_dense_day(spark, tmp_path):
+    rows = history("OLD", 34_000, timedelta(minutes=15))
+    rows += history("BUSY", 6_000, timedelta(seconds=2))
+    with rows_moved(spark) as moved:
+        assert_matches_sql(spark, "resample_bars", write_tables(tmp_path, time_series=rows))
+    assert 0 < moved.shuffled < 1.2 * len(rows)
+
+
 @pytest.fixture(scope="module")
 def lopsided(spark, tmp_path_factory) -> str:
     """One dense day beside far more short days than a task should take."""
